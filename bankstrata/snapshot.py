@@ -1,0 +1,79 @@
+"""A snapshot: a lake's tables exported to one folder as `<table>.parquet`.
+
+Each package has a `queries` module whose functions take a session and such a folder. Reports read
+the snapshot directly. Jobs that write run on a scratch lake that starts out as the snapshot, so
+they can be tried on production data without touching it.
+"""
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bankstrata import schemas
+from bankstrata.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, Feed
+from bankstrata.lake import Lake
+from bankstrata.sources.scratch import scratch_folder
+from bankstrata.sources.topics import FolderTopic
+from bankstrata.transactions import clean_transactions
+
+# The time that jobs on a snapshot stamp their rows with, fixed so that their results repeat.
+RUN_TIME = datetime(2026, 2, 23)
+
+SCHEMAS = {
+    "transaction_messages": schemas.MESSAGE,
+    "customer_messages": schemas.MESSAGE,
+    "bronze_transactions": TRANSACTIONS.bronze,
+    "bronze_customers": CUSTOMERS.bronze,
+    "silver_transactions": TRANSACTIONS.silver,
+    "silver_customers": CUSTOMERS.silver,
+    "customer_dim": schemas.DIMENSION,
+    "fraud_labels": schemas.FRAUD_LABEL,
+    "job_watermarks": schemas.WATERMARK,
+    "job_runs": schemas.RUN,
+}
+MESSAGE_TABLES = {TRANSACTIONS.name: "transaction_messages", CUSTOMERS.name: "customer_messages"}
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        return f"{self.folder.rstrip('/')}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+
+    def messages(self, feed: Feed) -> DataFrame:
+        return self.read(MESSAGE_TABLES[feed.name])
+
+    def topic(self, feed: Feed) -> FolderTopic:
+        return FolderTopic(self.path(MESSAGE_TABLES[feed.name]))
+
+    def bronze(self, feed: Feed) -> DataFrame:
+        return self.read(f"bronze_{feed.name}")
+
+    def transactions(self) -> DataFrame:
+        return clean_transactions(self.read("silver_transactions"))
+
+    def lake(self, *tables: str) -> Lake:
+        """A scratch lake that starts with the named tables, uncopied, and is otherwise empty."""
+        bronze = {
+            feed.name: self.path(f"bronze_{feed.name}")
+            for feed in FEEDS
+            if f"bronze_{feed.name}" in tables
+        }
+        lake = Lake(self.spark, scratch_folder(self.spark, "lake").path, bronze)
+        stored = {
+            "silver_transactions": lake.silver(TRANSACTIONS),
+            "silver_customers": lake.silver(CUSTOMERS),
+            "customer_dim": lake.dimension,
+            "job_watermarks": lake.control.watermarks,
+            "job_runs": lake.control.runs,
+        }
+        for name in tables:
+            if not name.startswith("bronze_"):
+                stored[name].adopt(self.path(name))
+        return lake
