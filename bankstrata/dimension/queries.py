@@ -1,4 +1,4 @@
-"""The dimension's jobs and views run on a snapshot."""
+"""The dimension's loads tried on a snapshot, and its views of a lake or a snapshot."""
 
 from datetime import date, datetime
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.dimension import facts, history, integrity, load, staging, views
 from bankstrata.lake import Lake
-from bankstrata.snapshot import RUN_TIME, Snapshot
+from bankstrata.inputs import RUN_TIME, Snapshot, open_inputs
 
-MONTH_STARTS = (*(datetime(2025, month, 1) for month in range(8, 13)), datetime(2026, 1, 1))
-REPORT_PERIOD = (date(2025, 7, 1), date(2025, 12, 31))
+PERIOD_START = date(2025, 7, 1)
+PERIOD_END = date(2025, 12, 31)
 
 
 def customers_silver_to_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,21 +58,21 @@ def infer_missing_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def transactions_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact table: transactions with the customer version of their time."""
-    snapshot = Snapshot(spark, folder)
-    rows = facts.transaction_facts(snapshot.transactions(), snapshot.read("customer_dim"))
-    return snapshot.lake().publish("transaction_facts", rows)
+    inputs = open_inputs(spark, folder)
+    rows = facts.transaction_facts(inputs.transactions(), inputs.read("customer_dim"))
+    return inputs.lake().publish("transaction_facts", rows)
 
 
 def dimension_by_update_time(spark: SparkSession, folder: str) -> DataFrame:
     """The stored customer history, ordered by when changes happened."""
-    snapshot = Snapshot(spark, folder)
-    versions = history.history_by_update_time(snapshot.read("silver_customers"))
-    return snapshot.lake().publish("customer_history", versions)
+    inputs = open_inputs(spark, folder)
+    versions = history.history_by_update_time(inputs.read("silver_customers"))
+    return inputs.lake().publish("customer_history", versions)
 
 
 def stale_customer_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Updates that were loaded after a newer one of the same customer."""
-    return history.stale_updates(Snapshot(spark, folder).read("silver_customers"))
+    return history.stale_updates(open_inputs(spark, folder).read("silver_customers"))
 
 
 def dimension_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +92,13 @@ def dimension_current_view(spark: SparkSession, folder: str) -> DataFrame:
     return views.current_view(_dimension(spark, folder))
 
 
-def dimension_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The dimension as it stood at the turn of each month."""
-    return views.as_of(_dimension(spark, folder), MONTH_STARTS)
+def dimension_as_of(
+    spark: SparkSession, folder: str, first: date = PERIOD_START, last: date = PERIOD_END
+) -> DataFrame:
+    """The dimension as it stood at the close of each month from that of `first` to that of `last`."""
+    months = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)
+    closes = [datetime(month // 12, month % 12 + 1, 1) for month in months]
+    return views.as_of(_dimension(spark, folder), closes)
 
 
 def dimension_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,13 +111,15 @@ def risk_rating_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return views.rating_transitions(_dimension(spark, folder))
 
 
-def daily_customers_by_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers per risk rating on every date of the report period."""
-    return views.daily_customers_by_rating(_dimension(spark, folder), *REPORT_PERIOD)
+def daily_customers_by_risk(
+    spark: SparkSession, folder: str, first: date = PERIOD_START, last: date = PERIOD_END
+) -> DataFrame:
+    """Customers per risk rating on every date from `first` to `last`."""
+    return views.daily_customers_by_rating(_dimension(spark, folder), first, last)
 
 
 def _dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return Snapshot(spark, folder).read("customer_dim")
+    return open_inputs(spark, folder).read("customer_dim")
 
 
 def _lake_with_backlog(spark: SparkSession, folder: str) -> Lake:

@@ -1,81 +1,81 @@
-"""The fraud rules and models run on a snapshot."""
+"""The fraud rules and models run on a lake or a snapshot."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.fraud import cases, classifier, devices, habits, rules
-from bankstrata.snapshot import Snapshot
+from bankstrata.inputs import open_inputs
 
 TRAINING_CUT = datetime(2025, 12, 1)
 
 
 def fraud_high_value(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions that are large outright or far above the customer's recent mean."""
-    return rules.high_value(Snapshot(spark, folder).transactions())
+    return rules.high_value(open_inputs(spark, folder).transactions())
 
 
 def fraud_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions made while their customer was transacting unusually fast."""
-    return rules.velocity(Snapshot(spark, folder).transactions())
+    return rules.velocity(open_inputs(spark, folder).transactions())
 
 
 def fraud_city_change(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions in another city than the one just before, too soon for travel."""
-    return rules.city_changes(Snapshot(spark, folder).transactions())
+    return rules.city_changes(open_inputs(spark, folder).transactions())
 
 
 def fraud_away_from_home(spark: SparkSession, folder: str) -> DataFrame:
     """First transactions in a city that was not the customer's home at the time."""
-    snapshot = Snapshot(spark, folder)
-    return rules.away_from_home(snapshot.transactions(), snapshot.read("customer_dim"))
+    inputs = open_inputs(spark, folder)
+    return rules.away_from_home(inputs.transactions(), inputs.read("customer_dim"))
 
 
 def fraud_new_device_after_contact_change(spark: SparkSession, folder: str) -> DataFrame:
     """First uses of a device soon after the customer's phone or email changed."""
-    snapshot = Snapshot(spark, folder)
-    dimension = snapshot.read("customer_dim")
-    return rules.new_device_after_contact_change(snapshot.transactions(), dimension)
+    inputs = open_inputs(spark, folder)
+    dimension = inputs.read("customer_dim")
+    return rules.new_device_after_contact_change(inputs.transactions(), dimension)
 
 
 def fraud_case_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The stored queue of each day's flagged customers, in the order to review them."""
-    snapshot = Snapshot(spark, folder)
-    return cases.refresh_case_queue(snapshot.lake(), snapshot.transactions())
+    inputs = open_inputs(spark, folder)
+    return cases.refresh_case_queue(inputs.lake(), inputs.transactions())
 
 
 def fraud_threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of candidate amount and velocity thresholds."""
-    snapshot = Snapshot(spark, folder)
-    return cases.backtest(snapshot.transactions(), snapshot.read("fraud_labels"))
+    inputs = open_inputs(spark, folder)
+    return cases.backtest(inputs.transactions(), inputs.read("fraud_labels"))
 
 
 def fraud_shared_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Devices used by several customers, with the most they served within a day."""
-    return devices.shared_devices(Snapshot(spark, folder).transactions())
+    return devices.shared_devices(open_inputs(spark, folder).transactions())
 
 
 def fraud_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Rings of customers connected through shared devices."""
-    snapshot = Snapshot(spark, folder)
-    return devices.rings(snapshot.read("silver_transactions"), snapshot.read("fraud_labels"))
+    inputs = open_inputs(spark, folder)
+    return devices.rings(inputs.read("silver_transactions"), inputs.read("fraud_labels"))
 
 
 def fraud_risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's risk from confirmed fraud nearby in the device network."""
-    snapshot = Snapshot(spark, folder)
-    silver = snapshot.read("silver_transactions")
-    return devices.propagate_risk(silver, snapshot.read("fraud_labels"))
+    inputs = open_inputs(spark, folder)
+    silver = inputs.read("silver_transactions")
+    return devices.propagate_risk(silver, inputs.read("fraud_labels"))
 
 
-def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored fraud scores of the transactions after the cut, from a model trained before it."""
-    snapshot = Snapshot(spark, folder)
-    lake, transactions = snapshot.lake(), snapshot.transactions()
-    classifier.train(lake, transactions, snapshot.read("fraud_labels"), TRAINING_CUT)
-    return classifier.score(lake, transactions, TRAINING_CUT)
+def fraud_classifier(spark: SparkSession, folder: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+    """Stored fraud scores of the transactions from `cut` on, by a model trained before it."""
+    inputs = open_inputs(spark, folder)
+    lake, transactions = inputs.lake(), inputs.transactions()
+    classifier.train(lake, transactions, inputs.read("fraud_labels"), cut)
+    return classifier.score(lake, transactions, cut)
 
 
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each transaction is for its customer in amount, hour, city and device."""
-    return habits.anomaly_scores(Snapshot(spark, folder).transactions())
+    return habits.anomaly_scores(open_inputs(spark, folder).transactions())

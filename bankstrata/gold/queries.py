@@ -1,4 +1,4 @@
-"""The gold tables and reports built from a snapshot."""
+"""The gold tables and reports built from a lake or a snapshot."""
 
 from datetime import date, datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.gold import customers, estimates, segments, summaries, trends
 from bankstrata.gold.merchants import MerchantFigures
-from bankstrata.snapshot import Snapshot
+from bankstrata.inputs import Snapshot, open_inputs
 
 REPORT_DATE = date(2025, 12, 23)
 FIRST_REFRESH = datetime(2025, 12, 1, 15)
@@ -14,15 +14,15 @@ FIRST_REFRESH = datetime(2025, 12, 1, 15)
 
 def gold_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The stored daily figures by city, channel and transaction type."""
-    snapshot = Snapshot(spark, folder)
-    return snapshot.lake().publish("daily_summary", summaries.daily_summary(snapshot.transactions()))
+    inputs = open_inputs(spark, folder)
+    return inputs.lake().publish("daily_summary", summaries.daily_summary(inputs.transactions()))
 
 
 def gold_monthly_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """The stored totals by month, city and channel, with subtotals and a grand total."""
-    snapshot = Snapshot(spark, folder)
-    rows = summaries.monthly_subtotals(snapshot.transactions())
-    return snapshot.lake().publish("monthly_subtotals", rows)
+    inputs = open_inputs(spark, folder)
+    rows = summaries.monthly_subtotals(inputs.transactions())
+    return inputs.lake().publish("monthly_subtotals", rows)
 
 
 def gold_merchant_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,73 +33,73 @@ def gold_merchant_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return figures.read()
 
 
-def customer_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored figures per customer."""
-    snapshot = Snapshot(spark, folder)
-    rows = customers.kpis(snapshot.transactions(), REPORT_DATE)
-    return snapshot.lake().publish("customer_kpis", rows)
+def customer_kpis(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The stored figures per customer, with recency counted up to `report_date`."""
+    inputs = open_inputs(spark, folder)
+    rows = customers.kpis(inputs.transactions(), report_date)
+    return inputs.lake().publish("customer_kpis", rows)
 
 
 def customer_risk_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The stored monthly spend by the rating and city that customers had at the time."""
-    snapshot = Snapshot(spark, folder)
-    rows = summaries.risk_mart(snapshot.transactions(), snapshot.read("customer_dim"))
-    return snapshot.lake().publish("risk_mart", rows)
+    inputs = open_inputs(spark, folder)
+    rows = summaries.risk_mart(inputs.transactions(), inputs.read("customer_dim"))
+    return inputs.lake().publish("risk_mart", rows)
 
 
 def top_merchants_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """The ten busiest merchants of each city and month."""
-    return summaries.top_merchants(Snapshot(spark, folder).transactions())
+    return summaries.top_merchants(open_inputs(spark, folder).transactions())
 
 
 def amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median and tail amounts per transaction type."""
-    return summaries.amount_percentiles(Snapshot(spark, folder).transactions())
+    return summaries.amount_percentiles(open_inputs(spark, folder).transactions())
 
 
 def account_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly account statements with the running spend."""
-    return summaries.account_statements(Snapshot(spark, folder).transactions())
+    return summaries.account_statements(open_inputs(spark, folder).transactions())
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each monthly cohort that transacts in each week."""
-    snapshot = Snapshot(spark, folder)
-    return customers.cohort_retention(snapshot.transactions(), snapshot.read("customer_dim"))
+    inputs = open_inputs(spark, folder)
+    return customers.cohort_retention(inputs.transactions(), inputs.read("customer_dim"))
 
 
 def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's recency, frequency and spend scores."""
-    return customers.value_scores(Snapshot(spark, folder).transactions())
+    return customers.value_scores(open_inputs(spark, folder).transactions())
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's behaviour and the learned segment it falls in."""
-    snapshot = Snapshot(spark, folder)
-    return segments.segment_customers(snapshot.lake(), snapshot.transactions())
+    inputs = open_inputs(spark, folder)
+    return segments.segment_customers(inputs.lake(), inputs.transactions())
 
 
 def city_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's daily spend with its seven-day mean and its change on the week before."""
-    snapshot = Snapshot(spark, folder)
-    calendar = trends.Calendar.of_ingestion(snapshot.read("silver_transactions"))
-    return trends.city_trend(snapshot.transactions(), calendar)
+    inputs = open_inputs(spark, folder)
+    calendar = trends.Calendar.of_ingestion(inputs.read("silver_transactions"))
+    return trends.city_trend(inputs.transactions(), calendar)
 
 
 def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The next two weeks' transaction counts per type."""
-    snapshot = Snapshot(spark, folder)
-    calendar = trends.Calendar.of_ingestion(snapshot.read("silver_transactions"))
-    return trends.volume_forecast(snapshot.transactions(), calendar)
+    inputs = open_inputs(spark, folder)
+    calendar = trends.Calendar.of_ingestion(inputs.read("silver_transactions"))
+    return trends.volume_forecast(inputs.transactions(), calendar)
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Daily, weekly and monthly active customers, estimated from stored daily sketches."""
-    snapshot = Snapshot(spark, folder)
-    sketches = estimates.daily_customer_sketches(snapshot.read("silver_transactions"))
-    return estimates.active_customers(snapshot.lake().publish("daily_customer_sketches", sketches))
+    inputs = open_inputs(spark, folder)
+    sketches = estimates.daily_customer_sketches(inputs.read("silver_transactions"))
+    return estimates.active_customers(inputs.lake().publish("daily_customer_sketches", sketches))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and tail amounts per week and channel."""
-    return estimates.weekly_amount_quantiles(Snapshot(spark, folder).transactions())
+    return estimates.weekly_amount_quantiles(open_inputs(spark, folder).transactions())

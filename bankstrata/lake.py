@@ -34,6 +34,7 @@ class Lake:
         self.changes = self.table("warehouse/customer_changes", schemas.STAGED_CUSTOMER)
         # A merge rewrites the current versions and only ever adds to the closed ones.
         self.dimension = self.table("warehouse/customer_dim", schemas.DIMENSION, ["is_current"])
+        self.labels = self.table("reviews/fraud_labels", schemas.FRAUD_LABEL)
 
     def path(self, name: str) -> str:
         return f"{self.base_path}/{name}"
@@ -58,6 +59,10 @@ class Lake:
         table.replace(rows)
         return table.read()
 
+    def topic_archive(self, feed: Feed) -> str:
+        """The folder for a Parquet copy of the feed's raw messages."""
+        return self.path(f"topics/{feed.topic}")
+
     def bronze_path(self, feed: Feed) -> str:
         return self.path(f"bronze/{feed.name}")
 

@@ -1,4 +1,4 @@
-"""The monitoring reports run on a snapshot."""
+"""The monitoring reports run on a lake or a snapshot."""
 
 from collections.abc import Callable
 from functools import reduce
@@ -8,76 +8,76 @@ from pyspark.sql import functions as F
 
 from bankstrata.feeds import FEEDS, TRANSACTIONS, Feed
 from bankstrata.monitoring import bronze, jobs, topics
-from bankstrata.snapshot import Snapshot
+from bankstrata.inputs import open_inputs
 
 
 def daily_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What a daily silver load of each feed reads, rejects, drops as duplicate and writes."""
-    snapshot = Snapshot(spark, folder)
-    return _for_each_feed(lambda feed: bronze.daily_load_counts(snapshot.bronze(feed), feed))
+    inputs = open_inputs(spark, folder)
+    return _for_each_feed(lambda feed: bronze.daily_load_counts(inputs.bronze(feed), feed))
 
 
 def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late each feed's events reached bronze, per day."""
-    snapshot = Snapshot(spark, folder)
-    return _for_each_feed(lambda feed: bronze.arrival_lateness(snapshot.bronze(feed), feed))
+    inputs = open_inputs(spark, folder)
+    return _for_each_feed(lambda feed: bronze.arrival_lateness(inputs.bronze(feed), feed))
 
 
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, blanks and lengths of every event field of both feeds."""
-    snapshot = Snapshot(spark, folder)
-    return _for_each_feed(lambda feed: bronze.column_profile(snapshot.bronze(feed), feed))
+    inputs = open_inputs(spark, folder)
+    return _for_each_feed(lambda feed: bronze.column_profile(inputs.bronze(feed), feed))
 
 
 def conflicting_transaction_replays(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids that arrived with different contents."""
-    return bronze.conflicting_replays(Snapshot(spark, folder).bronze(TRANSACTIONS))
+    return bronze.conflicting_replays(open_inputs(spark, folder).bronze(TRANSACTIONS))
 
 
 def reconcile_bronze_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions that past loads lost or doubled, or that bronze no longer backs."""
-    snapshot = Snapshot(spark, folder)
-    progress = snapshot.lake("job_watermarks").control.progress(TRANSACTIONS.load_job)
-    silver = snapshot.read("silver_transactions")
-    return bronze.reconcile(snapshot.bronze(TRANSACTIONS), silver, progress.watermark)
+    inputs = open_inputs(spark, folder)
+    progress = inputs.lake("job_watermarks").control.progress(TRANSACTIONS.load_job)
+    silver = inputs.read("silver_transactions")
+    return bronze.reconcile(inputs.bronze(TRANSACTIONS), silver, progress.watermark)
 
 
 def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """The customers, accounts, merchants and devices that dominate raw traffic."""
-    return bronze.heavy_hitters(Snapshot(spark, folder).bronze(TRANSACTIONS))
+    return bronze.heavy_hitters(open_inputs(spark, folder).bronze(TRANSACTIONS))
 
 
 def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The messages lost from both topics."""
-    snapshot = Snapshot(spark, folder)
-    return _for_each_feed(lambda feed: topics.offset_gaps(snapshot.messages(feed)))
+    inputs = open_inputs(spark, folder)
+    return _for_each_feed(lambda feed: topics.offset_gaps(inputs.messages(feed)))
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and types found in both topics, and when unknown or wrong ones appeared."""
-    snapshot = Snapshot(spark, folder)
-    return _for_each_feed(lambda feed: topics.schema_drift(snapshot.messages(feed), feed))
+    inputs = open_inputs(spark, folder)
+    return _for_each_feed(lambda feed: topics.schema_drift(inputs.messages(feed), feed))
 
 
 def run_history_newest_first(spark: SparkSession, folder: str) -> DataFrame:
     """All logged runs, newest first."""
-    return jobs.history_newest_first(Snapshot(spark, folder).read("job_runs"))
+    return jobs.history_newest_first(open_inputs(spark, folder).read("job_runs"))
 
 
 def job_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each batch job's weekly failures, volume and run time."""
-    return jobs.weekly_health(Snapshot(spark, folder).read("job_runs"))
+    return jobs.weekly_health(open_inputs(spark, folder).read("job_runs"))
 
 
 def job_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Each series of failed runs and its end."""
-    return jobs.outages(Snapshot(spark, folder).read("job_runs"))
+    return jobs.outages(open_inputs(spark, folder).read("job_runs"))
 
 
 def job_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's watermark and the outcome of its last run."""
-    snapshot = Snapshot(spark, folder)
-    return jobs.job_status(snapshot.read("job_watermarks"), snapshot.read("job_runs"))
+    inputs = open_inputs(spark, folder)
+    return jobs.job_status(inputs.read("job_watermarks"), inputs.read("job_runs"))
 
 
 def _for_each_feed(report: Callable[[Feed], DataFrame]) -> DataFrame:

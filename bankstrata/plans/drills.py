@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.control import DIMENSION_JOB, ControlStore
+from bankstrata.control import DIMENSION_JOB, ControlStore, Load, Progress, Run
 from bankstrata.dimension.load import load_dimension
 from bankstrata.feeds import Feed
 from bankstrata.lake import Lake
@@ -30,8 +30,12 @@ class PlannedCrash(RuntimeError):
 
 
 class _ControlThatCrashes(ControlStore):
-    def set_watermark(self, job: str, watermark: datetime | None) -> None:
-        raise PlannedCrash("Stopped after writing, before the watermark moved")
+    def run_job(self, job: str, load: Callable[[Progress], Load]) -> Run:
+        def load_and_crash(progress: Progress) -> Load:
+            load(progress)
+            raise PlannedCrash("Stopped after writing, before the watermark moved")
+
+        return super().run_job(job, load_and_crash)
 
 
 class _TableThatCrashes(Table):
@@ -40,10 +44,13 @@ class _TableThatCrashes(Table):
 
 
 def crash_before_watermark(lake: Lake) -> None:
+    """Let a load commit its rows and stop it there."""
     lake.control = _ControlThatCrashes(lake.spark, lake.control.path)
 
 
 def crash_in_merge(lake: Lake) -> None:
+    """Stop a merge between its files and its commit; a load with nothing to merge, at its end."""
+    crash_before_watermark(lake)
     lake.dimension = _TableThatCrashes(**vars(lake.dimension))
 
 

@@ -12,7 +12,7 @@ from bankstrata.functions.times import instant
 from bankstrata.lake import Lake
 from bankstrata.plans import drills, paths, quarantine, replays, upkeep
 from bankstrata.plans.silver import load_silver
-from bankstrata.snapshot import RUN_TIME, Snapshot
+from bankstrata.inputs import RUN_TIME, Snapshot
 from bankstrata.sources.literals import literal_rows
 from bankstrata.sources.topics import FolderTopic
 
@@ -141,7 +141,7 @@ def approx_replay_screen(spark: SparkSession, folder: str) -> DataFrame:
 def _run_on_schedule(snapshot: Snapshot, feed: Feed, run_times: Sequence[datetime]) -> Lake:
     """Run a feed's path at each run time, on the messages that its topic held by then."""
     lake = snapshot.lake()
-    topic = FolderTopic(lake.path(f"topics/{feed.topic}"))
+    topic = FolderTopic(lake.topic_archive(feed))
     for run_time, arrived in _arrivals(snapshot.messages(feed), run_times):
         topic.send(arrived)
         paths.run_feed(lake, feed, topic, run_time, broker_time=True)

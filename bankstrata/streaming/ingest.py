@@ -1,12 +1,11 @@
 """Ingestion: messages to bronze, and the undecodable ones to a dead-letter folder."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstrata.feeds import Feed
+from bankstrata.feeds import CUSTOMERS, TRANSACTIONS, Feed
 from bankstrata.functions.payloads import payload_defect
 from bankstrata.functions.times import utc_clock
 from bankstrata.lake import Lake
@@ -52,17 +51,17 @@ def ingest_into_lake(
     return ingest(lake.spark, feed, topic, lake.bronze_path(feed), checkpoint, every, broker_time)
 
 
-def dead_letters(lake: Lake, topics: Mapping[str, Topic], every: str | None = None) -> LiveTable:
-    """Keep the bytes and position of each message that bronze can only record as a row of nulls.
-
-    `topics` maps feed names to their topics.
-    """
+def dead_letters(
+    lake: Lake, transactions: Topic, customers: Topic, every: str | None = None
+) -> LiveTable:
+    """Keep the bytes and position of each message that bronze can only record as a row of nulls."""
+    topics = {TRANSACTIONS.name: transactions, CUSTOMERS.name: customers}
     checkpoint = lake.checkpoint("dead_letters")
     messages = reduce(
         DataFrame.union,
         (
             topic.stream(lake.spark, f"{checkpoint}/{feed}").withColumn("feed", F.lit(feed))
-            for feed, topic in sorted(topics.items())
+            for feed, topic in topics.items()
         ),
     )
     reason = payload_defect("value").alias("reason")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
-from bankstrata.snapshot import Snapshot
+from bankstrata.inputs import Snapshot
 from bankstrata.streaming import alerts, customers, ingest, transactions
 
 
@@ -22,8 +22,7 @@ def ingest_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
 def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of both topics that are not one JSON object, byte for byte."""
     snapshot = Snapshot(spark, folder)
-    topics = {feed.name: snapshot.topic(feed) for feed in FEEDS}
-    return ingest.dead_letters(snapshot.lake(), topics).wait()
+    return ingest.dead_letters(snapshot.lake(), *map(snapshot.topic, FEEDS)).wait()
 
 
 def stream_silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,5 +77,4 @@ def stream_city_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_transactions_after_update(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions made shortly after their customer's profile was updated."""
     snapshot = Snapshot(spark, folder)
-    topics = snapshot.topic(TRANSACTIONS), snapshot.topic(CUSTOMERS)
-    return alerts.after_update_alerts(snapshot.lake(), *topics).wait()
+    return alerts.after_update_alerts(snapshot.lake(), *map(snapshot.topic, FEEDS)).wait()

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bankstrata.snapshot import SCHEMAS
+from bankstrata.inputs import SCHEMAS
 
 
 def duck(folder: Path | str, statement: str) -> pa.Table:
