@@ -13,12 +13,12 @@ from bankstrata.catalog import all_queries
 from bankstrata.dimension import facts, integrity, load, staging
 from bankstrata.feeds import CUSTOMERS, FEEDS, FINITE_AMOUNT, TRANSACTIONS, Feed
 from bankstrata.functions.times import utc_now
+from bankstrata.gold.clean import CleanTransactions
 from bankstrata.gold.merchants import MerchantFigures
 from bankstrata.lake import Lake
 from bankstrata.plans import paths, quarantine, replays, silver, upkeep
-from bankstrata.schemas import STAGED_CUSTOMER, WAREHOUSE_WIDTHS
+from bankstrata.plans.warehouse import TABLE_NAMES, Warehouse
 from bankstrata.session import build_session
-from bankstrata.sources.jdbc import JdbcTable
 from bankstrata.sources.topics import FolderTopic, KafkaTopic, Topic
 from bankstrata.streaming import alerts, customers, ingest, transactions
 
@@ -62,6 +62,8 @@ def load_silver(lake: Lake, args: Arguments) -> None:
     feed = FEED_BY_NAME[args.feed]
     if args.finite_amounts and feed is TRANSACTIONS:
         feed = feed.with_rules(FINITE_AMOUNT)
+    if args.bronze:
+        lake = Lake(lake.spark, lake.base_path, {feed.name: args.bronze})
     silver.load_silver(lake, feed, args.run_time, args.only_unseen)
 
 
@@ -124,22 +126,36 @@ def add_missing_customers(lake: Lake, args: Arguments) -> None:
     facts.add_missing_customers(lake, args.run_time)
 
 
-def refresh_merchants(lake: Lake, args: Arguments) -> None:
-    """Merge the new silver transactions into the daily merchant figures."""
+def refresh_gold(lake: Lake, args: Arguments) -> None:
+    """Merge the new silver transactions into the clean table and the daily merchant figures."""
+    CleanTransactions(lake).refresh()
     MerchantFigures(lake).refresh()
 
 
 def publish_staging(lake: Lake, args: Arguments) -> None:
     """Replace a warehouse's staging table by the pending customer updates."""
-    credentials = {
-        name: os.environ[variable]
-        for name, variable in CREDENTIAL_VARIABLES.items()
-        if variable in os.environ
-    }
-    target = args.jdbc_url and JdbcTable(
-        lake.spark, args.jdbc_url, args.jdbc_table, STAGED_CUSTOMER, WAREHOUSE_WIDTHS, credentials
-    )
-    staging.publish_staging(lake, target)
+    staging.publish_staging(lake, _warehouse(lake, args).staging() if args.jdbc_url else None)
+
+
+def export_table(lake: Lake, args: Arguments) -> None:
+    """Replace a warehouse's copy of the dimension or of a control table."""
+    _warehouse(lake, args).export_table(args.table)
+
+
+def import_table(lake: Lake, args: Arguments) -> None:
+    """Take over the dimension or a control table from a warehouse."""
+    _warehouse(lake, args).import_table(args.table, args.overwrite)
+
+
+def adopt_silver(lake: Lake, args: Arguments) -> None:
+    """Make an existing Parquet folder, outside the lake, part of a feed's silver table."""
+    lake.silver(FEED_BY_NAME[args.feed]).adopt(args.path)
+
+
+def unused_folders(lake: Lake, args: Arguments) -> None:
+    """List the folders of a table that only replaced, failed or still running writes used."""
+    for folder in lake.table(args.table).unused_folders():
+        print(folder)
 
 
 def query(lake: Lake, args: Arguments) -> None:
@@ -176,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(load_silver, _feed_option, _run_time_option)
     sub.add_argument("--only-unseen", action="store_true", help="skip events already in silver")
     sub.add_argument("--finite-amounts", action="store_true", help="reject NaN and infinity")
+    sub.add_argument("--bronze", help="bronze folder, if not the lake's own")
 
     sub = command(load_dimension, _run_time_option)
     sub.add_argument("--skip-stale", action="store_true", help="never roll a profile back")
@@ -195,11 +212,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(repair_dimension)
     command(add_missing_customers, _run_time_option)
-    command(refresh_merchants)
+    command(refresh_gold)
+    command(publish_staging).add_argument("--jdbc-url", help="else a table in the lake is used")
+    command(export_table, _warehouse_options)
+
+    sub = command(import_table, _warehouse_options)
+    sub.add_argument("--overwrite", action="store_true", help="replace rows already in the lake")
 
-    sub = command(publish_staging)
-    sub.add_argument("--jdbc-url", help="the warehouse; without it, a table in the lake")
-    sub.add_argument("--jdbc-table", default="customer_silver_stg")
+    command(adopt_silver, _feed_option).add_argument("path")
+    command(unused_folders).add_argument("table", help="such as warehouse/customer_dim")
 
     sub = command(query)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
@@ -221,6 +242,20 @@ def _topic(feed: Feed, args: Arguments) -> Topic:
     return FolderTopic(f"{args.folder}/{feed.topic}", args.live, args.batch_size)
 
 
+def _warehouse(lake: Lake, args: Arguments) -> Warehouse:
+    credentials = {
+        name: os.environ[variable]
+        for name, variable in CREDENTIAL_VARIABLES.items()
+        if variable in os.environ
+    }
+    return Warehouse(lake, args.jdbc_url, credentials)
+
+
+def _warehouse_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", choices=TABLE_NAMES)
+    parser.add_argument("--jdbc-url", required=True)
+
+
 def _feed_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("feed", choices=FEED_BY_NAME)
 

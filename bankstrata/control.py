@@ -13,7 +13,7 @@ from bankstrata import schemas
 from bankstrata.feeds import FEEDS
 from bankstrata.functions.times import utc_now
 from bankstrata.sources.literals import literal_rows
-from bankstrata.sources.table import COMMIT_ATTEMPTS, ConcurrentWrite, Table
+from bankstrata.sources.table import ConcurrentWrite, Table
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +22,7 @@ FAILED = "FAILED"
 DIMENSION_JOB = "cust_silver_to_wh"
 BATCH_JOBS = (*(feed.load_job for feed in FEEDS), DIMENSION_JOB)
 INITIAL_WATERMARK = datetime(1900, 1, 1)
+WRITE_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,8 @@ class ControlStore:
 
     def initialize(self, run_time: datetime) -> None:
         """Create both tables if absent, and start every batch job that has no watermark row."""
-        self.watermarks.create()
-        self.runs.create()
+        _in_turn(self.watermarks.create)
+        _in_turn(self.runs.create)
         stored = self.watermarks.read().where(F.col("job_name").isin(*BATCH_JOBS))
         present = {row.job_name for row in stored.select("job_name").collect()}
         missing = [job for job in BATCH_JOBS if job not in present]
@@ -102,17 +103,13 @@ class ControlStore:
         return Progress(stored[0].last_processed_timestamp, stored[0].updated_at)
 
     def set_watermark(self, job: str, watermark: datetime | None) -> None:
-        """Store a job's watermark, adding its row if missing. Other jobs may do so at once."""
+        """Store a job's watermark, adding its row if missing."""
         row = self._watermark_rows([job], watermark, utc_now())
-        for attempts_left in reversed(range(COMMIT_ATTEMPTS)):
-            try:
-                self.watermarks.rewrite(
-                    lambda stored: stored.where(F.col("job_name") != job).union(row).coalesce(1)
-                )
-                return
-            except ConcurrentWrite:
-                if not attempts_left:
-                    raise
+
+        def upsert(stored: DataFrame) -> DataFrame:
+            return stored.where(F.col("job_name") != job).union(row).coalesce(1)
+
+        _in_turn(lambda: self.watermarks.rewrite(upsert))
 
     def run_job(self, job: str, load: Callable[[Progress], Load]) -> Run:
         """Run an incremental load, then move its watermark, and log the outcome either way.
@@ -144,7 +141,9 @@ class ControlStore:
             error_message=error,
         )
         logger.log(logging.INFO if status == SUCCESS else logging.ERROR, "%s", run)
-        self.runs.append(literal_rows(self.spark, [asdict(run)], schemas.RUN))
+        row = literal_rows(self.spark, [asdict(run)], schemas.RUN)
+        _in_turn(lambda: self.runs.append(row))
+        _in_turn(self.runs.gather)
         return run
 
     def _watermark_rows(
@@ -157,3 +156,14 @@ class ControlStore:
         }
         records = ({"job_name": job, **state} for job in jobs)
         return literal_rows(self.spark, records, schemas.WATERMARK).coalesce(1)
+
+
+def _in_turn(write: Callable[[], object]) -> None:
+    """Write to a control table, and try again if another job got there first."""
+    for attempts_left in reversed(range(WRITE_ATTEMPTS)):
+        try:
+            write()
+            return
+        except ConcurrentWrite:
+            if not attempts_left:
+                raise

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from bankstrata.dimension.load import as_open_versions, next_key
 from bankstrata.dimension.views import with_version
-from bankstrata.feeds import TRANSACTIONS
+from bankstrata.gold.clean import CleanTransactions
 from bankstrata.lake import Lake
 from bankstrata.operators.joins import without_keys
 from bankstrata.operators.ranking import number_rows
 from bankstrata.schemas import ATTRIBUTES
-from bankstrata.transactions import clean_transactions
 
 
 def transaction_facts(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -38,11 +37,8 @@ def add_missing_customers(lake: Lake, run_time: datetime) -> DataFrame:
     The version starts at their first transaction, and their first real profile closes it.
     """
     before, dimension = lake.dimension.version(), lake.dimension.read()
-    customers = (
-        clean_transactions(lake.silver(TRANSACTIONS).read())
-        .groupBy("customer_id")
-        .agg(F.min("event_time").alias("first_seen"))
-    )
+    transactions = CleanTransactions(lake).read()
+    customers = transactions.groupBy("customer_id").agg(F.min("event_time").alias("first_seen"))
     missing = without_keys(customers, dimension, ["customer_id"])
     keyed = number_rows(missing, ["customer_id"], "customer_sk", next_key(dimension))
     blank = keyed.withColumns(dict.fromkeys(ATTRIBUTES, F.lit(None).cast("string")))

@@ -84,7 +84,7 @@ def keyed_changes(staged: DataFrame, dimension: DataFrame) -> DataFrame:
 
     New customers come first, then changed ones, each by id, so a retry hands out the same keys.
     """
-    classified = CUSTOMER.classify(staged, dimension.where("is_current"))
+    classified = CUSTOMER.classify(staged, CUSTOMER.current_of(dimension, staged))
     changes = classified.where(F.col("change_type") != UNCHANGED)
     order = [F.col("change_type") != NEW, "customer_id"]
     return number_rows(changes, order, "customer_sk", next_key(dimension))
@@ -111,7 +111,8 @@ def _size_and_end(increment: DataFrame) -> tuple[int, datetime | None]:
 
 def _drop_stale(staged: DataFrame, seen: DataFrame) -> DataFrame:
     newest = with_update_time(seen).groupBy("customer_id").agg(F.max("update_time").alias("newest"))
-    return staged.join(newest, "customer_id", "left").where("(update_timestamp < newest) IS NOT TRUE")
+    compared = staged.join(newest, "customer_id", "left")
+    return compared.where("(update_timestamp < newest) IS NOT TRUE")
 
 
 def _versions_of_backlog(updates: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -122,10 +123,11 @@ def _versions_of_backlog(updates: DataFrame, dimension: DataFrame) -> DataFrame:
         .select(*updates.columns, CUSTOMER.differs_from_previous().alias("differs"))
         .where("differs IS NOT FALSE")
     )
-    classified = CUSTOMER.classify(candidates, dimension.where("is_current"))
+    classified = CUSTOMER.classify(candidates, CUSTOMER.current_of(dimension, updates))
     opened = classified.where(F.coalesce("differs", F.col("change_type") != UNCHANGED))
     versions = chain(opened.selectExpr(*updates.columns, "effective_from AS created_at"), timeline)
-    return number_rows(versions, ["effective_from", "customer_id"], "customer_sk", next_key(dimension))
+    oldest_first = ["effective_from", "customer_id"]
+    return number_rows(versions, oldest_first, "customer_sk", next_key(dimension))
 
 
 def _merge(lake: Lake, dimension: DataFrame, opened: DataFrame) -> None:

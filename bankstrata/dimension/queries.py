@@ -5,8 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.dimension import facts, history, integrity, load, staging, views
-from bankstrata.lake import Lake
 from bankstrata.inputs import RUN_TIME, Snapshot, open_inputs
+from bankstrata.lake import Lake
 
 PERIOD_START = date(2025, 7, 1)
 PERIOD_END = date(2025, 12, 31)
@@ -35,7 +35,8 @@ def dimension_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_customer_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse staging table after publishing the pending updates that fit its columns."""
-    return staging.publish_staging(Snapshot(spark, folder).lake("silver_customers", "job_watermarks"))
+    lake = Snapshot(spark, folder).lake("silver_customers", "job_watermarks")
+    return staging.publish_staging(lake)
 
 
 def detect_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,10 +93,15 @@ def dimension_current_view(spark: SparkSession, folder: str) -> DataFrame:
     return views.current_view(_dimension(spark, folder))
 
 
+def shared_contact_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Current emails and phone numbers that several customers have in common."""
+    return views.shared_contacts(_dimension(spark, folder))
+
+
 def dimension_as_of(
     spark: SparkSession, folder: str, first: date = PERIOD_START, last: date = PERIOD_END
 ) -> DataFrame:
-    """The dimension as it stood at the close of each month from that of `first` to that of `last`."""
+    """The dimension as it stood at the close of each month from `first` to `last`."""
     months = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)
     closes = [datetime(month // 12, month % 12 + 1, 1) for month in months]
     return views.as_of(_dimension(spark, folder), closes)

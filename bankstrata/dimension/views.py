@@ -10,6 +10,7 @@ from bankstrata.dimension.load import CUSTOMER
 from bankstrata.functions.text import RATINGS, UNKNOWN_RATING, differs, rating
 from bankstrata.functions.times import instant, seconds_between
 from bankstrata.operators.dedup import first_per_key
+from bankstrata.operators.joins import lookup
 from bankstrata.operators.scd2 import Type2
 from bankstrata.operators.validity import holds_at, join_version
 from bankstrata.schemas import ATTRIBUTES, PROFILE
@@ -38,6 +39,27 @@ def current_view(dimension: DataFrame) -> DataFrame:
     )
 
 
+def shared_contacts(dimension: DataFrame) -> DataFrame:
+    """Each current email or phone number that its customer shares with others, and with how many.
+
+    That is one person under several ids, or someone collecting other people's confirmations. Emails
+    compare without case and surrounding spaces, phone numbers by their digits.
+    """
+    spelled_alike = current_versions(dimension).select(
+        "customer_id",
+        F.lower(F.trim("email")).alias("email"),
+        F.regexp_replace("phone", "[^0-9]", "").alias("phone"),
+    )
+    contacts = spelled_alike.unpivot("customer_id", None, "kind", "contact").where("contact != ''")
+    shared = (
+        contacts.groupBy("kind", "contact")
+        .agg(F.count("*").alias("customers"), F.min("customer_id").alias("first_customer_id"))
+        .where("customers > 1")
+    )
+    sharing = lookup(contacts, shared, ["kind", "contact"], "inner")
+    return sharing.select(*contacts.columns, "customers", "first_customer_id")
+
+
 def as_of(dimension: DataFrame, instants: Sequence[datetime]) -> DataFrame:
     """Each customer's version at each of a few instants."""
     each_instant = F.explode(F.array(*map(instant, instants))).alias("as_of")

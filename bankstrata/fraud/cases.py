@@ -5,13 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.fraud import rules
+from bankstrata.fraud.rules import IDENTITY, RULE_NAMES, with_hits, with_span_count
 from bankstrata.functions.times import date_of
 from bankstrata.lake import Lake
 from bankstrata.operators.ranking import number_rows_per_key
 
-RULE_NAMES = ("high_value", "velocity", "city")
-
 # The thresholds that a backtest tries, and the test that each of them stands for.
 CANDIDATES = {"amount": (5_000, 10_000, 25_000, 50_000, 100_000), "velocity": (2, 3, 4, 5, 8)}
 CANDIDATE_TESTS = {"amount": "amount > {}", "velocity": "span_count >= {}"}
@@ -25,18 +23,7 @@ def verdicts(labels: DataFrame) -> DataFrame:
 
 def alerts(transactions: DataFrame) -> DataFrame:
     """The transactions that any rule flags, with one boolean `<rule>_hit` per rule."""
-    narrow = transactions.select(*rules.IDENTITY, "amount", "city")
-    return (
-        rules.with_city_jump(rules.with_velocity(narrow))
-        .select(
-            *rules.IDENTITY,
-            "amount",
-            (F.col("amount") > rules.AMOUNT_LIMIT).alias("high_value_hit"),
-            (F.col("span_count") >= rules.VELOCITY_LIMIT).alias("velocity_hit"),
-            F.col("city_jump").alias("city_hit"),
-        )
-        .where(" OR ".join(f"{rule}_hit" for rule in RULE_NAMES))
-    )
+    return with_hits(transactions).where(" OR ".join(f"{rule}_hit" for rule in RULE_NAMES))
 
 
 def cases(flagged: DataFrame) -> DataFrame:
@@ -64,8 +51,8 @@ def backtest(
     candidates: Mapping[str, Sequence[int]] = CANDIDATES,
 ) -> DataFrame:
     """Precision and recall of each candidate threshold, all measured in one pass."""
-    narrow = transactions.select(*rules.IDENTITY, "amount")
-    judged = rules.with_velocity(narrow.join(verdicts(labels), "transaction_id", "left"))
+    narrow = transactions.select(*IDENTITY, "amount")
+    judged = with_span_count(narrow.join(verdicts(labels), "transaction_id", "left"))
 
     def outcome(rule: str, threshold: int) -> str:
         hit = CANDIDATE_TESTS[rule].format(threshold)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bankstrata.fraud.cases import verdicts
 from bankstrata.fraud.devices import PUBLIC_DEVICE_CUSTOMERS
 from bankstrata.fraud.habits import with_surprises
-from bankstrata.fraud.rules import IDENTITY, with_velocity
+from bankstrata.fraud.rules import IDENTITY, with_span_count
 from bankstrata.functions.times import instant
 from bankstrata.lake import Lake
 from bankstrata.operators.joins import lookup
@@ -61,7 +61,7 @@ class FraudModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "FraudModel":
-        """Fit on rows of `with_context` that have `is_fraud`. One-sided verdicts give a constant."""
+        """Fit on rows of `with_context` with `is_fraud`. One-sided verdicts give a constant."""
         values = F.array(*map(_feature, FEATURES)).alias("values")
         labelled = examples.select(values, F.col("is_fraud").cast("double").alias("label"))
         with materialized(labelled, examples.sparkSession) as rows:
@@ -89,7 +89,7 @@ class FraudModel:
 
 def with_context(transactions: DataFrame) -> DataFrame:
     """Add what the other transactions say about each: habits, pace and who else uses the device."""
-    described = with_surprises(with_velocity(transactions.select(*INPUTS)))
+    described = with_surprises(with_span_count(transactions.select(*INPUTS)))
     device_users = (
         transactions.where("device_id != ''")
         .groupBy("device_id")
@@ -111,7 +111,7 @@ def train(lake: Lake, transactions: DataFrame, labels: DataFrame, cut: datetime)
 
 
 def score(lake: Lake, transactions: DataFrame, since: datetime) -> DataFrame:
-    """Score the transactions ingested from `since` on with the stored model, and store the scores."""
+    """Store and return the stored model's scores of the transactions ingested from `since` on."""
     recent = with_context(transactions).where(F.col("ingestion_time") >= instant(since))
     fraud_score = FraudModel.load(lake).probability().alias("fraud_score")
     return lake.publish("fraud_scores", recent.select("transaction_id", "customer_id", fraud_score))

@@ -96,7 +96,8 @@ def device_links(silver: DataFrame, public_above: int = PUBLIC_DEVICE_CUSTOMERS)
 def confirmed_customers(silver: DataFrame, labels: DataFrame) -> DataFrame:
     """The customers with a transaction that was judged to be fraud, marked `confirmed`."""
     frauds = verdicts(labels).where("is_fraud")
-    rows = lookup(silver.select("transaction_id", "customer_id"), frauds, ["transaction_id"], "inner")
+    owners = silver.select("transaction_id", "customer_id")
+    rows = lookup(owners, frauds, ["transaction_id"], "inner")
     return rows.select("customer_id").distinct().withColumn("confirmed", F.lit(True))
 
 
@@ -115,7 +116,9 @@ def rings(silver: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def propagate_risk(silver: DataFrame, labels: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
+def propagate_risk(
+    silver: DataFrame, labels: DataFrame, steps: int = PROPAGATION_STEPS
+) -> DataFrame:
     """A `risk_score` per customer that spreads from confirmed fraud over shared devices.
 
     In each step a device takes the mean score of its customers, and a customer half their base

@@ -86,4 +86,5 @@ def _amount_deviation(centred: Column, overall_variance: float) -> Column:
     weight = F.col("_all") - 1 + PRIOR_TRANSACTIONS
     mean = (F.col("_sum") - centred) / weight
     squares = F.col("_squares") - centred * centred + PRIOR_TRANSACTIONS * overall_variance
-    return (centred - mean) / F.sqrt(F.greatest(squares / weight - mean * mean, F.lit(MIN_LOG_VARIANCE)))
+    variance = F.greatest(squares / weight - mean * mean, F.lit(MIN_LOG_VARIANCE))
+    return (centred - mean) / F.sqrt(variance)

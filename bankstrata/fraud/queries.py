@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankstrata.fraud import cases, classifier, devices, habits, rules
+from bankstrata.fraud import accounts, cases, classifier, devices, habits, rules
 from bankstrata.inputs import open_inputs
 
 TRAINING_CUT = datetime(2025, 12, 1)
@@ -38,6 +38,21 @@ def fraud_new_device_after_contact_change(spark: SparkSession, folder: str) -> D
     return rules.new_device_after_contact_change(inputs.transactions(), dimension)
 
 
+def fraud_split_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments below the amount limit that together take their account past it within a day."""
+    return accounts.split_payments(open_inputs(spark, folder).transactions())
+
+
+def repeated_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges that repeat an account's merchant and amount within minutes, under a new id."""
+    return accounts.repeated_charges(open_inputs(spark, folder).transactions())
+
+
+def dormant_account_reactivations(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates on which accounts came back into use after a month or more of silence."""
+    return accounts.reactivations(open_inputs(spark, folder).transactions())
+
+
 def fraud_case_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The stored queue of each day's flagged customers, in the order to review them."""
     inputs = open_inputs(spark, folder)

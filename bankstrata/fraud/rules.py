@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.dimension.views import change_log, with_version
 from bankstrata.functions.money import EXACT_LIMIT, exact_amount
 from bankstrata.functions.text import city_key
 from bankstrata.operators.dedup import first_per_key
-from bankstrata.operators.timeline import Timeline, join_latest, row_count, total
+from bankstrata.operators.lookback import Lookback
+from bankstrata.operators.timeline import join_latest, row_count, total
 from bankstrata.operators.trailing import trailing
 
 AMOUNT_LIMIT = 100_000
@@ -21,6 +22,7 @@ VELOCITY_LIMIT = 5
 TRAVEL_TIME = timedelta(minutes=30)
 TAKEOVER_SPAN = timedelta(hours=72)
 
+RULE_NAMES = ("high_value", "velocity", "city")
 IDENTITY = ("transaction_id", "customer_id", "event_time")
 EVENT_ORDER = ("event_time", "transaction_id")
 
@@ -57,43 +59,32 @@ def high_value(
     ).where("over_limit OR over_usual")
 
 
-def with_velocity(transactions: DataFrame, span: timedelta = VELOCITY_SPAN) -> DataFrame:
-    """Add the count and amount of the customer's transactions in the `span` up to each one."""
-    return trailing(
-        transactions,
+def velocity(
+    transactions: DataFrame, limit: int = VELOCITY_LIMIT, span: timedelta = VELOCITY_SPAN
+) -> DataFrame:
+    """Transactions that are at least the `limit`-th of their customer within `span`."""
+    counted = trailing(
+        transactions.select(*IDENTITY, "amount"),
         ["customer_id"],
         "event_time",
         span,
         span_count=row_count(),
         span_amount=total(F.col("amount")),
     )
-
-
-def velocity(
-    transactions: DataFrame, limit: int = VELOCITY_LIMIT, span: timedelta = VELOCITY_SPAN
-) -> DataFrame:
-    """Transactions that are at least the `limit`-th of their customer within `span`."""
-    counted = with_velocity(transactions.select(*IDENTITY, "amount"), span)
     return counted.where(F.col("span_count") >= limit).drop("amount")
 
 
-def with_city_jump(transactions: DataFrame, travel_time: timedelta = TRAVEL_TIME) -> DataFrame:
-    """Add `previous`, the customer's last transaction in a known city, and the flag `city_jump`."""
-    placed = transactions.withColumn("_has_city", city_key("city").isNotNull())
-    timeline = Timeline.by_time(["customer_id", "_has_city"], *EVENT_ORDER)
-    moved = city_key("city") != city_key("previous.city")
-    too_soon = F.col("event_time") <= F.col("previous.event_time") + F.lit(travel_time)
-    return (
-        timeline.neighbours(placed, *EVENT_ORDER, "city")
-        .withColumn("city_jump", (moved & too_soon).eqNullSafe(True))
-        .drop("_has_city", "next")
-    )
+def with_span_count(transactions: DataFrame, span: timedelta = VELOCITY_SPAN) -> DataFrame:
+    """Add `span_count`, the number of the customer's transactions in the `span` up to each one."""
+    recent = Lookback(["customer_id"], "event_time", span)
+    return recent.add(transactions, span_count=recent.count(span))
 
 
 def city_changes(transactions: DataFrame, travel_time: timedelta = TRAVEL_TIME) -> DataFrame:
     """Transactions in another city than the customer's previous one, within `travel_time`."""
-    jumps = with_city_jump(transactions.select(*IDENTITY, "city"), travel_time).where("city_jump")
-    return jumps.selectExpr(
+    recent = Lookback(["customer_id"], "event_time", travel_time)
+    placed = recent.add(transactions.select(*IDENTITY, "city"), previous=_last_placed(recent))
+    return placed.where(_has_moved()).selectExpr(
         *IDENTITY,
         "city",
         "previous.transaction_id AS previous_transaction_id",
@@ -102,6 +93,23 @@ def city_changes(transactions: DataFrame, travel_time: timedelta = TRAVEL_TIME)
     )
 
 
+def with_hits(transactions: DataFrame) -> DataFrame:
+    """Each transaction with a boolean `<rule>_hit` for each of `RULE_NAMES`, in one shuffle."""
+    recent = Lookback(["customer_id"], "event_time", TRAVEL_TIME)
+    described = recent.add(
+        transactions.select(*IDENTITY, "amount", "city"),
+        previous=_last_placed(recent),
+        span_count=recent.count(VELOCITY_SPAN),
+    )
+    return described.select(
+        *IDENTITY,
+        "amount",
+        (F.col("amount") > AMOUNT_LIMIT).alias("high_value_hit"),
+        (F.col("span_count") >= VELOCITY_LIMIT).alias("velocity_hit"),
+        _has_moved().alias("city_hit"),
+    )
+
+
 def away_from_home(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
     """A customer's first transaction in each city, where their profile then named another."""
     placed = transactions.select(*IDENTITY, "amount", "city", city_key("city").alias("place"))
@@ -116,7 +124,7 @@ def away_from_home(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
 def new_device_after_contact_change(
     transactions: DataFrame, dimension: DataFrame, span: timedelta = TAKEOVER_SPAN
 ) -> DataFrame:
-    """A customer's first use of each device, where their phone or email changed in the `span` before.
+    """A customer's first use of each device within `span` after their phone or email changed.
 
     Whoever takes over an account tends to redirect its confirmations first.
     """
@@ -127,3 +135,13 @@ def new_device_after_contact_change(
     changes = change_log(dimension, ["phone", "email"]).select("customer_id", "changed_at")
     matched = join_latest(firsts, changes, ["customer_id"], "event_time", since="changed_at")
     return matched.where(F.col("event_time") <= F.col("changed_at") + F.lit(span))
+
+
+def _last_placed(recent: Lookback) -> Column:
+    """The customer's previous transaction in a known city."""
+    placed = F.when(city_key("city").isNotNull(), F.struct(*EVENT_ORDER, "city"))
+    return recent.previous(placed, "transaction_id")
+
+
+def _has_moved() -> Column:
+    return (city_key("city") != city_key("previous.city")).eqNullSafe(True)

@@ -13,11 +13,19 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def to_text(moment: datetime | None) -> str | None:
+    return None if moment is None else moment.isoformat()
+
+
+def from_text(text: str | None) -> datetime | None:
+    return None if text is None else datetime.fromisoformat(text)
+
+
 def instant(moment: datetime | None) -> Column:
     """A timestamp literal. `lit` would shift a naive datetime by the machine's zone."""
     if moment is not None and moment.tzinfo is not None:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(to_text(moment)).cast("timestamp_ntz")
 
 
 def micros(span: timedelta) -> int:

@@ -98,8 +98,8 @@ def value_scores(transactions: DataFrame) -> DataFrame:
     bounds = {row.score: [row[f"p{percent}"] for percent in QUINTILES] for row in found}
 
     def score(name: str) -> Column:
-        exceeded = (measured[name] > _comparable(*map(F.lit, bound)) for bound in bounds.get(name, []))
-        return sum((test.cast("int") for test in exceeded), F.lit(1)).alias(name)
+        steps = (_comparable(*map(F.lit, bound)) for bound in bounds.get(name, []))
+        return sum(((measured[name] > step).cast("int") for step in steps), F.lit(1)).alias(name)
 
     return customers.select(
         "customer_id", "last_time", "transactions", "total_amount", *map(score, measured)

@@ -17,7 +17,7 @@ QUANTILE_ACCURACY = 2_000
 
 
 def daily_customer_sketches(silver: DataFrame) -> DataFrame:
-    """One sketch of the active customers per event date. Repeats do no harm, so none are removed."""
+    """One sketch of the active customers per event date. Repeats do no harm, so they stay."""
     # Sketches pass over empty text, which is an id like any other; its hash is counted.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), HLL_LOG_REGISTERS)
     dated = with_event_time(silver).groupBy(date_of("event_time").alias("event_date"))

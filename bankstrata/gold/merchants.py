@@ -3,16 +3,14 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.feeds import TRANSACTIONS
 from bankstrata.functions.times import date_of, instant, week_of
 from bankstrata.lake import Lake
-from bankstrata.operators.joins import without_keys
+from bankstrata.plans.increments import next_increment
 from bankstrata.sources.scratch import materialized
 from bankstrata.sources.table import Notes, Table
-from bankstrata.transactions import clean_transactions
 
 GRAIN = ("week_start", "event_date", "merchant")
 FIGURES = """event_date date, merchant string, transactions bigint, customers bigint,
@@ -48,61 +46,66 @@ class MerchantFigures:
         The watermark is committed with the figures, so a repeated or crashed refresh is harmless.
         """
         notes = self._figures.notes()
-        watermark = notes.get("watermark") and datetime.fromisoformat(notes["watermark"])
-        increment = self.lake.silver(TRANSACTIONS).read(after=watermark)
-        if before is not None:
-            increment = increment.where(F.col("processed_timestamp") < instant(before))
-        through = increment.agg(F.max("processed_timestamp")).first()[0]
-        if notes and through is None:
+        pending = next_increment(self.lake, notes, before)
+        if pending is None:
             return
-        state = {"refresh": notes.get("refresh", 0) + 1, "watermark": through and through.isoformat()}
-        with materialized(self._new_spending(increment, watermark), self.lake.spark) as spending:
-            self._merge(spending, watermark, state)
-
-    def _new_spending(self, increment: DataFrame, watermark: datetime | None) -> DataFrame:
-        """Per date, merchant and customer, the transactions that no earlier refresh has seen."""
-        transactions = clean_transactions(increment)
-        if watermark is not None:
-            silver = self.lake.silver(TRANSACTIONS).read()
-            seen = silver.where(F.col("processed_timestamp") <= instant(watermark))
-            transactions = without_keys(transactions, seen, TRANSACTIONS.key)
-        return transactions.groupBy(
-            week_of("event_time").alias("week_start"),
-            date_of("event_time").alias("event_date"),
-            "merchant",
-            "customer_id",
-        ).agg(
-            F.count("*").alias("transactions"),
-            F.sum("amount").alias("total_amount"),
-            F.min("processed_timestamp").alias("first_loaded"),
-        )
+        state = {**pending.position, "refresh": notes.get("refresh", 0) + 1}
+        with materialized(_per_visit(pending.transactions), self.lake.spark) as spending:
+            if pending.after is None:
+                self._visits.replace(spending)
+                self._figures.replace(_add_up(_as_figures(spending, state, F.lit(True))), state)
+            else:
+                self._merge(spending, pending.after, state)
 
-    def _merge(self, spending: DataFrame, watermark: datetime | None, state: Notes) -> None:
+    def _merge(self, spending: DataFrame, watermark: datetime, state: Notes) -> None:
         weeks = {week for (week,) in spending.select("week_start").distinct().collect()}
         in_weeks = F.col("week_start").isin(list(weeks))
         # Visits left by a refresh that never committed lie past the watermark and do not count.
-        counted = self._visits.read().where(in_weeks & (F.col("first_loaded") <= instant(watermark)))
+        committed = F.col("first_loaded") <= instant(watermark)
+        counted = self._visits.read().where(in_weeks & committed)
         additions = (
             spending.unionByName(counted, allowMissingColumns=True)
             .groupBy(*GRAIN, "customer_id")
             .agg(
                 F.sum("transactions").alias("transactions"),
-                F.bool_and(F.col("transactions").isNotNull()).cast("long").alias("customers"),
                 F.sum("total_amount").alias("total_amount"),
-                F.lit(state["refresh"]).alias("last_refresh"),
+                F.every(F.col("transactions").isNotNull()).alias("first_visit"),
             )
             .where("transactions IS NOT NULL")
-            .drop("customer_id")
-        )
-        merged = (
-            additions.unionByName(self._figures.read().where(in_weeks))
-            .groupBy(*GRAIN)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("transactions", "customers", "total_amount")),
-                F.max("last_refresh").alias("last_refresh"),
-            )
         )
+        stored = self._figures.read().where(in_weeks)
+        merged = _add_up(_as_figures(additions, state, F.col("first_visit")).unionByName(stored))
         self._visits.append(spending)
         self._figures.replace_partitions(
             merged, lambda partition: date.fromisoformat(partition["week_start"]) in weeks, state
         )
+
+
+def _per_visit(transactions: DataFrame) -> DataFrame:
+    return transactions.groupBy(
+        week_of("event_time").alias("week_start"),
+        date_of("event_time").alias("event_date"),
+        "merchant",
+        "customer_id",
+    ).agg(
+        F.count("*").alias("transactions"),
+        F.sum("amount").alias("total_amount"),
+        F.min("processed_timestamp").alias("first_loaded"),
+    )
+
+
+def _as_figures(visits: DataFrame, state: Notes, is_first: Column) -> DataFrame:
+    return visits.select(
+        *GRAIN,
+        "transactions",
+        is_first.cast("long").alias("customers"),
+        "total_amount",
+        F.lit(state["refresh"]).alias("last_refresh"),
+    )
+
+
+def _add_up(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*GRAIN).agg(
+        *(F.sum(name).alias(name) for name in ("transactions", "customers", "total_amount")),
+        F.max("last_refresh").alias("last_refresh"),
+    )

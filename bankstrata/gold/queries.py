@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.gold import customers, estimates, segments, summaries, trends
+from bankstrata.gold.clean import CleanTransactions
 from bankstrata.gold.merchants import MerchantFigures
 from bankstrata.inputs import Snapshot, open_inputs
 
@@ -12,6 +13,14 @@ REPORT_DATE = date(2025, 12, 23)
 FIRST_REFRESH = datetime(2025, 12, 1, 15)
 
 
+def clean_transactions_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored clean transactions after a first build and one incremental refresh."""
+    clean = CleanTransactions(Snapshot(spark, folder).lake("silver_transactions"))
+    clean.refresh(before=FIRST_REFRESH)
+    clean.refresh()
+    return clean.table.read()
+
+
 def gold_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The stored daily figures by city, channel and transaction type."""
     inputs = open_inputs(spark, folder)

@@ -79,7 +79,7 @@ def risk_mart(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def top_merchants(transactions: DataFrame, count: int = 10) -> DataFrame:
-    """The `count` busiest merchants of each month and city, with their share of its transactions."""
+    """The `count` busiest merchants of each month and city, and their share of its business."""
     market = ["month_start", "city"]
     merchants = (
         transactions.where("city != '' AND merchant != ''")
@@ -87,7 +87,8 @@ def top_merchants(transactions: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("total_amount"))
     )
     market_sizes = merchants.groupBy(*market).agg(F.sum("transactions").alias("market_size"))
-    leaders = top_per_key(merchants, market, [F.desc("transactions"), "merchant"], count, "merchant_rank")
+    busiest_first = [F.desc("transactions"), "merchant"]
+    leaders = top_per_key(merchants, market, busiest_first, count, "merchant_rank")
     return leaders.join(market_sizes, market).selectExpr(
         *market,
         "merchant_rank",
@@ -98,7 +99,9 @@ def top_merchants(transactions: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def amount_percentiles(transactions: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def amount_percentiles(
+    transactions: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Exact percentiles of the amount per transaction type; each is an amount that occurs."""
     found = exact_percentiles(transactions, ["transaction_type"], "amount", percents)
     return found.withColumnRenamed("n", "transactions")
@@ -108,7 +111,8 @@ def account_statements(transactions: DataFrame) -> DataFrame:
     """Every transaction as a numbered line of its account's month, with the spend so far."""
     lines = transactions.withColumn("month_start", month_of("event_time"))
     statement = Timeline.by_time(["account_id", "month_start"], "event_time", "transaction_id")
-    return statement.running(lines, line_no=row_count(), running_amount=total(F.col("amount"))).select(
+    numbered = statement.running(lines, line_no=row_count(), running_amount=total(F.col("amount")))
+    return numbered.select(
         "transaction_id",
         "account_id",
         "month_start",

@@ -42,10 +42,11 @@ def city_trend(transactions: DataFrame, calendar: Calendar) -> DataFrame:
     )
     # One row per city and date, so a city's window is as long as the calendar and no longer.
     by_date = Window.partitionBy("city").orderBy("event_date")
+    week_before = F.lag("total_amount", 7).over(by_date)
     return (
         _fill_dates(days, "city", F.date_sub(first, 7), last)
         .withColumn("mean_7d", F.sum("total_amount").over(by_date.rowsBetween(-6, 0)) / 7)
-        .withColumn("week_ratio", F.try_divide("total_amount", F.lag("total_amount", 7).over(by_date)))
+        .withColumn("week_ratio", F.try_divide("total_amount", week_before))
         .where(F.col("event_date") >= first)
     )
 
@@ -88,7 +89,7 @@ def volume_forecast(
 
 
 def _fill_dates(days: DataFrame, key: str, first: Column, last: Column) -> DataFrame:
-    """Give every key of `days` exactly the dates from `first` to `last`, with 0 where it had none."""
+    """Give every key of `days` just the dates from `first` to `last`, with 0 where it had none."""
     figures = [name for name in days.columns if name not in (key, "event_date")]
     entry = F.struct("event_date", F.struct(*figures))
     wanted = F.when(F.col("event_date").between(first, last), entry)

@@ -1,9 +1,9 @@
 """The input tables of a query, by name, from a lake or from a snapshot of one.
 
 Each package has a `queries` module whose functions take a session and a folder. A snapshot is a
-folder of `<table>.parquet` exports. It is never written to: a job runs on a scratch lake that starts
-out as the snapshot, so it can be tried on production data without touching it. Reports also take
-the base path of a lake, and then store their gold tables in it.
+folder of `<table>.parquet` exports. It is never written to: a job runs on a scratch lake that
+starts out as the snapshot, so it can be tried on production data without touching it. Reports also
+take the base path of a lake, and then store their gold tables in it.
 """
 
 from abc import ABC, abstractmethod
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata import schemas
 from bankstrata.feeds import CUSTOMERS, TRANSACTIONS, Feed
+from bankstrata.gold.clean import CleanTransactions
 from bankstrata.lake import Lake
 from bankstrata.sources.scratch import scratch_folder
 from bankstrata.sources.table import Table
@@ -109,6 +110,9 @@ class LakeInputs(Inputs):
     def lake(self, *tables: str) -> Lake:
         return Lake(self.spark, self.folder)
 
+    def transactions(self) -> DataFrame:
+        return CleanTransactions(self.lake()).read()
+
 
 def open_inputs(spark: SparkSession, folder: str) -> Inputs:
     """The lake in `folder` if it has control tables, else the snapshot there."""

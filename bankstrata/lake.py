@@ -68,15 +68,14 @@ class Lake:
 
     def bronze(self, feed: Feed, after: datetime | None = None) -> DataFrame:
         """The bronze rows ingested strictly after `after`, from committed micro-batches only."""
-        path = self.external_bronze.get(feed.name, self.bronze_path(feed))
-        own = feed.name not in self.external_bronze
-        if own and not Folder(self.spark, path).exists():
+        folder = Folder(self.spark, self.external_bronze.get(feed.name, self.bronze_path(feed)))
+        if feed.name not in self.external_bronze and not folder.exists():
             return no_rows(self.spark, feed.bronze)
-        rows = self.spark.read.schema(feed.bronze).parquet(path)
+        rows = self.spark.read.schema(feed.bronze).parquet(folder.path)
         if after is None:
             return rows
-        if own:
-            # Skips older partitions unread. The day of slack allows for folders dated in local time.
+        if folder.glob("year=*"):
+            # Skips older days unread. One day of slack allows for folders dated in local time.
             rows = rows.where(F.make_date(*schemas.DATE_PARTS) >= F.date_sub(instant(after), 1))
         return rows.where(F.col("ingestion_time") > instant(after))
 

@@ -1,4 +1,4 @@
-"""What arrives in bronze: quality, lateness, replays, dominant values, and what silver made of it."""
+"""What arrives in bronze (quality, lateness, replays, hot values) and what silver made of it."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -63,9 +63,8 @@ def column_profile(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Nulls and exact distinct values of every event field; for text also blanks and lengths."""
     text_fields = [field.name for field in feed.event if field.dataType == TEXT]
     # Adding 0 turns -0.0 into 0.0, which is the same value.
-    as_text = bronze.selectExpr(
-        *(name if name in text_fields else f"string({name} + 0) AS {name}" for name in feed.event.names)
-    )
+    numbers = [name for name in feed.event.names if name not in text_fields]
+    as_text = bronze.selectExpr(*text_fields, *(f"string({n} + 0) AS {n}" for n in numbers))
     values = as_text.unpivot([], None, "field_name", "value").groupBy("field_name", "value").count()
     every_field = literal_rows(
         bronze.sparkSession,

@@ -1,10 +1,14 @@
-"""Reports on the run history of the batch jobs."""
+"""Reports on the batch jobs: their run history and the work that waits for them."""
+
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.control import SUCCESS
-from bankstrata.functions.times import seconds_between, week_of
+from bankstrata.control import DIMENSION_JOB, SUCCESS
+from bankstrata.feeds import CUSTOMERS, FEEDS
+from bankstrata.functions.times import instant, seconds_between, week_of
+from bankstrata.lake import Lake
 from bankstrata.operators.ranking import number_rows
 from bankstrata.operators.timeline import Timeline, total
 
@@ -94,5 +98,23 @@ def job_status(watermarks: DataFrame, runs: DataFrame) -> DataFrame:
     return progress.join(outcomes, "job_name", "full")
 
 
+def backlog(lake: Lake) -> DataFrame:
+    """How many rows wait for each batch job, and since when. Only the waiting rows are read."""
+    inputs = [(feed.load_job, partial(lake.bronze, feed), "ingestion_time") for feed in FEEDS]
+    inputs.append((DIMENSION_JOB, lake.silver(CUSTOMERS).read, "processed_timestamp"))
+    reports = []
+    for job, read, time in inputs:
+        watermark = lake.control.progress(job).watermark
+        waiting = read(after=watermark).agg(
+            F.lit(job).alias("job_name"),
+            instant(watermark).alias("watermark"),
+            F.count("*").alias("waiting_rows"),
+            F.min(time).alias("oldest_waiting"),
+            F.max(time).alias("newest_waiting"),
+        )
+        reports.append(waiting)
+    return reduce(DataFrame.union, reports)
+
+
 def _duration() -> Column:
     return seconds_between(F.col("start_time"), F.col("end_time")).cast("double")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import FEEDS, TRANSACTIONS, Feed
-from bankstrata.monitoring import bronze, jobs, topics
 from bankstrata.inputs import open_inputs
+from bankstrata.monitoring import bronze, jobs, topics
 
 
 def daily_load_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +80,12 @@ def job_status(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.job_status(inputs.read("job_watermarks"), inputs.read("job_runs"))
 
 
+def job_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that wait for each batch job."""
+    waiting = ("bronze_transactions", "bronze_customers", "silver_customers")
+    return jobs.backlog(open_inputs(spark, folder).lake(*waiting, "job_watermarks"))
+
+
 def _for_each_feed(report: Callable[[Feed], DataFrame]) -> DataFrame:
     named = (report(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS)
     return reduce(DataFrame.union, named)

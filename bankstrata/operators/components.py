@@ -16,8 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are linked to nothing but themselves are left out.
     """
-    left, right = edges.columns
-    downhill = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+    ends = edges.columns
+    downhill = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     graph = materialize(downhill.where("high != low").distinct())
     while not _is_forest_of_stars(graph):
         graph = materialize(_small_star(_large_star(graph)))

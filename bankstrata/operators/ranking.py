@@ -28,7 +28,8 @@ def number_rows(
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
     firsts = accumulate((size for _, _, size in ranges), initial=start)
     shift_of = {index: first - least_id for (index, least_id, _), first in zip(ranges, firsts)}
-    shifts = ", ".join(f"{shift_of.get(index, 0)}L" for index in range(max(shift_of, default=0) + 1))
+    indexes = range(max(shift_of, default=0) + 1)
+    shifts = ", ".join(f"{shift_of.get(index, 0)}L" for index in indexes)
     return ranged.withColumn(name, F.expr(f"_id + array({shifts})[_range]")).drop("_range", "_id")
 
 
@@ -58,6 +59,9 @@ def exact_percentiles(
     def reaches(position: str, percent: int) -> Column:
         return F.expr(f"{position} * 100 >= n * {percent}")
 
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(reaches("_position", percent), F.col(value))).alias(f"p{percent}")
+
     per_key = Window.partitionBy("_key")
     wanted = (
         ranged.groupBy("_key", "_range")
@@ -72,5 +76,5 @@ def exact_percentiles(
         ranged.join(wanted, ["_key", "_range"])
         .withColumn("_position", F.col("_before") + F.sum("_rows").over(in_range))
         .groupBy(*keys, "n")
-        .agg(*(F.min(F.when(reaches("_position", p), F.col(value))).alias(f"p{p}") for p in percents))
+        .agg(*map(percentile, percents))
     )

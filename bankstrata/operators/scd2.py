@@ -29,6 +29,13 @@ class Type2:
     def timeline(self, time: str, *tie_breakers: str) -> Timeline:
         return Timeline.by_time([self.key], time, *tie_breakers)
 
+    def current_of(self, dimension: DataFrame, updates: DataFrame) -> DataFrame:
+        """The current versions of the keys in `updates`.
+
+        Spark broadcasts these keys if it finds them few, and the dimension is then never shuffled.
+        """
+        return lookup(dimension.where("is_current"), updates.select(self.key), [self.key], "semi")
+
     def classify(self, updates: DataFrame, current: DataFrame) -> DataFrame:
         """Add `change_type` and `changed_columns` to updates, judged against the current versions.
 

@@ -81,7 +81,7 @@ class Timeline:
         closes_slice = F.lead(F.lit(True)).over(within).isNull()
         local = {"_closes": closes_slice}
         for name, measure in measures.items():
-            local[f"_local_{name}"] = measure.aggregate(measure.value).over(so_far)
+            local[f"_own_{name}"] = measure.aggregate(measure.value).over(so_far)
             local[name] = F.when(closes_slice, measure.aggregate(measure.value).over(to_here))
 
         # The closing rows meet, and each takes the total of all earlier slices back to its own.
@@ -93,7 +93,7 @@ class Timeline:
         }
         whole_slice = Window.partitionBy(*self.keys, "_slice")
         combined = {
-            name: measure.combine(measure.aggregate(name).over(whole_slice), F.col(f"_local_{name}"))
+            name: measure.combine(measure.aggregate(name).over(whole_slice), F.col(f"_own_{name}"))
             for name, measure in measures.items()
         }
         return (
@@ -101,7 +101,7 @@ class Timeline:
             .withColumns(local)
             .withColumns(carried)
             .withColumns(combined)
-            .drop("_slice", "_closes", *(f"_local_{name}" for name in measures))
+            .drop("_slice", "_closes", *(f"_own_{name}" for name in measures))
         )
 
     def _within_slice(self) -> WindowSpec:
@@ -109,7 +109,8 @@ class Timeline:
 
     def _across_slices(self, on_edge: Column) -> WindowSpec:
         """A window in which a key's edge rows are together and the others stay in their slices."""
-        return Window.partitionBy(*self.keys, F.when(~on_edge, F.col("_slice"))).orderBy(*self.order)
+        inner_slice = F.when(~on_edge, F.col("_slice"))
+        return Window.partitionBy(*self.keys, inner_slice).orderBy(*self.order)
 
 
 def join_latest(

@@ -80,17 +80,23 @@ def _span_ends(
         }
     )
     in_tile = Window.partitionBy(*keys, "_tile")
+    from_row_on = in_tile.orderBy(F.desc("_position")).rangeBetween(Window.unboundedPreceding, 0)
+    first_tile = {
+        f"_first_{name}": measure.aggregate(F.when(echo, F.col(name))).over(from_row_on)
+        for name, measure in measures.items()
+    }
     upwards = in_tile.orderBy("_position")
     up_to_row = upwards.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    from_row_on = in_tile.orderBy(F.desc("_position")).rangeBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: measure.combine(
-            measure.aggregate(F.when(~echo, F.col(name))).over(up_to_row),
-            measure.aggregate(F.when(echo, F.col(name))).over(from_row_on),
-        )
+    both_tiles = {
+        name: measure.combine(measure.aggregate(name).over(up_to_row), F.col(f"_first_{name}"))
         for name, measure in measures.items()
     }
-    return tiled.withColumns(totals).where(~echo).select(*keys, "_tile", "_row.*", *measures)
+    return (
+        tiled.withColumns(first_tile)
+        .where(~echo)
+        .withColumns(both_tiles)
+        .select(*keys, "_tile", "_row.*", *measures)
+    )
 
 
 def _whole_tiles(

@@ -1,11 +1,10 @@
 """Rejected bronze rows, set aside with their reasons so that they can be inspected and repaired."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import CUSTOMERS, Feed
+from bankstrata.functions.times import from_text, to_text
 from bankstrata.lake import Lake
 from bankstrata.operators.joins import lookup
 from bankstrata.operators.quality import passes, rejected
@@ -18,11 +17,10 @@ def quarantine_bronze(lake: Lake, feed: Feed) -> DataFrame:
     can be run any number of times.
     """
     table = lake.table(f"quarantine/{feed.name}", time_column="ingestion_time")
-    newest = table.notes().get("through")
-    unchecked = lake.bronze(feed, after=newest and datetime.fromisoformat(newest))
+    unchecked = lake.bronze(feed, after=from_text(table.notes().get("through")))
     table.append(
         rejected(unchecked, feed.rules),
-        lambda write: {"through": write.newest.isoformat()} if write.rows else {},
+        lambda write: {"through": to_text(write.newest)} if write.rows else {},
     )
     return table.read()
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from bankstrata.feeds import CUSTOMERS, TRANSACTIONS, Feed
 from bankstrata.functions.times import instant
+from bankstrata.inputs import RUN_TIME, Snapshot
 from bankstrata.lake import Lake
 from bankstrata.plans import drills, paths, quarantine, replays, upkeep
 from bankstrata.plans.silver import load_silver
-from bankstrata.inputs import RUN_TIME, Snapshot
 from bankstrata.sources.literals import literal_rows
 from bankstrata.sources.topics import FolderTopic
 
@@ -32,7 +32,8 @@ def init_control_tables(spark: SparkSession, folder: str) -> DataFrame:
         lake.control.initialize(RUN_TIME)
         return lake.control.watermarks.read().select(F.lit(name).alias("store"), "*")
 
-    return set_up("existing", snapshot.lake("job_watermarks")).union(set_up("empty", snapshot.lake()))
+    existing = set_up("existing", snapshot.lake("job_watermarks"))
+    return existing.union(set_up("empty", snapshot.lake()))
 
 
 def transactions_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,9 +62,8 @@ def load_transactions_unseen_in_silver(spark: SparkSession, folder: str) -> Data
 
 def run_batch_jobs_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and watermarks of all batch jobs, run once on the backlog and once on nothing."""
-    lake = Snapshot(spark, folder).lake(
-        "bronze_transactions", "bronze_customers", "silver_customers", "customer_dim", "job_watermarks"
-    )
+    waiting = ("bronze_transactions", "bronze_customers", "silver_customers")
+    lake = Snapshot(spark, folder).lake(*waiting, "customer_dim", "job_watermarks")
     report = []
     for pass_no in (1, 2):
         for run in paths.run_batch_jobs(lake, RUN_TIME):

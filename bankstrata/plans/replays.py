@@ -1,13 +1,13 @@
 """Replayed events: turning bronze back into messages, and screening arrivals for known ids."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import TRANSACTIONS, Feed
 from bankstrata.functions.payloads import encode_event
+from bankstrata.functions.times import from_text, to_text
 from bankstrata.lake import Lake
 from bankstrata.operators.bloom import BloomLayout
 from bankstrata.sources.table import Table
@@ -34,8 +34,7 @@ class ReplayScreen:
     def refresh(self) -> None:
         """Add the ids loaded since the last refresh. A full filter is rebuilt at a larger size."""
         silver, notes = self.lake.silver(TRANSACTIONS), self.table.notes()
-        through = notes.get("through")
-        loaded = silver.read(after=through and datetime.fromisoformat(through))
+        loaded = silver.read(after=from_text(notes.get("through")))
         added, newest = loaded.agg(F.count("*"), F.max("processed_timestamp")).first()
         if notes and not added:
             return
@@ -46,7 +45,7 @@ class ReplayScreen:
         else:
             layout = BloomLayout(HEADROOM * ids)
             blocks = layout.build(silver.read(), "transaction_id")
-        state = {"ids": ids, "capacity": layout.capacity, "through": newest and newest.isoformat()}
+        state = {"ids": ids, "capacity": layout.capacity, "through": to_text(newest)}
         self.table.replace(blocks, state)
 
     def check(self, arrivals: DataFrame) -> DataFrame:

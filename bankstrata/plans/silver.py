@@ -1,13 +1,14 @@
 """The incremental load from bronze to silver."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.control import Load, Progress, Run
 from bankstrata.feeds import Feed
-from bankstrata.functions.times import instant
+from bankstrata.functions.times import from_text, instant, to_text
 from bankstrata.lake import Lake
 from bankstrata.operators.dedup import earliest_per_key
 from bankstrata.operators.joins import without_keys
@@ -16,6 +17,9 @@ from bankstrata.sources.table import Notes
 
 SOURCE_LAYER = "bronze"
 
+# Each task writes one file per day. Only a longer backlog is worth a second shuffle by day.
+LONG_BACKLOG = timedelta(days=2)
+
 
 def first_valid_arrivals(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Of the valid rows, each event's first arrival. The order of the input does not matter."""
@@ -42,8 +46,11 @@ def load_silver(lake: Lake, feed: Feed, run_time: datetime, only_unseen: bool =
     def load(progress: Progress) -> Load:
         interrupted = _interrupted_load(silver.notes(), progress)
         increment = lake.bronze(feed, after=interrupted.through or progress.watermark)
-        read, valid, through = increment.agg(
-            F.count("*"), F.count_if(passes(feed.rules)), F.max("ingestion_time")
+        read, valid, oldest, through = increment.agg(
+            F.count("*"),
+            F.count_if(passes(feed.rules)),
+            F.min("ingestion_time"),
+            F.max("ingestion_time"),
         ).first()
 
         def outcome(written: int) -> Load:
@@ -54,7 +61,7 @@ def load_silver(lake: Lake, feed: Feed, run_time: datetime, only_unseen: bool =
         rows = first_valid_arrivals(increment, feed)
         if only_unseen:
             rows = without_keys(rows, silver.read(), feed.key)
-        write = silver.append(
+        write = replace(silver, rebalance=through - oldest > LONG_BACKLOG).append(
             with_lineage(rows, run_time), lambda done: _receipt(progress, outcome(done.rows))
         )
         return outcome(write.rows)
@@ -64,7 +71,7 @@ def load_silver(lake: Lake, feed: Feed, run_time: datetime, only_unseen: bool =
 
 def _receipt(start: Progress, done: Load) -> Notes:
     counts = {"read": done.read, "rejected": done.rejected, "written": done.written}
-    return {"last_load": {"start": start.token, "through": done.through.isoformat(), **counts}}
+    return {"last_load": {"start": start.token, "through": to_text(done.through), **counts}}
 
 
 def _interrupted_load(notes: Notes, progress: Progress) -> Load:
@@ -72,5 +79,5 @@ def _interrupted_load(notes: Notes, progress: Progress) -> Load:
     receipt = notes.get("last_load")
     if receipt is None or receipt["start"] != progress.token:
         return Load()
-    through = datetime.fromisoformat(receipt["through"])
+    through = from_text(receipt["through"])
     return Load(receipt["read"], receipt["rejected"], receipt["written"], through)

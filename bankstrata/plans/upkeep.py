@@ -11,6 +11,7 @@ from bankstrata.operators.dedup import first_per_key
 from bankstrata.operators.joins import without_keys
 from bankstrata.plans.silver import first_valid_arrivals, with_lineage
 from bankstrata.schemas import DATE_PARTS
+from bankstrata.sources.table import Table
 
 
 def compact_silver(lake: Lake, feed: Feed) -> None:
@@ -34,19 +35,25 @@ def rebuild_silver(lake: Lake, feed: Feed, run_time: datetime) -> list[str]:
     silver.replace_partitions(
         with_lineage(rebuilt, run_time),
         lambda partition: "-".join(partition[part] for part in DATE_PARTS) in newest_per_day,
+        {"rebuilds": rebuild_count(silver) + 1},
     )
     watermark = lake.control.progress(feed.load_job).watermark or datetime.min
     lake.control.set_watermark(feed.load_job, max(watermark, *newest_per_day.values()))
     return days
 
 
+def rebuild_count(silver: Table) -> int:
+    """How often the table has been rebuilt; tables derived from it must then start over."""
+    return silver.notes().get("rebuilds", 0)
+
+
 def day_totals(silver_transactions: DataFrame, rebuilt_days: list[str]) -> DataFrame:
     """Rows and finite amounts per silver day, to check a rebuild against."""
     finite_amount = F.expr("if(abs(amount) < double('Infinity'), amount, 0)")
-    return (
-        silver_transactions.groupBy(*DATE_PARTS)
-        .agg(F.count("*").alias("row_count"), F.sum(finite_amount).alias("total_amount"))
-        .select(*DATE_PARTS, _day().isin(rebuilt_days).alias("rebuilt"), "row_count", "total_amount")
+    return silver_transactions.groupBy(*DATE_PARTS).agg(
+        _day().isin(rebuilt_days).alias("rebuilt"),
+        F.count("*").alias("row_count"),
+        F.sum(finite_amount).alias("total_amount"),
     )
 
 

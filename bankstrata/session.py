@@ -13,11 +13,10 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and oversized output partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The ids that a stream has seen outgrow the heap, so they are kept on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Micro-batches and successive loads repeat the same plans, so their generated code is kept
+    # and shared with the sessions that streams run in.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

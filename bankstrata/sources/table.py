@@ -1,13 +1,13 @@
-"""Parquet tables whose writes become visible whole or not at all.
+"""Parquet folders that are written whole or not at all.
 
-Every write goes to a folder of its own and then becomes part of the table through one small file:
+Plain Parquet cannot replace rows in one step, nor store rows together with a job's progress. So
+every write goes to a new folder, and one small manifest then names the folders that readers open:
 
     <table>/write_id=<id>/[year=.../month=.../day=.../]*.parquet
-    <table>/_commits/<number>.json      the folders that make up the table, and the writer's notes
+    <table>/_manifests/<version>.json      those folders, and the writer's notes
 
-A job that dies before that file exists has changed nothing that a reader can see. Notes, such as
-the last micro-batch applied, are stored in the same step as the rows, which makes retries exact.
-Nothing is overwritten or deleted; `unused_folders` tells what a retention policy may expire.
+A job that dies before its manifest exists has changed nothing that a reader can see. Nothing is
+overwritten or deleted; `unused_folders` tells what a retention policy may expire.
 """
 
 import bisect
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bankstrata.functions.times import instant
+from bankstrata.functions.times import from_text, instant, to_text
 from bankstrata.sources.files import Folder
 from bankstrata.sources.literals import no_rows
 
@@ -33,7 +33,8 @@ Notes = Mapping[str, Any]
 PartitionTest = Callable[[Mapping[str, str]], bool]
 
 NO_NOTES: Notes = MappingProxyType({})
-COMMIT_ATTEMPTS = 5
+WRITTEN, GATHERED = "write_id=w", "write_id=g"
+APPENDS_PER_GATHER = 100
 
 
 class ConcurrentWrite(RuntimeError):
@@ -41,10 +42,10 @@ class ConcurrentWrite(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Commit:
+class Manifest:
     """A table's content. `folders` maps each folder to the newest time in it, where known."""
 
-    number: int = 0
+    version: int = 0
     schema: dict | None = None
     folders: dict[str, str | None] = field(default_factory=dict)
     adopted: list[str] = field(default_factory=list)
@@ -57,21 +58,18 @@ class Commit:
 
 @dataclass(frozen=True)
 class Write:
-    """Rows that are in their folder but not yet part of the table."""
+    """Rows that have been written to their folder."""
 
     folder: str
+    schema: StructType
     rows: int
     oldest: datetime | None = None
     newest: datetime | None = None
 
-    @property
-    def listing(self) -> dict[str, str | None]:
-        return {self.folder: self.newest and self.newest.isoformat()} if self.rows else {}
-
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path`.
+    """A table at `path`, for one writer at a time; a second one gets `ConcurrentWrite`.
 
     Without a declared `schema` it has the columns of the rows last written. `time_column` lets
     readers skip whole folders that hold nothing new. `rebalance` gathers each partition's rows
@@ -86,14 +84,14 @@ class Table:
     rebalance: bool = False
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._manifests().exists(_file_name(1))
 
     def version(self) -> int:
-        """The newest commit's number. Numbers have no gaps, so a few probes replace a listing."""
-        commits = self._commits()
+        """The newest manifest's number. Numbers have no gaps, so a few probes replace a listing."""
+        manifests = self._manifests()
 
-        def missing(number: int) -> bool:
-            return not commits.exists(_file_name(number))
+        def missing(version: int) -> bool:
+            return not manifests.exists(_file_name(version))
 
         beyond = 1
         while not missing(beyond):
@@ -101,6 +99,7 @@ class Table:
         return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
 
     def notes(self) -> Notes:
+        """What writers have stored together with their rows, such as the last micro-batch."""
         return self._latest().notes
 
     def read(self, after: datetime | None = None) -> DataFrame:
@@ -111,47 +110,33 @@ class Table:
         """The table's rows that were written after it had the given version."""
         earlier, latest = self._at(version).write_folders, self._latest()
         added = {name: None for name in latest.folders if name.split("/")[0] not in earlier}
-        return self._read(Commit(schema=latest.schema, folders=added))
+        return self._read(Manifest(schema=latest.schema, folders=added))
 
     def create(self) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""
         if not self.exists():
-            self._commit(lambda latest: latest, self.schema)
+            self._store(Manifest())
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet data part of the table without copying or ever changing it."""
-        self._commit(
-            lambda latest: dataclasses.replace(latest, adopted=sorted({*latest.adopted, path})),
-            self.schema,
-        )
+        base = self._latest()
+        self._store(dataclasses.replace(base, adopted=sorted({*base.adopted, path})))
 
     def append(self, rows: DataFrame, notes: Notes | Callable[[Write], Notes] = NO_NOTES) -> Write:
         """Add rows. `notes` may be a function of the finished write."""
+        base = self._latest()
         write = self._write(rows)
-        self._commit(
-            lambda latest: dataclasses.replace(latest, folders=latest.folders | write.listing),
-            rows.schema,
-            notes(write) if callable(notes) else notes,
-        )
+        self._commit(base, write, notes(write) if callable(notes) else notes)
         return write
 
     def replace(self, rows: DataFrame, notes: Notes = NO_NOTES) -> Write:
         """Replace all rows. `rows` may be computed from the table itself."""
-        base = self._latest()
-        write = self._write(rows)
-        self._commit_over(base, write.listing, rows.schema, notes)
-        return write
+        return self._replace(self._latest(), rows, notes)
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Write:
-        """Replace all rows by a function of them; fail rather than lose a concurrent write.
-
-        Without a `transform` this gathers the folders of many small appends into one.
-        """
+        """Replace all rows by a function of them."""
         base = self._latest()
-        rows = transform(self._read(base))
-        write = self._write(rows)
-        self._commit_over(base, write.listing, rows.schema, NO_NOTES)
-        return write
+        return self._replace(base, transform(self._read(base)), NO_NOTES)
 
     def replace_partitions(
         self, rows: DataFrame, outdated: PartitionTest, notes: Notes = NO_NOTES
@@ -163,31 +148,40 @@ class Table:
         if self._latest().adopted:
             self.rewrite()
         base = self._latest()
-        write = self._write(rows)
         kept = {
             part: newest
             for folder, newest in base.folders.items()
             for part in self._surviving_parts(folder, outdated)
         }
-        self._commit_over(base, kept | write.listing, rows.schema, notes)
+        write = self._write(rows)
+        self._commit(dataclasses.replace(base, folders=kept), write, notes)
         return write
 
+    def gather(self, appends: int = APPENDS_PER_GATHER) -> None:
+        """Rewrite the latest appends as one folder of large files, once there are that many."""
+        base = self._latest()
+        kept = {name: newest for name, newest in base.folders.items() if name.startswith(GATHERED)}
+        small = {name: None for name in base.folders if name not in kept}
+        if len(small) >= appends:
+            rows = self._read(Manifest(schema=base.schema, folders=small))
+            self._commit(dataclasses.replace(base, folders=kept), self._write(rows, GATHERED))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or still running writes, which no new reader will open."""
         used = self._latest().write_folders
         written = Folder(self.spark, self.path).glob("write_id=*")
         return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
-    def _read(self, commit: Commit, after: datetime | None = None) -> DataFrame:
-        if self.schema is None and commit.schema is None:
+    def _read(self, manifest: Manifest, after: datetime | None = None) -> DataFrame:
+        if self.schema is None and manifest.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = self.schema or StructType.fromJson(commit.schema)
+        schema = self.schema or StructType.fromJson(manifest.schema)
         paths = [
             f"{self.path}/{folder}"
-            for folder, newest in commit.folders.items()
-            if after is None or newest is None or datetime.fromisoformat(newest) > after
+            for folder, newest in manifest.folders.items()
+            if after is None or newest is None or from_text(newest) > after
         ]
-        parts = [self.spark.read.schema(schema).parquet(path) for path in commit.adopted]
+        parts = [self.spark.read.schema(schema).parquet(path) for path in manifest.adopted]
         if paths:
             parts.append(self.spark.read.load(paths, "parquet", schema, basePath=self.path))
         if not parts:
@@ -195,20 +189,24 @@ class Table:
         rows = reduce(DataFrame.union, (part.selectExpr(*schema.names) for part in parts))
         return rows if after is None else rows.where(F.col(self.time_column) > instant(after))
 
-    def _write(self, rows: DataFrame) -> Write:
-        folder = f"write_id=w{uuid4().hex}"
+    def _write(self, rows: DataFrame, prefix: str = WRITTEN) -> Write:
+        folder = prefix + uuid4().hex
         if self.schema:
-            rows = rows.select(*self.schema.names)
+            rows = rows.selectExpr(*self.schema.names)
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        measures = [F.count("*").alias("rows")]
+        measures = ["count(*) AS rows"]
         if self.time_column:
-            measures.append(F.min(self.time_column).alias("oldest"))
-            measures.append(F.max(self.time_column).alias("newest"))
+            measures += [f"min({self.time_column}) AS oldest", f"max({self.time_column}) AS newest"]
         measured = Observation()
-        writer = rows.observe(measured, *measures).write
+        writer = rows.observe(measured, *map(F.expr, measures)).write
         writer.parquet(f"{self.path}/{folder}", partitionBy=list(self.partition_by))
-        return Write(folder, **measured.get)
+        return Write(folder, rows.schema, **measured.get)
+
+    def _replace(self, base: Manifest, rows: DataFrame, notes: Notes) -> Write:
+        write = self._write(rows)
+        self._commit(dataclasses.replace(base, folders={}, adopted=[]), write, notes)
+        return write
 
     def _surviving_parts(self, folder: str, outdated: PartitionTest) -> list[str]:
         """The folder itself if all its partitions stay, else those of them that do."""
@@ -223,41 +221,35 @@ class Table:
         ]
         return [folder] if kept == leaves else kept
 
-    def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_commits")
+    def _commit(self, kept: Manifest, write: Write, notes: Notes = NO_NOTES) -> None:
+        """Make the table consist of what is `kept` of its last version, and of `write`."""
+        added = {write.folder: to_text(write.newest)} if write.rows else {}
+        self._store(
+            dataclasses.replace(
+                kept,
+                schema=write.schema.jsonValue(),
+                folders=kept.folders | added,
+                notes={**kept.notes, **notes},
+            )
+        )
 
-    def _at(self, version: int) -> Commit:
-        if version == 0:
-            return Commit()
-        return Commit(**json.loads(self._commits().read_text(_file_name(version))))
+    def _store(self, changed: Manifest) -> None:
+        manifest = dataclasses.replace(changed, version=changed.version + 1)
+        content = json.dumps(dataclasses.asdict(manifest))
+        if not self._manifests().create_text(_file_name(manifest.version), content):
+            raise ConcurrentWrite(f"{self.path} changed while it was being written")
 
-    def _latest(self) -> Commit:
+    def _latest(self) -> Manifest:
         return self._at(self.version())
 
-    def _commit_over(self, base: Commit, folders: dict, schema: StructType, notes: Notes) -> None:
-        def swap(latest: Commit) -> Commit:
-            if latest.number != base.number:
-                raise ConcurrentWrite(f"{self.path} changed while it was being rewritten")
-            return dataclasses.replace(latest, folders=folders, adopted=[])
-
-        self._commit(swap, schema, notes)
-
-    def _commit(
-        self, change: Callable[[Commit], Commit], schema: StructType, notes: Notes = NO_NOTES
-    ) -> None:
-        for _ in range(COMMIT_ATTEMPTS):
-            latest = self._latest()
-            commit = dataclasses.replace(
-                change(latest),
-                number=latest.number + 1,
-                schema=(self.schema or schema).jsonValue(),
-                notes={**latest.notes, **notes},
-            )
-            content = json.dumps(dataclasses.asdict(commit))
-            if self._commits().create_text(_file_name(commit.number), content):
-                return
-        raise ConcurrentWrite(f"Other writers keep committing to {self.path}")
+    def _at(self, version: int) -> Manifest:
+        if version == 0:
+            return Manifest()
+        return Manifest(**json.loads(self._manifests().read_text(_file_name(version))))
+
+    def _manifests(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_manifests")
 
 
-def _file_name(number: int) -> str:
-    return f"{number:012}.json"
+def _file_name(version: int) -> str:
+    return f"{version:012}.json"

@@ -1 +1 @@
-"""Structured Streaming jobs. Each resumes from its checkpoint with nothing lost or counted twice."""
+"""Streaming jobs. Each resumes from its checkpoint with nothing lost or counted twice."""

@@ -24,7 +24,7 @@ from bankstrata.streaming.events import (
     transaction_events,
 )
 from bankstrata.streaming.revisions import LiveRule, keep_alerts
-from bankstrata.streaming.sinks import LiveTable, to_table
+from bankstrata.streaming.sinks import LiveTable, appending_to, to_table
 
 HIGH_RISK_AMOUNT_LIMIT = 10_000
 WINDOW_STEP = timedelta(minutes=5)
@@ -35,7 +35,7 @@ HIGH_VALUE_ALERTS = """transaction_id string, customer_id string, event_time tim
 
 
 def high_value_alerts(lake: Lake, topic: Topic, every: str | None = None) -> LiveTable:
-    """Alert on amounts above the customer's limit, by the profile current when the event arrives."""
+    """Alert on amounts above the customer's limit, by the profile current at their arrival."""
     checkpoint = lake.checkpoint("high_value")
     events = transaction_events(topic.stream(lake.spark, checkpoint))
     firsts = first_arrivals(events, TRANSACTIONS.key, ["customer_id", "event_time", "amount"])
@@ -43,7 +43,7 @@ def high_value_alerts(lake: Lake, topic: Topic, every: str | None = None) -> Liv
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
         with materialized(batch, lake.spark) as large:
-            table.append(_over_limit(large, lake.dimension.read()), receipt)
+            appending_to(table)(_over_limit(large, lake.dimension.read()), receipt)
 
     candidates = firsts.where(F.col("amount") > HIGH_RISK_AMOUNT_LIMIT)
     return to_table(candidates, table, merge, checkpoint, every)
@@ -64,7 +64,7 @@ def city_change_alerts(lake: Lake, topic: Topic, every: str | None = None) -> Li
 def after_update_alerts(
     lake: Lake, transactions: Topic, customers: Topic, every: str | None = None
 ) -> LiveTable:
-    """Alert on transactions made soon after a profile update, whichever of the two arrives first."""
+    """Alert on transactions made soon after a profile update, whichever arrives first."""
     checkpoint = lake.checkpoint(AFTER_UPDATE.name)
     spent = timely_transactions(transactions.stream(lake.spark, f"{checkpoint}/spent"), "amount")
     updated = (
@@ -72,11 +72,14 @@ def after_update_alerts(
         .where(is_timely("update_time"))
         .selectExpr("customer_id", "update_time AS event_time")
     )
-    return keep_alerts(lake, AFTER_UPDATE, spent.unionByName(updated, allowMissingColumns=True), every)
+    events = spent.unionByName(updated, allowMissingColumns=True)
+    return keep_alerts(lake, AFTER_UPDATE, events, every)
 
 
 def _over_limit(events: DataFrame, dimension: DataFrame) -> DataFrame:
-    profiles = current_versions(dimension).selectExpr(
+    # A micro-batch has few customers; picking them out first spares shuffling the dimension.
+    concerned = lookup(dimension, events.select("customer_id").distinct(), ["customer_id"], "semi")
+    profiles = current_versions(concerned).selectExpr(
         "customer_id", "customer_sk", "risk_rating AS profile_risk"
     )
     limit = F.when(rating("profile_risk") == "HIGH", HIGH_RISK_AMOUNT_LIMIT)

@@ -31,7 +31,7 @@ def live_dimension(lake: Lake, topic: Topic, every: str | None = None) -> LiveTa
     that newest `update_time`, which also moves when an update changes nothing.
     """
     checkpoint = lake.checkpoint("live_customer_dim")
-    updates = customer_updates(topic.stream(lake.spark, checkpoint)).where("update_time IS NOT NULL")
+    updates = customer_updates(topic.stream(lake.spark, checkpoint)).dropna(subset="update_time")
     table = lake.table("warehouse/live_customer_dim", LIVE_DIMENSION, ["is_current"])
 
     def merge(batch: DataFrame, receipt: Notes) -> None:

@@ -65,6 +65,7 @@ def dead_letters(
         ),
     )
     reason = payload_defect("value").alias("reason")
-    letters = messages.select("feed", "msg_partition", "msg_offset", "msg_timestamp", reason, "value")
+    position = ("feed", "msg_partition", "msg_offset", "msg_timestamp")
+    letters = messages.select(*position, reason, "value")
     undecodable = letters.where("reason IS NOT NULL")
     return to_folder(undecodable, lake.path("quarantine/dead_letters"), ["feed"], checkpoint, every)

@@ -10,7 +10,8 @@ from bankstrata.streaming import alerts, customers, ingest, transactions
 def ingest_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze transactions: one row per message."""
     snapshot = Snapshot(spark, folder)
-    return ingest.ingest_into_lake(snapshot.lake(), TRANSACTIONS, snapshot.topic(TRANSACTIONS)).wait()
+    topic = snapshot.topic(TRANSACTIONS)
+    return ingest.ingest_into_lake(snapshot.lake(), TRANSACTIONS, topic).wait()
 
 
 def ingest_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,8 @@ def stream_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's latest profile, from the dimension or from the update stream."""
     snapshot = Snapshot(spark, folder)
-    return customers.latest_profiles(snapshot.lake("customer_dim"), snapshot.topic(CUSTOMERS)).wait()
+    lake = snapshot.lake("customer_dim")
+    return customers.latest_profiles(lake, snapshot.topic(CUSTOMERS)).wait()
 
 
 def stream_high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:

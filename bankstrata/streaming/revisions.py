@@ -12,10 +12,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.functions.times import date_of
+from bankstrata.functions.times import date_of, from_text, to_text
 from bankstrata.lake import Lake
 from bankstrata.operators.joins import lookup
-from bankstrata.sources.table import Notes, Table, Write
+from bankstrata.sources.table import Notes, Table
 from bankstrata.streaming.sinks import LiveTable, apply_once, to_table
 
 
@@ -41,19 +41,16 @@ def keep_alerts(lake: Lake, rule: LiveRule, events: DataFrame, every: str | None
     )
 
     def log_events(batch: DataFrame, receipt: Notes) -> None:
-        before = log.version()
-
-        def notes(write: Write) -> Notes:
-            return {**receipt, "before": before, "oldest": write.oldest and write.oldest.isoformat()}
-
-        log.append(batch, notes)
+        log.gather()
+        notes = {**receipt, "before": log.version()}
+        log.append(batch, lambda write: {**notes, "oldest": to_text(write.oldest)})
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
         apply_once(batch, log, log_events, receipt)
         logged = log.notes()
         if logged["oldest"]:
             new = log.added_since(logged["before"])
-            _revise(rule, alerts, log, new, datetime.fromisoformat(logged["oldest"]), receipt)
+            _revise(rule, alerts, log, new, from_text(logged["oldest"]), receipt)
 
     live = to_table(events, alerts, merge, lake.checkpoint(rule.name), every)
     return LiveTable(live.queries, lambda: alerts.read().drop("alert_date"))

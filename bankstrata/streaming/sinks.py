@@ -4,16 +4,26 @@ Every job takes `every`: an interval such as '30 seconds' to run until stopped,
 what is waiting and finish.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bankstrata.sources.table import Notes, Table
 
 Merge = Callable[[DataFrame, Notes], object]
 
+# The ids that a stream has seen outgrow the heap, so they are kept on disk unless the session
+# says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -69,7 +79,18 @@ def to_table(
         apply_once(batch, table, merge, {"query_id": query_id, "batch_id": batch_id})
 
     writer = rows.writeStream.foreachBatch(apply).outputMode("update")
-    return LiveTable([_start(writer, checkpoint, every)], table.read)
+    with _defaults(rows.sparkSession, STATE_SETTINGS):
+        return LiveTable([_start(writer, checkpoint, every)], table.read)
+
+
+def appending_to(table: Table) -> Merge:
+    """A merge that adds each micro-batch to `table` and keeps its small files from piling up."""
+
+    def merge(batch: DataFrame, receipt: Notes) -> None:
+        table.gather()
+        table.append(batch, receipt)
+
+    return merge
 
 
 def apply_once(batch: DataFrame, table: Table, merge: Merge, receipt: Notes) -> None:
@@ -89,3 +110,16 @@ def apply_once(batch: DataFrame, table: Table, merge: Merge, receipt: Notes) ->
 def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the unset ones of `settings` for a while. A stream copies them when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

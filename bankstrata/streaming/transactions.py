@@ -19,7 +19,7 @@ from bankstrata.streaming.events import (
     timely_transactions,
     transaction_events,
 )
-from bankstrata.streaming.sinks import LiveTable, to_folder, to_table
+from bankstrata.streaming.sinks import LiveTable, appending_to, to_folder, to_table
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -35,13 +35,14 @@ def live_silver(lake: Lake, topic: Topic, every: str | None = None) -> LiveTable
     A repeat is recognised however late it comes, so the state has one entry per transaction.
     """
     checkpoint = lake.checkpoint("live_transactions")
-    valid = decode(topic.stream(lake.spark, checkpoint), TRANSACTIONS).where(passes(TRANSACTIONS.rules))
+    events = decode(topic.stream(lake.spark, checkpoint), TRANSACTIONS)
+    valid = events.where(passes(TRANSACTIONS.rules))
     fields = [name for name in TRANSACTIONS.event.names if name not in TRANSACTIONS.key]
     firsts = first_arrivals(valid, TRANSACTIONS.key, [*fields, "msg_timestamp"])
     table = lake.table("silver/live_transactions", firsts.schema, time_column="msg_timestamp")
-    silver = to_table(firsts, table, table.append, checkpoint, every)
+    silver = to_table(firsts, table, appending_to(table), checkpoint, every)
 
-    invalid = rejected(decode(topic.stream(lake.spark, checkpoint), TRANSACTIONS), TRANSACTIONS.rules)
+    invalid = rejected(events, TRANSACTIONS.rules)
     path = lake.path("quarantine/live_transactions")
     quarantine = to_folder(invalid, path, [], lake.checkpoint("invalid_transactions"), every)
     return LiveTable([*silver.queries, *quarantine.queries], table.read)

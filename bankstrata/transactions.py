@@ -18,5 +18,5 @@ def clean_transactions(silver: DataFrame) -> DataFrame:
 
     Replays never count, not even as a stand-in for a first row that is unusable.
     """
-    first_loaded = first_per_key(with_event_time(silver), ["transaction_id"], ["processed_timestamp"])
-    return first_loaded.where(USABLE)
+    timed = with_event_time(silver)
+    return first_per_key(timed, ["transaction_id"], ["processed_timestamp"]).where(USABLE)

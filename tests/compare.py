@@ -21,7 +21,7 @@ def duck(folder: Path | str, statement: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
-    """Same columns, same types and the same rows in any order; doubles may differ in last digits."""
+    """Same columns, types and rows, in any order; doubles may differ in their last digits."""
     found = actual.toArrow()
     assert list(zip(found.schema.names, found.schema.types)) == list(
         zip(expected.schema.names, expected.schema.types)

@@ -22,7 +22,16 @@ CITIES = ["Pune", "pune ", "PUNE", "Delhi", "Agra", "", "  ", None, "Éze", "éz
 RATINGS = ["LOW", "MEDIUM", "HIGH", " high ", "low", "", None, "severe"]
 AMOUNTS = [10.0, 10.0, 10.0, 50.0, 50.01, 0.1, 0.2, 10_000.0, 10_000.01, 100_000.0, 250_000.5]
 BAD_AMOUNTS = [0.0, -0.0, -5.0, None]
-BAD_TIMES = [None, "", "soon", "2025-02-30T10:00:00", "2025-11-01 10:00:00", "2025", "2025-11-01T24:00:00"]
+BAD_TIMES = [
+    None,
+    "",
+    "soon",
+    "2025-02-30T10:00:00",
+    "2025-11-01 10:00:00",
+    "2025",
+    "2025-11-01T24:00:00",
+]
+DRIFT = [{"amount": "12"}, {"amount": True}, {"City": "x"}, {"city": 7}, {"tags": [{"a": 1}]}]
 BAD_PAYLOADS = [
     None,
     b"",
@@ -51,7 +60,8 @@ def write_snapshot(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def ingested(event: Mapping, time: datetime) -> dict:
-    return {**event, "ingestion_time": time, "year": time.year, "month": time.month, "day": time.day}
+    date_parts = {"year": time.year, "month": time.month, "day": time.day}
+    return {**event, "ingestion_time": time, **date_parts}
 
 
 def loaded(event: Mapping, time: datetime) -> dict:
@@ -140,11 +150,12 @@ class AwkwardBank:
         return f"T{self.random.randrange(1500)}"
 
     def profile(self) -> dict:
+        phones = ["1", "9" * 30, "9" * 30 + " "]
         return {
             "customer_id": self.customer(),
             "customer_name": self.rarely(self.pick(["", None, "\U0001f600" * 255]), "Asha"),
             "email": self.rarely(self.pick([None, "b@example.com"]), "a@example.com"),
-            "phone": self.rarely(self.pick(["1", "9" * 30, "9" * 30 + " "]), self.pick([None, ""]), 0.2),
+            "phone": self.rarely(self.pick(phones), self.pick([None, ""]), 0.2),
             "city": self.rarely(self.pick(CITIES), "Pune", 0.3),
             "risk_rating": self.rarely(self.pick(RATINGS), "LOW", 0.4),
         }
@@ -180,7 +191,8 @@ class AwkwardBank:
         profile = self.profile()
         if profile["customer_id"] in ("C2", "C3", ""):
             profile["customer_id"] = "NEVER_SEEN"
-        start, end = self.time([datetime(2025, 6, 1), *days]), self.rarely(None, self.time(days), 0.2)
+        start = self.time([datetime(2025, 6, 1), *days])
+        end = self.rarely(None, self.time(days), 0.2)
         return {
             **profile,
             "customer_sk": key,
@@ -230,8 +242,7 @@ class AwkwardBank:
         return rows
 
     def payload(self, event: dict) -> bytes:
-        drift = [{"amount": "12"}, {"amount": True}, {"City": "x"}, {"city": 7}, {"tags": [{"a": 1}]}]
-        sent = {**event, **self.rarely(self.pick(drift), {})}
+        sent = {**event, **self.rarely(self.pick(DRIFT), {})}
         if self.random.random() < 0.5:
             sent = {name: value for name, value in reversed(sent.items()) if value is not None}
         return json.dumps(sent, ensure_ascii=self.pick([True, False])).encode()
