@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from bankstrata.fraud.cases import verdicts
 from bankstrata.fraud.devices import PUBLIC_DEVICE_CUSTOMERS
-from bankstrata.fraud.habits import with_surprises
+from bankstrata.fraud.habits import Habits
 from bankstrata.fraud.rules import IDENTITY, with_span_count
 from bankstrata.functions.times import instant
 from bankstrata.lake import Lake
 from bankstrata.operators.joins import lookup
 from bankstrata.sources.literals import literal_rows
-from bankstrata.sources.scratch import materialized
+from bankstrata.sources.scratch import materialize, materialized
 from bankstrata.sources.table import Table
 
 INPUTS = (*IDENTITY, "ingestion_time", "amount", "city", "device_id", "channel", "transaction_type")
 
-# Each feature as SQL over `with_context`. A null counts as 0, so no row is ever dropped.
+# Each feature as SQL over a transaction in its context. A null counts as 0, so no row is dropped.
 FEATURES = {
     "log_amount": "least(ln(amount), 15)",
     "amount_deviation": "greatest(least(amount_deviation, 5), -5)",
@@ -87,11 +87,16 @@ class FraudModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.weights[INTERCEPT]))))
 
 
-def with_context(transactions: DataFrame) -> DataFrame:
-    """Add what the other transactions say about each: habits, pace and who else uses the device."""
-    described = with_surprises(with_span_count(transactions.select(*INPUTS)))
+def prepare(transactions: DataFrame) -> DataFrame:
+    """The columns that the model needs, stored once: training and scoring read them repeatedly."""
+    return materialize(transactions.select(*INPUTS))
+
+
+def with_context(chosen: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to some transactions of `history` their customer's habits and their device's users."""
+    described = Habits.learn(history).with_surprises(chosen)
     device_users = (
-        transactions.where("device_id != ''")
+        history.where("device_id != ''")
         .groupBy("device_id")
         .agg(F.count_distinct("customer_id").alias("device_users"))
     )
@@ -103,18 +108,20 @@ def train(lake: Lake, transactions: DataFrame, labels: DataFrame, cut: datetime)
 
     Transactions without a verdict give context but are no examples: nobody knows them to be honest.
     """
-    known = with_context(transactions.where(F.col("ingestion_time") < instant(cut)))
+    known = transactions.where(F.col("ingestion_time") < instant(cut))
     judged = verdicts(labels.where(F.col("labeled_at") < instant(cut)))
-    model = FraudModel.fit(known.join(judged, "transaction_id"))
+    examples = with_span_count(known).join(judged, "transaction_id")
+    model = FraudModel.fit(with_context(examples, known))
     model.save(lake)
     return model
 
 
 def score(lake: Lake, transactions: DataFrame, since: datetime) -> DataFrame:
     """Store and return the stored model's scores of the transactions ingested from `since` on."""
-    recent = with_context(transactions).where(F.col("ingestion_time") >= instant(since))
+    recent = with_span_count(transactions).where(F.col("ingestion_time") >= instant(since))
     fraud_score = FraudModel.load(lake).probability().alias("fraud_score")
-    return lake.publish("fraud_scores", recent.select("transaction_id", "customer_id", fraud_score))
+    scores = with_context(recent, transactions).select("transaction_id", "customer_id", fraud_score)
+    return lake.publish("fraud_scores", scores)
 
 
 def _feature(name: str) -> Column:

@@ -1,15 +1,21 @@
 """What is usual for each customer, learned without labels, and how far a transaction strays."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.fraud.rules import IDENTITY
-from bankstrata.functions.text import city_key
+from bankstrata.functions.text import city_key, or_empty
+from bankstrata.functions.times import date_of
 from bankstrata.operators.joins import lookup
 from bankstrata.sources.scratch import materialize
 
 HOURS_PER_BAND = 3
+BANDS = tuple(f"_band_{band}" for band in range(24 // HOURS_PER_BAND))
 TRAITS = ("hour", "city", "device")
+SETTING = ("customer_id", "_city", "_device")
+SUMS = ("_rows", "_sum", "_squares")
 
 # A customer's own amounts outweigh everybody's once they have more transactions than this.
 PRIOR_TRANSACTIONS = 3
@@ -18,73 +24,100 @@ PRIOR_TRANSACTIONS = 3
 MIN_LOG_VARIANCE = 0.01
 
 
-def with_surprises(transactions: DataFrame) -> DataFrame:
-    """Add `amount_surprise` and one `<trait>_surprise` per trait, all 0 for the entirely usual.
+@dataclass(frozen=True)
+class Habits:
+    """On how many days each customer used an hour, a city and a device, and their log amounts.
 
-    Each is a negative log-likelihood under the customer's other transactions, so that an outlier
-    cannot vouch for itself. An unknown city or device is no surprise. `amount_deviation` is the
-    signed distance of the log amount from the usual, in standard deviations.
+    Counting days keeps a burst of transactions from making itself look usual. The counts are put
+    together per setting, a customer in a city on a device, so transactions are joined only once.
     """
-    described = materialize(
-        transactions.withColumns(
-            {
-                "_log_amount": F.log("amount"),
-                "_hour": F.floor(F.hour("event_time") / HOURS_PER_BAND),
-                "_city": city_key("city"),
-                "_device": F.nullif(F.col("device_id"), F.lit("")),
-            }
+
+    per_setting: DataFrame
+    log_mean: float
+    log_variance: float
+
+    @classmethod
+    def learn(cls, transactions: DataFrame) -> "Habits":
+        visits = materialize(
+            _with_setting(transactions)
+            .groupBy(*SETTING, date_of("event_time").alias("_date"))
+            .agg(
+                F.count("*").alias("_rows"),
+                F.sum(F.log("amount")).alias("_sum"),
+                F.sum(F.log("amount") ** 2).alias("_squares"),
+                *(F.max((_band() == at).cast("int")).alias(band) for at, band in enumerate(BANDS)),
+            )
         )
-    )
-    overall_mean, overall_variance = described.agg(
-        F.avg("_log_amount"), F.var_pop("_log_amount")
-    ).first()
-    centred = F.col("_log_amount") - (overall_mean or 0.0)
-    bands = (F.count_if(F.col("_hour") == band) for band in range(24 // HOURS_PER_BAND))
-    customers = described.groupBy("customer_id").agg(
-        F.count("*").alias("_all"),
-        F.sum(centred).alias("_sum"),
-        F.sum(centred * centred).alias("_squares"),
-        F.array(*bands).alias("_per_hour"),
-    )
-    rows = lookup(described, customers, ["customer_id"])
-    rows = rows.withColumn("_same_hour", F.expr("_per_hour[int(_hour)]"))
-    for trait in ("city", "device"):
-        keys = ["customer_id", f"_{trait}"]
-        counts = described.groupBy(*keys).agg(F.count("*").alias(f"_same_{trait}"))
-        rows = lookup(rows, counts, keys)
-
-    deviation = _amount_deviation(centred, max(overall_variance or 0.0, MIN_LOG_VARIANCE))
-    return rows.select(
-        *transactions.columns,
-        deviation.alias("amount_deviation"),
-        (deviation * deviation / 2).alias("amount_surprise"),
-        *(
-            F.expr(f"coalesce(ln(_all / _same_{trait}), 0)").alias(f"{trait}_surprise")
-            for trait in TRAITS
-        ),
-    )
+        customers = (
+            visits.groupBy("customer_id", "_date")
+            .agg(*(F.sum(name).alias(name) for name in SUMS), *(F.max(b).alias(b) for b in BANDS))
+            .groupBy("customer_id")
+            .agg(F.count("*").alias("_days"), *(F.sum(n).alias(n) for n in (*SUMS, *BANDS)))
+        )
+        per_setting = lookup(visits.select(*SETTING).distinct(), customers, ["customer_id"])
+        for trait in ("city", "device"):
+            known = visits.where(f"_{trait} != ''").groupBy("customer_id", f"_{trait}")
+            days = known.agg(F.count_distinct("_date").alias(f"_{trait}_days"))
+            per_setting = lookup(per_setting, days, ["customer_id", f"_{trait}"])
+        mean, mean_square = visits.selectExpr(
+            "coalesce(sum(_sum) / sum(_rows), 0)", "coalesce(sum(_squares) / sum(_rows), 0)"
+        ).first()
+        return cls(per_setting, mean, max(mean_square - mean**2, MIN_LOG_VARIANCE))
+
+    def with_surprises(self, transactions: DataFrame) -> DataFrame:
+        """Add `amount_surprise` and a `<trait>_surprise` per trait to transactions learned from.
+
+        Each is a negative log-likelihood: 0 is entirely usual, as is an unknown city or device.
+        `amount_deviation` is the log amount's signed distance from the usual, in deviations.
+        """
+        rows = lookup(_with_setting(transactions), self.per_setting, SETTING)
+        deviation = self._amount_deviation()
+        return rows.withColumn("_hour_days", F.get(F.array(*BANDS), _band())).select(
+            *transactions.columns,
+            deviation.alias("amount_deviation"),
+            (deviation * deviation / 2).alias("amount_surprise"),
+            *(
+                F.expr(f"coalesce(ln(_days / _{trait}_days), 0)").alias(f"{trait}_surprise")
+                for trait in TRAITS
+            ),
+        )
+
+    def _amount_deviation(self) -> Column:
+        """Measured against the other transactions, plus a few of an average customer."""
+        own = F.log("amount")
+        prior_sum = PRIOR_TRANSACTIONS * self.log_mean
+        prior_squares = PRIOR_TRANSACTIONS * (self.log_variance + self.log_mean**2)
+        weight = F.col("_rows") - 1 + PRIOR_TRANSACTIONS
+        mean = (F.col("_sum") - own + prior_sum) / weight
+        variance = (F.col("_squares") - own * own + prior_squares) / weight - mean * mean
+        return (own - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_LOG_VARIANCE)))
 
 
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
     """Each transaction's `anomaly_score`, its parts, and the `main_reason` that adds the most."""
-    aspects = ("amount", *TRAITS)
-    surprises = [f"{aspect}_surprise" for aspect in aspects]
+    narrow = materialize(transactions.select(*IDENTITY, "amount", "city", "device_id"))
+    surprises = {aspect: f"{aspect}_surprise" for aspect in ("amount", *TRAITS)}
     largest = F.greatest(
-        *(F.struct(F.col(f"{a}_surprise").alias("size"), F.lit(a).alias("aspect")) for a in aspects)
+        *(
+            F.struct(F.col(surprise).alias("size"), F.lit(aspect).alias("aspect"))
+            for aspect, surprise in surprises.items()
+        )
     )
-    return with_surprises(transactions.select(*IDENTITY, "amount", "city", "device_id")).select(
+    described = Habits.learn(narrow).with_surprises(narrow)
+    return described.select(
         *IDENTITY,
         "amount",
-        *surprises,
-        F.expr(" + ".join(surprises)).alias("anomaly_score"),
+        *surprises.values(),
+        F.expr(" + ".join(surprises.values())).alias("anomaly_score"),
         largest["aspect"].alias("main_reason"),
     )
 
 
-def _amount_deviation(centred: Column, overall_variance: float) -> Column:
-    """Mean and variance are those of the other transactions, plus a few of an average customer."""
-    weight = F.col("_all") - 1 + PRIOR_TRANSACTIONS
-    mean = (F.col("_sum") - centred) / weight
-    squares = F.col("_squares") - centred * centred + PRIOR_TRANSACTIONS * overall_variance
-    variance = F.greatest(squares / weight - mean * mean, F.lit(MIN_LOG_VARIANCE))
-    return (centred - mean) / F.sqrt(variance)
+def _with_setting(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumns(
+        {"_city": or_empty(city_key("city")), "_device": or_empty("device_id")}
+    )
+
+
+def _band() -> Column:
+    return (F.hour("event_time") / HOURS_PER_BAND).cast("int")

@@ -86,7 +86,7 @@ def fraud_risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_classifier(spark: SparkSession, folder: str, cut: datetime = TRAINING_CUT) -> DataFrame:
     """Stored fraud scores of the transactions from `cut` on, by a model trained before it."""
     inputs = open_inputs(spark, folder)
-    lake, transactions = inputs.lake(), inputs.transactions()
+    lake, transactions = inputs.lake(), classifier.prepare(inputs.transactions())
     classifier.train(lake, transactions, inputs.read("fraud_labels"), cut)
     return classifier.score(lake, transactions, cut)
 

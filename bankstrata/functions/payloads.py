@@ -1,9 +1,13 @@
 """JSON payloads of topic messages: decoding, encoding and diagnosis."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
+Expression = Callable[[Column], Column]
+
 _END = "_end"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -18,13 +22,19 @@ def _parse_to_end(text: Column, kind: DataType) -> Column:
     return F.from_json(listed, ArrayType(kind), {"allowSingleQuotes": "false"})
 
 
-def _first_of_two(items: Column, marker_is_sound) -> Column:
-    """The first item if the only other one is the end marker; `items` is evaluated once."""
+def _sole_item(items: Column, is_marker: Expression, convert: Expression) -> Column:
+    """The converted first item if the only other one is the end marker, else null."""
 
     def pick(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & marker_is_sound(F.get(parsed, 1)), F.get(parsed, 0))
+        is_sole = (F.size(parsed) == 2) & is_marker(F.get(parsed, 1))
+        return F.when(is_sole, convert(F.get(parsed, 0)))
+
+    return _evaluate_once(items, pick)
 
-    return F.transform(F.array(items), pick)[0]
+
+def _evaluate_once(value: Column, use: Expression) -> Column:
+    """`use(value)`, without Spark computing `value` again for each mention of it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _utf8(value: str) -> Column:
@@ -37,8 +47,8 @@ def decode_event(value: str, event: StructType) -> Column:
     Names match exactly. Missing fields and fields of a wrong type are null, extra ones are dropped,
     and a number in a text field becomes its text.
     """
-    marked = StructType(list(event)).add(_END, BooleanType())
-    return _first_of_two(_parse_to_end(_utf8(value), marked), lambda marker: marker[_END])
+    items = _parse_to_end(_utf8(value), StructType(list(event)).add(_END, BooleanType()))
+    return _sole_item(items, lambda marker: marker[_END], lambda item: item.dropFields(_END))
 
 
 def encode_event(event: StructType) -> Column:
@@ -67,17 +77,16 @@ def field_types(value: str) -> Column:
     """
     tagged = F.regexp_replace(_utf8(value), _STRING_TOKEN, '"s$1"')
     items = _parse_to_end(tagged, MapType(StringType(), StringType()))
-    fields = _first_of_two(items, lambda marker: F.map_contains_key(marker, _END))
-    return F.transform(F.array(F.map_entries(fields)), _describe_last_entries)[0]
+    entries = _sole_item(items, lambda marker: F.map_contains_key(marker, _END), F.map_entries)
+    return _evaluate_once(F.reverse(entries), _describe_first_entries)
 
 
-def _describe_last_entries(entries: Column) -> Column:
-    newest_first = F.reverse(entries)
-    last = F.filter(
-        newest_first, lambda entry, at: F.array_position(newest_first["key"], entry["key"]) > at
-    )
+def _describe_first_entries(entries: Column) -> Column:
+    def first_of_each(names: Column) -> Column:
+        return F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) > at)
+
     return F.transform(
-        last,
+        _evaluate_once(entries["key"], first_of_each),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(2)).alias("field_name"),
             _json_type(entry["value"]).alias("json_type"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bankstrata.feeds import TRANSACTIONS, Feed
 from bankstrata.functions.text import names_where
 from bankstrata.functions.times import date_of, instant, parse_time
+from bankstrata.operators.joins import lookup
 from bankstrata.operators.quality import passes
 from bankstrata.schemas import TEXT
 from bankstrata.sources.literals import literal_rows
@@ -95,8 +96,10 @@ def column_profile(bronze: DataFrame, feed: Feed) -> DataFrame:
 def conflicting_replays(bronze: DataFrame) -> DataFrame:
     """Transaction ids that arrived with different contents, of which deduplication keeps one."""
     content = [name for name in TRANSACTIONS.event.names if name != "transaction_id"]
+    # Few ids come twice, and finding them takes only the id column.
+    repeated = bronze.groupBy("transaction_id").count().where("count > 1").drop("count")
     variants = (
-        bronze.where("transaction_id IS NOT NULL")
+        lookup(bronze, repeated, ["transaction_id"], "semi")
         .groupBy("transaction_id", *content)
         .agg(
             F.count("*").alias("arrivals"),

@@ -13,6 +13,7 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and oversized output partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Micro-batches and successive loads repeat the same plans, so their generated code is kept
     # and shared with the sessions that streams run in.
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -25,9 +25,7 @@ def decode(messages: DataFrame, feed: Feed) -> DataFrame:
 
     Unpacking with `inline` keeps later filters from being pushed down into parses of their own.
     """
-    return messages.select("*", F.inline(F.array(decode_event("value", feed.event)))).select(
-        *messages.columns, *feed.event.names
-    )
+    return messages.select("*", F.inline(F.array(decode_event("value", feed.event))))
 
 
 def transaction_events(messages: DataFrame) -> DataFrame:

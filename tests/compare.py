@@ -1,4 +1,4 @@
-"""Comparing a Spark result with what DuckDB computes from the same files."""
+"""Comparing Spark results with expected rows, and with what DuckDB makes of the same files."""
 
 import math
 from pathlib import Path
@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bankstrata.inputs import SCHEMAS
+from bankstrata.plain_sql import expand
 
 
 def duck(folder: Path | str, statement: str) -> pa.Table:
@@ -20,9 +21,14 @@ def duck(folder: Path | str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def fetch(folder: Path | str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared SQL fragments."""
+    return [tuple(row.values()) for row in duck(folder, expand(statement)).to_pylist()]
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order; doubles may differ in their last digits."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert list(zip(found.schema.names, found.schema.types)) == list(
         zip(expected.schema.names, expected.schema.types)
     )
@@ -31,6 +37,11 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
         assert all(map(_same, found_row, expected_row)), f"{found_row} != {expected_row}"
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as tuples in ascending order with nulls last."""
+    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in doubles_last])

@@ -1,10 +1,13 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from bankstrata.lake import Lake
 from bankstrata.session import build_session
+from tests.snapshots import AwkwardBank, write_snapshot
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         "bankstrata-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
@@ -24,7 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -34,6 +38,37 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A snapshot that is full of ties, nulls and exact boundaries."""
+    return AwkwardBank(seed=1).write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def snapshots(awkward, data_dir, tmp_path_factory) -> dict[str, str]:
+    empty = write_snapshot(tmp_path_factory.mktemp("empty"))
+    return {"awkward": awkward, "empty": empty, "sample": str(data_dir / "sf0.001")}
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Starts the work of all selected cases of a test at once, as small jobs leave cores idle.
+
+    `side_by_side(fixture, work)` calls `work` with the parameters of every selected test that uses
+    `fixture`, and returns a function that waits for the result of one set of parameters.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(fixture: str, work: Callable) -> Callable:
+        selected = (item for item in request.session.items if item.module is request.module)
+        cases = [item.callspec.params for item in selected if fixture in item.fixturenames]
+        started = {frozenset(case.items()): pool.submit(work, **case) for case in cases}
+        return lambda **case: started[frozenset(case.items())].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)
