@@ -19,14 +19,14 @@ from bankstrata.fraud.habits import Habits
 from bankstrata.fraud.rules import IDENTITY, with_span_count
 from bankstrata.functions.times import instant
 from bankstrata.lake import Lake
-from bankstrata.operators.joins import lookup
 from bankstrata.sources.literals import literal_rows
 from bankstrata.sources.scratch import materialize, materialized
 from bankstrata.sources.table import Table
 
 INPUTS = (*IDENTITY, "ingestion_time", "amount", "city", "device_id", "channel", "transaction_type")
 
-# Each feature as SQL over a transaction in its context. A null counts as 0, so no row is dropped.
+# Each feature as SQL over a transaction with its pace and surprises.
+# A null counts as 0, so no row is dropped.
 FEATURES = {
     "log_amount": "least(ln(amount), 15)",
     "amount_deviation": "greatest(least(amount_deviation, 5), -5)",
@@ -61,7 +61,7 @@ class FraudModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "FraudModel":
-        """Fit on rows of `with_context` with `is_fraud`. One-sided verdicts give a constant."""
+        """Fit on described transactions with `is_fraud`. One-sided verdicts give a constant."""
         values = F.array(*map(_feature, FEATURES)).alias("values")
         labelled = examples.select(values, F.col("is_fraud").cast("double").alias("label"))
         with materialized(labelled, examples.sparkSession) as rows:
@@ -92,17 +92,6 @@ def prepare(transactions: DataFrame) -> DataFrame:
     return materialize(transactions.select(*INPUTS))
 
 
-def with_context(chosen: DataFrame, history: DataFrame) -> DataFrame:
-    """Add to some transactions of `history` their customer's habits and their device's users."""
-    described = Habits.learn(history).with_surprises(chosen)
-    device_users = (
-        history.where("device_id != ''")
-        .groupBy("device_id")
-        .agg(F.count_distinct("customer_id").alias("device_users"))
-    )
-    return lookup(described, device_users, ["device_id"])
-
-
 def train(lake: Lake, transactions: DataFrame, labels: DataFrame, cut: datetime) -> FraudModel:
     """Fit and store a model on what was known before `cut`.
 
@@ -111,7 +100,7 @@ def train(lake: Lake, transactions: DataFrame, labels: DataFrame, cut: datetime)
     known = transactions.where(F.col("ingestion_time") < instant(cut))
     judged = verdicts(labels.where(F.col("labeled_at") < instant(cut)))
     examples = with_span_count(known).join(judged, "transaction_id")
-    model = FraudModel.fit(with_context(examples, known))
+    model = FraudModel.fit(Habits.learn(known).with_surprises(examples))
     model.save(lake)
     return model
 
@@ -120,7 +109,8 @@ def score(lake: Lake, transactions: DataFrame, since: datetime) -> DataFrame:
     """Store and return the stored model's scores of the transactions ingested from `since` on."""
     recent = with_span_count(transactions).where(F.col("ingestion_time") >= instant(since))
     fraud_score = FraudModel.load(lake).probability().alias("fraud_score")
-    scores = with_context(recent, transactions).select("transaction_id", "customer_id", fraud_score)
+    described = Habits.learn(transactions).with_surprises(recent)
+    scores = described.select("transaction_id", "customer_id", fraud_score)
     return lake.publish("fraud_scores", scores)
 
 

@@ -55,10 +55,10 @@ class Habits:
             .agg(F.count("*").alias("_days"), *(F.sum(n).alias(n) for n in (*SUMS, *BANDS)))
         )
         per_setting = lookup(visits.select(*SETTING).distinct(), customers, ["customer_id"])
-        for trait in ("city", "device"):
-            known = visits.where(f"_{trait} != ''").groupBy("customer_id", f"_{trait}")
-            days = known.agg(F.count_distinct("_date").alias(f"_{trait}_days"))
-            per_setting = lookup(per_setting, days, ["customer_id", f"_{trait}"])
+        city_days, device_days = _days_with(visits, "_city"), _days_with(visits, "_device")
+        device_users = device_days.groupBy("_device").agg(F.count("*").alias("device_users"))
+        for counts in (city_days, device_days, device_users):
+            per_setting = lookup(per_setting, counts, counts.columns[:-1])
         mean, mean_square = visits.selectExpr(
             "coalesce(sum(_sum) / sum(_rows), 0)", "coalesce(sum(_squares) / sum(_rows), 0)"
         ).first()
@@ -68,12 +68,14 @@ class Habits:
         """Add `amount_surprise` and a `<trait>_surprise` per trait to transactions learned from.
 
         Each is a negative log-likelihood: 0 is entirely usual, as is an unknown city or device.
-        `amount_deviation` is the log amount's signed distance from the usual, in deviations.
+        `amount_deviation` is the log amount's signed distance from the usual, in deviations, and
+        `device_users` counts the device's customers.
         """
         rows = lookup(_with_setting(transactions), self.per_setting, SETTING)
         deviation = self._amount_deviation()
         return rows.withColumn("_hour_days", F.get(F.array(*BANDS), _band())).select(
             *transactions.columns,
+            "device_users",
             deviation.alias("amount_deviation"),
             (deviation * deviation / 2).alias("amount_surprise"),
             *(
@@ -113,6 +115,11 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _days_with(visits: DataFrame, trait: str) -> DataFrame:
+    known = visits.where(f"{trait} != ''").groupBy("customer_id", trait)
+    return known.agg(F.count_distinct("_date").alias(f"{trait}_days"))
+
+
 def _with_setting(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(
         {"_city": or_empty(city_key("city")), "_device": or_empty("device_id")}

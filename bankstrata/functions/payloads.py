@@ -1,54 +1,29 @@
-"""JSON payloads of topic messages: decoding, encoding and diagnosis."""
+"""JSON payloads in the binary column `value`: decoding, encoding and diagnosis."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
-Expression = Callable[[Column], Column]
+from bankstrata.functions.evaluation import computed_once
 
 _END = "_end"
+_END_MARKER = f'{{"{_END}":true}}'
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def _parse_to_end(text: Column, kind: DataType) -> Column:
-    """Parse text as the first item of a list whose second item is an end marker.
-
-    `from_json` stops after the first value and ignores what follows. Inside a list, trailing junk
-    breaks the parse and a second value displaces the marker, so both can be told from one value.
-    """
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
-    return F.from_json(listed, ArrayType(kind), {"allowSingleQuotes": "false"})
-
-
-def _sole_item(items: Column, is_marker: Expression, convert: Expression) -> Column:
-    """The converted first item if the only other one is the end marker, else null."""
-
-    def pick(parsed: Column) -> Column:
-        is_sole = (F.size(parsed) == 2) & is_marker(F.get(parsed, 1))
-        return F.when(is_sole, convert(F.get(parsed, 0)))
-
-    return _evaluate_once(items, pick)
-
-
-def _evaluate_once(value: Column, use: Expression) -> Column:
-    """`use(value)`, without Spark computing `value` again for each mention of it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _utf8(value: str) -> Column:
-    return F.try_validate_utf8(F.col(value).cast("string"))
-
-
-def decode_event(value: str, event: StructType) -> Column:
-    """The event held in a binary column; null unless it is exactly one JSON object in UTF-8.
+def with_event(messages: DataFrame, event: StructType) -> DataFrame:
+    """Add the event's fields; all are null unless the payload is just one JSON object in UTF-8.
 
     Names match exactly. Missing fields and fields of a wrong type are null, extra ones are dropped,
     and a number in a text field becomes its text.
     """
-    items = _parse_to_end(_utf8(value), StructType(list(event)).add(_END, BooleanType()))
-    return _sole_item(items, lambda marker: marker[_END], lambda item: item.dropFields(_END))
+    items = _parse_to_end(_text(), StructType(list(event)).add(_END, BooleanType()))
+    sole_item = f"if(size(_items) = 2 AND get(_items, 1).{_END}, get(_items, 0), NULL)"
+    return (
+        messages.withColumn("_items", computed_once(items))
+        .withColumn("_event", F.expr(sole_item))
+        .selectExpr(*messages.columns, *(f"_event.{name}" for name in event.names))
+    )
 
 
 def encode_event(event: StructType) -> Column:
@@ -56,42 +31,51 @@ def encode_event(event: StructType) -> Column:
     return F.to_json(F.struct(*event.names), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def payload_defect(value: str) -> Column:
+def payload_defect() -> Column:
     """Why a payload holds no event: 'empty', 'malformed' or 'not_object'; null for an object."""
-    text = _utf8(value)
-    items = _parse_to_end(text, StringType())
-    after_first = F.slice(items, 2, 2)
-    well_formed = after_first.eqNullSafe(F.array(F.lit(f'{{"{_END}":true}}')))
+    after_first = F.slice(_parse_to_end(_text(), StringType()), 2, 2)
+    unchecked = F.col("value").cast("string")
     return (
-        F.when(F.col(value).isNull() | text.rlike(r"^\s*\z"), "empty")
-        .when(~well_formed, "malformed")
-        .when(~text.rlike(r"^\s*\{"), "not_object")
+        F.when(unchecked.isNull() | unchecked.rlike(r"^\s*\z"), "empty")
+        .when(~after_first.eqNullSafe(F.array(F.lit(_END_MARKER))), "malformed")
+        .when(~unchecked.rlike(r"^\s*\{"), "not_object")
     )
 
 
-def field_types(value: str) -> Column:
-    """An object's top-level fields as a list of `(field_name, json_type)`; null for no object.
+def field_types(messages: DataFrame) -> DataFrame:
+    """One row per top-level field of each JSON object, with its `field_name` and `json_type`.
 
     Of a repeated name the last counts. Spark hands every value back as text, so each JSON string
     gets a leading 's' before parsing; the first character then tells "1" from 1.
     """
-    tagged = F.regexp_replace(_utf8(value), _STRING_TOKEN, '"s$1"')
+    tagged = F.regexp_replace(_text(), _STRING_TOKEN, '"s$1"')
     items = _parse_to_end(tagged, MapType(StringType(), StringType()))
-    entries = _sole_item(items, lambda marker: F.map_contains_key(marker, _END), F.map_entries)
-    return _evaluate_once(F.reverse(entries), _describe_first_entries)
+    return (
+        messages.withColumn("_items", computed_once(items))
+        .where(f"size(_items) = 2 AND map_contains_key(get(_items, 1), '{_END}')")
+        .selectExpr("*", "map_keys(_items[0]) AS _names")
+        .selectExpr("*", "posexplode(_items[0]) AS (_at, _name, _value)")
+        .where("NOT array_contains(slice(_names, _at + 2, size(_names)), _name)")
+        .select(
+            *messages.columns,
+            F.substr("_name", F.lit(2)).alias("field_name"),
+            _json_type(F.col("_value")).alias("json_type"),
+        )
+    )
 
 
-def _describe_first_entries(entries: Column) -> Column:
-    def first_of_each(names: Column) -> Column:
-        return F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) > at)
+def _text() -> Column:
+    return F.try_validate_utf8(F.col("value").cast("string"))
 
-    return F.transform(
-        _evaluate_once(entries["key"], first_of_each),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"),
-            _json_type(entry["value"]).alias("json_type"),
-        ),
-    )
+
+def _parse_to_end(text: Column, kind: DataType) -> Column:
+    """Parse text as the first item of a list whose second item is an end marker.
+
+    `from_json` stops after the first value and ignores what follows. Inside a list, trailing junk
+    breaks the parse and a second value displaces the marker, so both can be told from one value.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))
+    return F.from_json(listed, ArrayType(kind), {"allowSingleQuotes": "false"})
 
 
 def _json_type(tagged_value: Column) -> Column:

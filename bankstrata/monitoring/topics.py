@@ -52,7 +52,7 @@ def schema_drift(messages: DataFrame, feed: Feed) -> DataFrame:
         .otherwise("wrong_type")
     )
     return (
-        messages.select("msg_timestamp", F.inline(field_types("value")))
+        field_types(messages)
         .groupBy(name, found)
         .agg(
             verdict.alias("verdict"),

@@ -72,6 +72,8 @@ def silver_restart_drill(lake: Lake, feed: Feed, run_time: datetime) -> DataFram
 
 def dimension_restart_drill(lake: Lake, run_time: datetime) -> DataFrame:
     """Crash a dimension load in its merge, then after its merge, then let it finish."""
+    # Otherwise the first crash would hit this one-off copy and not the merge.
+    lake.dimension.take_in_adopted()
     attempts = _attempts(
         lake,
         DIMENSION_JOB,

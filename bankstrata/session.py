@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # An ordinary increment spans a date or two, so its rows need no sorting into their folders.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Micro-batches and successive loads repeat the same plans, so their generated code is kept
     # and shared with the sessions that streams run in.
     "spark.sql.codegen.cache.maxEntries": "1000",

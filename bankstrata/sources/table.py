@@ -122,6 +122,11 @@ class Table:
         base = self._latest()
         self._store(dataclasses.replace(base, adopted=sorted({*base.adopted, path})))
 
+    def take_in_adopted(self) -> None:
+        """Copy any adopted data into partitions of the table's own."""
+        if self._latest().adopted:
+            self.rewrite()
+
     def append(self, rows: DataFrame, notes: Notes | Callable[[Write], Notes] = NO_NOTES) -> Write:
         """Add rows. `notes` may be a function of the finished write."""
         base = self._latest()
@@ -141,12 +146,8 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, outdated: PartitionTest, notes: Notes = NO_NOTES
     ) -> Write:
-        """In one step, drop the partitions whose values (as text) are `outdated` and add `rows`.
-
-        Adopted data is first copied, once, into partitions of the table's own.
-        """
-        if self._latest().adopted:
-            self.rewrite()
+        """In one step, drop the partitions whose values (as text) are `outdated` and add `rows`."""
+        self.take_in_adopted()
         base = self._latest()
         kept = {
             part: newest

@@ -6,12 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.feeds import CUSTOMERS, TRANSACTIONS, Feed
-from bankstrata.functions.payloads import decode_event
+from bankstrata.feeds import CUSTOMERS, TRANSACTIONS
+from bankstrata.functions.evaluation import computed_once
+from bankstrata.functions.payloads import with_event
 from bankstrata.functions.times import epoch_micros, parse_time
 from bankstrata.operators.quality import passes
 from bankstrata.schemas import ARRIVAL_ORDER, PROFILE
-from bankstrata.transactions import USABLE, with_event_time
+from bankstrata.transactions import USABLE
 
 # Live rules ignore an event whose own time is further than this from its message's time.
 MAX_CLOCK_DIFFERENCE = timedelta(hours=24)
@@ -20,24 +21,17 @@ MAX_CLOCK_DIFFERENCE = timedelta(hours=24)
 DEDUP_HORIZON = 4 * MAX_CLOCK_DIFFERENCE
 
 
-def decode(messages: DataFrame, feed: Feed) -> DataFrame:
-    """The messages with the feed's event fields added; all null where a payload holds no event.
-
-    Unpacking with `inline` keeps later filters from being pushed down into parses of their own.
-    """
-    return messages.select("*", F.inline(F.array(decode_event("value", feed.event))))
-
-
 def transaction_events(messages: DataFrame) -> DataFrame:
     """Valid transactions with a usable amount and `event_time`, repeats included."""
-    valid = decode(messages, TRANSACTIONS).where(passes(TRANSACTIONS.rules))
-    return with_event_time(valid).where(USABLE)
+    valid = with_event(messages, TRANSACTIONS.event).where(passes(TRANSACTIONS.rules))
+    timed = valid.withColumn("event_time", computed_once(parse_time("event_timestamp")))
+    return timed.where(USABLE)
 
 
 def customer_updates(messages: DataFrame) -> DataFrame:
     """Valid profiles with their `update_time`, null if unreadable, and their arrival."""
-    valid = decode(messages, CUSTOMERS).where(passes(CUSTOMERS.rules))
-    update_time = parse_time("update_timestamp").alias("update_time")
+    valid = with_event(messages, CUSTOMERS.event).where(passes(CUSTOMERS.rules))
+    update_time = computed_once(parse_time("update_timestamp")).alias("update_time")
     return valid.select(*PROFILE.names, update_time, *ARRIVAL_ORDER)
 
 

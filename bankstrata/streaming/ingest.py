@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import CUSTOMERS, TRANSACTIONS, Feed
-from bankstrata.functions.payloads import payload_defect
+from bankstrata.functions.payloads import payload_defect, with_event
 from bankstrata.functions.times import utc_clock
 from bankstrata.lake import Lake
 from bankstrata.schemas import DATE_PARTS
 from bankstrata.sources.topics import Topic
-from bankstrata.streaming.events import decode
 from bankstrata.streaming.sinks import LiveTable, to_folder
 
 
@@ -23,7 +22,7 @@ def to_bronze(messages: DataFrame, feed: Feed, broker_time: bool = False) -> Dat
     """
     stamp = F.col("msg_timestamp") if broker_time else utc_clock()
     return (
-        decode(messages, feed)
+        with_event(messages, feed.event)
         .select(*feed.event.names, stamp.alias("ingestion_time"))
         .selectExpr("*", *(f"{part}(ingestion_time) AS {part}" for part in DATE_PARTS))
     )
@@ -64,7 +63,7 @@ def dead_letters(
             for feed, topic in topics.items()
         ),
     )
-    reason = payload_defect("value").alias("reason")
+    reason = payload_defect().alias("reason")
     position = ("feed", "msg_partition", "msg_offset", "msg_timestamp")
     letters = messages.select(*position, reason, "value")
     undecodable = letters.where("reason IS NOT NULL")

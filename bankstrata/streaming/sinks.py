@@ -15,9 +15,11 @@ from bankstrata.sources.table import Notes, Table
 
 Merge = Callable[[DataFrame, Notes], object]
 
-# The ids that a stream has seen outgrow the heap, so they are kept on disk unless the session
-# says otherwise.
-STATE_SETTINGS = {
+# What streams start with unless the session says otherwise.
+STREAM_SETTINGS = {
+    # A micro-batch spans a date or two, so its rows need no sorting into their folders.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The ids that a stream has seen outgrow the heap, so they are kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -60,7 +62,7 @@ def to_folder(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return LiveTable(
-        [_start(writer, checkpoint, every)],
+        [_start(rows.sparkSession, writer, checkpoint, every)],
         lambda: rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns),
     )
 
@@ -79,8 +81,7 @@ def to_table(
         apply_once(batch, table, merge, {"query_id": query_id, "batch_id": batch_id})
 
     writer = rows.writeStream.foreachBatch(apply).outputMode("update")
-    with _defaults(rows.sparkSession, STATE_SETTINGS):
-        return LiveTable([_start(writer, checkpoint, every)], table.read)
+    return LiveTable([_start(rows.sparkSession, writer, checkpoint, every)], table.read)
 
 
 def appending_to(table: Table) -> Merge:
@@ -107,9 +108,12 @@ def apply_once(batch: DataFrame, table: Table, merge: Merge, receipt: Notes) ->
         batch.write.format("noop").mode("append").save()
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _defaults(spark, STREAM_SETTINGS):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import TRANSACTIONS
+from bankstrata.functions.payloads import with_event
 from bankstrata.functions.times import date_of, truncate
 from bankstrata.lake import Lake
 from bankstrata.operators.quality import passes, rejected
@@ -13,12 +14,7 @@ from bankstrata.operators.sessions import merge_sessions
 from bankstrata.sources.scratch import materialized
 from bankstrata.sources.table import Notes
 from bankstrata.sources.topics import Topic
-from bankstrata.streaming.events import (
-    decode,
-    first_arrivals,
-    timely_transactions,
-    transaction_events,
-)
+from bankstrata.streaming.events import first_arrivals, timely_transactions, transaction_events
 from bankstrata.streaming.sinks import LiveTable, appending_to, to_folder, to_table
 
 SESSION_GAP = timedelta(minutes=30)
@@ -35,7 +31,7 @@ def live_silver(lake: Lake, topic: Topic, every: str | None = None) -> LiveTable
     A repeat is recognised however late it comes, so the state has one entry per transaction.
     """
     checkpoint = lake.checkpoint("live_transactions")
-    events = decode(topic.stream(lake.spark, checkpoint), TRANSACTIONS)
+    events = with_event(topic.stream(lake.spark, checkpoint), TRANSACTIONS.event)
     valid = events.where(passes(TRANSACTIONS.rules))
     fields = [name for name in TRANSACTIONS.event.names if name not in TRANSACTIONS.key]
     firsts = first_arrivals(valid, TRANSACTIONS.key, [*fields, "msg_timestamp"])

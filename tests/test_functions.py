@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from bankstrata.feeds import TRANSACTIONS
 from bankstrata.functions import times
-from bankstrata.functions.payloads import decode_event, field_types, payload_defect
+from bankstrata.functions.payloads import field_types, payload_defect, with_event
 from bankstrata.functions.text import city_key, differs, rating
 from bankstrata.plans.replays import as_messages
 from bankstrata.schemas import TRANSACTION
 from bankstrata.sources.literals import literal_rows
 from tests.build import at, frame
+from tests.compare import rows_of
 from tests.snapshots import BAD_PAYLOADS, ingested
 
 
@@ -26,14 +27,14 @@ def evaluate(spark, kind: str, values, expression) -> list:
     return [result for (result,) in results.collect()]
 
 
-def decoded(spark, *payloads: bytes) -> list[dict]:
-    events = evaluate(spark, "binary", payloads, decode_event("value", TRANSACTION))
-    return [{k: v for k, v in event.asDict().items() if v is not None} for event in events]
+def decoded(spark, *payloads: bytes | None) -> list[dict]:
+    """The fields that are not null, of each payload's event."""
+    events = with_event(frame(spark, "value binary", zip(payloads)), TRANSACTION).drop("value")
+    return [{k: v for k, v in row.asDict().items() if v is not None} for row in events.collect()]
 
 
 def test_only_exactly_one_object_is_an_event(spark):
-    events = evaluate(spark, "binary", BAD_PAYLOADS, decode_event("value", TRANSACTION))
-    assert events == [None] * len(BAD_PAYLOADS)
+    assert decoded(spark, *BAD_PAYLOADS) == [{}] * len(BAD_PAYLOADS)
 
 
 def test_fields_match_by_exact_name_and_numbers_become_text(spark):
@@ -66,21 +67,21 @@ def test_defects_are_named(spark):
         b' {"amount": "wrong type"} ': None,
         b"{}": None,
     }
-    found = evaluate(spark, "binary", expected, payload_defect("value"))
+    found = evaluate(spark, "binary", expected, payload_defect())
     assert dict(zip(expected, found)) == expected
 
 
 def test_field_types_tell_text_from_numbers_and_take_the_last_of_a_name(spark):
     payload = rb'{"a": "1", "b": 1, "c": null, "d": [], "e": {"x": 1}, "f\"": "true", "a": false}'
-    (fields,) = evaluate(spark, "binary", [payload], field_types("value"))
-    assert dict(fields) == {
-        "a": "boolean",
-        "b": "number",
-        "c": "null",
-        "d": "array",
-        "e": "object",
-        'f"': "string",
-    }
+    fields = field_types(frame(spark, "value binary", zip([payload, *BAD_PAYLOADS])))
+    assert rows_of(fields, "field_name", "json_type") == [
+        ("a", "boolean"),
+        ("b", "number"),
+        ("c", "null"),
+        ("d", "array"),
+        ("e", "object"),
+        ('f"', "string"),
+    ]
 
 
 EVENTS = st.fixed_dictionaries(
@@ -93,10 +94,10 @@ EVENTS = st.fixed_dictionaries(
 def test_encoding_and_decoding_give_the_event_back(spark, events):
     bronze = literal_rows(spark, (ingested(event, at()) for event in events), TRANSACTIONS.bronze)
     encoded = as_messages(bronze, TRANSACTIONS)
-    rows = encoded.select("value", decode_event("value", TRANSACTION)).collect()
+    rows = with_event(encoded.select("value"), TRANSACTION).collect()
     for event, row in zip(events, rows, strict=True):
         assert list(json.loads(row.value)) == TRANSACTION.names
-        assert repr(row[1].asDict()) == repr({name: event[name] for name in TRANSACTION.names})
+        assert repr(row[1:]) == repr(tuple(event[name] for name in TRANSACTION.names))
 
 
 def test_times_are_read_strictly_and_as_utc(spark):

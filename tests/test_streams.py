@@ -16,7 +16,6 @@ from bankstrata.plain_sql import expand, plain_sql
 from bankstrata.schemas import ARRIVAL_ORDER, MESSAGE
 from bankstrata.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from bankstrata.streaming import alerts, customers, ingest, transactions
-from bankstrata.streaming.sinks import STATE_SETTINGS
 from tests.build import at, messages, payment
 from tests.compare import assert_same_rows, duck, rows_of
 
@@ -138,7 +137,7 @@ def test_live_silver_quarantines_invalid_messages_and_keeps_state_on_disk(spark,
     quarantine = spark.read.parquet(lake.path("quarantine/live_transactions"))
     assert rows_of(quarantine, "msg_offset") == [(0,), (2,)]
     assert "rocksdbGetCount" in live.queries[0].lastProgress.stateOperators[0].customMetrics
-    assert not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_lost_checkpoint_stops_the_job_before_it_counts_twice(spark, lake, topic):
