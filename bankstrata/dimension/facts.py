@@ -36,11 +36,12 @@ def add_missing_customers(lake: Lake, run_time: datetime) -> DataFrame:
 
     The version starts at their first transaction, and their first real profile closes it.
     """
-    before, dimension = lake.dimension.version(), lake.dimension.read()
+    table = lake.dimension.pinned()
+    dimension = table.read()
     transactions = CleanTransactions(lake).read()
     customers = transactions.groupBy("customer_id").agg(F.min("event_time").alias("first_seen"))
     missing = without_keys(customers, dimension, ["customer_id"])
     keyed = number_rows(missing, ["customer_id"], "customer_sk", next_key(dimension))
     blank = keyed.withColumns(dict.fromkeys(ATTRIBUTES, F.lit(None).cast("string")))
-    lake.dimension.append(as_open_versions(blank, F.col("first_seen"), run_time))
-    return lake.dimension.added_since(before)
+    table.append(as_open_versions(blank, F.col("first_seen"), run_time))
+    return lake.dimension.added_since(table.version())

@@ -14,6 +14,7 @@ from bankstrata.operators.ranking import number_rows
 from bankstrata.operators.scd2 import CHANGED, NEW, UNCHANGED, Type2, chain
 from bankstrata.schemas import ATTRIBUTES, PROFILE
 from bankstrata.sources.scratch import materialize
+from bankstrata.sources.table import Table
 
 CUSTOMER = Type2(key="customer_id", tracked=ATTRIBUTES)
 
@@ -39,10 +40,10 @@ def load_dimension(lake: Lake, run_time: datetime, skip_stale: bool = False) ->
         if skip_stale and progress.watermark is not None:
             seen = silver.read().where(F.col("processed_timestamp") <= instant(progress.watermark))
             staged = lake.staging.rewrite(lambda updates: _drop_stale(updates, seen)).rows
-        dimension = lake.dimension.read()
-        opened = keyed_changes(lake.staging.read(), dimension)
+        dimension = lake.dimension.pinned()
+        opened = keyed_changes(lake.staging.read(), dimension.read())
         lake.changes.replace(opened.where(F.col("change_type") == CHANGED))
-        _merge(lake, dimension, as_open_versions(opened, instant(run_time), run_time))
+        _merge(dimension, as_open_versions(opened, instant(run_time), run_time))
         return Load(read, customers - staged, staged, through)
 
     return lake.control.run_job(DIMENSION_JOB, load)
@@ -64,8 +65,8 @@ def catch_up_dimension(lake: Lake) -> Run:
         updates = materialize(
             per_load.selectExpr(*PROFILE.names, "processed_timestamp AS effective_from")
         )
-        dimension = lake.dimension.read()
-        _merge(lake, dimension, _versions_of_backlog(updates, dimension))
+        dimension = lake.dimension.pinned()
+        _merge(dimension, _versions_of_backlog(updates, dimension.read()))
         return Load(read, 0, updates.count(), through)
 
     return lake.control.run_job(DIMENSION_JOB, load)
@@ -130,9 +131,8 @@ def _versions_of_backlog(updates: DataFrame, dimension: DataFrame) -> DataFrame:
     return number_rows(versions, oldest_first, "customer_sk", next_key(dimension))
 
 
-def _merge(lake: Lake, dimension: DataFrame, opened: DataFrame) -> None:
+def _merge(dimension: Table, opened: DataFrame) -> None:
     if not opened.isEmpty():
-        lake.dimension.replace_partitions(
-            CUSTOMER.supersede(dimension.where("is_current"), opened),
-            lambda partition: partition["is_current"] == "true",
-        )
+        is_current = F.col("is_current")
+        merged = CUSTOMER.supersede(dimension.read().where(is_current), opened)
+        dimension.replace_where(is_current, merged)

@@ -29,7 +29,7 @@ def instant(moment: datetime | None) -> Column:
 
 
 def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+    return span // timedelta.resolution
 
 
 def parse_time(column: str) -> Column:
@@ -50,11 +50,11 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(column: str) -> Column:
-    return (seconds_between(instant(EPOCH), F.col(column)) * 1_000_000).cast("long")
+    return F.call_function("div", F.col(column) - instant(EPOCH), F.lit(timedelta.resolution))
 
 
 def from_epoch_micros(value: Column) -> Column:
-    return instant(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * value
+    return instant(EPOCH) + F.lit(timedelta.resolution) * value
 
 
 def floor_to(value: Column, step: int) -> Column:

@@ -8,10 +8,8 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bankstrata.feeds import TRANSACTIONS
-from bankstrata.functions.times import instant
 from bankstrata.lake import Lake
 from bankstrata.plans.increments import next_increment
 from bankstrata.sources.table import Table
@@ -30,20 +28,20 @@ class CleanTransactions:
 
     def refresh(self, before: datetime | None = None) -> None:
         """Add what silver has loaded since the last refresh and, if given, before `before`."""
-        pending = next_increment(self.lake, self.table.notes(), before)
+        table = self.table.pinned()
+        pending = next_increment(self.lake, table.notes(), before)
         if pending is not None:
-            store = self.table.replace if pending.after is None else self.table.append
+            store = table.replace if pending.after is None else table.append
             store(pending.transactions, pending.position)
 
     def read(self) -> DataFrame:
         """All clean transactions; those that no refresh has stored yet come from silver."""
-        if not self.table.exists():
+        table = self.table.pinned()
+        if not table.exists():
             return clean_transactions(self.lake.silver(TRANSACTIONS).read())
-        pending = next_increment(self.lake, self.table.notes())
+        pending = next_increment(self.lake, table.notes())
         if pending is None:
-            return self.table.read()
+            return table.read()
         if pending.after is None:
             return pending.transactions
-        # The bound keeps out what a refresh stores while this is being read.
-        stored = self.table.read().where(F.col("processed_timestamp") <= instant(pending.after))
-        return stored.unionByName(pending.transactions)
+        return table.read().unionByName(pending.transactions)

@@ -1,7 +1,7 @@
 """A gold table of daily merchant figures that is kept up to date incrementally."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,8 @@ class MerchantFigures:
 
         The watermark is committed with the figures, so a repeated or crashed refresh is harmless.
         """
-        notes = self._figures.notes()
+        figures = self._figures.pinned()
+        notes = figures.notes()
         pending = next_increment(self.lake, notes, before)
         if pending is None:
             return
@@ -53,15 +54,15 @@ class MerchantFigures:
         with materialized(_per_visit(pending.transactions), self.lake.spark) as spending:
             if pending.after is None:
                 self._visits.replace(spending)
-                self._figures.replace(_add_up(_as_figures(spending, state, F.lit(True))), state)
+                figures.replace(_add_up(_as_figures(spending, state, F.lit(True))), state)
             else:
-                self._merge(spending, pending.after, state)
+                self._merge(figures, spending, pending.after, state)
 
-    def _merge(self, spending: DataFrame, watermark: datetime, state: Notes) -> None:
+    def _merge(self, figures: Table, spending: DataFrame, after: datetime, state: Notes) -> None:
         weeks = {week for (week,) in spending.select("week_start").distinct().collect()}
         in_weeks = F.col("week_start").isin(list(weeks))
         # Visits left by a refresh that never committed lie past the watermark and do not count.
-        committed = F.col("first_loaded") <= instant(watermark)
+        committed = F.col("first_loaded") <= instant(after)
         counted = self._visits.read().where(in_weeks & committed)
         additions = (
             spending.unionByName(counted, allowMissingColumns=True)
@@ -73,12 +74,10 @@ class MerchantFigures:
             )
             .where("transactions IS NOT NULL")
         )
-        stored = self._figures.read().where(in_weeks)
+        stored = figures.read().where(in_weeks)
         merged = _add_up(_as_figures(additions, state, F.col("first_visit")).unionByName(stored))
         self._visits.append(spending)
-        self._figures.replace_partitions(
-            merged, lambda partition: date.fromisoformat(partition["week_start"]) in weeks, state
-        )
+        figures.replace_where(in_weeks, merged, state)
 
 
 def _per_visit(transactions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ of eight 64-bit words and sets one bit in each, so filters merge by aggregation
 join. See Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom Filters" (2007).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ WORDS = tuple(f"word_{index}" for index in range(8))
 # Two bytes per value; a full filter then takes about one absent value in 1,000 for present.
 VALUES_PER_BLOCK = 32
 
+# The filter of this many values has a million rows of nine numbers, and may still be broadcast.
+BROADCAST_CAPACITY = 32_000_000
+
 
 @dataclass(frozen=True)
 class BloomLayout:
@@ -24,27 +28,52 @@ class BloomLayout:
 
     capacity: int
 
-    def build(self, values: DataFrame, column: str, base: DataFrame | None = None) -> DataFrame:
-        """The filter of a column's values, added to the filter `base` of this layout if given."""
-        bits = values.selectExpr(
-            f"{self._block(column)} AS block",
-            *(f"{_bit(column, index)} AS {word}" for index, word in enumerate(WORDS)),
+    def build(
+        self, rows: DataFrame, keys: Sequence[str], base: DataFrame | None = None
+    ) -> DataFrame:
+        """The filter of the rows' keys, added to the filter `base` of this layout if given."""
+        bits = rows.selectExpr(
+            f"{self._block(keys)} AS block",
+            *(f"{_bit(keys, index)} AS {word}" for index, word in enumerate(WORDS)),
         )
         if base is not None:
             bits = bits.unionByName(base)
         return bits.groupBy("block").agg(*(F.bit_or(word).alias(word) for word in WORDS))
 
-    def probe(self, rows: DataFrame, column: str, blocks: DataFrame, name: str) -> DataFrame:
-        """Add the column `name`: false if the value is certainly not in the filter `blocks`."""
+    def probe(
+        self, rows: DataFrame, keys: Sequence[str], blocks: DataFrame, name: str
+    ) -> DataFrame:
+        """Add the column `name`: false if the key is certainly not in the filter `blocks`."""
         all_set = " AND ".join(
-            f"({word} & {_bit(column, index)}) != 0" for index, word in enumerate(WORDS)
+            f"({word} & {_bit(keys, index)}) != 0" for index, word in enumerate(WORDS)
         )
-        found = lookup(rows.withColumn("block", F.expr(self._block(column))), blocks, ["block"])
+        found = lookup(rows.withColumn("block", F.expr(self._block(keys))), blocks, ["block"])
         return found.select(*rows.columns, F.expr(f"({all_set}) IS TRUE").alias(name))
 
-    def _block(self, column: str) -> str:
-        return f"pmod(xxhash64('block', {column}), {self.capacity // VALUES_PER_BLOCK + 1})"
+    def _block(self, keys: Sequence[str]) -> str:
+        return f"pmod(xxhash64({_hash(keys)}), {self.capacity // VALUES_PER_BLOCK + 1})"
+
+
+def narrow_to_keys(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
+) -> DataFrame:
+    """The keys of `history` that also occur in `batch`, and possibly others.
+
+    This goes before an exact join, so that a long history is scanned but not shuffled. The batch
+    travels as a filter whose size follows from `batch_rows`; if that is too large to broadcast,
+    all keys are returned and the join does the work.
+    """
+    history = history.select(*keys)
+    if batch_rows > BROADCAST_CAPACITY:
+        return history
+    layout = BloomLayout(batch_rows)
+    blocks = F.broadcast(layout.build(batch, keys))
+    return layout.probe(history, keys, blocks, "_maybe").where("_maybe").drop("_maybe")
+
+
+def _bit(keys: Sequence[str], word: int) -> str:
+    return f"shiftleft(1L, int(shiftright({_hash(keys)}, {6 * word}) & 63))"
 
 
-def _bit(column: str, word: int) -> str:
-    return f"shiftleft(1L, int(shiftright(xxhash64({column}), {6 * word}) & 63))"
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

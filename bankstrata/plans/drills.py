@@ -7,6 +7,7 @@ nor doubles rows. Every attempt opens the lake anew and so starts from stored st
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from datetime import datetime
+from typing import NoReturn
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class _ControlThatCrashes(ControlStore):
 
 
 class _TableThatCrashes(Table):
-    def _commit(self, *_) -> None:
+    def _commit(self, *_) -> NoReturn:
         raise PlannedCrash("Stopped after writing files, before they were committed")
 
 
@@ -72,8 +73,6 @@ def silver_restart_drill(lake: Lake, feed: Feed, run_time: datetime) -> DataFram
 
 def dimension_restart_drill(lake: Lake, run_time: datetime) -> DataFrame:
     """Crash a dimension load in its merge, then after its merge, then let it finish."""
-    # Otherwise the first crash would hit this one-off copy and not the merge.
-    lake.dimension.take_in_adopted()
     attempts = _attempts(
         lake,
         DIMENSION_JOB,

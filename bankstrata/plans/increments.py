@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from bankstrata.feeds import TRANSACTIONS
 from bankstrata.functions.times import from_text, instant, to_text
 from bankstrata.lake import Lake
+from bankstrata.operators.bloom import narrow_to_keys
 from bankstrata.operators.joins import without_keys
-from bankstrata.plans.upkeep import rebuild_count
-from bankstrata.sources.table import Notes
+from bankstrata.sources.table import Notes, Table
 from bankstrata.transactions import clean_transactions
 
 
@@ -33,19 +33,30 @@ def next_increment(lake: Lake, position: Notes, before: datetime | None = None)
 
     A rebuild of silver changes rows that were already seen, so it voids every position.
     """
-    silver = lake.silver(TRANSACTIONS)
+    silver = lake.silver(TRANSACTIONS).pinned()
     rebuilds = rebuild_count(silver)
     in_step = position.get("rebuilds") == rebuilds
     after = from_text(position["watermark"]) if in_step else None
     loaded = silver.read(after)
     if before is not None:
         loaded = loaded.where(F.col("processed_timestamp") < instant(before))
-    through = loaded.agg(F.max("processed_timestamp")).first()[0]
+    rows, through = loaded.agg(F.count("*"), F.max("processed_timestamp")).first()
     if in_step and through is None:
         return None
 
     transactions = clean_transactions(loaded)
     if after is not None:
         seen = silver.read().where(F.col("processed_timestamp") <= instant(after))
-        transactions = without_keys(transactions, seen, TRANSACTIONS.key)
+        suspects = narrow_to_keys(seen, loaded, TRANSACTIONS.key, rows)
+        transactions = without_keys(transactions, suspects, TRANSACTIONS.key)
     return Increment(transactions, after, {"rebuilds": rebuilds, "watermark": to_text(through)})
+
+
+def rebuild_count(table: Table) -> int:
+    """How often a table's past has been rewritten; tables derived from it must then start over."""
+    return table.notes().get("rebuilds", 0)
+
+
+def rebuild_note(table: Table) -> Notes:
+    """The notes of a write that rewrites the table's past."""
+    return {"rebuilds": rebuild_count(table) + 1}

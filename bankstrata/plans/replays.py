@@ -33,7 +33,8 @@ class ReplayScreen:
 
     def refresh(self) -> None:
         """Add the ids loaded since the last refresh. A full filter is rebuilt at a larger size."""
-        silver, notes = self.lake.silver(TRANSACTIONS), self.table.notes()
+        silver, table = self.lake.silver(TRANSACTIONS).pinned(), self.table.pinned()
+        notes = table.notes()
         loaded = silver.read(after=from_text(notes.get("through")))
         added, newest = loaded.agg(F.count("*"), F.max("processed_timestamp")).first()
         if notes and not added:
@@ -41,15 +42,15 @@ class ReplayScreen:
         ids = notes.get("ids", 0) + added
         if notes and ids <= notes["capacity"]:
             layout = BloomLayout(notes["capacity"])
-            blocks = layout.build(loaded, "transaction_id", base=self.table.read())
+            blocks = layout.build(loaded, TRANSACTIONS.key, base=table.read())
         else:
             layout = BloomLayout(HEADROOM * ids)
-            blocks = layout.build(silver.read(), "transaction_id")
-        state = {"ids": ids, "capacity": layout.capacity, "through": to_text(newest)}
-        self.table.replace(blocks, state)
+            blocks = layout.build(silver.read(), TRANSACTIONS.key)
+        table.replace(blocks, {"ids": ids, "capacity": layout.capacity, "through": to_text(newest)})
 
     def check(self, arrivals: DataFrame) -> DataFrame:
         """Each distinct id with `maybe_loaded`; only those marked need an exact look in silver."""
-        ids = arrivals.select("transaction_id").dropna().distinct()
-        layout = BloomLayout(self.table.notes()["capacity"])
-        return layout.probe(ids, "transaction_id", self.table.read(), "maybe_loaded")
+        table = self.table.pinned()
+        ids = arrivals.select(*TRANSACTIONS.key).dropna().distinct()
+        layout = BloomLayout(table.notes()["capacity"])
+        return layout.probe(ids, TRANSACTIONS.key, table.read(), "maybe_loaded")

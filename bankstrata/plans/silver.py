@@ -10,6 +10,7 @@ from bankstrata.control import Load, Progress, Run
 from bankstrata.feeds import Feed
 from bankstrata.functions.times import from_text, instant, to_text
 from bankstrata.lake import Lake
+from bankstrata.operators.bloom import narrow_to_keys
 from bankstrata.operators.dedup import earliest_per_key
 from bankstrata.operators.joins import without_keys
 from bankstrata.operators.quality import passes
@@ -41,9 +42,9 @@ def load_silver(lake: Lake, feed: Feed, run_time: datetime, only_unseen: bool =
     The rows are committed together with a receipt. If a run dies before its watermark moves, the
     next one finds the receipt, takes over its counts and loads only what has arrived since.
     """
-    silver = lake.silver(feed)
 
     def load(progress: Progress) -> Load:
+        silver = lake.silver(feed).pinned()
         interrupted = _interrupted_load(silver.notes(), progress)
         increment = lake.bronze(feed, after=interrupted.through or progress.watermark)
         read, valid, oldest, through = increment.agg(
@@ -60,7 +61,8 @@ def load_silver(lake: Lake, feed: Feed, run_time: datetime, only_unseen: bool =
             return outcome(0)
         rows = first_valid_arrivals(increment, feed)
         if only_unseen:
-            rows = without_keys(rows, silver.read(), feed.key)
+            loaded = narrow_to_keys(silver.read(), increment, feed.key, read)
+            rows = without_keys(rows, loaded, feed.key)
         write = replace(silver, rebalance=through - oldest > LONG_BACKLOG).append(
             with_lineage(rows, run_time), lambda done: _receipt(progress, outcome(done.rows))
         )

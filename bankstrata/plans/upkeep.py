@@ -9,9 +9,9 @@ from bankstrata.feeds import Feed
 from bankstrata.lake import Lake
 from bankstrata.operators.dedup import first_per_key
 from bankstrata.operators.joins import without_keys
+from bankstrata.plans.increments import rebuild_note
 from bankstrata.plans.silver import first_valid_arrivals, with_lineage
 from bankstrata.schemas import DATE_PARTS
-from bankstrata.sources.table import Table
 
 
 def compact_silver(lake: Lake, feed: Feed) -> None:
@@ -25,28 +25,20 @@ def rebuild_silver(lake: Lake, feed: Feed, run_time: datetime) -> list[str]:
     Other days stay as they are, and events found in them are not loaded again. The feed's
     watermark moves up to the newest bronze row, or the next load would repeat the backlog.
     """
-    bronze, silver = lake.bronze(feed), lake.silver(feed)
+    bronze, silver = lake.bronze(feed), lake.silver(feed).pinned()
     newest_per_day = dict(bronze.groupBy(_day()).agg(F.max("ingestion_time")).collect())
     if not newest_per_day:
         return []
     days = sorted(newest_per_day)
-    kept = silver.read().where(~_day().isin(days))
+    in_bronze = _day().isin(days)
+    kept = silver.read().where(~in_bronze)
     rebuilt = without_keys(first_valid_arrivals(bronze, feed), kept, feed.key)
-    silver.replace_partitions(
-        with_lineage(rebuilt, run_time),
-        lambda partition: "-".join(partition[part] for part in DATE_PARTS) in newest_per_day,
-        {"rebuilds": rebuild_count(silver) + 1},
-    )
+    silver.replace_where(in_bronze, with_lineage(rebuilt, run_time), rebuild_note(silver))
     watermark = lake.control.progress(feed.load_job).watermark or datetime.min
     lake.control.set_watermark(feed.load_job, max(watermark, *newest_per_day.values()))
     return days
 
 
-def rebuild_count(silver: Table) -> int:
-    """How often the table has been rebuilt; tables derived from it must then start over."""
-    return silver.notes().get("rebuilds", 0)
-
-
 def day_totals(silver_transactions: DataFrame, rebuilt_days: list[str]) -> DataFrame:
     """Rows and finite amounts per silver day, to check a rebuild against."""
     finite_amount = F.expr("if(abs(amount) < double('Infinity'), amount, 0)")

@@ -21,19 +21,21 @@ from types import MappingProxyType
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankstrata.functions.times import from_text, instant, to_text
 from bankstrata.sources.files import Folder
-from bankstrata.sources.literals import no_rows
+from bankstrata.sources.literals import literal_rows, no_rows
 
 Notes = Mapping[str, Any]
-PartitionTest = Callable[[Mapping[str, str]], bool]
+NotesOfWrite = Notes | Callable[["Write"], Notes]
 
 NO_NOTES: Notes = MappingProxyType({})
-WRITTEN, GATHERED = "write_id=w", "write_id=g"
+
+# Folder names tell appends, which may be small, from the results of rewriting.
+APPENDED, REWRITTEN = "write_id=a", "write_id=r"
 APPENDS_PER_GATHER = 100
 
 
@@ -73,7 +75,8 @@ class Table:
 
     Without a declared `schema` it has the columns of the rows last written. `time_column` lets
     readers skip whole folders that hold nothing new. `rebalance` gathers each partition's rows
-    into a few large files; Spark splits a partition that is too large for one task.
+    into a few large files; Spark splits a partition that is too large for one task. The `notes`
+    of a write may be given as a function of the finished write.
     """
 
     spark: SparkSession
@@ -82,12 +85,22 @@ class Table:
     partition_by: Sequence[str] = ()
     time_column: str | None = None
     rebalance: bool = False
+    pin: Manifest | None = None
+
+    def pinned(self) -> "Table":
+        """The table as it is now, for a job whose one write depends on what it has read.
+
+        Reads keep showing this content, and the write fails if anybody else has written since.
+        """
+        return dataclasses.replace(self, pin=self._manifest())
 
     def exists(self) -> bool:
-        return self._manifests().exists(_file_name(1))
+        return self.version() > 0
 
     def version(self) -> int:
         """The newest manifest's number. Numbers have no gaps, so a few probes replace a listing."""
+        if self.pin:
+            return self.pin.version
         manifests = self._manifests()
 
         def missing(version: int) -> bool:
@@ -100,78 +113,78 @@ class Table:
 
     def notes(self) -> Notes:
         """What writers have stored together with their rows, such as the last micro-batch."""
-        return self._latest().notes
+        return self._manifest().notes
 
     def read(self, after: datetime | None = None) -> DataFrame:
         """The table's rows, or only those whose `time_column` is strictly after `after`."""
-        return self._read(self._latest(), after)
+        return self._read(self._manifest(), after)
 
     def added_since(self, version: int) -> DataFrame:
         """The table's rows that were written after it had the given version."""
-        earlier, latest = self._at(version).write_folders, self._latest()
+        earlier, latest = self._at(version).write_folders, self._manifest()
         added = {name: None for name in latest.folders if name.split("/")[0] not in earlier}
         return self._read(Manifest(schema=latest.schema, folders=added))
 
     def create(self) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""
         if not self.exists():
-            self._store(Manifest())
+            self._store(Manifest(schema=self.schema.jsonValue()))
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet data part of the table without copying or ever changing it."""
-        base = self._latest()
-        self._store(dataclasses.replace(base, adopted=sorted({*base.adopted, path})))
-
-    def take_in_adopted(self) -> None:
-        """Copy any adopted data into partitions of the table's own."""
-        if self._latest().adopted:
-            self.rewrite()
-
-    def append(self, rows: DataFrame, notes: Notes | Callable[[Write], Notes] = NO_NOTES) -> Write:
-        """Add rows. `notes` may be a function of the finished write."""
-        base = self._latest()
-        write = self._write(rows)
-        self._commit(base, write, notes(write) if callable(notes) else notes)
-        return write
+        base = self._manifest()
+        adopted = sorted({*base.adopted, path})
+        self._store(dataclasses.replace(base, schema=self.schema.jsonValue(), adopted=adopted))
+
+    def append(self, rows: DataFrame, notes: NotesOfWrite = NO_NOTES) -> Write:
+        """Add rows."""
+        base = self._manifest()
+        return self._commit(base, self._write(rows, APPENDED), notes)
 
-    def replace(self, rows: DataFrame, notes: Notes = NO_NOTES) -> Write:
+    def replace(self, rows: DataFrame, notes: NotesOfWrite = NO_NOTES) -> Write:
         """Replace all rows. `rows` may be computed from the table itself."""
-        return self._replace(self._latest(), rows, notes)
+        emptied = dataclasses.replace(self._manifest(), folders={}, adopted=[])
+        return self._commit(emptied, self._write(rows), notes)
 
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Write:
+    def rewrite(
+        self, transform: Callable[[DataFrame], DataFrame], notes: NotesOfWrite = NO_NOTES
+    ) -> Write:
         """Replace all rows by a function of them."""
-        base = self._latest()
-        return self._replace(base, transform(self._read(base)), NO_NOTES)
+        table = self.pinned()
+        return table.replace(transform(table.read()), notes)
 
-    def replace_partitions(
-        self, rows: DataFrame, outdated: PartitionTest, notes: Notes = NO_NOTES
+    def replace_where(
+        self, outdated: Column, rows: DataFrame, notes: NotesOfWrite = NO_NOTES
     ) -> Write:
-        """In one step, drop the partitions whose values (as text) are `outdated` and add `rows`."""
-        self.take_in_adopted()
-        base = self._latest()
-        kept = {
-            part: newest
-            for folder, newest in base.folders.items()
-            for part in self._surviving_parts(folder, outdated)
-        }
-        write = self._write(rows)
-        self._commit(dataclasses.replace(base, folders=kept), write, notes)
-        return write
+        """In one step, drop the partitions whose columns make them `outdated` and add `rows`.
+
+        The other partitions keep their files. Only adopted rows are copied along, this once.
+        """
+        base = self._manifest()
+        if base.adopted:
+            staying = self._read(Manifest(adopted=base.adopted)).where(~outdated.eqNullSafe(True))
+            rows = staying.union(rows.select(*staying.columns))
+        kept = dataclasses.replace(base, folders=self._folders_without(base, outdated), adopted=[])
+        return self._commit(kept, self._write(rows), notes)
 
     def gather(self, appends: int = APPENDS_PER_GATHER) -> None:
         """Rewrite the latest appends as one folder of large files, once there are that many."""
-        base = self._latest()
-        kept = {name: newest for name, newest in base.folders.items() if name.startswith(GATHERED)}
-        small = {name: None for name in base.folders if name not in kept}
+        base = self._manifest()
+        small = {name: None for name in base.folders if name.startswith(APPENDED)}
         if len(small) >= appends:
+            kept = {name: newest for name, newest in base.folders.items() if name not in small}
             rows = self._read(Manifest(schema=base.schema, folders=small))
-            self._commit(dataclasses.replace(base, folders=kept), self._write(rows, GATHERED))
+            write = dataclasses.replace(self, rebalance=True)._write(rows)
+            self._commit(dataclasses.replace(base, folders=kept), write, NO_NOTES)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or still running writes, which no new reader will open."""
-        used = self._latest().write_folders
-        written = Folder(self.spark, self.path).glob("write_id=*")
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+        manifest, root = self._manifest(), Folder(self.spark, self.path)
+        partly_used = (name.split("/") for name in manifest.folders if "/" in name)
+        patterns = {"write_id=*", *(top + "/*=*" * len(below) for top, *below in partly_used)}
+        written = {folder for pattern in patterns for folder in root.glob(pattern)}
+        unused = written - manifest.write_folders - manifest.folders.keys()
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def _read(self, manifest: Manifest, after: datetime | None = None) -> DataFrame:
         if self.schema is None and manifest.schema is None:
@@ -190,7 +203,7 @@ class Table:
         rows = reduce(DataFrame.union, (part.selectExpr(*schema.names) for part in parts))
         return rows if after is None else rows.where(F.col(self.time_column) > instant(after))
 
-    def _write(self, rows: DataFrame, prefix: str = WRITTEN) -> Write:
+    def _write(self, rows: DataFrame, prefix: str = REWRITTEN) -> Write:
         folder = prefix + uuid4().hex
         if self.schema:
             rows = rows.selectExpr(*self.schema.names)
@@ -204,25 +217,31 @@ class Table:
         writer.parquet(f"{self.path}/{folder}", partitionBy=list(self.partition_by))
         return Write(folder, rows.schema, **measured.get)
 
-    def _replace(self, base: Manifest, rows: DataFrame, notes: Notes) -> Write:
-        write = self._write(rows)
-        self._commit(dataclasses.replace(base, folders={}, adopted=[]), write, notes)
-        return write
-
-    def _surviving_parts(self, folder: str, outdated: PartitionTest) -> list[str]:
-        """The folder itself if all its partitions stay, else those of them that do."""
+    def _partitions_in(self, folder: str) -> list[str]:
         levels_below = len(self.partition_by) - folder.count("/")
-        leaves = [folder]
-        if levels_below:
-            leaves = Folder(self.spark, self.path).glob(folder + "/*=*" * levels_below)
-        kept = [
-            leaf
-            for leaf in leaves
-            if not outdated(dict(level.split("=", 1) for level in leaf.split("/")))
-        ]
-        return [folder] if kept == leaves else kept
+        if not levels_below:
+            return [folder]
+        return Folder(self.spark, self.path).glob(folder + "/*=*" * levels_below)
+
+    def _folders_without(self, manifest: Manifest, outdated: Column) -> dict[str, str | None]:
+        """Each folder itself if all its partitions stay, else those of them that do."""
+        if not manifest.folders:
+            return {}
+        partitions = {folder: self._partitions_in(folder) for folder in manifest.folders}
+        records = ({"_path": path} for paths in partitions.values() for path in paths)
+        levels = F.str_to_map("_path", F.lit("/"), F.lit("="))
+        described = literal_rows(self.spark, records, "_path string").withColumns(
+            {name: levels[name].try_cast(self.schema[name].dataType) for name in self.partition_by}
+        )
+        dropped = {row["_path"] for row in described.where(outdated).collect()}
+        return {
+            part: newest
+            for folder, newest in manifest.folders.items()
+            for part in ([folder] if dropped.isdisjoint(partitions[folder]) else partitions[folder])
+            if part not in dropped
+        }
 
-    def _commit(self, kept: Manifest, write: Write, notes: Notes = NO_NOTES) -> None:
+    def _commit(self, kept: Manifest, write: Write, notes: NotesOfWrite) -> Write:
         """Make the table consist of what is `kept` of its last version, and of `write`."""
         added = {write.folder: to_text(write.newest)} if write.rows else {}
         self._store(
@@ -230,9 +249,10 @@ class Table:
                 kept,
                 schema=write.schema.jsonValue(),
                 folders=kept.folders | added,
-                notes={**kept.notes, **notes},
+                notes={**kept.notes, **(notes(write) if callable(notes) else notes)},
             )
         )
+        return write
 
     def _store(self, changed: Manifest) -> None:
         manifest = dataclasses.replace(changed, version=changed.version + 1)
@@ -240,8 +260,8 @@ class Table:
         if not self._manifests().create_text(_file_name(manifest.version), content):
             raise ConcurrentWrite(f"{self.path} changed while it was being written")
 
-    def _latest(self) -> Manifest:
-        return self._at(self.version())
+    def _manifest(self) -> Manifest:
+        return self.pin or self._at(self.version())
 
     def _at(self, version: int) -> Manifest:
         if version == 0:

@@ -15,6 +15,9 @@ from bankstrata.sources.files import Folder
 
 START_POSITION_FILE = "start-position.json"
 
+# A topic has few partitions, so a long backlog is cut into tasks of at most this many messages.
+MESSAGES_PER_TASK = 500_000
+
 
 class Topic(Protocol):
     """A source of messages.
@@ -43,6 +46,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "latest" if self.live else "earliest",
             "failOnDataLoss": str(not self.live).lower(),
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
         }
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)

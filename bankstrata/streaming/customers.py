@@ -16,6 +16,7 @@ from bankstrata.sources.table import Notes
 from bankstrata.sources.topics import Topic
 from bankstrata.streaming.events import customer_updates
 from bankstrata.streaming.sinks import LiveTable, to_table
+from bankstrata.streaming.upserts import Upserts
 
 _PROFILE = ", ".join(f"{name} string" for name in PROFILE.names)
 LIVE_DIMENSION = f"""{_PROFILE}, version_no bigint, effective_from timestamp_ntz,
@@ -33,23 +34,19 @@ def live_dimension(lake: Lake, topic: Topic, every: str | None = None) -> LiveTa
     checkpoint = lake.checkpoint("live_customer_dim")
     updates = customer_updates(topic.stream(lake.spark, checkpoint)).dropna(subset="update_time")
     table = lake.table("warehouse/live_customer_dim", LIVE_DIMENSION, ["is_current"])
+    closed_or_newer = [F.asc("is_current"), F.desc("update_time")]
+    versions = Upserts(table, ["customer_id", "version_no"], closed_or_newer)
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
-        current = table.read().where("is_current")
-        with (
-            materialized(batch, lake.spark) as new,
-            materialized(_opened_versions(new, current), lake.spark) as opened,
-        ):
-            newest = new.groupBy("customer_id").agg(F.max("update_time").alias("newest"))
-            merged = lookup(CUSTOMER.supersede(current, opened), newest, ["customer_id"])
-            table.replace_partitions(
-                merged.withColumn("update_time", F.greatest("update_time", "newest")),
-                lambda partition: partition["is_current"] == "true",
-                receipt,
-            )
+        with materialized(batch, lake.spark) as new:
+            # Of all rows that were stored as current, a customer's last one still is.
+            last_first = [F.desc("version_no"), F.desc("update_time")]
+            stored = CUSTOMER.current_of(table.read(), new)
+            current = first_per_key(stored, ["customer_id"], last_first)
+            versions.merge(_updated_versions(new, current), receipt)
 
     live = to_table(updates, table, merge, checkpoint, every)
-    return LiveTable(live.queries, lambda: table.read().drop("update_time"))
+    return LiveTable(live.queries, lambda: versions.read().drop("update_time"))
 
 
 def latest_profiles(lake: Lake, topic: Topic, every: str | None = None) -> LiveTable:
@@ -61,40 +58,32 @@ def latest_profiles(lake: Lake, topic: Topic, every: str | None = None) -> LiveT
     checkpoint = lake.checkpoint("latest_profiles")
     updates = customer_updates(topic.stream(lake.spark, checkpoint))
     table = lake.table("warehouse/latest_profiles", LATEST_PROFILES)
+    newest_first = [F.desc_nulls_last(name) for name in ("update_time", *ARRIVAL_ORDER)]
+    profiles = Upserts(table, ["customer_id"], newest_first)
     if not table.exists():
-        start = current_versions(lake.dimension.read()).withColumn("origin", F.lit("dimension"))
-        table.replace(table.read().unionByName(start, allowMissingColumns=True))
+        start = current_versions(lake.dimension.read())
+        profiles.merge(start.withColumn("origin", F.lit("dimension")))
 
-    def newest(rows: DataFrame) -> DataFrame:
-        order = [F.desc_nulls_last(name) for name in ("update_time", *ARRIVAL_ORDER)]
-        return first_per_key(rows, ["customer_id"], order)
-
-    def merge(batch: DataFrame, receipt: Notes) -> None:
-        with materialized(newest(batch), lake.spark) as new:
-            stored, ids = table.read(), new.select("customer_id")
-            contested = stored.join(ids, "customer_id", "left_semi").unionByName(new)
-            untouched = stored.join(ids, "customer_id", "left_anti")
-            table.replace(untouched.unionByName(newest(contested)), receipt)
-
-    live = to_table(updates.withColumn("origin", F.lit("stream")), table, merge, checkpoint, every)
-    return LiveTable(live.queries, lambda: table.read().drop(*ARRIVAL_ORDER))
+    streamed = updates.withColumn("origin", F.lit("stream"))
+    live = to_table(streamed, table, profiles.merge, checkpoint, every)
+    return LiveTable(live.queries, lambda: profiles.read().drop(*ARRIVAL_ORDER))
 
 
-def _opened_versions(updates: DataFrame, current: DataFrame) -> DataFrame:
-    """The versions that a micro-batch opens, numbered on from the stored ones.
+def _updated_versions(updates: DataFrame, current: DataFrame) -> DataFrame:
+    """The `current` versions as the updates leave them, and the versions that the updates open.
 
     A customer's stored row has no arrival, so it leads their updates on the timeline.
     """
-    stored = current.join(updates.select("customer_id").distinct(), "customer_id", "left_semi")
-    rows = updates.withColumn("step", F.lit(1)).unionByName(
-        stored.selectExpr(*PROFILE.names, "update_time", "version_no AS step"),
-        allowMissingColumns=True,
-    )
+    stored = current.withColumnRenamed("version_no", "step").drop("effective_to", "is_current")
+    arrived = updates.withColumns({"step": F.lit(1), "effective_from": F.col("msg_timestamp")})
+    rows = arrived.unionByName(stored, allowMissingColumns=True)
+
     timeline = CUSTOMER.timeline(*ARRIVAL_ORDER)
-    fresh = timeline.running(rows, inclusive=False, known=highest(F.col("update_time"))).where(
-        "known IS NULL OR update_time > known"
-    )
+    compared = timeline.running(rows, inclusive=False, known=highest(F.col("update_time")))
+    fresh = compared.where("known IS NULL OR update_time > known")
     changes = CUSTOMER.drop_repeats(fresh, timeline)
-    numbered = timeline.running(changes, version_no=total(F.col("step")))
-    opened = numbered.where("msg_timestamp IS NOT NULL")
-    return chain(opened.withColumn("effective_from", F.col("msg_timestamp")), timeline)
+    versions = chain(timeline.running(changes, version_no=total(F.col("step"))), timeline)
+
+    newest = updates.groupBy("customer_id").agg(F.max("update_time").alias("newest"))
+    seen_through = F.greatest("update_time", "newest")
+    return lookup(versions, newest, ["customer_id"]).withColumn("update_time", seen_through)

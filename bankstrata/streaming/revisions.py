@@ -70,11 +70,8 @@ def _revise(
     evaluated = rule.evaluate(context.drop("_revise_from"))
     revised = lookup(evaluated, touched, ["customer_id"], "inner").where(is_revised)
 
-    first_date = (oldest - rule.reach).date()
-    recent_alerts = alerts.read().where(F.col("alert_date") >= first_date)
-    unaffected = lookup(recent_alerts, touched, ["customer_id"]).where(~is_revised.eqNullSafe(True))
-    alerts.replace_partitions(
-        unaffected.unionByName(revised.withColumn("alert_date", date_of(rule.time))),
-        lambda partition: partition["alert_date"] >= first_date.isoformat(),
-        receipt,
-    )
+    is_recent = F.col("alert_date") >= (oldest - rule.reach).date()
+    recent_alerts = lookup(alerts.read().where(is_recent), touched, ["customer_id"])
+    unaffected = recent_alerts.where(~is_revised.eqNullSafe(True))
+    dated = revised.withColumn("alert_date", date_of(rule.time))
+    alerts.replace_where(is_recent, unaffected.unionByName(dated), receipt)

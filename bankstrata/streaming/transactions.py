@@ -92,16 +92,11 @@ def customer_sessions(
             oldest = new.agg(F.min("session_start")).first()[0]
             if oldest is None:
                 return
-            first_date = (oldest - gap).date()
-            recent = table.read().where(F.col("end_date") >= first_date).drop("end_date")
-            sessions = merge_sessions(
-                recent.unionByName(new), "customer_id", gap, ["transactions", "total_amount"]
-            )
-            table.replace_partitions(
-                sessions.withColumn("end_date", date_of("session_end")),
-                lambda partition: partition["end_date"] >= first_date.isoformat(),
-                receipt,
-            )
+            is_recent = F.col("end_date") >= (oldest - gap).date()
+            pieces = table.read().where(is_recent).drop("end_date").unionByName(new)
+            sessions = merge_sessions(pieces, "customer_id", gap, ["transactions", "total_amount"])
+            dated = sessions.withColumn("end_date", date_of("session_end"))
+            table.replace_where(is_recent, dated, receipt)
 
     live = to_table(events, table, merge, checkpoint, every)
     return LiveTable(live.queries, lambda: table.read().drop("end_date"))

@@ -1,0 +1,46 @@
+"""Upserts whose cost follows the micro-batch and not the table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+
+from bankstrata.operators.dedup import first_per_key
+from bankstrata.sources.table import NO_NOTES, Notes, Table
+
+
+@dataclass(frozen=True)
+class Upserts:
+    """A table in which a row replaces the rows of its key that come later in `newest_first`.
+
+    Rewriting a large table for every small batch would fall behind. So batches are appended, and
+    readers skip the replaced rows. These are only removed once the table has doubled, which writes
+    a few rows for each one that arrives, however large the table is.
+    """
+
+    table: Table
+    keys: Sequence[str]
+    newest_first: Sequence[Column]
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        table = self.table.pinned()
+        return self._newest(table.read()) if table.notes().get("appended") else table.read()
+
+    def merge(self, rows: DataFrame, receipt: Notes = NO_NOTES) -> None:
+        """Upsert rows, whole or not at all, together with the receipt."""
+        self.table.gather()
+        table = self.table.pinned()
+        appended, rewritten = (table.notes().get(name, 0) for name in ("appended", "rewritten"))
+        if appended < rewritten:
+            table.append(
+                self._newest(rows), lambda write: {**receipt, "appended": appended + write.rows}
+            )
+        else:
+            table.replace(
+                self._newest(table.read().unionByName(rows, allowMissingColumns=True)),
+                lambda write: {**receipt, "appended": 0, "rewritten": write.rows},
+            )
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, self.newest_first)

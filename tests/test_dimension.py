@@ -5,12 +5,18 @@ import pytest
 from bankstrata.control import DIMENSION_JOB
 from bankstrata.dimension.facts import add_missing_customers
 from bankstrata.dimension.integrity import audit, repaired
-from bankstrata.dimension.load import catch_up_dimension, load_dimension, preview_changes
+from bankstrata.dimension.load import (
+    catch_up_dimension,
+    keyed_changes,
+    load_dimension,
+    preview_changes,
+)
 from bankstrata.dimension.staging import publish_staging
 from bankstrata.feeds import CUSTOMERS, TRANSACTIONS
 from bankstrata.functions.times import instant
 from bankstrata.inputs import Snapshot
 from bankstrata.sources.scratch import materialize
+from bankstrata.sources.table import ConcurrentWrite
 from tests.build import add_silver, add_updates, at, payment, update
 from tests.compare import assert_same_rows, rows_of
 
@@ -81,6 +87,20 @@ def test_an_older_update_rolls_the_profile_back_unless_refused(lake, skip_stale,
     assert run.records_rejected == skip_stale
 
 
+def test_a_merge_fails_rather_than_drop_a_customer_added_meanwhile(lake, monkeypatch):
+    def key_then_interfere(*arguments):
+        keyed = keyed_changes(*arguments)
+        add_missing_customers(lake, at(2))
+        return keyed
+
+    add_silver(lake, TRANSACTIONS, at(1), payment("T1", customer_id="PLACEHOLDER"))
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWrite):
+        patch.setattr("bankstrata.dimension.load.keyed_changes", key_then_interfere)
+        load(lake, 2, update("C1"))
+    load_dimension(lake, at(3))
+    assert versions(lake, "customer_id") == [(1, "PLACEHOLDER"), (2, "C1")]
+
+
 def test_a_preview_moves_neither_dimension_nor_watermark(lake):
     load(lake, 1, update("C1"))
     add_updates(lake, at(2), update("C1", at(1), email="b@example.com", city="Agra"))

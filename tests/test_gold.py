@@ -48,7 +48,7 @@ def test_a_refresh_that_crashed_before_its_commit_counts_nothing_twice(lake, mon
     figures.refresh()
     add_silver(lake, TRANSACTIONS, at(2), payment("T2", customer_id="C2"))
     with monkeypatch.context() as patch, pytest.raises(PlannedCrash):
-        patch.setattr(Table, "replace_partitions", crash)
+        patch.setattr(Table, "replace_where", crash)
         figures.refresh()
     figures.refresh()
     assert rows_of(figures.read(), *FIGURES) == [(2, 2, 20.0, 2)]

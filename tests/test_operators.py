@@ -9,7 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from bankstrata.operators.bloom import BloomLayout
+from bankstrata.operators.bloom import BROADCAST_CAPACITY, BloomLayout, narrow_to_keys
 from bankstrata.operators.components import connected_components
 from bankstrata.operators.dedup import earliest_per_key
 from bankstrata.operators.joins import lookup, without_keys
@@ -222,13 +222,21 @@ def test_an_extended_bloom_filter_misses_nothing_and_rarely_errs(spark):
     def ids(first: int, end: int):
         return spark.range(first, end).selectExpr("concat('T', id) AS value", "id")
 
-    layout = BloomLayout(capacity=20_000)
-    blocks = layout.build(ids(10_000, 20_000), "value", base=layout.build(ids(0, 10_000), "value"))
-    marked = layout.probe(ids(0, 40_000), "value", blocks, "maybe").where("maybe")
+    layout, key = BloomLayout(capacity=20_000), ["value"]
+    blocks = layout.build(ids(10_000, 20_000), key, base=layout.build(ids(0, 10_000), key))
+    marked = layout.probe(ids(0, 40_000), key, blocks, "maybe").where("maybe")
     present, absent = marked.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
     assert present == 20_000 and absent < 100
 
 
+def test_narrowing_keeps_every_key_of_a_batch_and_all_keys_if_the_batch_is_too_large(spark):
+    history = spark.range(5_000).selectExpr("id AS a", "nullif(id % 3, 0) AS b")
+    batch, keys = history.where("a < 100"), ["a", "b"]
+    narrowed = rows_of(narrow_to_keys(history, batch, keys, 100))
+    assert set(rows_of(batch)) <= set(narrowed) and len(narrowed) < 150
+    assert narrow_to_keys(history, batch, keys, BROADCAST_CAPACITY + 1).count() == 5_000
+
+
 def test_the_survivor_of_duplicates_does_not_depend_on_the_input_order(spark):
     rows = [(None, 1, None), (None, 1, "b"), (None, 1, "a"), (None, 2, ""), ("k", 3, None)]
     for ordered in (rows, rows[::-1]):

@@ -16,7 +16,8 @@ from bankstrata.plain_sql import expand, plain_sql
 from bankstrata.schemas import ARRIVAL_ORDER, MESSAGE
 from bankstrata.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from bankstrata.streaming import alerts, customers, ingest, transactions
-from tests.build import at, messages, payment
+from bankstrata.streaming.upserts import Upserts
+from tests.build import at, frame, messages, payment
 from tests.compare import assert_same_rows, duck, rows_of
 
 # Each job by the name of the statement that it must equal, with the feeds that it takes.
@@ -140,6 +141,20 @@ def test_live_silver_quarantines_invalid_messages_and_keeps_state_on_disk(spark,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_upserts_leave_the_stored_files_alone_until_the_table_has_doubled(spark, lake):
+    columns = "id int, step int"
+    upserts = Upserts(lake.table("things", columns), ["id"], [F.desc("step")])
+
+    def files_after(step: int, *ids: int) -> set[str]:
+        upserts.merge(frame(spark, columns, [(n, step) for n in ids]))
+        return set(upserts.table.read().inputFiles())
+
+    assert files_after(0, 1, 2, 3) < files_after(1, 1, 4) < files_after(2, 1)
+    assert rows_of(upserts.read()) == [(1, 2), (2, 0), (3, 0), (4, 1)]
+    files_after(3, 2)
+    assert rows_of(upserts.table.read()) == [(1, 2), (2, 3), (3, 0), (4, 1)]
+
+
 def test_a_lost_checkpoint_stops_the_job_before_it_counts_twice(spark, lake, topic):
     topic.send(messages(spark, 0, payment("T1")))
     totals = transactions.hourly_totals(lake, topic)

@@ -35,8 +35,9 @@ def test_a_missing_table_is_empty_only_if_its_columns_are_declared(lake, table):
         lake.table("undeclared").read()
 
 
-def test_creating_again_keeps_the_rows(table, things):
+def test_creating_stores_the_columns_and_creating_again_keeps_the_rows(lake, table, things):
     table.create()
+    assert lake.table("things").read().dtypes == table.read().dtypes
     table.append(things("a", 1))
     table.create()
     assert table.version() == 2 and ids_of(table.read()) == [1]
@@ -69,14 +70,30 @@ def test_a_rewrite_fails_rather_than_lose_a_concurrent_append(table, things):
     assert ids_of(table.read()) == [1, 2]
 
 
+def test_a_pinned_table_keeps_its_content_and_refuses_to_write_over_newer_rows(table, things):
+    table.append(things("a", 1), {"step": 1})
+    pinned = table.pinned()
+    table.append(things("a", 2), {"step": 2})
+    assert (ids_of(pinned.read()), pinned.notes()) == ([1], {"step": 1})
+    with pytest.raises(ConcurrentWrite):
+        pinned.replace_where(F.col("part") == "a", pinned.read())
+    assert ids_of(table.read()) == [1, 2]
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(table, things):
     table.append(things("a", 1).union(things("b", 2)))
     untouched = {file for file in table.read().inputFiles() if "part=a" in file}
-    table.replace_partitions(things("b", 3), lambda partition: partition["part"] == "b")
-    table.replace_partitions(things("b", 4), lambda partition: partition["part"] == "b")
+    table.replace_where(F.col("part") == "b", things("b", 3))
+    table.replace_where(F.col("part") == "b", things("b", 4))
     assert ids_of(table.read()) == [1, 4] and untouched < set(table.read().inputFiles())
 
 
+def test_a_replaced_partition_is_unused_while_its_neighbours_are_still_read(lake, table, things):
+    first = table.append(things("a", 1).union(things("b", 2)))
+    table.replace_where(F.col("part") == "b", things("b", 3))
+    assert lake.table("things").unused_folders() == [f"{table.path}/{first.folder}/part=b"]
+
+
 def test_reading_after_a_time_opens_only_newer_folders(table, things):
     table.append(things("a", 1, 2))
     before = table.version()
@@ -90,7 +107,7 @@ def test_gathering_waits_for_enough_appends_and_keeps_rows_and_notes(table, thin
     for n in range(5):
         table.append(things("a", n), {"last": n})
         table.gather(appends=2)
-    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 3
+    assert len(table.read().inputFiles()) == 3
     assert ids_of(table.read()) == [0, 1, 2, 3, 4] and table.notes() == {"last": 4}
 
 
@@ -98,7 +115,7 @@ def test_adopted_files_are_never_changed(table, things, tmp_path):
     things("a", 1).union(things("b", 2)).write.parquet(str(tmp_path / "old"))
     files = set((tmp_path / "old").iterdir())
     table.adopt(str(tmp_path / "old"))
-    table.replace_partitions(things("b", 3), lambda partition: partition["part"] == "b")
+    table.replace_where(F.col("part") == "b", things("b", 3))
     assert ids_of(table.read()) == [1, 3] and set((tmp_path / "old").iterdir()) == files
 
 
