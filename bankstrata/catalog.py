@@ -1,4 +1,4 @@
-"""Every snapshot query by name, for the command line."""
+"""Every query by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
@@ -23,3 +23,13 @@ def queries_of(package: str) -> dict[str, Query]:
 
 def all_queries() -> dict[str, Query]:
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
+
+
+def overview() -> str:
+    """Each package's queries with the first line of their descriptions."""
+    lines = []
+    for package in PACKAGES:
+        lines.append(f"\n{package}:")
+        for name, query in queries_of(package).items():
+            lines += [f"  {name}", f"      {inspect.getdoc(query).splitlines()[0]}"]
+    return "\n".join(lines)

@@ -5,19 +5,21 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from bankstrata.catalog import all_queries
+from bankstrata.catalog import all_queries, overview
 from bankstrata.dimension import facts, integrity, load, staging
 from bankstrata.feeds import CUSTOMERS, FEEDS, FINITE_AMOUNT, TRANSACTIONS, Feed
-from bankstrata.functions.times import utc_now
+from bankstrata.fraud import classifier
+from bankstrata.functions.times import parse_utc, utc_now
+from bankstrata.gold import segments
 from bankstrata.gold.clean import CleanTransactions
 from bankstrata.gold.merchants import MerchantFigures
 from bankstrata.lake import Lake
 from bankstrata.plans import paths, quarantine, replays, silver, upkeep
 from bankstrata.plans.warehouse import TABLE_NAMES, Warehouse
+from bankstrata.schemas import FRAUD_LABEL
 from bankstrata.session import build_session
 from bankstrata.sources.topics import FolderTopic, KafkaTopic, Topic
 from bankstrata.streaming import alerts, customers, ingest, transactions
@@ -88,6 +90,12 @@ def run_feed(lake: Lake, args: Arguments) -> None:
     paths.run_feed(lake, feed, _topic(feed, args), args.run_time)
 
 
+def backfill_feed(lake: Lake, args: Arguments) -> None:
+    """Start a feed from a Parquet export of its messages, as if it had run at the given times."""
+    messages = FolderTopic(args.path).read(lake.spark)
+    paths.backfill_feed(lake, FEED_BY_NAME[args.feed], messages, args.run_times)
+
+
 def stream(lake: Lake, args: Arguments) -> None:
     """Keep a live table up to date."""
     job, feeds = LIVE_JOBS[args.job]
@@ -127,11 +135,34 @@ def add_missing_customers(lake: Lake, args: Arguments) -> None:
 
 
 def refresh_gold(lake: Lake, args: Arguments) -> None:
-    """Merge the new silver transactions into the clean table and the daily merchant figures."""
+    """Merge new silver rows into the clean transactions, the facts and the merchant figures."""
     CleanTransactions(lake).refresh()
+    facts.TransactionFacts(lake).refresh()
     MerchantFigures(lake).refresh()
 
 
+def add_verdicts(lake: Lake, args: Arguments) -> None:
+    """Append a Parquet export of review verdicts to the lake's labels."""
+    lake.labels.append(lake.spark.read.schema(FRAUD_LABEL).parquet(args.path))
+
+
+def train_fraud_model(lake: Lake, args: Arguments) -> None:
+    """Fit and store the fraud model on the transactions and verdicts known before the run time."""
+    known = classifier.prepare(CleanTransactions(lake).read())
+    classifier.train(lake, known, lake.labels.read(), args.run_time)
+
+
+def score_transactions(lake: Lake, args: Arguments) -> None:
+    """Replace the fraud scores by those of the stored model."""
+    classifier.score(lake, classifier.prepare(CleanTransactions(lake).read()), args.since)
+
+
+def segment_customers(lake: Lake, args: Arguments) -> None:
+    """Store each customer's segment."""
+    rows = segments.segment_customers(lake, CleanTransactions(lake).read(), args.keep_model)
+    lake.publish("customer_segments", rows)
+
+
 def publish_staging(lake: Lake, args: Arguments) -> None:
     """Replace a warehouse's staging table by the pending customer updates."""
     staging.publish_staging(lake, _warehouse(lake, args).staging() if args.jdbc_url else None)
@@ -200,6 +231,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(catch_up_dimension)
     command(run_batch, _run_time_option)
     command(run_feed, _feed_option, _source_options, _run_time_option)
+
+    sub = command(backfill_feed, _feed_option)
+    sub.add_argument("path")
+    sub.add_argument("run_times", type=parse_utc, nargs="+", metavar="run-time")
+
     command(stream, _source_options, _every_option).add_argument("job", choices=LIVE_JOBS)
     command(quarantine_bronze, _feed_option)
     command(compact_silver, _feed_option)
@@ -208,11 +244,20 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(replay_bronze, _feed_option)
     sub.add_argument("--kafka", required=True, metavar="SERVERS")
     sub.add_argument("--topic", help="topic to send to, if not the feed's own")
-    sub.add_argument("--after", type=datetime.fromisoformat, help="only rows ingested later")
+    sub.add_argument("--after", type=parse_utc, help="only rows ingested later")
 
     command(repair_dimension)
     command(add_missing_customers, _run_time_option)
     command(refresh_gold)
+    command(add_verdicts).add_argument("path")
+    command(train_fraud_model, _run_time_option)
+
+    sub = command(score_transactions)
+    sub.add_argument("--since", type=parse_utc, required=True, help="first ingestion time to score")
+
+    sub = command(segment_customers)
+    sub.add_argument("--keep-model", action="store_true", help="use the segments learned before")
+
     command(publish_staging).add_argument("--jdbc-url", help="else a table in the lake is used")
     command(export_table, _warehouse_options)
 
@@ -223,7 +268,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(unused_folders).add_argument("table", help="such as warehouse/customer_dim")
 
     sub = command(query)
-    sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    sub.epilog, sub.formatter_class = overview(), argparse.RawDescriptionHelpFormatter
+    sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see below")
     sub.add_argument("--output", help="new Parquet folder for the result; else its start is shown")
     sub.add_argument("--date", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE"))
     return parser
@@ -261,9 +307,7 @@ def _feed_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _run_time_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument(
-        "--run-time", type=datetime.fromisoformat, default=utc_now(), help="in UTC; default: now"
-    )
+    parser.add_argument("--run-time", type=parse_utc, default=utc_now(), help="UTC; default: now")
 
 
 def _every_option(parser: argparse.ArgumentParser) -> None:

@@ -87,13 +87,16 @@ class ControlStore:
 
     def initialize(self, run_time: datetime) -> None:
         """Create both tables if absent, and start every batch job that has no watermark row."""
-        _in_turn(self.watermarks.create)
-        _in_turn(self.runs.create)
-        stored = self.watermarks.read().where(F.col("job_name").isin(*BATCH_JOBS))
-        present = {row.job_name for row in stored.select("job_name").collect()}
-        missing = [job for job in BATCH_JOBS if job not in present]
-        if missing:
-            self.watermarks.append(self._watermark_rows(missing, INITIAL_WATERMARK, run_time))
+
+        def add_missing_jobs() -> None:
+            table = self.watermarks.pinned()
+            stored = table.read().select("job_name").where(F.col("job_name").isin(*BATCH_JOBS))
+            missing = sorted(set(BATCH_JOBS) - {row.job_name for row in stored.collect()})
+            if missing:
+                table.append(self._watermark_rows(missing, INITIAL_WATERMARK, run_time))
+
+        for step in (self.watermarks.create, self.runs.create, add_missing_jobs):
+            _in_turn(step)
 
     def progress(self, job: str) -> Progress:
         """A job's stored progress. An unreadable table is an error, never a reason to reload."""

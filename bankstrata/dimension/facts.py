@@ -1,22 +1,77 @@
 """The transaction fact table, and the placeholder customers that give every fact a key."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.control import DIMENSION_JOB
 from bankstrata.dimension.load import as_open_versions, next_key
 from bankstrata.dimension.views import with_version
+from bankstrata.functions.times import instant
 from bankstrata.gold.clean import CleanTransactions
 from bankstrata.lake import Lake
 from bankstrata.operators.joins import without_keys
 from bankstrata.operators.ranking import number_rows
+from bankstrata.plans.increments import next_increment, rebuild_count
 from bankstrata.schemas import ATTRIBUTES
+from bankstrata.sources.table import NO_NOTES, Table
+
+MEASURED = ("transaction_id", "customer_id", "event_time", "amount")
+FACTS = """transaction_id string, customer_id string, event_time timestamp_ntz, amount double,
+    customer_sk bigint, home_city string, profile_risk string, match_status string,
+    settled boolean"""
+
+
+@dataclass(frozen=True)
+class TransactionFacts:
+    """The fact table, kept up to date without joining all old facts again.
+
+    A dimension load opens and closes versions only after its watermark. So a fact is settled once
+    it has a version and lies before that watermark. The others are matched again by every refresh,
+    which gives the right key to a transaction that was loaded ahead of its customer's profile.
+    """
+
+    lake: Lake
+
+    @property
+    def table(self) -> Table:
+        return self.lake.table("gold/transaction_facts", FACTS, ["settled"])
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("settled")
+
+    def refresh(self, before: datetime | None = None) -> None:
+        """Add what silver has loaded since the last refresh and, if given, before `before`.
+
+        After a rebuild of silver or a repair of the dimension, the table starts over.
+        """
+        # Taken before the dimension is, so that it is never ahead of it.
+        watermark = self.lake.control.progress(DIMENSION_JOB).watermark
+        table, dimension = self.table.pinned(), self.lake.dimension.pinned()
+        repairs = rebuild_count(dimension)
+        position = table.notes() if table.notes().get("repairs") == repairs else NO_NOTES
+        pending = next_increment(self.lake, position, before)
+
+        outdated = ~F.col("settled")
+        unsettled = table.read().where(outdated).select(*MEASURED)
+        if pending is None:
+            transactions = unsettled
+        elif pending.after is None:
+            transactions, outdated = pending.transactions, F.lit(True)
+        else:
+            transactions = unsettled.union(pending.transactions.select(*MEASURED))
+
+        settled = F.col("customer_sk").isNotNull() & (F.col("event_time") <= instant(watermark))
+        facts = transaction_facts(transactions, dimension.read())
+        notes = {**(pending.position if pending else position), "repairs": repairs}
+        table.replace_where(outdated, facts.withColumn("settled", settled.eqNullSafe(True)), notes)
 
 
 def transaction_facts(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each transaction with the customer version that held when it happened, or why none did."""
-    facts = transactions.select("transaction_id", "customer_id", "event_time", "amount")
+    facts = transactions.select(*MEASURED)
     match_status = (
         F.when(F.col("version").isNotNull(), "matched")
         .when(F.col("has_history"), "no_version")

@@ -1,13 +1,18 @@
 """Finding and repairing breaches of the type 2 rules, which no storage constraint guards."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.dimension.load import CUSTOMER
+from bankstrata.dimension.staging import stage
+from bankstrata.functions.times import instant
 from bankstrata.lake import Lake
 from bankstrata.operators.dedup import first_per_key
 from bankstrata.operators.joins import lookup
-from bankstrata.operators.scd2 import chain
+from bankstrata.operators.scd2 import UNCHANGED, chain
+from bankstrata.plans.increments import rebuild_note
 
 PROBLEMS = {
     "multiple_current": "is_current AND current_rows > 1",
@@ -36,6 +41,17 @@ def audit(dimension: DataFrame) -> DataFrame:
     return problems.where("problem IS NOT NULL")
 
 
+def reconcile(silver: DataFrame, dimension: DataFrame, watermark: datetime | None) -> DataFrame:
+    """Customers whose current version is not the newest update that the dimension has read.
+
+    Their update was lost, or a stale one rolled it back. The rows say what the profile should be,
+    and their `change_type` whether the customer has no current version or a different one.
+    """
+    newest = stage(silver.where(F.col("processed_timestamp") <= instant(watermark)))
+    compared = CUSTOMER.classify(newest, dimension.where("is_current"))
+    return compared.where(F.col("change_type") != UNCHANGED)
+
+
 def repaired(dimension: DataFrame) -> DataFrame:
     """The dimension with contiguous versions, each a real change, and one current per customer."""
     one_per_start = first_per_key(
@@ -47,4 +63,4 @@ def repaired(dimension: DataFrame) -> DataFrame:
 
 def repair_dimension(lake: Lake) -> None:
     """Replace the stored dimension by its repaired form, whole or not at all."""
-    lake.dimension.rewrite(repaired)
+    lake.dimension.rewrite(repaired, rebuild_note(lake.dimension))

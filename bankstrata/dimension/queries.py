@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankstrata.control import DIMENSION_JOB
 from bankstrata.dimension import facts, history, integrity, load, staging, views
-from bankstrata.inputs import RUN_TIME, Snapshot, open_inputs
+from bankstrata.inputs import FIRST_REFRESH, RUN_TIME, Snapshot, open_inputs
 from bankstrata.lake import Lake
 
 PERIOD_START = date(2025, 7, 1)
@@ -13,114 +14,193 @@ PERIOD_END = date(2025, 12, 31)
 
 
 def customers_silver_to_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole dimension after merging each customer's latest new update."""
+    """The whole dimension after merging each customer's latest new update.
+
+    A changed profile closes its version and opens another, so old facts keep the profile they had.
+    """
     lake = _lake_with_backlog(spark, folder)
     load.load_dimension(lake, RUN_TIME)
     return lake.dimension.read()
 
 
 def dimension_load_without_stale_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole dimension after a load that rejects updates older than ones it saw before."""
+    """The whole dimension after a load that rejects updates older than ones it saw before.
+
+    Without this guard, an old update that arrives alone replaces newer data.
+    """
     lake = _lake_with_backlog(spark, folder)
     load.load_dimension(lake, RUN_TIME, skip_stale=True)
     return lake.dimension.read()
 
 
 def dimension_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole dimension after applying every waiting silver load, oldest first."""
+    """The whole dimension after applying every waiting silver load, oldest first.
+
+    After a pause, an ordinary load would jump to the last profile and lose those in between.
+    """
     lake = _lake_with_backlog(spark, folder)
     load.catch_up_dimension(lake)
     return lake.dimension.read()
 
 
 def publish_customer_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse staging table after publishing the pending updates that fit its columns."""
+    """The warehouse staging table after publishing the pending updates that fit its columns.
+
+    It serves warehouses that do their own merge. Rows that are too wide go to quarantine, uncut.
+    """
     lake = Snapshot(spark, folder).lake("silver_customers", "job_watermarks")
     return staging.publish_staging(lake)
 
 
 def detect_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pending customer as new, changed or unchanged, with the attributes that differ."""
+    """Each pending customer as new, changed or unchanged, with the attributes that differ.
+
+    It is a dry run of the next load, to catch a faulty mass update before it becomes history.
+    """
     return load.preview_changes(_lake_with_backlog(spark, folder))
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The key that the next load gives each new or changed customer's version."""
+    """The key that the next load gives each new or changed customer's version.
+
+    The keys go on from the highest stored one without gaps, and a retry hands out the same ones.
+    """
     lake = _lake_with_backlog(spark, folder)
     keyed = load.keyed_changes(staging.stage_pending(lake), lake.dimension.read())
     return keyed.select("customer_id", "change_type", "customer_sk")
 
 
 def infer_missing_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The placeholder rows added for customers who transact without any profile."""
+    """The placeholder rows added for customers who transact without any profile.
+
+    They keep these customers' facts from dropping out of every join with the dimension.
+    """
     lake = Snapshot(spark, folder).lake("silver_transactions", "customer_dim")
     return facts.add_missing_customers(lake, RUN_TIME)
 
 
 def transactions_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored fact table: transactions with the customer version of their time."""
-    inputs = open_inputs(spark, folder)
-    rows = facts.transaction_facts(inputs.transactions(), inputs.read("customer_dim"))
-    return inputs.lake().publish("transaction_facts", rows)
+    """The stored fact table: transactions with the customer version of their time.
+
+    Reports join on its key. A transaction without a version stays, with the reason why it has none.
+    """
+    lake = open_inputs(spark, folder).lake("silver_transactions", "customer_dim")
+    table = facts.TransactionFacts(lake)
+    table.refresh()
+    return table.read()
+
+
+def transaction_facts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after a first build, the arrival of missing customers and a refresh.
+
+    The refresh adds the new transactions and gives a key to old ones that had to wait for it.
+    """
+    lake = Snapshot(spark, folder).lake("silver_transactions", "customer_dim", "job_watermarks")
+    table = facts.TransactionFacts(lake)
+    table.refresh(before=FIRST_REFRESH)
+    facts.add_missing_customers(lake, RUN_TIME)
+    table.refresh()
+    return table.read()
 
 
 def dimension_by_update_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored customer history, ordered by when changes happened."""
+    """The stored customer history, ordered by when changes happened.
+
+    The dimension tells what the bank knew at a time; this table tells what was true then.
+    """
     inputs = open_inputs(spark, folder)
     versions = history.history_by_update_time(inputs.read("silver_customers"))
     return inputs.lake().publish("customer_history", versions)
 
 
 def stale_customer_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Updates that were loaded after a newer one of the same customer."""
+    """Updates that were loaded after a newer one of the same customer.
+
+    A dimension load takes its batch at face value, so these can undo a change.
+    """
     return history.stale_updates(open_inputs(spark, folder).read("silver_customers"))
 
 
 def dimension_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Every breach of the type 2 rules in the dimension."""
+    """Every breach of the type 2 rules in the dimension.
+
+    Overlaps make joins count facts twice and gaps make them lose facts. No rows is a clean bill.
+    """
     return integrity.audit(_dimension(spark, folder))
 
 
+def reconcile_silver_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose current version is not the newest update that the dimension has read.
+
+    A dimension can be sound in form and still be wrong; this holds it against its source.
+    """
+    inputs = open_inputs(spark, folder)
+    silver, dimension = inputs.read("silver_customers"), inputs.read("customer_dim")
+    return integrity.reconcile(silver, dimension, inputs.watermark(DIMENSION_JOB))
+
+
 def dimension_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored dimension after repairing it."""
+    """The stored dimension after repairing it.
+
+    Every customer ends up with an unbroken chain of real changes, of which the last is current.
+    """
     lake = Snapshot(spark, folder).lake("customer_dim")
     integrity.repair_dimension(lake)
     return lake.dimension.read()
 
 
 def dimension_current_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's current profile."""
+    """Each customer's current profile.
+
+    It is for readers who need no history, and has one row per customer even if the dimension is
+    damaged.
+    """
     return views.current_view(_dimension(spark, folder))
 
 
 def shared_contact_details(spark: SparkSession, folder: str) -> DataFrame:
-    """Current emails and phone numbers that several customers have in common."""
+    """Current emails and phone numbers that several customers have in common.
+
+    They point to duplicate customers, or to someone who collects other people's confirmations.
+    """
     return views.shared_contacts(_dimension(spark, folder))
 
 
 def dimension_as_of(
     spark: SparkSession, folder: str, first: date = PERIOD_START, last: date = PERIOD_END
 ) -> DataFrame:
-    """The dimension as it stood at the close of each month from `first` to `last`."""
+    """The dimension as it stood at the close of each month from `first` to `last`.
+
+    A month-end report can so be repeated later with the profiles of its time.
+    """
     months = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)
     closes = [datetime(month // 12, month % 12 + 1, 1) for month in months]
     return views.as_of(_dimension(spark, folder), closes)
 
 
 def dimension_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every change of a single attribute, with its old and new value."""
+    """Every change of a single attribute, with its old and new value.
+
+    It answers an auditor's question of what changed and when, without comparing whole versions.
+    """
     return views.change_log(_dimension(spark, folder))
 
 
 def risk_rating_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Moves between risk ratings and how long the old rating was held."""
+    """Moves between risk ratings and how long the old rating was held.
+
+    This is the migration matrix that shows whether ratings are stable and which way they drift.
+    """
     return views.rating_transitions(_dimension(spark, folder))
 
 
 def daily_customers_by_risk(
     spark: SparkSession, folder: str, first: date = PERIOD_START, last: date = PERIOD_END
 ) -> DataFrame:
-    """Customers per risk rating on every date from `first` to `last`."""
+    """Customers per risk rating on every date from `first` to `last`.
+
+    It charts the risk mix over time, so every date has all ratings, with 0 where there is nobody.
+    """
     return views.daily_customers_by_rating(_dimension(spark, folder), first, last)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.fraud.rules import IDENTITY, RULE_NAMES, with_hits, with_span_count
+from bankstrata.fraud.verdicts import verdicts
 from bankstrata.functions.times import date_of
 from bankstrata.lake import Lake
 from bankstrata.operators.ranking import number_rows_per_key
@@ -15,12 +16,6 @@ CANDIDATES = {"amount": (5_000, 10_000, 25_000, 50_000, 100_000), "velocity": (2
 CANDIDATE_TESTS = {"amount": "amount > {}", "velocity": "span_count >= {}"}
 
 
-def verdicts(labels: DataFrame) -> DataFrame:
-    """Each labelled transaction's latest verdict `is_fraud`; fraud wins a tie."""
-    latest = F.max(F.struct("labeled_at", "is_fraud"))
-    return labels.groupBy("transaction_id").agg(latest["is_fraud"].alias("is_fraud"))
-
-
 def alerts(transactions: DataFrame) -> DataFrame:
     """The transactions that any rule flags, with one boolean `<rule>_hit` per rule."""
     return with_hits(transactions).where(" OR ".join(f"{rule}_hit" for rule in RULE_NAMES))

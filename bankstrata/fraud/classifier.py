@@ -13,10 +13,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.fraud.cases import verdicts
 from bankstrata.fraud.devices import PUBLIC_DEVICE_CUSTOMERS
 from bankstrata.fraud.habits import Habits
 from bankstrata.fraud.rules import IDENTITY, with_span_count
+from bankstrata.fraud.verdicts import verdicts
 from bankstrata.functions.times import instant
 from bankstrata.lake import Lake
 from bankstrata.sources.literals import literal_rows

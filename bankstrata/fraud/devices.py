@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankstrata.fraud.cases import verdicts
+from bankstrata.fraud.verdicts import verdicts
 from bankstrata.functions.times import epoch_micros, floor_to, micros
 from bankstrata.operators.components import connected_components
 from bankstrata.operators.joins import lookup
@@ -19,6 +19,9 @@ PUBLIC_DEVICE_CUSTOMERS = 20
 
 PROPAGATION_STEPS = 10
 
+# Scores are stored after this many steps, so that a lost executor sets the job back no further.
+STEPS_PER_SAVE = 4
+
 
 def shared_devices(transactions: DataFrame, span: timedelta = PEAK_SPAN) -> DataFrame:
     """Devices with several customers, and the most customers each served within any `span`.
@@ -140,8 +143,10 @@ def propagate_risk(
     )
 
     scores = customers.selectExpr("customer_id", "base AS score")
-    for _ in range(steps):
+    for step in range(1, steps + 1):
         scores = _spread(shared, scores)
+        if step % STEPS_PER_SAVE == 0:
+            scores = materialize(scores)
     return customers.join(scores, "customer_id", "left").selectExpr(
         "customer_id", "confirmed", "coalesce(score, base) AS risk_score"
     )

@@ -4,87 +4,148 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankstrata.fraud import accounts, cases, classifier, devices, habits, rules
+from bankstrata.fraud import accounts, cases, classifier, devices, habits, rules, verdicts
 from bankstrata.inputs import open_inputs
 
 TRAINING_CUT = datetime(2025, 12, 1)
 
 
 def fraud_high_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions that are large outright or far above the customer's recent mean."""
+    """Transactions that are large outright or far above the customer's recent mean.
+
+    A fixed limit alone misses a theft that is large only for a small spender.
+    """
     return rules.high_value(open_inputs(spark, folder).transactions())
 
 
 def fraud_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions made while their customer was transacting unusually fast."""
+    """Transactions made while their customer was transacting unusually fast.
+
+    Stolen details are used in a burst, before they are blocked: here five times in ten minutes.
+    """
     return rules.velocity(open_inputs(spark, folder).transactions())
 
 
 def fraud_city_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions in another city than the one just before, too soon for travel."""
+    """Transactions in another city than the one just before, too soon for travel.
+
+    Two cities within half an hour suggest that two people are using the same details.
+    """
     return rules.city_changes(open_inputs(spark, folder).transactions())
 
 
 def fraud_away_from_home(spark: SparkSession, folder: str) -> DataFrame:
-    """First transactions in a city that was not the customer's home at the time."""
+    """First transactions in a city that was not the customer's home at the time.
+
+    Only the first counts, so that a commuter or a traveller is flagged once and not every day.
+    """
     inputs = open_inputs(spark, folder)
     return rules.away_from_home(inputs.transactions(), inputs.read("customer_dim"))
 
 
 def fraud_new_device_after_contact_change(spark: SparkSession, folder: str) -> DataFrame:
-    """First uses of a device soon after the customer's phone or email changed."""
+    """First uses of a device soon after the customer's phone or email changed.
+
+    That is the order of an account takeover: first redirect the confirmations, then spend.
+    """
     inputs = open_inputs(spark, folder)
     dimension = inputs.read("customer_dim")
     return rules.new_device_after_contact_change(inputs.transactions(), dimension)
 
 
 def fraud_split_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments below the amount limit that together take their account past it within a day."""
+    """Payments below the amount limit that together take their account past it within a day.
+
+    Splitting a sum is the usual way around a limit on single amounts.
+    """
     return accounts.split_payments(open_inputs(spark, folder).transactions())
 
 
 def repeated_charges(spark: SparkSession, folder: str) -> DataFrame:
-    """Charges that repeat an account's merchant and amount within minutes, under a new id."""
+    """Charges that repeat an account's merchant and amount within minutes, under a new id.
+
+    They look distinct to deduplication, but the customer has probably paid twice.
+    """
     return accounts.repeated_charges(open_inputs(spark, folder).transactions())
 
 
 def dormant_account_reactivations(spark: SparkSession, folder: str) -> DataFrame:
-    """The dates on which accounts came back into use after a month or more of silence."""
+    """The dates on which accounts came back into use after a month or more of silence.
+
+    Nobody watches a dormant account, which makes it a favourite for misuse.
+    """
     return accounts.reactivations(open_inputs(spark, folder).transactions())
 
 
 def fraud_case_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored queue of each day's flagged customers, in the order to review them."""
+    """The stored queue of each day's flagged customers, in the order to review them.
+
+    Analysts cannot see every alert, so cases on which several rules agree come first. The flagged
+    transactions are stored too.
+    """
     inputs = open_inputs(spark, folder)
     return cases.refresh_case_queue(inputs.lake(), inputs.transactions())
 
 
 def fraud_threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Precision and recall of candidate amount and velocity thresholds."""
+    """Precision and recall of candidate amount and velocity thresholds.
+
+    It shows how many more alerts a lower threshold costs, and how much more fraud it catches.
+    """
     inputs = open_inputs(spark, folder)
     return cases.backtest(inputs.transactions(), inputs.read("fraud_labels"))
 
 
+def fraud_verdict_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each week's transactions got a verdict, and how soon.
+
+    It measures the review desk, and tells how old labels must be before a model can trust them.
+    """
+    inputs = open_inputs(spark, folder)
+    return verdicts.turnaround(inputs.transactions(), inputs.read("fraud_labels"))
+
+
+def fraud_points_of_compromise(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants and weeks that later victims of fraud have in common.
+
+    A high lift suggests a leak there, and that the week's other customers are at risk too.
+    """
+    inputs = open_inputs(spark, folder)
+    return verdicts.points_of_compromise(inputs.transactions(), inputs.read("fraud_labels"))
+
+
 def fraud_shared_devices(spark: SparkSession, folder: str) -> DataFrame:
-    """Devices used by several customers, with the most they served within a day."""
+    """Devices used by several customers, with the most they served within a day.
+
+    The peak tells a family's tablet from a device that works through stolen accounts.
+    """
     return devices.shared_devices(open_inputs(spark, folder).transactions())
 
 
 def fraud_rings(spark: SparkSession, folder: str) -> DataFrame:
-    """Rings of customers connected through shared devices."""
+    """Rings of customers connected through shared devices.
+
+    One confirmed member is a reason to look at all of them. Public devices connect nobody.
+    """
     inputs = open_inputs(spark, folder)
     return devices.rings(inputs.read("silver_transactions"), inputs.read("fraud_labels"))
 
 
 def fraud_risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's risk from confirmed fraud nearby in the device network."""
+    """Each customer's risk from confirmed fraud nearby in the device network.
+
+    Unlike membership of a ring it fades with distance, so it tells whom to look at first.
+    """
     inputs = open_inputs(spark, folder)
     silver = inputs.read("silver_transactions")
     return devices.propagate_risk(silver, inputs.read("fraud_labels"))
 
 
 def fraud_classifier(spark: SparkSession, folder: str, cut: datetime = TRAINING_CUT) -> DataFrame:
-    """Stored fraud scores of the transactions from `cut` on, by a model trained before it."""
+    """Stored fraud scores of the transactions from `cut` on, by a model trained before it.
+
+    The model sees only verdicts given before the cut, so its accuracy on later ones is honest.
+    """
     inputs = open_inputs(spark, folder)
     lake, transactions = inputs.lake(), classifier.prepare(inputs.transactions())
     classifier.train(lake, transactions, inputs.read("fraud_labels"), cut)
@@ -92,5 +153,8 @@ def fraud_classifier(spark: SparkSession, folder: str, cut: datetime = TRAINING_
 
 
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual each transaction is for its customer in amount, hour, city and device."""
+    """How unusual each transaction is for its customer in amount, hour, city and device.
+
+    It needs no verdicts, so it can surface kinds of fraud that nobody has labelled yet.
+    """
     return habits.anomaly_scores(open_inputs(spark, folder).transactions())

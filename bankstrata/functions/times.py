@@ -13,18 +13,25 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """A time without its zone; one that has none is UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def parse_utc(text: str) -> datetime:
+    return as_utc(datetime.fromisoformat(text))
+
+
 def to_text(moment: datetime | None) -> str | None:
-    return None if moment is None else moment.isoformat()
+    return None if moment is None else as_utc(moment).isoformat()
 
 
 def from_text(text: str | None) -> datetime | None:
-    return None if text is None else datetime.fromisoformat(text)
+    return None if text is None else parse_utc(text)
 
 
 def instant(moment: datetime | None) -> Column:
     """A timestamp literal. `lit` would shift a naive datetime by the machine's zone."""
-    if moment is not None and moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
     return F.lit(to_text(moment)).cast("timestamp_ntz")
 
 

@@ -1,20 +1,22 @@
 """The gold tables and reports built from a lake or a snapshot."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.gold import customers, estimates, segments, summaries, trends
 from bankstrata.gold.clean import CleanTransactions
 from bankstrata.gold.merchants import MerchantFigures
-from bankstrata.inputs import Snapshot, open_inputs
+from bankstrata.inputs import FIRST_REFRESH, Snapshot, open_inputs
 
 REPORT_DATE = date(2025, 12, 23)
-FIRST_REFRESH = datetime(2025, 12, 1, 15)
 
 
 def clean_transactions_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored clean transactions after a first build and one incremental refresh."""
+    """The stored clean transactions after a first build and one incremental refresh.
+
+    Where this table is kept, reports scan it instead of each deduplicating all of silver.
+    """
     clean = CleanTransactions(Snapshot(spark, folder).lake("silver_transactions"))
     clean.refresh(before=FIRST_REFRESH)
     clean.refresh()
@@ -22,20 +24,29 @@ def clean_transactions_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored daily figures by city, channel and transaction type."""
+    """The stored daily figures by city, channel and transaction type.
+
+    Dashboards read it instead of silver. Each run replaces it, so late rows reach their own date.
+    """
     inputs = open_inputs(spark, folder)
     return inputs.lake().publish("daily_summary", summaries.daily_summary(inputs.transactions()))
 
 
 def gold_monthly_subtotals(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored totals by month, city and channel, with subtotals and a grand total."""
+    """The stored totals by month, city and channel, with subtotals and a grand total.
+
+    Distinct customers cannot be added up, so a drill-down needs each level stored by itself.
+    """
     inputs = open_inputs(spark, folder)
     rows = summaries.monthly_subtotals(inputs.transactions())
     return inputs.lake().publish("monthly_subtotals", rows)
 
 
 def gold_merchant_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored daily merchant figures after a first build and one incremental refresh."""
+    """The stored daily merchant figures after a first build and one incremental refresh.
+
+    A refresh rewrites only the weeks that it has new rows for, and equals a build from scratch.
+    """
     figures = MerchantFigures(Snapshot(spark, folder).lake("silver_transactions"))
     figures.refresh(before=FIRST_REFRESH)
     figures.refresh()
@@ -43,72 +54,108 @@ def gold_merchant_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_kpis(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """The stored figures per customer, with recency counted up to `report_date`."""
+    """The stored figures per customer, with recency counted up to `report_date`.
+
+    It is the one row per customer that service staff and campaigns start from.
+    """
     inputs = open_inputs(spark, folder)
     rows = customers.kpis(inputs.transactions(), report_date)
     return inputs.lake().publish("customer_kpis", rows)
 
 
 def customer_risk_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored monthly spend by the rating and city that customers had at the time."""
+    """The stored monthly spend by the rating and city that customers had at the time.
+
+    A later change of rating so never moves past spending to another risk class.
+    """
     inputs = open_inputs(spark, folder)
     rows = summaries.risk_mart(inputs.transactions(), inputs.read("customer_dim"))
     return inputs.lake().publish("risk_mart", rows)
 
 
 def top_merchants_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten busiest merchants of each city and month."""
+    """The ten busiest merchants of each city and month.
+
+    Their shares show how much a city's business depends on a few of them.
+    """
     return summaries.top_merchants(open_inputs(spark, folder).transactions())
 
 
 def amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact median and tail amounts per transaction type."""
+    """Exact median and tail amounts per transaction type.
+
+    An amount limit is set from these, so each is an amount that really occurred.
+    """
     return summaries.amount_percentiles(open_inputs(spark, folder).transactions())
 
 
 def account_running_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly account statements with the running spend."""
+    """Monthly account statements with the running spend.
+
+    Lines are in the order of the events, however late they arrived; the last holds the total.
+    """
     return summaries.account_statements(open_inputs(spark, folder).transactions())
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of each monthly cohort that transacts in each week."""
+    """The share of each monthly cohort that transacts in each week.
+
+    It shows whether customers who joined later stay as active as those who joined before.
+    """
     inputs = open_inputs(spark, folder)
     return customers.cohort_retention(inputs.transactions(), inputs.read("customer_dim"))
 
 
 def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's recency, frequency and spend scores."""
+    """Each customer's recency, frequency and spend scores.
+
+    Each is a quintile among all customers, 5 being best, to pick whom a campaign should address.
+    """
     return customers.value_scores(open_inputs(spark, folder).transactions())
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's behaviour and the learned segment it falls in."""
+    """Each customer's behaviour and the learned segment it falls in.
+
+    The model is stored, so that later customers can be placed without moving the segments.
+    """
     inputs = open_inputs(spark, folder)
     return segments.segment_customers(inputs.lake(), inputs.transactions())
 
 
 def city_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's daily spend with its seven-day mean and its change on the week before."""
+    """Each city's daily spend with its seven-day mean and its change on the week before.
+
+    Quiet dates count as 0, so that charts have no holes and the weekly rhythm cancels out.
+    """
     inputs = open_inputs(spark, folder)
     calendar = trends.Calendar.of_ingestion(inputs.read("silver_transactions"))
     return trends.city_trend(inputs.transactions(), calendar)
 
 
 def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The next two weeks' transaction counts per type."""
+    """The next two weeks' transaction counts per type.
+
+    A straight trend plus a weekday pattern is simple to check and enough to plan capacity by.
+    """
     inputs = open_inputs(spark, folder)
     calendar = trends.Calendar.of_ingestion(inputs.read("silver_transactions"))
     return trends.volume_forecast(inputs.transactions(), calendar)
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily, weekly and monthly active customers, estimated from stored daily sketches."""
+    """Daily, weekly and monthly active customers, estimated from stored daily sketches.
+
+    Sketches can be merged, so any other range of dates needs no further pass over silver.
+    """
     inputs = open_inputs(spark, folder)
     sketches = estimates.daily_customer_sketches(inputs.read("silver_transactions"))
     return estimates.active_customers(inputs.lake().publish("daily_customer_sketches", sketches))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated median and tail amounts per week and channel."""
+    """Estimated median and tail amounts per week and channel.
+
+    They are close enough for a chart and, unlike exact ones, need no sort.
+    """
     return estimates.weekly_amount_quantiles(open_inputs(spark, folder).transactions())

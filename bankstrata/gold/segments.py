@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -51,8 +52,10 @@ class Segmentation:
         def run(seed: int) -> KMeansModel:
             return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
 
+        in_same_job_group = inheritable_thread_target(customers.sparkSession)
         with ThreadPoolExecutor(STARTS) as pool:
-            best = min(pool.map(run, range(STARTS)), key=lambda model: model.summary.trainingCost)
+            runs = [pool.submit(in_same_job_group(run), seed) for seed in range(STARTS)]
+        best = min((done.result() for done in runs), key=lambda model: model.summary.trainingCost)
         return cls(scale, sorted(centre.tolist() for centre in best.clusterCenters()))
 
     @classmethod
@@ -77,8 +80,10 @@ class Segmentation:
         return customers.withColumn("segment", nearest.cast("int"))
 
 
-def segment_customers(lake: Lake, transactions: DataFrame) -> DataFrame:
-    """Learn and store the segments, and return every customer with theirs."""
+def segment_customers(lake: Lake, transactions: DataFrame, keep_model: bool = False) -> DataFrame:
+    """Every customer with their segment. Unless `keep_model`, segments are learned and stored."""
+    if keep_model:
+        return Segmentation.load(lake).assign(behaviour(transactions))
     customers = materialize(behaviour(transactions))
     model = Segmentation.fit(customers)
     model.save(lake)

@@ -24,6 +24,9 @@ from bankstrata.transactions import clean_transactions
 # The time that jobs on a snapshot stamp their rows with, fixed so that their results repeat.
 RUN_TIME = datetime(2026, 2, 23)
 
+# An incremental table is first built from a snapshot's silver loads before this time.
+FIRST_REFRESH = datetime(2025, 12, 1, 15)
+
 SCHEMAS = {
     "transaction_messages": schemas.MESSAGE,
     "customer_messages": schemas.MESSAGE,
@@ -63,10 +66,16 @@ class Inputs(ABC):
         """A lake to write to that holds at least the named tables."""
 
     def messages(self, feed: Feed) -> DataFrame:
-        return self.spark.read.schema(schemas.MESSAGE).parquet(self.topic(feed).path)
+        return self.topic(feed).read(self.spark)
+
+    def silver(self, feed: Feed) -> DataFrame:
+        return self.read(f"silver_{feed.name}")
 
     def transactions(self) -> DataFrame:
-        return clean_transactions(self.read("silver_transactions"))
+        return clean_transactions(self.silver(TRANSACTIONS))
+
+    def watermark(self, job: str) -> datetime | None:
+        return self.lake("job_watermarks").control.progress(job).watermark
 
 
 class Snapshot(Inputs):

@@ -74,10 +74,12 @@ class Lake:
         rows = self.spark.read.schema(feed.bronze).parquet(folder.path)
         if after is None:
             return rows
-        if folder.glob("year=*"):
-            # Skips older days unread. One day of slack allows for folders dated in local time.
-            rows = rows.where(F.make_date(*schemas.DATE_PARTS) >= F.date_sub(instant(after), 1))
-        return rows.where(F.col("ingestion_time") > instant(after))
+        new = rows.where(F.col("ingestion_time") > instant(after))
+        if not folder.glob("year=*"):
+            return new
+        # Skips older days unread. One day of slack allows for folders dated in local time.
+        in_recent_days = F.make_date(*schemas.DATE_PARTS) >= F.date_sub(instant(after), 1)
+        return _without_older_files(new.where(in_recent_days))
 
     def silver(self, feed: Feed) -> Table:
         return self.table(
@@ -87,3 +89,13 @@ class Lake:
             time_column="processed_timestamp",
             rebalance=True,
         )
+
+
+def _without_older_files(rows: DataFrame) -> DataFrame:
+    """The same rows, from a scan that leaves out the files written before any of theirs.
+
+    Spark does not use Parquet statistics for a zoneless time, so every load would read its whole
+    day again. Finding the oldest file with new rows takes only the time column.
+    """
+    written = F.unix_micros("_metadata.file_modification_time")
+    return rows.where(written >= F.lit(rows.agg(F.min(written)).first()[0]))

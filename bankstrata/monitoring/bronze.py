@@ -22,6 +22,10 @@ LATENESS = {
     "under_1d": timedelta(days=1),
 }
 
+# A day's volume is unusual if it is off by more than this factor from that of the weeks before.
+VOLUME_FACTOR = 2
+VOLUME_WEEKS = 4
+
 TRAFFIC_FIELDS = ("customer_id", "account_id", "merchant", "device_id")
 
 # Partial sketches are merged in this many groups first, so that no task receives all of them.
@@ -60,6 +64,40 @@ def arrival_lateness(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def volume_checks(
+    bronze: DataFrame, factor: float = VOLUME_FACTOR, weeks: int = VOLUME_WEEKS
+) -> DataFrame:
+    """The rows of every date that bronze spans, beside the median of the same weekday before.
+
+    A sender that stops or repeats itself breaks no rule and fails no load; only volume shows it.
+    Dates without rows count as 0, and the first of each weekday has nothing to be judged against.
+    """
+    days = bronze.groupBy(date_of("ingestion_time").alias("ingestion_date")).count()
+    calendar = days.agg(F.sequence(F.min("ingestion_date"), F.max("ingestion_date")).alias("dates"))
+    weeks_before = (
+        Window.partitionBy(F.weekday("ingestion_date"))
+        .orderBy("ingestion_date")
+        .rowsBetween(-weeks, -1)
+    )
+    median = "(get(earlier, (size(earlier) - 1) div 2) + get(earlier, size(earlier) div 2)) / 2"
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = (
+        F.when(rows == 0, "silent")
+        .when(usual.isNull(), "no_history")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("usual")
+    )
+    return (
+        days.union(calendar.select(F.explode("dates"), F.lit(0)))
+        .groupBy("ingestion_date")
+        .agg(F.sum("count").alias("row_count"))
+        .withColumn("earlier", F.sort_array(F.collect_list(rows).over(weeks_before)))
+        .selectExpr("ingestion_date", "row_count", f"{median} AS usual_rows")
+        .withColumn("verdict", verdict)
+    )
+
+
 def column_profile(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Nulls and exact distinct values of every event field; for text also blanks and lengths."""
     text_fields = [field.name for field in feed.event if field.dataType == TEXT]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.control import DIMENSION_JOB, SUCCESS
 from bankstrata.feeds import CUSTOMERS, FEEDS
-from bankstrata.functions.times import instant, seconds_between, week_of
+from bankstrata.functions.times import date_of, instant, seconds_between, week_of
 from bankstrata.lake import Lake
 from bankstrata.operators.ranking import number_rows
 from bankstrata.operators.timeline import Timeline, total
@@ -98,6 +98,17 @@ def job_status(watermarks: DataFrame, runs: DataFrame) -> DataFrame:
     return progress.join(outcomes, "job_name", "full")
 
 
+def load_latency(silver: DataFrame) -> DataFrame:
+    """Per date of loading: the loads, their rows, and how long those had waited in bronze."""
+    waited = seconds_between(F.col("ingestion_time"), F.col("processed_timestamp")).cast("double")
+    return silver.groupBy(date_of("processed_timestamp").alias("load_date")).agg(
+        F.count_distinct("processed_timestamp").alias("loads"),
+        F.count("*").alias("row_count"),
+        F.avg(waited).alias("mean_wait_seconds"),
+        F.max(waited).alias("max_wait_seconds"),
+    )
+
+
 def backlog(lake: Lake) -> DataFrame:
     """How many rows wait for each batch job, and since when. Only the waiting rows are read."""
     inputs = [(feed.load_job, partial(lake.bronze, feed), "ingestion_time") for feed in FEEDS]

@@ -12,76 +12,133 @@ from bankstrata.monitoring import bronze, jobs, topics
 
 
 def daily_load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """What a daily silver load of each feed reads, rejects, drops as duplicate and writes."""
+    """What a daily silver load of each feed reads, rejects, drops as duplicate and writes.
+
+    A rising reject rate or duplicate count is the first sign of trouble at a sender.
+    """
     inputs = open_inputs(spark, folder)
     return _for_each_feed(lambda feed: bronze.daily_load_counts(inputs.bronze(feed), feed))
 
 
 def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """How late each feed's events reached bronze, per day."""
+    """How late each feed's events reached bronze, per day.
+
+    It tells how long a day must be kept open before its figures can be called final.
+    """
     inputs = open_inputs(spark, folder)
     return _for_each_feed(lambda feed: bronze.arrival_lateness(inputs.bronze(feed), feed))
 
 
+def feed_volume_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's rows per day, judged against the same weekday of the weeks before.
+
+    It catches a sender that falls silent or floods the topic while every load succeeds.
+    """
+    inputs = open_inputs(spark, folder)
+    return _for_each_feed(lambda feed: bronze.volume_checks(inputs.bronze(feed)))
+
+
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, distinct values, blanks and lengths of every event field of both feeds."""
+    """Nulls, distinct values, blanks and lengths of every event field of both feeds.
+
+    It shows what a stricter rule would reject and how wide a warehouse column has to be.
+    """
     inputs = open_inputs(spark, folder)
     return _for_each_feed(lambda feed: bronze.column_profile(inputs.bronze(feed), feed))
 
 
 def conflicting_transaction_replays(spark: SparkSession, folder: str) -> DataFrame:
-    """Transaction ids that arrived with different contents."""
+    """Transaction ids that arrived with different contents.
+
+    Deduplication keeps only the first of them, which is wrong if a later one was a correction.
+    """
     return bronze.conflicting_replays(open_inputs(spark, folder).bronze(TRANSACTIONS))
 
 
 def reconcile_bronze_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions that past loads lost or doubled, or that bronze no longer backs."""
+    """Transactions that past loads lost or doubled, or that bronze no longer backs.
+
+    Run counts can add up while rows are wrong; this compares the two layers id by id.
+    """
     inputs = open_inputs(spark, folder)
-    progress = inputs.lake("job_watermarks").control.progress(TRANSACTIONS.load_job)
-    silver = inputs.read("silver_transactions")
-    return bronze.reconcile(inputs.bronze(TRANSACTIONS), silver, progress.watermark)
+    watermark = inputs.watermark(TRANSACTIONS.load_job)
+    return bronze.reconcile(inputs.bronze(TRANSACTIONS), inputs.silver(TRANSACTIONS), watermark)
 
 
 def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers, accounts, merchants and devices that dominate raw traffic."""
+    """The customers, accounts, merchants and devices that dominate raw traffic.
+
+    They are the hot keys of every join and often a runaway sender. Sketches find them in one pass.
+    """
     return bronze.heavy_hitters(open_inputs(spark, folder).bronze(TRANSACTIONS))
 
 
 def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages lost from both topics."""
+    """The messages lost from both topics.
+
+    A lost message leaves no trace in bronze, only a hole in the offsets, dated here by its
+    neighbours.
+    """
     inputs = open_inputs(spark, folder)
     return _for_each_feed(lambda feed: topics.offset_gaps(inputs.messages(feed)))
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and types found in both topics, and when unknown or wrong ones appeared."""
+    """The fields and types found in both topics, and when unknown or wrong ones appeared.
+
+    Decoding drops what it does not know, so a renamed field would otherwise just turn into nulls.
+    """
     inputs = open_inputs(spark, folder)
     return _for_each_feed(lambda feed: topics.schema_drift(inputs.messages(feed), feed))
 
 
 def run_history_newest_first(spark: SparkSession, folder: str) -> DataFrame:
-    """All logged runs, newest first."""
+    """All logged runs, newest first.
+
+    It is the first look at an incident. Duplicate counts missing from older logs are worked out.
+    """
     return jobs.history_newest_first(open_inputs(spark, folder).read("job_runs"))
 
 
 def job_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Each batch job's weekly failures, volume and run time."""
+    """Each batch job's weekly failures, volume and run time.
+
+    Week by week, it shows a job getting slower or less reliable before it breaks.
+    """
     return jobs.weekly_health(open_inputs(spark, folder).read("job_runs"))
 
 
 def job_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each series of failed runs and its end."""
+    """Each series of failed runs and its end.
+
+    Many failures with one cause make one row, with the first error and the time of recovery.
+    """
     return jobs.outages(open_inputs(spark, folder).read("job_runs"))
 
 
 def job_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Each job's watermark and the outcome of its last run."""
+    """Each job's watermark and the outcome of its last run.
+
+    A watermark is only stored on success, so by itself it never shows that a job is failing.
+    """
     inputs = open_inputs(spark, folder)
     return jobs.job_status(inputs.read("job_watermarks"), inputs.read("job_runs"))
 
 
+def silver_load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each feed's rows waited in bronze for their load, per day of loading.
+
+    That wait is how far reports lag behind, and what a promise of freshness is measured against.
+    """
+    inputs = open_inputs(spark, folder)
+    return _for_each_feed(lambda feed: jobs.load_latency(inputs.silver(feed)))
+
+
 def job_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that wait for each batch job."""
+    """The rows that wait for each batch job.
+
+    A job that is not started at all logs no failure, but its backlog grows.
+    """
     waiting = ("bronze_transactions", "bronze_customers", "silver_customers")
     return jobs.backlog(open_inputs(spark, folder).lake(*waiting, "job_watermarks"))
 

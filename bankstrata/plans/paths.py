@@ -1,13 +1,19 @@
 """Jobs in the order of their dependencies. A failure raises, so nothing downstream of it starts."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from bankstrata.control import Run
 from bankstrata.dimension.load import load_dimension
 from bankstrata.feeds import CUSTOMERS, FEEDS, Feed
+from bankstrata.functions.times import instant
 from bankstrata.lake import Lake
 from bankstrata.plans.silver import load_silver
-from bankstrata.sources.topics import Topic
+from bankstrata.sources.files import Folder
+from bankstrata.sources.topics import FolderTopic, Topic
 from bankstrata.streaming.ingest import ingest_into_lake
 
 
@@ -27,3 +33,23 @@ def run_feed(
     if feed.name == CUSTOMERS.name:
         runs.append(load_dimension(lake, run_time))
     return runs
+
+
+def backfill_feed(
+    lake: Lake, feed: Feed, messages: DataFrame, run_times: Sequence[datetime]
+) -> list[Run]:
+    """Start a feed from its past messages, as if its path had run at each of the `run_times`.
+
+    Each run finds in the lake's topic archive what had been sent by then, and the last one finds
+    everything. That gives the loads and customer versions which a single run would merge.
+    """
+    archive = FolderTopic(lake.topic_archive(feed))
+    if any(Folder(lake.spark, path).exists() for path in (archive.path, lake.bronze_path(feed))):
+        raise FileExistsError(f"The lake already has {feed.name}; a backfill would repeat them")
+    runs = []
+    for run_time in sorted(set(run_times)):
+        is_due = (F.col("msg_timestamp") < instant(run_time)) | F.lit(run_time == max(run_times))
+        archive.send(messages.where(is_due))
+        messages = messages.where(~is_due)
+        runs += run_feed(lake, feed, archive, run_time, broker_time=True)
+    return runs

@@ -1,6 +1,6 @@
 """The batch jobs run on a snapshot; each returns what the job stored."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
 
@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import CUSTOMERS, TRANSACTIONS, Feed
-from bankstrata.functions.times import instant
 from bankstrata.inputs import RUN_TIME, Snapshot
 from bankstrata.lake import Lake
 from bankstrata.plans import drills, paths, quarantine, replays, upkeep
 from bankstrata.plans.silver import load_silver
 from bankstrata.sources.literals import literal_rows
-from bankstrata.sources.topics import FolderTopic
 
 TRANSACTION_RUN_TIMES = (datetime(2026, 2, 16), RUN_TIME)
 CUSTOMER_RUN_TIMES = (datetime(2026, 2, 14), datetime(2026, 2, 19), RUN_TIME)
@@ -25,7 +23,10 @@ PASS_REPORT = """pass_no int, job_name string, status string, records_read bigin
 
 
 def init_control_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The watermarks after setting up a store that already has some, and one that has nothing."""
+    """The watermarks after setting up a store that already has some, and one that has nothing.
+
+    Setup runs at every deployment, so it adds only what is missing and never resets a job.
+    """
     snapshot = Snapshot(spark, folder)
 
     def set_up(name: str, lake: Lake) -> DataFrame:
@@ -37,21 +38,33 @@ def init_control_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transactions_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """The transactions that the next load appends to silver."""
+    """The transactions that the next load appends to silver.
+
+    Silver is what everything downstream trusts: rows with all three ids and a positive amount, each
+    id once per load. The load also moves its watermark and logs its counts.
+    """
     lake = Snapshot(spark, folder).lake("bronze_transactions", "job_watermarks")
     load_silver(lake, TRANSACTIONS, RUN_TIME)
     return lake.silver(TRANSACTIONS).read()
 
 
 def customers_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer updates that the next load appends to silver."""
+    """The customer updates that the next load appends to silver.
+
+    They feed the dimension: updates with an id, a name and an email, once per customer and stated
+    time. The load also moves its watermark and logs its counts.
+    """
     lake = Snapshot(spark, folder).lake("bronze_customers", "job_watermarks")
     load_silver(lake, CUSTOMERS, RUN_TIME)
     return lake.silver(CUSTOMERS).read()
 
 
 def load_transactions_unseen_in_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """The transactions that an insert-only load adds: those whose id silver has never held."""
+    """The transactions that an insert-only load adds: those whose id silver has never held.
+
+    It costs a scan of silver's ids, and in return a replayed topic or a reset watermark cannot
+    double anything.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake("bronze_transactions", "silver_transactions", "job_watermarks")
     silver = lake.silver(TRANSACTIONS)
@@ -61,7 +74,10 @@ def load_transactions_unseen_in_silver(spark: SparkSession, folder: str) -> Data
 
 
 def run_batch_jobs_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and watermarks of all batch jobs, run once on the backlog and once on nothing."""
+    """Counts and watermarks of all batch jobs, run once on the backlog and once on nothing.
+
+    This is one scheduled cycle. The second pass shows that the first left nothing behind.
+    """
     waiting = ("bronze_transactions", "bronze_customers", "silver_customers")
     lake = Snapshot(spark, folder).lake(*waiting, "customer_dim", "job_watermarks")
     report = []
@@ -73,63 +89,94 @@ def run_batch_jobs_in_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transactions_topic_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver after two scheduled runs of the whole transaction path on an empty lake."""
-    lake = _run_on_schedule(Snapshot(spark, folder), TRANSACTIONS, TRANSACTION_RUN_TIMES)
+    """Silver after two scheduled runs of the whole transaction path on an empty lake.
+
+    The stream is stopped in between, so the second run relies on the checkpoint and the watermark.
+    """
+    lake = _backfilled(Snapshot(spark, folder), TRANSACTIONS, TRANSACTION_RUN_TIMES)
     return lake.silver(TRANSACTIONS).read()
 
 
 def customers_topic_to_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The dimension after three scheduled runs of the whole customer path on an empty lake."""
-    return _run_on_schedule(Snapshot(spark, folder), CUSTOMERS, CUSTOMER_RUN_TIMES).dimension.read()
+    """The dimension after three scheduled runs of the whole customer path on an empty lake.
+
+    Each run resumes the stream, loads silver and merges, so a customer gets a version per run at
+    most.
+    """
+    return _backfilled(Snapshot(spark, folder), CUSTOMERS, CUSTOMER_RUN_TIMES).dimension.read()
 
 
 def silver_load_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """What each attempt of a crashed and restarted transaction load logged and left in silver."""
+    """What each attempt of a crashed and restarted transaction load logged and left in silver.
+
+    It shows on real storage that a crash between the write and the watermark doubles no rows.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake("bronze_transactions", "silver_transactions", "job_watermarks")
     return drills.silver_restart_drill(lake, TRANSACTIONS, RUN_TIME)
 
 
 def dimension_load_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """What each attempt of a twice crashed dimension load logged and left in the dimension."""
+    """What each attempt of a twice crashed dimension load logged and left in the dimension.
+
+    It shows on real storage that nobody sees a version closed without its successor.
+    """
     lake = Snapshot(spark, folder).lake("silver_customers", "customer_dim", "job_watermarks")
     return drills.dimension_restart_drill(lake, RUN_TIME)
 
 
 def quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every invalid bronze transaction with its reasons."""
+    """Every invalid bronze transaction with its reasons.
+
+    The silver load only counts what it rejects. Here the rows are kept, to take up with the sender.
+    """
     lake = Snapshot(spark, folder).lake("bronze_transactions")
     return quarantine.quarantine_bronze(lake, TRANSACTIONS)
 
 
 def quarantine_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every invalid bronze customer update with its reasons, and whether a valid one followed."""
+    """Every invalid bronze customer update with its reasons, and whether a valid one followed.
+
+    Only those without a successor leave a profile out of date and need a repair.
+    """
     lake = Snapshot(spark, folder).lake("bronze_customers")
     quarantined = quarantine.quarantine_bronze(lake, CUSTOMERS)
     return quarantine.mark_superseded(quarantined, lake.bronze(CUSTOMERS))
 
 
 def rebuild_silver_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and amounts per silver day after rebuilding the days that bronze still holds."""
+    """Rows and amounts per silver day after rebuilding the days that bronze still holds.
+
+    A rebuild heals lost and doubled rows. Days that bronze no longer has cannot be redone and stay.
+    """
     lake = Snapshot(spark, folder).lake("bronze_transactions", "silver_transactions")
     days = upkeep.rebuild_silver(lake, TRANSACTIONS, RUN_TIME)
     return upkeep.day_totals(lake.silver(TRANSACTIONS).read(), days)
 
 
 def compact_silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver transactions rewritten without the repeats across loads."""
+    """Silver transactions rewritten without the repeats across loads.
+
+    Appending leaves small files and replays behind; each id keeps only its first load.
+    """
     lake = Snapshot(spark, folder).lake("silver_transactions")
     upkeep.compact_silver(lake, TRANSACTIONS)
     return lake.silver(TRANSACTIONS).read()
 
 
 def encode_transaction_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bronze transaction as the JSON message that would replay it."""
+    """Every bronze transaction as the JSON message that would replay it.
+
+    Bronze outlives the topic, so this is how a new or restored consumer gets the past.
+    """
     return replays.as_messages(Snapshot(spark, folder).bronze(TRANSACTIONS), TRANSACTIONS)
 
 
 def approx_replay_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """The transaction ids waiting in bronze, marked where silver may already hold them."""
+    """The transaction ids waiting in bronze, marked where silver may already hold them.
+
+    A stored Bloom filter clears nearly all new ids without a look at silver, and misses no replay.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake("bronze_transactions", "silver_transactions", "job_watermarks")
     screen = replays.ReplayScreen(lake)
@@ -138,22 +185,7 @@ def approx_replay_screen(spark: SparkSession, folder: str) -> DataFrame:
     return screen.check(lake.bronze(TRANSACTIONS, after=watermark))
 
 
-def _run_on_schedule(snapshot: Snapshot, feed: Feed, run_times: Sequence[datetime]) -> Lake:
-    """Run a feed's path at each run time, on the messages that its topic held by then."""
+def _backfilled(snapshot: Snapshot, feed: Feed, run_times: Sequence[datetime]) -> Lake:
     lake = snapshot.lake()
-    topic = FolderTopic(lake.topic_archive(feed))
-    for run_time, arrived in _arrivals(snapshot.messages(feed), run_times):
-        topic.send(arrived)
-        paths.run_feed(lake, feed, topic, run_time, broker_time=True)
+    paths.backfill_feed(lake, feed, snapshot.messages(feed), run_times)
     return lake
-
-
-def _arrivals(
-    messages: DataFrame, run_times: Sequence[datetime]
-) -> Iterator[tuple[datetime, DataFrame]]:
-    """Each run time with the messages since the one before; the last takes all that are left."""
-    for run_time in run_times[:-1]:
-        is_earlier = F.col("msg_timestamp") < instant(run_time)
-        yield run_time, messages.where(is_earlier)
-        messages = messages.where(~is_earlier)
-    yield run_times[-1], messages

@@ -85,6 +85,10 @@ class FolderTopic:
         messages = reader.parquet(_as_pattern(self.path))
         return messages.where(self._is_past_start(spark, checkpoint)) if self.live else messages
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that are there now, as a table."""
+        return spark.read.schema(MESSAGE).parquet(self.path)
+
     def send(self, messages: DataFrame) -> None:
         """Add messages, with their positions and times, to the folder."""
         messages.select(*MESSAGE.names).write.mode("append").parquet(self.path)
@@ -93,8 +97,7 @@ class FolderTopic:
         """Whether a message came after the consumer first attached; that position is kept."""
         consumer = Folder(spark, checkpoint)
         if not consumer.exists(START_POSITION_FILE):
-            messages = spark.read.schema(MESSAGE).parquet(self.path)
-            newest = messages.groupBy("msg_partition").agg(F.max("msg_offset")).collect()
+            newest = self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset")).collect()
             consumer.create_text(START_POSITION_FILE, json.dumps(dict(map(tuple, newest))))
         start = F.from_json(F.lit(consumer.read_text(START_POSITION_FILE)), "map<string,bigint>")
         last_skipped = F.try_element_at(start, F.col("msg_partition").cast("string"))

@@ -38,7 +38,8 @@ def live_dimension(lake: Lake, topic: Topic, every: str | None = None) -> LiveTa
     versions = Upserts(table, ["customer_id", "version_no"], closed_or_newer)
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
-        with materialized(batch, lake.spark) as new:
+        without_repeats = first_per_key(batch, ["customer_id", "update_time"], ARRIVAL_ORDER)
+        with materialized(without_repeats, lake.spark) as new:
             # Of all rows that were stored as current, a customer's last one still is.
             last_first = [F.desc("version_no"), F.desc("update_time")]
             stored = CUSTOMER.current_of(table.read(), new)

@@ -8,75 +8,113 @@ from bankstrata.streaming import alerts, customers, ingest, transactions
 
 
 def ingest_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze transactions: one row per message."""
+    """Bronze transactions: one row per message.
+
+    Nothing is checked or dropped yet, so that silver can always be rebuilt under other rules.
+    """
     snapshot = Snapshot(spark, folder)
     topic = snapshot.topic(TRANSACTIONS)
     return ingest.ingest_into_lake(snapshot.lake(), TRANSACTIONS, topic).wait()
 
 
 def ingest_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze customer updates: one row per message."""
+    """Bronze customer updates: one row per message.
+
+    Nothing is checked or dropped yet, so that silver can always be rebuilt under other rules.
+    """
     snapshot = Snapshot(spark, folder)
     return ingest.ingest_into_lake(snapshot.lake(), CUSTOMERS, snapshot.topic(CUSTOMERS)).wait()
 
 
 def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages of both topics that are not one JSON object, byte for byte."""
+    """The messages of both topics that are not one JSON object, byte for byte.
+
+    In bronze they are rows of nulls; the bytes and the position are what a sender needs to fix
+    them.
+    """
     snapshot = Snapshot(spark, folder)
     return ingest.dead_letters(snapshot.lake(), *map(snapshot.topic, FEEDS)).wait()
 
 
 def stream_silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each transaction's first valid message."""
+    """Each transaction's first valid message.
+
+    It gives checked rows without waiting for a batch load. Invalid messages go to quarantine.
+    """
     snapshot = Snapshot(spark, folder)
     return transactions.live_silver(snapshot.lake(), snapshot.topic(TRANSACTIONS)).wait()
 
 
 def stream_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Transaction totals per hour and channel."""
+    """Transaction totals per hour and channel.
+
+    No hour is ever closed: a late event corrects its own, and a repeat counts nowhere.
+    """
     snapshot = Snapshot(spark, folder)
     return transactions.hourly_totals(snapshot.lake(), snapshot.topic(TRANSACTIONS)).wait()
 
 
 def stream_customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's sessions of activity."""
+    """Each customer's sessions of activity.
+
+    A pause of over half an hour ends one. They are visible while open and revised by late events.
+    """
     snapshot = Snapshot(spark, folder)
     return transactions.customer_sessions(snapshot.lake(), snapshot.topic(TRANSACTIONS)).wait()
 
 
 def stream_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The type 2 dimension built from the update stream alone."""
+    """The type 2 dimension built from the update stream alone.
+
+    It keeps every change, not one per load, and passes over updates that are stale or repeated.
+    """
     snapshot = Snapshot(spark, folder)
     return customers.live_dimension(snapshot.lake(), snapshot.topic(CUSTOMERS)).wait()
 
 
 def stream_latest_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's latest profile, from the dimension or from the update stream."""
+    """Each customer's latest profile, from the dimension or from the update stream.
+
+    It serves lookups that cannot wait for the dimension load. The newest update wins, whenever it
+    comes.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake("customer_dim")
     return customers.latest_profiles(lake, snapshot.topic(CUSTOMERS)).wait()
 
 
 def stream_high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions above their customer's amount limit."""
+    """Transactions above their customer's amount limit.
+
+    The limit is lower for a high-risk profile. The sender's own rating is not trusted for that.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake("customer_dim")
     return alerts.high_value_alerts(lake, snapshot.topic(TRANSACTIONS)).wait()
 
 
 def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding windows in which a customer transacted too often."""
+    """Sliding windows in which a customer transacted too often.
+
+    An alert is raised while the burst is still going on, and its figures grow with it.
+    """
     snapshot = Snapshot(spark, folder)
     return alerts.velocity_alerts(snapshot.lake(), snapshot.topic(TRANSACTIONS)).wait()
 
 
 def stream_city_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions in another city than the one just before, too soon for travel."""
+    """Transactions in another city than the one just before, too soon for travel.
+
+    Alerts are raised at once, and withdrawn or moved if a late event falls in between.
+    """
     snapshot = Snapshot(spark, folder)
     return alerts.city_change_alerts(snapshot.lake(), snapshot.topic(TRANSACTIONS)).wait()
 
 
 def stream_transactions_after_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions made shortly after their customer's profile was updated."""
+    """Transactions made shortly after their customer's profile was updated.
+
+    Spending right after a change of details is typical of a takeover. Either feed may be ahead.
+    """
     snapshot = Snapshot(spark, folder)
     return alerts.after_update_alerts(snapshot.lake(), *map(snapshot.topic, FEEDS)).wait()

@@ -12,6 +12,8 @@ from bankstrata.sources.literals import literal_rows
 from bankstrata.transactions import clean_transactions
 from tests.snapshots import ingested, loaded
 
+LABELS = "transaction_id string, is_fraud boolean, labeled_at timestamp_ntz"
+
 
 def at(day: float = 0, **more: float) -> datetime:
     """A time counted from the first of March 2026."""

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "bankstrata-tests",
         {
-            "spark.master": "local[*]",
+            # A second attempt per task, so that tests can lose one.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

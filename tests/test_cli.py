@@ -7,7 +7,7 @@ from bankstrata.catalog import all_queries
 from bankstrata.feeds import CUSTOMERS, TRANSACTIONS
 from bankstrata.sources.literals import literal_rows
 from bankstrata.sources.topics import FolderTopic
-from tests.build import add_updates, at, messages, payment, update
+from tests.build import LABELS, add_silver, add_updates, at, frame, messages, payment, update
 from tests.compare import rows_of
 from tests.snapshots import loaded
 
@@ -62,5 +62,40 @@ def test_replaced_folders_are_listed_for_retention(lake, run, capsys):
     assert all(folder in file for file in replaced)
 
 
-def test_every_query_says_what_it_returns():
-    assert all(query.__doc__ for query in all_queries().values())
+def test_a_backfill_keeps_a_version_per_run_and_refuses_to_run_twice(spark, lake, run, tmp_path):
+    export = FolderTopic(str(tmp_path / "export"))
+    export.send(messages(spark, 0, update("C1"), update("C1", at(seconds=1), city="Agra")))
+    arguments = ("customers", export.path, "2026-03-02", "2026-03-01T05:30:01+05:30")
+    run("backfill-feed", *arguments)
+    with pytest.raises(FileExistsError):
+        run("backfill-feed", *arguments)
+    versions = rows_of(lake.dimension.read(), "effective_from", "city")
+    assert versions == [(at(seconds=1), "Pune"), (at(1), "Agra")]
+
+
+def test_models_are_stored_by_one_run_and_used_by_another(spark, lake, run, tmp_path):
+    def spenders(prefix: str, *amounts: float) -> list[dict]:
+        names = (f"{prefix}{number}" for number in range(len(amounts)))
+        return [payment(name, customer_id=name, amount=size) for name, size in zip(names, amounts)]
+
+    add_silver(lake, TRANSACTIONS, at(1), *spenders("T", 5.0, 9.0, 80_000.0, 90_000.0))
+    verdicts = [(f"T{number}", number >= 2, at(2)) for number in range(4)]
+    frame(spark, LABELS, verdicts).write.parquet(str(tmp_path / "verdicts"))
+    run("add-verdicts", str(tmp_path / "verdicts"))
+    run("train-fraud-model", "--run-time", at(3).isoformat())
+    run("segment-customers")
+
+    add_silver(lake, TRANSACTIONS, at(4), *spenders("NEW", 5.0, 90_000.0))
+    run("score-transactions", "--since", at(3).isoformat())
+    run("segment-customers", "--keep-model")
+    scores = dict(rows_of(lake.table("gold/fraud_scores").read(), "transaction_id", "fraud_score"))
+    assert scores.keys() == {"NEW0", "NEW1"} and scores["NEW0"] < 0.5 < scores["NEW1"]
+    segment = dict(rows_of(lake.table("gold/customer_segments").read(), "customer_id", "segment"))
+    assert segment["NEW0"] == segment["T0"] != segment["T3"] == segment["NEW1"]
+
+
+def test_the_help_says_what_every_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__.splitlines()[0] in shown for query in all_queries().values())

@@ -1,10 +1,11 @@
 """Loading the type 2 dimension."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bankstrata.control import DIMENSION_JOB
-from bankstrata.dimension.facts import add_missing_customers
-from bankstrata.dimension.integrity import audit, repaired
+from bankstrata.dimension.facts import TransactionFacts, add_missing_customers
+from bankstrata.dimension.integrity import audit, repair_dimension, repaired
 from bankstrata.dimension.load import (
     catch_up_dimension,
     keyed_changes,
@@ -145,6 +146,38 @@ def test_a_placeholder_is_added_once_and_closed_by_the_first_profile(lake):
     ]
 
 
+def test_facts_that_came_ahead_of_a_profile_get_its_key_and_settled_ones_stay_put(lake):
+    facts = TransactionFacts(lake)
+    load(lake, 1, update("C1"))
+    ahead = [payment("MOVED", at(3)), payment("STRANGER", at(3), customer_id="C2")]
+    add_silver(lake, TRANSACTIONS, at(3), payment("EARLY", at(1)), *ahead)
+    facts.refresh()
+    settled = {file for file in facts.read().inputFiles() if "settled=true" in file}
+    assert rows_of(facts.read(), "customer_sk") == [(1,), (1,), (None,)]
+
+    add_updates(lake, at(2), update("C1", at(2), city="Agra"), update("C2"))
+    catch_up_dimension(lake)
+    facts.refresh()
+    keys = rows_of(facts.read(), "transaction_id", "customer_sk")
+    assert keys == [("EARLY", 1), ("MOVED", 2), ("STRANGER", 3)]
+    assert settled and settled < set(facts.read().inputFiles())
+
+
+def test_facts_start_over_when_a_repair_removes_their_version(lake):
+    facts = TransactionFacts(lake)
+    load(lake, 1, update("C1"))
+    repeat = {"customer_sk": F.lit(2).cast("long"), "effective_from": instant(at(2))}
+    lake.dimension.append(lake.dimension.read().withColumns(repeat))
+    lake.control.set_watermark(DIMENSION_JOB, at(3))
+    add_silver(lake, TRANSACTIONS, at(3), payment("T1", at(2.5)))
+    facts.refresh()
+    assert rows_of(facts.table.read(), "customer_sk", "settled") == [(2, True)]
+
+    repair_dimension(lake)
+    facts.refresh()
+    assert rows_of(facts.table.read(), "customer_sk", "settled") == [(1, True)]
+
+
 def test_publishing_replaces_the_staging_rows_and_sets_wide_ones_aside(lake):
     add_updates(lake, at(1), update("C1"), update("C2"))
     publish_staging(lake)

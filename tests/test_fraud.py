@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bankstrata.fraud import accounts, classifier, queries, rules
+from bankstrata.fraud import accounts, classifier, queries, rules, verdicts
 from bankstrata.fraud.habits import anomaly_scores
 from bankstrata.functions.times import instant
 from bankstrata.inputs import Snapshot
 from bankstrata.plain_sql import expand
-from tests.build import at, frame, payment, transactions
+from tests.build import LABELS, at, frame, payment, transactions
 from tests.compare import duck, fetch, rows_of
 
 
@@ -67,6 +67,20 @@ def test_an_account_is_dormant_after_thirty_silent_dates(spark):
     assert rows_of(found, "event_date", "dormant_days") == [(at(61).date(), 30)]
 
 
+def test_a_point_of_compromise_counts_only_visits_shortly_before_the_first_fraud(spark):
+    struck_on = {"SOON": 10, "JUST_IN_TIME": 35.9, "TOO_LATE": 36, "ALREADY": 0}
+    thefts = [payment(name, at(day), customer_id=name) for name, day in struck_on.items()]
+    visited = {**dict.fromkeys(struck_on, "Leaky"), "A": "Safe", "B": "Safe", "C": "Safe"}
+    visits = [
+        payment(f"V{name}", at(1), customer_id=name, merchant=merchant)
+        for name, merchant in visited.items()
+    ]
+    labels = frame(spark, LABELS, [(name, True, at(50)) for name in struck_on])
+    rows = transactions(spark, *thefts, *visits)
+    found = verdicts.points_of_compromise(rows, labels, min_victims=2)
+    assert rows_of(found) == [(at(1).date(), "Leaky", 3, 2, 2.0)]
+
+
 @pytest.mark.parametrize("snapshot", ["awkward", "sample"])
 def test_risk_spreads_as_a_plain_loop_spreads_it(spark, snapshots, snapshot):
     folder = snapshots[snapshot]
@@ -110,7 +124,7 @@ def test_later_verdicts_never_reach_the_stored_model(spark, awkward, lake):
 
 def test_without_verdicts_every_transaction_gets_even_odds(spark, lake):
     rows = transactions(spark, payment("T1"))
-    labels = frame(spark, "transaction_id string, is_fraud boolean, labeled_at timestamp_ntz", [])
+    labels = frame(spark, LABELS, [])
     classifier.train(lake, rows, labels, at(1))
     assert rows_of(classifier.score(lake, rows, at())) == [("T1", "C1", 0.5)]
 

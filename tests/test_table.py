@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -51,6 +52,17 @@ def test_a_failed_write_shows_neither_rows_nor_notes(table, things):
     assert ids_of(table.read()) == [1] and table.notes() == {"step": 1}
 
 
+def test_tasks_that_are_lost_halfway_add_neither_rows_nor_counts(spark, lake):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A lost executor, made up for the test")
+
+    table, rows = lake.table("numbers"), spark.range(30_000, numPartitions=3)
+    write = table.append(rows.mapInArrow(lose_first_attempt, rows.schema))
+    assert write.rows == 30_000 and ids_of(table.read()) == list(range(30_000))
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, things):
     table.append(things("a", 1))
     opened = table.read()
