@@ -7,6 +7,7 @@ what is waiting and finish.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,16 +16,15 @@ from bankstrata.sources.table import Notes, Table
 
 Merge = Callable[[DataFrame, Notes], object]
 
-# What streams start with unless the session says otherwise.
-STREAM_SETTINGS = {
-    # A micro-batch spans a date or two, so its rows need no sorting into their folders.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # The ids that a stream has seen outgrow the heap, so they are kept on disk.
+# The ids that a stream has seen outgrow the heap, so unless the session says otherwise they are
+# kept on disk. These are briefly set on the shared session, and so must not affect batch jobs.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, STREAM_SETTINGS):
+    with _STARTING, _defaults(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

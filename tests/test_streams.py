@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from bankstrata.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
 from bankstrata.functions.times import utc_now
 from bankstrata.inputs import Snapshot
+from bankstrata.lake import Lake
 from bankstrata.plain_sql import expand, plain_sql
 from bankstrata.schemas import ARRIVAL_ORDER, MESSAGE
 from bankstrata.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
@@ -141,6 +143,22 @@ def test_live_silver_quarantines_invalid_messages_and_keeps_state_on_disk(spark,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_starting_a_stream_changes_nothing_for_a_running_batch_job(spark, lake, topic, monkeypatch):
+    start, seen = DataStreamWriter.start, {}
+
+    def start_and_look(writer):
+        seen.update(plain.conf.getAll)
+        return start(writer)
+
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_look)
+    topic.send(messages(spark, 0, payment("T1")))
+    ingest.ingest_into_lake(Lake(plain, lake.base_path), TRANSACTIONS, topic).wait()
+    changed = dict(seen.items() - plain.conf.getAll.items())
+    assert changed and all(name.startswith("spark.sql.streaming.") for name in changed)
+
+
 def test_upserts_leave_the_stored_files_alone_until_the_table_has_doubled(spark, lake):
     columns = "id int, step int"
     upserts = Upserts(lake.table("things", columns), ["id"], [F.desc("step")])
