@@ -97,8 +97,8 @@ def change_log(dimension: DataFrame, attributes: Sequence[str] = ATTRIBUTES) ->
 def rating_transitions(dimension: DataFrame) -> DataFrame:
     """How often customers moved from each rating to each other, and after how long."""
     timeline = CUSTOMER.timeline("effective_from", "customer_sk")
-    rated = dimension.withColumn("rating", rating("risk_rating"))
-    spells = Type2("customer_id", ["rating"]).drop_repeats(rated, timeline)
+    rated = dimension.select("customer_id", *timeline.order, rating("risk_rating").alias("rating"))
+    spells = Type2("customer_id", ["rating"]).drop_repeats(timeline.sliced(rated), timeline)
     held = seconds_between(F.col("previous.effective_from"), F.col("effective_from"))
     leaving_same_rating = F.sum("transitions").over(Window.partitionBy("from_rating"))
     return (

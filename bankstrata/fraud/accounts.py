@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankstrata.fraud.rules import AMOUNT_LIMIT
+from bankstrata.fraud.rules import AMOUNT_LIMIT, EVENT_ORDER
 from bankstrata.functions.money import exact_amount
 from bankstrata.functions.times import date_of
-from bankstrata.operators.lookback import Lookback
-from bankstrata.operators.timeline import row_count, total
+from bankstrata.operators.lookback import Previous, look_back
+from bankstrata.operators.timeline import Timeline, row_count, total
 from bankstrata.operators.trailing import trailing
 
 SPLIT_SPAN = timedelta(hours=24)
@@ -29,7 +29,7 @@ def split_payments(
     """
     parts = transactions.where(F.col("amount").between(limit / 10, limit)).select(*PAYMENT)
     measures = {"parts": row_count(), "spent": total(exact_amount("amount"))}
-    summed = trailing(parts, ["account_id"], "event_time", span, **measures)
+    summed = trailing(parts, Timeline.by_time(["account_id"], *EVENT_ORDER), span, **measures)
     return summed.where(F.col("spent") > limit).select(
         *PAYMENT, "parts", F.col("spent").cast("double").alias("parts_amount")
     )
@@ -41,10 +41,9 @@ def repeated_charges(transactions: DataFrame, span: timedelta = RETRY_SPAN) -> D
     Deduplication cannot catch a sender that retries with a new id, and the customer pays twice.
     """
     charges = transactions.where("merchant != ''").select(*PAYMENT, "merchant")
-    recent = Lookback(["account_id", "merchant", "amount"], "event_time", span)
-    charge = F.struct("transaction_id", "event_time")
+    alike = Timeline.by_time(["account_id", "merchant", "amount"], *EVENT_ORDER)
     return (
-        recent.add(charges, previous=recent.previous(charge, "transaction_id"))
+        look_back(charges, alike, previous=Previous(F.struct(*EVENT_ORDER), span))
         .where("previous IS NOT NULL")
         .selectExpr(
             *charges.columns,

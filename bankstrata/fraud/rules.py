@@ -9,8 +9,8 @@ from bankstrata.dimension.views import change_log, with_version
 from bankstrata.functions.money import EXACT_LIMIT, exact_amount
 from bankstrata.functions.text import city_key
 from bankstrata.operators.dedup import first_per_key
-from bankstrata.operators.lookback import Lookback
-from bankstrata.operators.timeline import join_latest, row_count, total
+from bankstrata.operators.lookback import Count, Previous, look_back
+from bankstrata.operators.timeline import Timeline, join_latest, row_count, total
 from bankstrata.operators.trailing import trailing
 
 AMOUNT_LIMIT = 100_000
@@ -27,6 +27,11 @@ IDENTITY = ("transaction_id", "customer_id", "event_time")
 EVENT_ORDER = ("event_time", "transaction_id")
 
 
+def by_customer() -> Timeline:
+    """Each customer's transactions in the order in which they happened."""
+    return Timeline.by_time(["customer_id"], *EVENT_ORDER)
+
+
 def high_value(
     transactions: DataFrame,
     limit: float = AMOUNT_LIMIT,
@@ -36,8 +41,7 @@ def high_value(
     """Amounts above `limit`, or above `multiple` times the customer's mean of the `span` before."""
     history = trailing(
         transactions.select(*IDENTITY, "amount"),
-        ["customer_id"],
-        "event_time",
+        by_customer(),
         span,
         inclusive=False,
         earlier=row_count(),
@@ -65,8 +69,7 @@ def velocity(
     """Transactions that are at least the `limit`-th of their customer within `span`."""
     counted = trailing(
         transactions.select(*IDENTITY, "amount"),
-        ["customer_id"],
-        "event_time",
+        by_customer(),
         span,
         span_count=row_count(),
         span_amount=total(F.col("amount")),
@@ -76,14 +79,13 @@ def velocity(
 
 def with_span_count(transactions: DataFrame, span: timedelta = VELOCITY_SPAN) -> DataFrame:
     """Add `span_count`, the number of the customer's transactions in the `span` up to each one."""
-    recent = Lookback(["customer_id"], "event_time", span)
-    return recent.add(transactions, span_count=recent.count(span))
+    return look_back(transactions, by_customer(), span_count=Count(span))
 
 
 def city_changes(transactions: DataFrame, travel_time: timedelta = TRAVEL_TIME) -> DataFrame:
     """Transactions in another city than the customer's previous one, within `travel_time`."""
-    recent = Lookback(["customer_id"], "event_time", travel_time)
-    placed = recent.add(transactions.select(*IDENTITY, "city"), previous=_last_placed(recent))
+    narrow = transactions.select(*IDENTITY, "city")
+    placed = look_back(narrow, by_customer(), previous=_last_placed(travel_time))
     return placed.where(_has_moved()).selectExpr(
         *IDENTITY,
         "city",
@@ -95,11 +97,11 @@ def city_changes(transactions: DataFrame, travel_time: timedelta = TRAVEL_TIME)
 
 def with_hits(transactions: DataFrame) -> DataFrame:
     """Each transaction with a boolean `<rule>_hit` for each of `RULE_NAMES`, in one shuffle."""
-    recent = Lookback(["customer_id"], "event_time", TRAVEL_TIME)
-    described = recent.add(
+    described = look_back(
         transactions.select(*IDENTITY, "amount", "city"),
-        previous=_last_placed(recent),
-        span_count=recent.count(VELOCITY_SPAN),
+        by_customer(),
+        previous=_last_placed(TRAVEL_TIME),
+        span_count=Count(VELOCITY_SPAN),
     )
     return described.select(
         *IDENTITY,
@@ -137,10 +139,9 @@ def new_device_after_contact_change(
     return matched.where(F.col("event_time") <= F.col("changed_at") + F.lit(span))
 
 
-def _last_placed(recent: Lookback) -> Column:
+def _last_placed(span: timedelta) -> Previous:
     """The customer's previous transaction in a known city."""
-    placed = F.when(city_key("city").isNotNull(), F.struct(*EVENT_ORDER, "city"))
-    return recent.previous(placed, "transaction_id")
+    return Previous(F.when(city_key("city").isNotNull(), F.struct(*EVENT_ORDER, "city")), span)
 
 
 def _has_moved() -> Column:

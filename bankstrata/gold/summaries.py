@@ -109,7 +109,8 @@ def amount_percentiles(
 
 def account_statements(transactions: DataFrame) -> DataFrame:
     """Every transaction as a numbered line of its account's month, with the spend so far."""
-    lines = transactions.withColumn("month_start", month_of("event_time"))
+    month_start = month_of("event_time").alias("month_start")
+    lines = transactions.select("transaction_id", "account_id", month_start, "event_time", "amount")
     statement = Timeline.by_time(["account_id", "month_start"], "event_time", "transaction_id")
     numbered = statement.running(lines, line_no=row_count(), running_amount=total(F.col("amount")))
     return numbered.select(

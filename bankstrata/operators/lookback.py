@@ -1,67 +1,90 @@
 """Looking a short way back in each key's time, in one shuffle and without one task per key.
 
 A key's time is cut into blocks. The rows near the end of a block are copied into the next one as
-context, so plain window functions can work on each block by itself.
+context, so plain window functions can work on each block by itself. The blocks of a crowded key
+would be too large, and its figures are worked out one by one on its timeline.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bankstrata.functions.times import epoch_micros, floor_to, micros
+from bankstrata.operators.timeline import Timeline, highest, row_count
+from bankstrata.operators.trailing import trailing
+from bankstrata.sources.scratch import materialize
 
-# With blocks this many times as long as the reach, a quarter of the rows are copied.
-REACHES_PER_BLOCK = 4
+# With blocks this many times as long as the longest span, a quarter of the rows are copied.
+SPANS_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
-class Lookback:
-    """Each key's rows up to `reach` before a row's `time`, which must not be null.
+class Count:
+    """The number of the key's rows from `span` before a row's time up to it, both ends included."""
 
-    `count` and `previous` make columns that only `add` can evaluate.
-    """
+    span: timedelta
 
-    keys: Sequence[str]
-    time: str
-    reach: timedelta
+    def in_block(self, block: WindowSpec, timeline: Timeline) -> Column:
+        """The difference of two running counts; a sliding frame would take quadratic time."""
 
-    def add(self, rows: DataFrame, **columns: Column) -> DataFrame:
-        """Add the columns to the rows, all of them in the same shuffle."""
-        reach, at = micros(self.reach), F.col("_at")
-        length = max(reach * REACHES_PER_BLOCK, 1)
+        def up_to(offset: int) -> Column:
+            frame = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, offset)
+            return F.count("*").over(frame)
+
+        return up_to(0) - up_to(-micros(self.span) - 1)
+
+    def add_to_crowd(self, rows: DataFrame, timeline: Timeline, name: str) -> DataFrame:
+        return trailing(rows, timeline, self.span, **{name: row_count()})
+
+
+@dataclass(frozen=True)
+class Previous:
+    """The last non-null `value` of an earlier row of the key; null if none is within `span`."""
+
+    value: Column
+    span: timedelta
+
+    def in_block(self, block: WindowSpec, timeline: Timeline) -> Column:
+        in_order = block.orderBy("_at", *timeline.tie_breakers)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        found_at = F.max(F.when(self.value.isNotNull(), F.col("_at"))).over(earlier)
+        within_span = found_at >= F.col("_at") - micros(self.span)
+        return F.when(within_span, F.last(self.value, ignorenulls=True).over(earlier))
+
+    def add_to_crowd(self, rows: DataFrame, timeline: Timeline, name: str) -> DataFrame:
+        placed = F.struct(*timeline.order, self.value.alias("_value"))
+        last = highest(F.when(self.value.isNotNull(), placed))
+        within_span = F.col(timeline.time) - F.col(f"_last.{timeline.time}") <= F.lit(self.span)
+        found = timeline.running(rows, inclusive=False, _last=last)
+        return found.withColumn(name, F.when(within_span, F.col("_last._value"))).drop("_last")
+
+
+def look_back(rows: DataFrame, timeline: Timeline, **figures: Count | Previous) -> DataFrame:
+    """Add the figures to the rows, whose times must not be null."""
+    reach = max(micros(figure.span) for figure in figures.values())
+    if reach <= 0:
+        raise ValueError("The span must be positive")
+
+    def in_blocks(calm: DataFrame) -> DataFrame:
+        at, length = F.col("_at"), reach * SPANS_PER_BLOCK
         own, reached = floor_to(at, length), floor_to(at + reach, length)
         blocks = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
+        block = Window.partitionBy(*timeline.keys, "_block")
+        columns = {name: figure.in_block(block, timeline) for name, figure in figures.items()}
         return (
-            rows.withColumn("_at", epoch_micros(self.time))
+            calm.withColumn("_at", epoch_micros(timeline.time))
             .withColumn("_block", F.explode(blocks))
             .withColumns(columns)
             .where(at >= F.col("_block"))
             .drop("_at", "_block")
         )
 
-    def count(self, span: timedelta) -> Column:
-        """The key's rows from `span` before the row's time up to it, both ends included.
-
-        It is the difference of two running counts; a sliding frame would take quadratic time.
-        """
-        if span > self.reach:
-            raise ValueError(f"A span of {span} is beyond the reach of {self.reach}")
-
-        def up_to(offset: int) -> Column:
-            frame = self._in_order().rangeBetween(Window.unboundedPreceding, offset)
-            return F.count("*").over(frame)
-
-        return up_to(0) - up_to(-micros(span) - 1)
-
-    def previous(self, value: Column, *tie_breakers: str) -> Column:
-        """The last non-null `value` of an earlier row of the key; null if none is within reach."""
-        earlier = self._in_order(*tie_breakers).rowsBetween(Window.unboundedPreceding, -1)
-        found_at = F.max(F.when(value.isNotNull(), F.col("_at"))).over(earlier)
-        within_reach = found_at >= F.col("_at") - micros(self.reach)
-        return F.when(within_reach, F.last(value, ignorenulls=True).over(earlier))
+    def one_by_one(crowd: DataFrame) -> DataFrame:
+        all_crowded = replace(timeline, slice_rows=0)
+        for name, figure in figures.items():
+            crowd = materialize(figure.add_to_crowd(crowd, all_crowded, name))
+        return crowd
 
-    def _in_order(self, *tie_breakers: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block").orderBy("_at", *tie_breakers)
+    return timeline.by_crowding(rows, in_blocks, one_by_one)

@@ -4,6 +4,9 @@ A plain window puts all of a key's rows in one task. Here the key's rows are cut
 consecutive rows, normally ten minutes of time. Each slice is worked on by itself, and only its edge
 rows meet the edge rows of the key's other slices. The largest group is then one key's slice, or two
 rows for each of its slices, whatever share of the table the key holds.
+
+Time cannot split a burst, such as a payroll run whose payments all carry the same instant. A key
+with one is *crowded*, and its slices are ranges of its rows instead, at the cost of one shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,8 +17,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bankstrata.functions.times import epoch_micros, floor_to, micros
+from bankstrata.operators.joins import lookup
+from bankstrata.sources.scratch import materialize
+
+Transform = Callable[[DataFrame], DataFrame]
 
 SLICE = timedelta(minutes=10)
+SLICE_ROWS = 50_000
+
+# Slices are measured on a sample in which a full one has this many rows: to within about 5 %.
+SAMPLED_SLICE_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -45,15 +56,63 @@ def highest(value: Column) -> Measure:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Each key's rows in ascending `order`. `slice` must never decrease along that order."""
+    """Each key's rows in ascending `order`: a time, then whatever breaks its ties.
+
+    `slice` must never decrease along that order. A key is crowded if one of its slices has more
+    than `slice_rows` rows.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice: Column
+    slice_rows: int = SLICE_ROWS
 
     @classmethod
     def by_time(cls, keys: Sequence[str], time: str, *tie_breakers: str) -> "Timeline":
-        return cls(keys, (time, *tie_breakers), floor_to(epoch_micros(time), micros(SLICE)))
+        period = floor_to(epoch_micros(time), micros(SLICE))
+        return cls(keys, (time, *tie_breakers), period, SLICE_ROWS)
+
+    @property
+    def time(self) -> str:
+        return self.order[0]
+
+    @property
+    def tie_breakers(self) -> Sequence[str]:
+        return self.order[1:]
+
+    def by_crowding(self, rows: DataFrame, usual: Transform, crowded: Transform) -> DataFrame:
+        """Apply `crowded` to the rows of crowded keys and `usual` to all others.
+
+        Both must give the same result, so an estimate is enough to choose between them. Its sample
+        is drawn by the tie-breakers, which Spark does in the scan, even ahead of a deduplication.
+        Without tie-breakers a key has one row per instant at most, and time splits it well enough.
+        """
+        if not self.tie_breakers:
+            return usual(rows)
+        if self.slice_rows == 0:
+            return crowded(rows)
+        share = min(SAMPLED_SLICE_ROWS / self.slice_rows, 1)
+        sample = rows.where(F.xxhash64(*self.tie_breakers) / 2.0**64 + 0.5 <= share)
+        sizes = sample.groupBy(*self.keys, self.slice).count()
+        overfull = sizes.where(F.col("count") > self.slice_rows * share)
+        if overfull.isEmpty():
+            return usual(rows)
+        keys = materialize(overfull.select(*self.keys).distinct())
+        calm = lookup(rows, keys, self.keys, "anti").select(*rows.columns)
+        crowd = materialize(lookup(rows, keys, self.keys, "semi"))
+        return usual(calm).unionByName(crowded(crowd))
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`. The steps below do it themselves; doing it first serves a chain of them."""
+        if "_slice" in rows.columns:
+            return rows
+
+        def by_range(crowd: DataFrame) -> DataFrame:
+            count = int(crowd.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            ranges = crowd.repartitionByRange(count, *self.keys, *self.order)
+            return ranges.withColumn("_slice", F.spark_partition_id())
+
+        return self.by_crowding(rows, lambda calm: calm.withColumn("_slice", self.slice), by_range)
 
     def neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the structs `previous` and `next` with those rows' `columns`; null at a key's ends.
@@ -62,16 +121,15 @@ class Timeline:
         """
         row = F.struct(*columns)
         within = self._within_slice()
-        local = rows.withColumn("_slice", self.slice).withColumns(
+        local = self.sliced(rows).withColumns(
             {"previous": F.lag(row).over(within), "next": F.lead(row).over(within)}
         )
         across = self._across_slices(F.expr("previous IS NULL OR next IS NULL"))
-        return local.withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(row).over(across)),
-                "next": F.coalesce("next", F.lead(row).over(across)),
-            }
-        ).drop("_slice")
+        return local.select(
+            *rows.columns,
+            F.coalesce("previous", F.lag(row).over(across)).alias("previous"),
+            F.coalesce("next", F.lead(row).over(across)).alias("next"),
+        )
 
     def running(self, rows: DataFrame, *, inclusive: bool = True, **measures: Measure) -> DataFrame:
         """Add each measure over the key's rows so far, with the row itself if `inclusive`."""
@@ -97,11 +155,11 @@ class Timeline:
             for name, measure in measures.items()
         }
         return (
-            rows.withColumn("_slice", self.slice)
+            self.sliced(rows)
             .withColumns(local)
             .withColumns(carried)
             .withColumns(combined)
-            .drop("_slice", "_closes", *(f"_own_{name}" for name in measures))
+            .select(*rows.columns, *measures)
         )
 
     def _within_slice(self) -> WindowSpec:
@@ -123,7 +181,9 @@ def join_latest(
     """
     carried = [since, *(name for name in changes.columns if name not in (*keys, since))]
     marks = changes.select(*keys, F.col(since).alias(time), F.struct(*carried).alias("_change"))
-    both = rows.withColumn("_is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    timeline = Timeline.by_time(keys, time, "_is_row")
+    # A change has no hash, which puts it ahead of the rows of its instant.
+    hashed = rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
+    both = materialize(hashed.unionByName(marks, allowMissingColumns=True))
+    timeline = Timeline.by_time(keys, time, "_row_hash")
     matched = timeline.running(both, _latest=highest(F.col("_change")))
-    return matched.where("_is_row").select(*rows.columns, "_latest.*")
+    return matched.where("_row_hash IS NOT NULL").select(*rows.columns, "_latest.*")

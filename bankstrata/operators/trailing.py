@@ -16,17 +16,21 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.functions.times import epoch_micros, floor_to, micros
-from bankstrata.operators.timeline import SLICE, Measure
+from bankstrata.operators.joins import lookup
+from bankstrata.operators.timeline import SLICE, Measure, Timeline
+from bankstrata.sources.scratch import materialize
+
+# A crowded key is summed per instant first, and such a tile holds a million instants at most.
+CROWDED_TILE = timedelta(seconds=1)
 
 
 def trailing(
     rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
+    timeline: Timeline,
     span: timedelta,
     *,
     inclusive: bool = True,
@@ -37,21 +41,32 @@ def trailing(
     The span ends at the row's time, and holds the rows of that instant only if `inclusive`.
     Keys and times must not be null.
     """
-    length = micros(span)
+    keys, length = timeline.keys, micros(span)
     if length <= 0:
         raise ValueError(f"The span must be positive, not {span}")
-    tile = math.gcd(length, micros(SLICE))
-    placed = rows.withColumn("_at", epoch_micros(time))
-    result = _span_ends(placed, keys, length, tile, inclusive, measures)
-    if length > tile:
-        between = _whole_tiles(placed, keys, length, tile, measures)
-        result = result.join(between, [*keys, "_tile"], "left").withColumns(
-            {
-                name: measure.combine(F.col(name), F.col(f"_between_{name}"))
-                for name, measure in measures.items()
-            }
-        )
-    return result.select(*rows.columns, *measures)
+
+    def in_tiles(part: DataFrame, size: timedelta, totals: Mapping[str, Measure]) -> DataFrame:
+        tile = math.gcd(length, micros(size))
+        placed = part.withColumn("_at", epoch_micros(timeline.time))
+        result = _span_ends(placed, keys, length, tile, inclusive, totals)
+        if length > tile:
+            between = _whole_tiles(placed, keys, length, tile, totals)
+            result = result.join(between, [*keys, "_tile"], "left").withColumns(
+                {
+                    name: measure.combine(F.col(name), F.col(f"_between_{name}"))
+                    for name, measure in totals.items()
+                }
+            )
+        return result.select(*part.columns, *totals)
+
+    def per_instant(crowd: DataFrame) -> DataFrame:
+        instant = [*keys, timeline.time]
+        instants = crowd.groupBy(*instant).agg(F.struct(*_aggregates(measures)).alias("_parts"))
+        of_parts = {name: measure.of(f"_parts.{name}") for name, measure in measures.items()}
+        totals = materialize(in_tiles(instants, CROWDED_TILE, of_parts).drop("_parts"))
+        return lookup(crowd, totals, instant)
+
+    return timeline.by_crowding(rows, lambda calm: in_tiles(calm, SLICE, measures), per_instant)
 
 
 def _span_ends(
@@ -64,12 +79,9 @@ def _span_ends(
 ) -> DataFrame:
     """Each measure over the parts of a row's span that lie in its last and its first tile."""
     own = F.struct(*(name for name in placed.columns if name not in keys))
-    echoed = placed.select(
-        *keys,
-        *(measure.value.alias(name) for name, measure in measures.items()),
-        own.alias("_row"),
-        F.explode(F.array(F.lit(False), F.lit(True))).alias("_echo"),
-    )
+    values = (measure.value.alias(name) for name, measure in measures.items())
+    measured = placed.select(*keys, *values, own.alias("_row"))
+    echoed = measured.withColumn("_echo", F.explode(F.lit([False, True])))
     echo = F.col("_echo")
     position = F.col("_row._at") + F.when(echo, length).otherwise(0)
     tiled = echoed.withColumns(
@@ -103,10 +115,13 @@ def _whole_tiles(
     placed: DataFrame, keys: Sequence[str], length: int, tile: int, measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Per key and tile, each measure over the earlier tiles that all its rows' spans cover."""
-    tiles = placed.groupBy(*keys, floor_to(F.col("_at"), tile).alias("_at")).agg(
-        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
-    )
+    tile_start = floor_to(F.col("_at"), tile).alias("_at")
+    tiles = placed.groupBy(*keys, tile_start).agg(*_aggregates(measures))
     over_tiles = {f"_between_{name}": measure.of(name) for name, measure in measures.items()}
     reach = length - tile
     totals = _span_ends(tiles, keys, reach, reach, False, over_tiles)
     return totals.select(*keys, F.col("_at").alias("_tile"), *over_tiles)
+
+
+def _aggregates(measures: Mapping[str, Measure]) -> list[Column]:
+    return [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]

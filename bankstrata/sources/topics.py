@@ -22,8 +22,8 @@ MESSAGES_PER_TASK = 500_000
 class Topic(Protocol):
     """A source of messages.
 
-    By default a consumer starts at the first message and fails if messages expire before it reads
-    them. With `live=True` it starts after the newest message and carries on past expired ones.
+    By default a consumer starts at the first message and fails if it finds that unread ones have
+    expired. With `live=True` it starts after the newest message and carries on past expired ones.
     """
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -72,7 +72,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic archived as Parquet: one file, or a folder that files keep arriving in."""
+    """A topic archived as Parquet: one file, or a folder that files keep arriving in.
+
+    A consumer cannot notice a file that came and went while it was stopped; `offset_gaps` can.
+    """
 
     path: str
     live: bool = False

@@ -106,8 +106,7 @@ def _transactions_after_update(events: DataFrame) -> DataFrame:
     is_update = F.col("transaction_id").isNull()
     counted = trailing(
         events.distinct(),
-        ["customer_id"],
-        "event_time",
+        rules.by_customer(),
         AFTER_UPDATE_SPAN,
         last_update_time=highest(F.when(is_update, F.col("event_time"))),
         updates=total(is_update.cast("long")),

@@ -77,9 +77,9 @@ def _updated_versions(updates: DataFrame, current: DataFrame) -> DataFrame:
     """
     stored = current.withColumnRenamed("version_no", "step").drop("effective_to", "is_current")
     arrived = updates.withColumns({"step": F.lit(1), "effective_from": F.col("msg_timestamp")})
-    rows = arrived.unionByName(stored, allowMissingColumns=True)
-
     timeline = CUSTOMER.timeline(*ARRIVAL_ORDER)
+    rows = timeline.sliced(arrived.unionByName(stored, allowMissingColumns=True))
+
     compared = timeline.running(rows, inclusive=False, known=highest(F.col("update_time")))
     fresh = compared.where("known IS NULL OR update_time > known")
     changes = CUSTOMER.drop_repeats(fresh, timeline)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import namedtuple
+from dataclasses import replace
 from datetime import timedelta
 from itertools import groupby
 
@@ -13,7 +14,7 @@ from bankstrata.operators.bloom import BROADCAST_CAPACITY, BloomLayout, narrow_t
 from bankstrata.operators.components import connected_components
 from bankstrata.operators.dedup import earliest_per_key
 from bankstrata.operators.joins import lookup, without_keys
-from bankstrata.operators.lookback import Lookback
+from bankstrata.operators.lookback import Count, Previous, look_back
 from bankstrata.operators.quality import Rule, fits, not_null, passes, rejected
 from bankstrata.operators.ranking import exact_percentiles, number_rows, number_rows_per_key
 from bankstrata.operators.sessions import merge_sessions
@@ -61,11 +62,6 @@ def events(spark):
     return frame(spark, COLUMNS, EVENTS)
 
 
-@pytest.fixture
-def timeline(spark):
-    return Timeline.by_time(["key"], "time", "id")
-
-
 @pytest.fixture
 def many_ranges(spark):
     """Keeps Spark from merging the small ranges of a test into one."""
@@ -75,6 +71,22 @@ def many_ranges(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture(params=["calm", "crowded"])
+def timeline(request, many_ranges):
+    """The events' timeline, as it is and with a limit on slices that only the hot key breaks."""
+    usual = Timeline.by_time(["key"], "time", "id")
+    return replace(usual, slice_rows=3) if request.param == "crowded" else usual
+
+
+def test_only_keys_with_an_overfull_slice_count_as_crowded(events, timeline):
+    def marking(crowded: bool):
+        return lambda rows: rows.withColumn("crowded", F.lit(crowded))
+
+    found = timeline.by_crowding(events, marking(False), marking(True))
+    expected = [(event.id, event.key == "hot" and timeline.slice_rows == 3) for event in EVENTS]
+    assert rows_of(found, "id", "crowded") == expected
+
+
 def test_neighbours(events, timeline):
     expected = []
     for key in {event.key for event in EVENTS}:
@@ -110,7 +122,7 @@ def test_join_latest(spark, events):
 
 
 @pytest.mark.parametrize("minutes, inclusive", [(10, True), (5, False), (35, True), (1440, False)])
-def test_trailing(events, minutes, inclusive):
+def test_trailing(events, timeline, minutes, inclusive):
     span = timedelta(minutes=minutes)
     expected = []
     for event in EVENTS:
@@ -118,34 +130,35 @@ def test_trailing(events, minutes, inclusive):
         inside = [other for other in history(event.key) if start <= other.time <= end]
         expected.append((event.id, len(inside) or None, sum(values_of(inside)) or None))
     measures = {"n": row_count(), "sum": total(F.col("value"))}
-    found = trailing(events, ["key"], "time", span, inclusive=inclusive, **measures)
+    found = trailing(events, timeline, span, inclusive=inclusive, **measures)
     assert rows_of(found, "id", *measures) == expected
 
 
 def test_a_huge_value_does_not_spoil_later_trailing_sums(spark):
     rows = [("k", at(minutes=0), 1e300), ("k", at(minutes=11), 0.25), ("k", at(minutes=12), 0.5)]
     amounts = frame(spark, "key string, time timestamp_ntz, value double", rows)
-    found = trailing(amounts, ["key"], "time", timedelta(minutes=10), sum=total(F.col("value")))
+    timeline = Timeline.by_time(["key"], "time")
+    found = trailing(amounts, timeline, timedelta(minutes=10), sum=total(F.col("value")))
     assert rows_of(found, "sum") == [(0.25,), (0.75,), (1e300,)]
 
 
-def test_lookback(events):
+def test_look_back(events, timeline):
     reach, span = timedelta(minutes=30), timedelta(minutes=10)
     expected = []
     for event in EVENTS:
         count = sum(event.time - span <= other.time <= event.time for other in history(event.key))
         reachable = values_of(other for other in before(event) if other.time >= event.time - reach)
         expected.append((event.id, count, reachable[-1] if reachable else None))
-    recent = Lookback(["key"], "time", reach)
-    found = recent.add(events, n=recent.count(span), last=recent.previous(F.col("value"), "id"))
+    found = look_back(events, timeline, n=Count(span), last=Previous(F.col("value"), reach))
     assert rows_of(found, "id", "n", "last") == expected
 
 
 def test_spans_that_cannot_be_served_are_refused(events):
-    with pytest.raises(ValueError, match="beyond the reach"):
-        Lookback(["key"], "time", timedelta(minutes=1)).count(timedelta(minutes=2))
+    timeline = Timeline.by_time(["key"], "time", "id")
+    with pytest.raises(ValueError, match="positive"):
+        look_back(events, timeline, n=Count(timedelta(0)))
     with pytest.raises(ValueError, match="positive"):
-        trailing(events, ["key"], "time", timedelta(0), n=row_count())
+        trailing(events, timeline, timedelta(0), n=row_count())
 
 
 def test_sessions_are_the_same_when_merged_in_steps(events):
