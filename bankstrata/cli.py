@@ -13,7 +13,7 @@ from bankstrata.dimension import facts, integrity, load, staging
 from bankstrata.feeds import CUSTOMERS, FEEDS, FINITE_AMOUNT, TRANSACTIONS, Feed
 from bankstrata.fraud import classifier
 from bankstrata.functions.times import parse_utc, utc_now
-from bankstrata.gold import segments
+from bankstrata.gold import estimates, segments
 from bankstrata.gold.clean import CleanTransactions
 from bankstrata.gold.merchants import MerchantFigures
 from bankstrata.lake import Lake
@@ -135,10 +135,11 @@ def add_missing_customers(lake: Lake, args: Arguments) -> None:
 
 
 def refresh_gold(lake: Lake, args: Arguments) -> None:
-    """Merge new silver rows into the clean transactions, the facts and the merchant figures."""
+    """Merge the new silver transactions into the gold tables that are kept incrementally."""
     CleanTransactions(lake).refresh()
     facts.TransactionFacts(lake).refresh()
     MerchantFigures(lake).refresh()
+    estimates.refresh_customer_sketches(lake)
 
 
 def add_verdicts(lake: Lake, args: Arguments) -> None:

@@ -6,7 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.feeds import TRANSACTIONS
 from bankstrata.functions.times import date_of, week_of
+from bankstrata.lake import Lake
+from bankstrata.plans.increments import next_loads
 from bankstrata.transactions import with_event_time
 
 # 2^14 registers: at most 16 kB per date and a standard error of about 0.8 %.
@@ -24,6 +27,20 @@ def daily_customer_sketches(silver: DataFrame) -> DataFrame:
     return dated.agg(sketch.alias("customers")).where("event_date IS NOT NULL")
 
 
+def refresh_customer_sketches(lake: Lake) -> DataFrame:
+    """Merge the new silver rows into the stored daily sketches, and return all of them."""
+    table = lake.table("gold/daily_customer_sketches")
+    stored = table.pinned()
+    pending = next_loads(lake.silver(TRANSACTIONS), stored.notes())
+    if pending is not None:
+        sketches = daily_customer_sketches(pending.transactions)
+        if pending.after is not None:
+            both = sketches.union(stored.read()).groupBy("event_date")
+            sketches = both.agg(F.hll_union_agg("customers").alias("customers"))
+        stored.replace(sketches, pending.position)
+    return table.read()
+
+
 def active_between(sketches: DataFrame, first: date, last: date) -> int:
     """Estimate the distinct customers of any range of dates from the stored sketches."""
     in_range = sketches.where(F.col("event_date").between(first, last))

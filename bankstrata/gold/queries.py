@@ -148,9 +148,8 @@ def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 
     Sketches can be merged, so any other range of dates needs no further pass over silver.
     """
-    inputs = open_inputs(spark, folder)
-    sketches = estimates.daily_customer_sketches(inputs.read("silver_transactions"))
-    return estimates.active_customers(inputs.lake().publish("daily_customer_sketches", sketches))
+    lake = open_inputs(spark, folder).lake("silver_transactions")
+    return estimates.active_customers(estimates.refresh_customer_sketches(lake))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bankstrata.operators.joins import lookup
 from bankstrata.operators.ranking import number_rows
 from bankstrata.operators.timeline import join_latest
+from bankstrata.sources.scratch import materialize
 
 SHORT_HISTORY = 64
 
@@ -44,6 +45,7 @@ def join_version(
     if long_keys.isEmpty():
         return _join_short_histories(facts, versions, key, time)
 
+    long_keys = materialize(long_keys)
     short_facts, short_versions = (
         lookup(rows, long_keys, [key], "left_anti") for rows in (facts, versions)
     )

@@ -1,6 +1,6 @@
 """Following silver: which transactions a derived table has yet to see."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,23 +17,24 @@ from bankstrata.transactions import clean_transactions
 
 @dataclass(frozen=True)
 class Increment:
-    """The clean transactions first loaded after the silver load `after`.
+    """The transactions that came after the silver load `after`.
 
     If `after` is None these are all there are, and the derived table starts over. It stores
     `position` as notes in the same write as its rows, so a repeated refresh is harmless.
     """
 
     transactions: DataFrame
+    silver_rows: int
     after: datetime | None
     position: Notes
 
 
-def next_increment(lake: Lake, position: Notes, before: datetime | None = None) -> Increment | None:
+def next_loads(silver: Table, position: Notes, before: datetime | None = None) -> Increment | None:
     """What silver has loaded since `position` and, if given, before `before`; None for nothing.
 
     A rebuild of silver changes rows that were already seen, so it voids every position.
     """
-    silver = lake.silver(TRANSACTIONS).pinned()
+    silver = silver.pinned()
     rebuilds = rebuild_count(silver)
     in_step = position.get("rebuilds") == rebuilds
     after = from_text(position["watermark"]) if in_step else None
@@ -41,15 +42,23 @@ def next_increment(lake: Lake, position: Notes, before: datetime | None = None)
     if before is not None:
         loaded = loaded.where(F.col("processed_timestamp") < instant(before))
     rows, through = loaded.agg(F.count("*"), F.max("processed_timestamp")).first()
-    if in_step and through is None:
+    if in_step and not rows:
         return None
+    return Increment(loaded, rows, after, {"rebuilds": rebuilds, "watermark": to_text(through)})
+
 
-    transactions = clean_transactions(loaded)
-    if after is not None:
-        seen = silver.read().where(F.col("processed_timestamp") <= instant(after))
-        suspects = narrow_to_keys(seen, loaded, TRANSACTIONS.key, rows)
+def next_increment(lake: Lake, position: Notes, before: datetime | None = None) -> Increment | None:
+    """Like `next_loads`, but only the clean transactions that no earlier load had brought."""
+    silver = lake.silver(TRANSACTIONS).pinned()
+    loads = next_loads(silver, position, before)
+    if loads is None:
+        return None
+    transactions = clean_transactions(loads.transactions)
+    if loads.after is not None:
+        seen = silver.read().where(F.col("processed_timestamp") <= instant(loads.after))
+        suspects = narrow_to_keys(seen, loads.transactions, TRANSACTIONS.key, loads.silver_rows)
         transactions = without_keys(transactions, suspects, TRANSACTIONS.key)
-    return Increment(transactions, after, {"rebuilds": rebuilds, "watermark": to_text(through)})
+    return replace(loads, transactions=transactions)
 
 
 def rebuild_count(table: Table) -> int:

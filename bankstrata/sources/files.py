@@ -1,9 +1,13 @@
 """The few file operations that Spark has no API for, on any file system that Spark can read."""
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Some file systems rename over an existing file. This at least keeps one process's threads apart.
+_RENAMING = Lock()
+
 
 class Folder:
     """A folder named by a path or URI. Credentials come from the session's Hadoop settings."""
@@ -43,8 +47,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.exists(name) and self._fs.rename(draft, self._child(name)):
-            return True
+        with _RENAMING:
+            if not self.exists(name) and self._fs.rename(draft, self._child(name)):
+                return True
         self._fs.delete(draft, False)
         return False
 

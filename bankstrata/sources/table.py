@@ -206,7 +206,7 @@ class Table:
     def _write(self, rows: DataFrame, prefix: str = REWRITTEN) -> Write:
         folder = prefix + uuid4().hex
         if self.schema:
-            rows = rows.selectExpr(*self.schema.names)
+            rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         measures = ["count(*) AS rows"]

@@ -9,6 +9,7 @@ from bankstrata.feeds import TRANSACTIONS
 from bankstrata.functions.payloads import with_event
 from bankstrata.functions.times import date_of, truncate
 from bankstrata.lake import Lake
+from bankstrata.operators.joins import lookup
 from bankstrata.operators.quality import passes, rejected
 from bankstrata.operators.sessions import merge_sessions
 from bankstrata.sources.scratch import materialized
@@ -16,13 +17,14 @@ from bankstrata.sources.table import Notes
 from bankstrata.sources.topics import Topic
 from bankstrata.streaming.events import first_arrivals, timely_transactions, transaction_events
 from bankstrata.streaming.sinks import LiveTable, appending_to, to_folder, to_table
+from bankstrata.streaming.upserts import Upserts
 
 SESSION_GAP = timedelta(minutes=30)
 
 HOURLY_TOTALS = """hour_start timestamp_ntz, channel string, transactions bigint,
     total_amount double, max_amount double"""
 SESSIONS = """customer_id string, session_start timestamp_ntz, session_end timestamp_ntz,
-    transactions bigint, total_amount double, end_date date"""
+    transactions bigint, total_amount double, end_date date, batch_id bigint, absorbed boolean"""
 
 
 def live_silver(lake: Lake, topic: Topic, every: str | None = None) -> LiveTable:
@@ -75,7 +77,8 @@ def customer_sessions(
     """Keep each customer's sessions, open ones included; a late event can join two into one.
 
     Spark's session windows show a session only after its watermark, here days later. Instead each
-    micro-batch is merged with the stored sessions that end late enough to be affected.
+    micro-batch is merged with those sessions of its customers that end late enough to be affected.
+    They are marked as absorbed, and stay so unless a merged session has the same start.
     """
     checkpoint = lake.checkpoint("customer_sessions")
     events = timely_transactions(topic.stream(lake.spark, checkpoint), "amount").selectExpr(
@@ -86,17 +89,27 @@ def customer_sessions(
         "amount AS total_amount",
     )
     table = lake.table("gold/customer_sessions", SESSIONS, ["end_date"], rebalance=True)
+    latest_first = [F.desc("batch_id"), F.asc("absorbed")]
+    sessions = Upserts(table, ["customer_id", "session_start"], latest_first)
+
+    def standing(rows: DataFrame) -> DataFrame:
+        return rows.where("NOT absorbed").select(*events.columns)
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
         with materialized(batch, lake.spark) as new:
             oldest = new.agg(F.min("session_start")).first()[0]
             if oldest is None:
                 return
-            is_recent = F.col("end_date") >= (oldest - gap).date()
-            pieces = table.read().where(is_recent).drop("end_date").unionByName(new)
-            sessions = merge_sessions(pieces, "customer_id", gap, ["transactions", "total_amount"])
-            dated = sessions.withColumn("end_date", date_of("session_end"))
-            table.replace_where(is_recent, dated, receipt)
+            recent = table.read().where(F.col("end_date") >= (oldest - gap).date())
+            touched = lookup(recent, new.select("customer_id"), ["customer_id"], "semi")
+            stored = standing(sessions.newest(touched))
+            totals = ["transactions", "total_amount"]
+            merged = merge_sessions(stored.union(new), "customer_id", gap, totals)
+            changes = stored.selectExpr("*", "true AS absorbed").unionByName(
+                merged.selectExpr("*", "false AS absorbed")
+            )
+            stamps = {"end_date": date_of("session_end"), "batch_id": F.lit(receipt["batch_id"])}
+            sessions.merge(changes.withColumns(stamps), receipt)
 
     live = to_table(events, table, merge, checkpoint, every)
-    return LiveTable(live.queries, lambda: table.read().drop("end_date"))
+    return LiveTable(live.queries, lambda: standing(sessions.read()))

@@ -25,7 +25,7 @@ class Upserts:
     def read(self) -> DataFrame:
         """One row per key."""
         table = self.table.pinned()
-        return self._newest(table.read()) if table.notes().get("appended") else table.read()
+        return self.newest(table.read()) if table.notes().get("appended") else table.read()
 
     def merge(self, rows: DataFrame, receipt: Notes = NO_NOTES) -> None:
         """Upsert rows, whole or not at all, together with the receipt."""
@@ -34,13 +34,14 @@ class Upserts:
         appended, rewritten = (table.notes().get(name, 0) for name in ("appended", "rewritten"))
         if appended < rewritten:
             table.append(
-                self._newest(rows), lambda write: {**receipt, "appended": appended + write.rows}
+                self.newest(rows), lambda write: {**receipt, "appended": appended + write.rows}
             )
         else:
             table.replace(
-                self._newest(table.read().unionByName(rows, allowMissingColumns=True)),
+                self.newest(table.read().unionByName(rows, allowMissingColumns=True)),
                 lambda write: {**receipt, "appended": 0, "rewritten": write.rows},
             )
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that none of the others replaces."""
         return first_per_key(rows, self.keys, self.newest_first)

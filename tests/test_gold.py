@@ -77,6 +77,19 @@ def test_clean_transactions_are_whole_however_long_ago_they_were_stored(lake):
     assert rows_of(clean.read(), "transaction_id") == [("T1",), ("T2",)]
 
 
+def test_stored_sketches_take_in_new_loads_and_forget_what_a_rebuild_removed(lake):
+    def active() -> list[tuple]:
+        return rows_of(estimates.active_customers(estimates.refresh_customer_sketches(lake), [1]))
+
+    add_silver(lake, TRANSACTIONS, at(1), payment("T1"), payment("T2", customer_id="C2"))
+    assert active() == [(at().date(), 2)]
+    add_silver(lake, TRANSACTIONS, at(2), payment("T3"), payment("T4", customer_id=""))
+    assert active() == active() == [(at().date(), 3)]
+    add_bronze(lake, TRANSACTIONS, at(2), payment("T3"))
+    rebuild_silver(lake, TRANSACTIONS, at(3))
+    assert active() == [(at().date(), 2)]
+
+
 def test_active_customers_are_within_five_percent(spark, sample, lake):
     dated = """SELECT {{parsed_time event_timestamp}}::DATE AS event_date, customer_id
         FROM silver_transactions WHERE event_date IS NOT NULL"""

@@ -133,6 +133,17 @@ def test_a_late_event_explains_one_alert_away_and_raises_another(spark, lake, to
     assert alerts_after(2, (10, "Agra")) == [("T10",)]
 
 
+def test_late_events_join_two_sessions_and_then_move_their_start(spark, lake, topic):
+    def sessions_after(offset: int, *minutes: int):
+        topic.send(messages(spark, offset, *(payment(f"T{n}", at(minutes=n)) for n in minutes)))
+        sessions = transactions.customer_sessions(lake, topic).wait()
+        return rows_of(sessions, "session_start", "transactions")
+
+    assert sessions_after(0, -20, 40) == [(at(minutes=-20), 1), (at(minutes=40), 1)]
+    assert sessions_after(2, 10) == [(at(minutes=-20), 3)]
+    assert sessions_after(3, -50, 71) == [(at(minutes=-50), 4), (at(minutes=71), 1)]
+
+
 def test_live_silver_quarantines_invalid_messages_and_keeps_state_on_disk(spark, lake, topic):
     topic.send(messages(spark, 0, payment("T1", amount=-1.0), payment("T1"), None))
     live = transactions.live_silver(lake, topic)

@@ -1,5 +1,7 @@
 """Stored tables and scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bankstrata.sources.files import Folder
 from bankstrata.sources.scratch import materialize, materialized
 from bankstrata.sources.table import ConcurrentWrite
 from tests.build import at, frame
@@ -82,6 +85,14 @@ def test_a_rewrite_fails_rather_than_lose_a_concurrent_append(table, things):
     assert ids_of(table.read()) == [1, 2]
 
 
+def test_of_the_threads_that_race_for_a_file_exactly_one_wins(spark, tmp_path):
+    folder, texts = Folder(spark, str(tmp_path)), list("abcdefgh")
+    with ThreadPoolExecutor(len(texts)) as pool:
+        for name in map(str, range(20)):
+            won = pool.map(partial(folder.create_text, name), texts)
+            assert [text for text, did in zip(texts, won) if did] == [folder.read_text(name)]
+
+
 def test_a_pinned_table_keeps_its_content_and_refuses_to_write_over_newer_rows(table, things):
     table.append(things("a", 1), {"step": 1})
     pinned = table.pinned()
