@@ -20,7 +20,7 @@ from bankstrata.fraud.verdicts import verdicts
 from bankstrata.functions.times import instant
 from bankstrata.lake import Lake
 from bankstrata.sources.literals import literal_rows
-from bankstrata.sources.scratch import materialize, materialized
+from bankstrata.sources.scratch import materialize, scratch_scope
 from bankstrata.sources.table import Table
 
 INPUTS = (*IDENTITY, "ingestion_time", "amount", "city", "device_id", "channel", "transaction_type")
@@ -64,7 +64,8 @@ class FraudModel:
         """Fit on described transactions with `is_fraud`. One-sided verdicts give a constant."""
         values = F.array(*map(_feature, FEATURES)).alias("values")
         labelled = examples.select(values, F.col("is_fraud").cast("double").alias("label"))
-        with materialized(labelled, examples.sparkSession) as rows:
+        with scratch_scope():
+            rows = materialize(labelled)
             frauds, honest = rows.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
             if not frauds or not honest:
                 return cls({INTERCEPT: math.log((frauds + 1) / (honest + 1))})

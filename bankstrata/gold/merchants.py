@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bankstrata.functions.times import date_of, instant, week_of
 from bankstrata.lake import Lake
 from bankstrata.plans.increments import next_increment
-from bankstrata.sources.scratch import materialized
+from bankstrata.sources.scratch import materialize, scratch_scope
 from bankstrata.sources.table import Notes, Table
 
 GRAIN = ("week_start", "event_date", "merchant")
@@ -51,7 +51,8 @@ class MerchantFigures:
         if pending is None:
             return
         state = {**pending.position, "refresh": notes.get("refresh", 0) + 1}
-        with materialized(_per_visit(pending.transactions), self.lake.spark) as spending:
+        with scratch_scope():
+            spending = materialize(_per_visit(pending.transactions))
             if pending.after is None:
                 self._visits.replace(spending)
                 figures.replace(_add_up(_as_figures(spending, state, F.lit(True))), state)

@@ -2,43 +2,45 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankstrata.sources.files import Folder, TemporaryFolder
+from bankstrata.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder that every executor can reach and that lasts as long as the application."""
     return TemporaryFolder(spark, _shared_root(spark), f"bankstrata-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write rows out and read them back, to cut their lineage and compute them only once.
 
     Unlike `checkpoint`, a written table tells the optimizer its true size and prunes by column.
+    Reading it in another session, `spark`, gives a micro-batch adaptive execution.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"), rows.sparkSession)
-
-
-@contextmanager
-def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like `materialize`, but read in `spark` and removed when the block ends."""
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    try:
-        yield _write_and_read(rows, folder, spark)
-    finally:
-        folder.discard()
-
-
-def _write_and_read(rows: DataFrame, folder: Folder, spark: SparkSession) -> DataFrame:
+    if scope := _SCOPE.get():
+        scope.callback(folder.discard)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what `materialize` writes in this block when it ends, not with the application."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -13,7 +13,7 @@ from bankstrata.lake import Lake
 from bankstrata.operators.joins import lookup
 from bankstrata.operators.timeline import highest, total
 from bankstrata.operators.trailing import trailing
-from bankstrata.sources.scratch import materialized
+from bankstrata.sources.scratch import materialize
 from bankstrata.sources.table import Notes
 from bankstrata.sources.topics import Topic
 from bankstrata.streaming.events import (
@@ -42,8 +42,8 @@ def high_value_alerts(lake: Lake, topic: Topic, every: str | None = None) -> Liv
     table = lake.table("alerts/high_value", HIGH_VALUE_ALERTS, time_column="event_time")
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
-        with materialized(batch, lake.spark) as large:
-            appending_to(table)(_over_limit(large, lake.dimension.read()), receipt)
+        large = materialize(batch, lake.spark)
+        appending_to(table)(_over_limit(large, lake.dimension.read()), receipt)
 
     candidates = firsts.where(F.col("amount") > HIGH_RISK_AMOUNT_LIMIT)
     return to_table(candidates, table, merge, checkpoint, every)

@@ -11,7 +11,7 @@ from bankstrata.operators.joins import lookup
 from bankstrata.operators.scd2 import chain
 from bankstrata.operators.timeline import highest, total
 from bankstrata.schemas import ARRIVAL_ORDER, PROFILE
-from bankstrata.sources.scratch import materialized
+from bankstrata.sources.scratch import materialize
 from bankstrata.sources.table import Notes
 from bankstrata.sources.topics import Topic
 from bankstrata.streaming.events import customer_updates
@@ -39,12 +39,12 @@ def live_dimension(lake: Lake, topic: Topic, every: str | None = None) -> LiveTa
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
         without_repeats = first_per_key(batch, ["customer_id", "update_time"], ARRIVAL_ORDER)
-        with materialized(without_repeats, lake.spark) as new:
-            # Of all rows that were stored as current, a customer's last one still is.
-            last_first = [F.desc("version_no"), F.desc("update_time")]
-            stored = CUSTOMER.current_of(table.read(), new)
-            current = first_per_key(stored, ["customer_id"], last_first)
-            versions.merge(_updated_versions(new, current), receipt)
+        new = materialize(without_repeats, lake.spark)
+        # Of all rows that were stored as current, a customer's last one still is.
+        last_first = [F.desc("version_no"), F.desc("update_time")]
+        stored = CUSTOMER.current_of(table.read(), new)
+        current = first_per_key(stored, ["customer_id"], last_first)
+        versions.merge(_updated_versions(new, current), receipt)
 
     live = to_table(updates, table, merge, checkpoint, every)
     return LiveTable(live.queries, lambda: versions.read().drop("update_time"))

@@ -12,6 +12,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bankstrata.sources.scratch import scratch_scope
 from bankstrata.sources.table import Notes, Table
 
 Merge = Callable[[DataFrame, Notes], object]
@@ -102,7 +103,8 @@ def apply_once(batch: DataFrame, table: Table, merge: Merge, receipt: Notes) ->
             f"{table.path} was written from another checkpoint; going on would repeat messages"
         )
     if receipt["batch_id"] > last.get("batch_id", -1):
-        merge(batch, receipt)
+        with scratch_scope():
+            merge(batch, receipt)
     else:
         # A stateful query saves its state only when the batch is read to the end.
         batch.write.format("noop").mode("append").save()

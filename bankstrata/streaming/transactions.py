@@ -12,7 +12,7 @@ from bankstrata.lake import Lake
 from bankstrata.operators.joins import lookup
 from bankstrata.operators.quality import passes, rejected
 from bankstrata.operators.sessions import merge_sessions
-from bankstrata.sources.scratch import materialized
+from bankstrata.sources.scratch import materialize
 from bankstrata.sources.table import Notes
 from bankstrata.sources.topics import Topic
 from bankstrata.streaming.events import first_arrivals, timely_transactions, transaction_events
@@ -96,20 +96,20 @@ def customer_sessions(
         return rows.where("NOT absorbed").select(*events.columns)
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
-        with materialized(batch, lake.spark) as new:
-            oldest = new.agg(F.min("session_start")).first()[0]
-            if oldest is None:
-                return
-            recent = table.read().where(F.col("end_date") >= (oldest - gap).date())
-            touched = lookup(recent, new.select("customer_id"), ["customer_id"], "semi")
-            stored = standing(sessions.newest(touched))
-            totals = ["transactions", "total_amount"]
-            merged = merge_sessions(stored.union(new), "customer_id", gap, totals)
-            changes = stored.selectExpr("*", "true AS absorbed").unionByName(
-                merged.selectExpr("*", "false AS absorbed")
-            )
-            stamps = {"end_date": date_of("session_end"), "batch_id": F.lit(receipt["batch_id"])}
-            sessions.merge(changes.withColumns(stamps), receipt)
+        new = materialize(batch, lake.spark)
+        oldest = new.agg(F.min("session_start")).first()[0]
+        if oldest is None:
+            return
+        recent = table.read().where(F.col("end_date") >= (oldest - gap).date())
+        touched = lookup(recent, new.select("customer_id"), ["customer_id"], "semi")
+        stored = standing(sessions.newest(touched))
+        totals = ["transactions", "total_amount"]
+        merged = merge_sessions(stored.union(new), "customer_id", gap, totals)
+        changes = stored.selectExpr("*", "true AS absorbed").unionByName(
+            merged.selectExpr("*", "false AS absorbed")
+        )
+        stamps = {"end_date": date_of("session_end"), "batch_id": F.lit(receipt["batch_id"])}
+        sessions.merge(changes.withColumns(stamps), receipt)
 
     live = to_table(events, table, merge, checkpoint, every)
     return LiveTable(live.queries, lambda: standing(sessions.read()))

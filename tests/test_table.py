@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bankstrata.sources.files import Folder
-from bankstrata.sources.scratch import materialize, materialized
+from bankstrata.sources.scratch import materialize, scratch_scope
 from bankstrata.sources.table import ConcurrentWrite
 from tests.build import at, frame
 from tests.compare import rows_of
@@ -143,9 +143,11 @@ def test_adopted_files_are_never_changed(table, things, tmp_path):
 
 
 def test_scratch_rows_live_in_the_shared_folder_until_their_block_ends(spark, things):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert shared in materialize(things("a", 1)).inputFiles()[0]
-    with materialized(things("a", 1), spark) as rows:
-        file = Path(rows.inputFiles()[0].removeprefix("file://"))
-        assert file.is_relative_to(shared) and file.exists()
-    assert not file.parent.exists()
+    def scratch_file() -> Path:
+        return Path(materialize(things("a", 1)).inputFiles()[0].removeprefix("file://"))
+
+    before = scratch_file()
+    with scratch_scope():
+        inside = scratch_file()
+        assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and inside.exists()
+    assert before.exists() and scratch_file().exists() and not inside.parent.exists()
