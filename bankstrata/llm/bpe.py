@@ -47,6 +47,10 @@ NORMALISATION = [
 UNUSUAL_CHARACTER = "[^!-~¡-ÿ]"
 
 
+def default_vocabulary_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+
+
 class Vocabulary:
     """A `tokenizers` file of byte-level merges with word ends, lower case and no white space.
 
@@ -55,7 +59,7 @@ class Vocabulary:
     """
 
     def __init__(self, path: str | None = None):
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        path = path or default_vocabulary_path()
         spec = json.loads(Path(path).read_text("utf-8"))
         ids, word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix")
         if not word_end or (spec["normalizer"] or {}).get("normalizers") != NORMALISATION:

@@ -40,7 +40,7 @@ MIXED = "[a-z][A-Z]|[A-Za-z][0-9]|[0-9][A-Za-z]"
 # Identifiers and paths score at least this times the root of their length on the combined statistic.
 ORDINARY_EFFECT = 0.75
 
-# A token that fails one test by this many standard deviations is not random, however long it is.
+# A token whose statistics lie this far from zero, in any direction, is not random at any length.
 OUTRIGHT_FAILURE = 5.0
 
 
@@ -64,9 +64,9 @@ def chance_if_ordinary(token: Column) -> Column:
 
     def chance(tests: Column) -> Column:
         combined = (tests.uniformity + tests.runs + tests.serial) / sqrt(3)
-        worst = F.greatest(*(F.abs(tests[name]) for name in ("uniformity", "runs", "serial")))
+        distance = F.hypot(F.hypot(tests.uniformity, tests.runs), tests.serial)
         shortfall = combined - ORDINARY_EFFECT * F.sqrt(F.length(token))
-        return F.when(worst > OUTRIGHT_FAILURE, 1.0).otherwise(let(shortfall, _normal_cdf))
+        return F.when(distance > OUTRIGHT_FAILURE, 1.0).otherwise(let(shortfall, _normal_cdf))
 
     return let(battery(token), chance)
 
