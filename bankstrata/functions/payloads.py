@@ -1,23 +1,31 @@
 """JSON payloads in the binary column `value`: decoding, encoding and diagnosis."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
 from bankstrata.functions.evaluation import computed_once
 
-_END = "_end"
+# A name that no sender can know, so that no payload can pass itself off as having ended.
+_END = f"_end_{token_hex(12)}"
 _END_MARKER = f'{{"{_END}":true}}'
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}])"
+
+# Spellings of infinity that Spark's parser takes for numbers, besides the usual two.
+_STRAY_INFINITY = r"[+-]INF|\+Infinity"
 
 
 def with_event(messages: DataFrame, event: StructType) -> DataFrame:
     """Add the event's fields; all are null unless the payload is just one JSON object in UTF-8.
 
     Names match exactly. Missing fields and fields of a wrong type are null, extra ones are dropped,
-    and a number in a text field becomes its text.
+    and a number in a text field becomes its text, as it was written.
     """
-    items = _parse_to_end(_text(), StructType(list(event)).add(_END, BooleanType()))
+    text = _strictly_typed(_text(), event)
+    items = _parse_to_end(text, StructType(list(event)).add(_END, BooleanType()))
     sole_item = f"if(size(_items) = 2 AND get(_items, 1).{_END}, get(_items, 0), NULL)"
     return (
         messages.withColumn("_items", computed_once(items))
@@ -27,8 +35,13 @@ def with_event(messages: DataFrame, event: StructType) -> DataFrame:
 
 
 def encode_event(event: StructType) -> Column:
-    """The event columns as the UTF-8 bytes of a JSON object, with nulls written out."""
-    return F.to_json(F.struct(*event.names), {"ignoreNullFields": "false"}).cast("binary")
+    """The event columns as the UTF-8 bytes of a JSON object, with nulls written out.
+
+    NaN and the infinities are written without quotes, or they would come back as text.
+    """
+    text = F.to_json(F.struct(*event.names), {"ignoreNullFields": "false"})
+    in_quotes = f'({_before_value(event, is_text=False)})"([^"]*)"'
+    return F.regexp_replace(text, in_quotes, "$1$2").cast("binary")
 
 
 def payload_defect() -> Column:
@@ -65,7 +78,31 @@ def field_types(messages: DataFrame) -> DataFrame:
 
 
 def _text() -> Column:
-    return F.try_validate_utf8(F.col("value").cast("string"))
+    """The payload as text; null if it has a defect that the parser would let pass."""
+    text = F.col("value").cast("string")
+    suspect = text.contains("INF") | text.contains("+Inf")
+    is_stray = suspect & F.regexp_replace(text, _STRING_TOKEN, "").rlike(_STRAY_INFINITY)
+    return F.when(~is_stray, F.try_validate_utf8(text))
+
+
+def _strictly_typed(text: Column, event: StructType) -> Column:
+    """Keep the parser from converting between numbers and text in the event's fields.
+
+    It would spell a number in a text field anew, so that is quoted first. It would read text such
+    as "+INF" as an amount, so text in a numeric field is made unreadable.
+    """
+    in_text_field = f"({_before_value(event, is_text=True)})({_NUMBER_TOKEN})"
+    quoted = F.regexp_replace(text, in_text_field, '$1"$2"')
+    return F.regexp_replace(quoted, _before_value(event, is_text=False) + '"', "$0?")
+
+
+def _before_value(event: StructType, is_text: bool) -> str:
+    """A pattern for the name of any text field, or any other field, up to its value.
+
+    It cannot match inside a JSON string, where quotes are escaped.
+    """
+    names = "|".join(field.name for field in event if (field.dataType == StringType()) == is_text)
+    return rf'[{{,]\s*+"(?:{names})"\s*+:\s*+'
 
 
 def _parse_to_end(text: Column, kind: DataType) -> Column:

@@ -42,12 +42,30 @@ def test_fields_match_by_exact_name_and_numbers_become_text(spark):
     assert decoded(spark, payload) == [{"customer_id": "7", "amount": 2.0, "channel": ""}]
 
 
-@pytest.mark.parametrize("amount", ['"12"', "true", "[1]", '{"a": 1}', '""'])
+@pytest.mark.parametrize(
+    "amount", ['"12"', '"+INF"', '"Infinity"', '"NaN"', "true", "[1]", '{"a": 1}', '""']
+)
 def test_a_wrong_amount_spoils_only_itself(spark, amount):
     payload = f'{{"customer_id": "C1", "amount": {amount}, "city": "Pune"}}'.encode()
     assert decoded(spark, payload) == [{"customer_id": "C1", "city": "Pune"}]
 
 
+@pytest.mark.parametrize("number", ["98765432.10", "1.50", "-0", "1E+2", "0.12345678901234567890"])
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, number):
+    merchant = f', "city": {number},'
+    payload = f'{{"merchant": {json.dumps(merchant)}, "city" : {number} , "amount": 1.50}}'
+    (event,) = decoded(spark, payload.encode())
+    assert event == {"merchant": merchant, "city": number, "amount": 1.5}
+
+
+@pytest.mark.parametrize(
+    "payload", [b'{"city": "x"},{"_end":true}] junk', b'{"amount": +INF}', b'{"city": 01}']
+)
+def test_what_is_not_json_is_a_dead_letter_and_no_event(spark, payload):
+    assert decoded(spark, payload) == [{}]
+    assert evaluate(spark, "binary", [payload], payload_defect()) == ["malformed"]
+
+
 def test_bare_nan_and_infinity_are_amounts(spark):
     nan, infinite = decoded(spark, b'{"amount": NaN}', b'{"amount": -Infinity}')
     assert math.isnan(nan["amount"]) and infinite["amount"] == -math.inf
