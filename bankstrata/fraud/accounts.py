@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.fraud.rules import AMOUNT_LIMIT, EVENT_ORDER
-from bankstrata.functions.money import exact_amount
+from bankstrata.functions import money
 from bankstrata.functions.times import date_of
 from bankstrata.operators.lookback import Previous, look_back
-from bankstrata.operators.timeline import Timeline, row_count, total
+from bankstrata.operators.timeline import Timeline, highest, row_count, total
 from bankstrata.operators.trailing import trailing
 
 SPLIT_SPAN = timedelta(hours=24)
 RETRY_SPAN = timedelta(minutes=10)
 DORMANT_DAYS = 30
 
+# An event time this far from its arrival comes from a clock that was never set, as those of 1970.
+CLOCK_FAULT = timedelta(days=365)
+
 PAYMENT = ("transaction_id", "account_id", "event_time", "amount")
 
 
@@ -24,14 +27,21 @@ def split_payments(
 ) -> DataFrame:
     """Payments that each stay within `limit` but take their account past it within `span`.
 
-    Splitting a sum is the usual way around a limit on single amounts. Only parts of at least a
-    tenth of the limit count, so an account is not flagged for being busy.
+    Splitting a sum is the usual way around a limit on single amounts. Every part counts, however
+    small; sorting by `largest_part` puts accounts that are merely busy last.
     """
-    parts = transactions.where(F.col("amount").between(limit / 10, limit)).select(*PAYMENT)
-    measures = {"parts": row_count(), "spent": total(exact_amount("amount"))}
-    summed = trailing(parts, Timeline.by_time(["account_id"], *EVENT_ORDER), span, **measures)
-    return summed.where(F.col("spent") > limit).select(
-        *PAYMENT, "parts", F.col("spent").cast("double").alias("parts_amount")
+    parts = transactions.where(F.col("amount") <= limit).select(*PAYMENT)
+    (hundredths,) = money.in_hundredths("amount", limit)
+    summed = trailing(
+        parts,
+        Timeline.by_time(["account_id"], *EVENT_ORDER),
+        span,
+        parts=row_count(),
+        spent=total(hundredths),
+        largest_part=highest(F.col("amount")),
+    )
+    return summed.where(F.col("spent") > 100 * limit).select(
+        *PAYMENT, "parts", money.as_amount([F.col("spent")]).alias("parts_amount"), "largest_part"
     )
 
 
@@ -57,8 +67,11 @@ def reactivations(transactions: DataFrame, dormant_days: int = DORMANT_DAYS) ->
     """The dates on which an account was used after `dormant_days` or more dates without any use.
 
     Nobody watches a dormant account, which makes it a favourite for takeovers and money mules.
+    A transaction with a faulty clock counts on the date of its arrival.
     """
-    days = transactions.groupBy("account_id", date_of("event_time").alias("event_date")).agg(
+    is_faulty = F.abs(F.col("event_time") - F.col("ingestion_time")) > F.lit(CLOCK_FAULT)
+    used_on = F.when(is_faulty, date_of("ingestion_time")).otherwise(date_of("event_time"))
+    days = transactions.groupBy("account_id", used_on.alias("event_date")).agg(
         F.count("*").alias("transactions"), F.sum("amount").alias("total_amount")
     )
     # One row per date, however busy the account.

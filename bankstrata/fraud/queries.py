@@ -106,7 +106,7 @@ def fraud_verdict_turnaround(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_points_of_compromise(spark: SparkSession, folder: str) -> DataFrame:
-    """Merchants and weeks that later victims of fraud have in common.
+    """Merchants and weeks that two or more victims of fraud within 35 days have in common.
 
     A high lift suggests a leak there, and that the week's other customers are at risk too.
     """

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.dimension.views import change_log, with_version
-from bankstrata.functions.money import EXACT_LIMIT, exact_amount
+from bankstrata.functions import money
 from bankstrata.functions.text import city_key
 from bankstrata.operators.dedup import first_per_key
 from bankstrata.operators.lookback import Count, Previous, look_back
 from bankstrata.operators.timeline import Timeline, join_latest, row_count, total
 from bankstrata.operators.trailing import trailing
+from bankstrata.sources.scratch import materialize
 
 AMOUNT_LIMIT = 100_000
 HISTORY_SPAN = timedelta(days=30)
@@ -38,21 +39,26 @@ def high_value(
     multiple: int = USUAL_MULTIPLE,
     span: timedelta = HISTORY_SPAN,
 ) -> DataFrame:
-    """Amounts above `limit`, or above `multiple` times the customer's mean of the `span` before."""
+    """Amounts above `limit`, or above `multiple` times the customer's mean of the `span` before.
+
+    The second is decided exactly, on amounts of any size rounded to hundredths.
+    """
+    spending = materialize(transactions.select(*IDENTITY, "amount"))
+    exact = money.in_hundredths("amount", money.largest_amount(spending))
+    digits = {f"spent_{place}": digit for place, digit in enumerate(exact)}
     history = trailing(
-        transactions.select(*IDENTITY, "amount"),
+        spending,
         by_customer(),
         span,
         inclusive=False,
         earlier=row_count(),
         spent=total(F.col("amount")),
-        exactly_spent=total(exact_amount("amount")),
+        **{name: total(digit) for name, digit in digits.items()},
     )
     amount, earlier, spent = F.col("amount"), F.col("earlier"), F.col("spent")
-    far_above_mean = F.when(
-        F.greatest(amount, spent) < EXACT_LIMIT,
-        exact_amount("amount") * earlier > F.col("exactly_spent") * multiple,
-    ).otherwise(amount / multiple > spent / earlier)
+    far_above_mean = money.is_positive(
+        [digit * earlier - F.col(name) * multiple for name, digit in digits.items()]
+    )
     return history.select(
         *IDENTITY,
         "amount",

@@ -11,4 +11,4 @@ merchants AS (
 SELECT *, victims / customers / (sum(victims) OVER week / sum(customers) OVER week) AS lift
 FROM merchants
 WINDOW week AS (PARTITION BY week_start)
-QUALIFY victims >= 3
+QUALIFY victims > 1

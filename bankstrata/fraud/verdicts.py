@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.times import date_of, seconds_between, week_of
 from bankstrata.operators.joins import lookup
+from bankstrata.sources.scratch import materialize
 
 SECONDS_PER_HOUR = 3_600
 
 # Stolen details are taken to be used within this many days from the start of the week of the theft.
 EXPOSURE_DAYS = 35
 
-# Fewer victims than this meet at a merchant by chance too often to be worth listing.
-MIN_VICTIMS = 3
-
 LATEST_VERDICT = "max(struct(labeled_at, is_fraud)).is_fraud"
 
 
@@ -49,16 +47,18 @@ def turnaround(transactions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def points_of_compromise(
-    transactions: DataFrame,
-    labels: DataFrame,
-    exposure_days: int = EXPOSURE_DAYS,
-    min_victims: int = MIN_VICTIMS,
+    transactions: DataFrame, labels: DataFrame, exposure_days: int = EXPOSURE_DAYS
 ) -> DataFrame:
     """Merchants and weeks whose customers soon afterwards suffered their first confirmed fraud.
 
     Details are stolen in one place and used in another, so the leak shows as a merchant that the
-    victims have in common. `lift` compares its share of victims with that of all the week's visits.
+    victims have in common. A customer is a victim if struck within `exposure_days` of the week's
+    start, and every merchant and week with more than one is returned. `lift` ranks them: it
+    compares their share of victims with that of all the week's visits.
     """
+    transactions = materialize(
+        transactions.select("transaction_id", "customer_id", "event_time", "merchant")
+    )
     first_frauds = (
         transactions.join(verdicts(labels).where("is_fraud"), "transaction_id")
         .groupBy("customer_id")
@@ -70,7 +70,7 @@ def points_of_compromise(
         .agg(F.min("event_time").alias("visited"))
     )
     is_victim = F.datediff(date_of("first_fraud"), "week_start") < exposure_days
-    merchants = (
+    merchants = materialize(
         lookup(visits, first_frauds, ["customer_id"])
         .where("first_fraud IS NULL OR visited < first_fraud")
         .groupBy("week_start", "merchant")
@@ -78,5 +78,5 @@ def points_of_compromise(
     )
     usual_share = (F.sum("victims") / F.sum("customers")).alias("usual_share")
     weeks = merchants.groupBy("week_start").agg(usual_share)
-    suspects = lookup(merchants.where(F.col("victims") >= min_victims), weeks, ["week_start"])
+    suspects = lookup(merchants.where("victims > 1"), weeks, ["week_start"])
     return suspects.selectExpr(*merchants.columns, "victims / customers / usual_share AS lift")

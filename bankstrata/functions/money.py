@@ -1,15 +1,55 @@
-"""Exact arithmetic on amounts, which arrive as doubles."""
+"""Exact arithmetic on amounts, which arrive as doubles.
 
-from pyspark.sql import Column
+Exact sums do not depend on the order of rows, so decisions made on them are repeatable. No decimal
+holds every double, so an amount's hundredths are written as digits of base `BASE`, least first, and
+each digit is summed by itself. Ordinary amounts take a single digit.
+"""
+
+from collections.abc import Sequence
+from math import ceil, frexp
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# From here on an amount has no exact form, and callers fall back on the double.
-EXACT_LIMIT = 1e20
+DIGIT_BITS = 56
+BASE = 2**DIGIT_BITS
+
+# A leading value this large outweighs all lower digits of a sum of up to 10**15 amounts.
+DECISIVE = 10**18
+
+
+def largest_amount(rows: DataFrame) -> float:
+    return rows.agg(F.max("amount")).first()[0] or 0.0
+
+
+def in_hundredths(column: str, largest: float) -> list[Column]:
+    """The digits of a positive amount of at most `largest`, rounded to hundredths."""
+    amount, count = F.col(column), max(1, ceil(frexp(largest)[1] / DIGIT_BITS))
+    digits = [(amount / float(BASE**k) % float(BASE)).cast("long") * 100 for k in range(count)]
+    digits[0] += F.floor(amount % 1 * 100 + 0.5)
+    return [digit.cast("decimal(28,0)") for digit in digits]
+
+
+def is_positive(digits: Sequence[Column]) -> Column:
+    """Whether a number is above zero. Its digits may be sums or differences, and of either sign."""
+    value = digits[-1]
+    for lower in reversed(digits[:-1]):
+        bounded = F.greatest(F.least(value, F.lit(DECISIVE)), F.lit(-DECISIVE))
+        value = bounded.cast("decimal(19,0)") * BASE + lower
+    return value > 0
+
+
+def sort_key(digits: Sequence[Column]) -> Column:
+    """Summed digits with their carries passed on, as an array that compares as the numbers do."""
+
+    def carry(done: Column, digit: Column) -> Column:
+        total = digit + done[0]
+        split = F.array(F.call_function("div", total, F.lit(BASE)), (total % BASE).cast("long"))
+        return F.concat(split, F.slice(done, 2, len(digits)))
 
+    return F.aggregate(F.array(*digits), F.array(F.lit(0).cast("long")), carry)
 
-def exact_amount(column: str) -> Column:
-    """An amount as a decimal of whole hundredths; null from `EXACT_LIMIT` on.
 
-    Sums of decimals do not depend on the order of rows, so decisions made on them are repeatable.
-    """
-    return F.col(column).try_cast("decimal(22,2)")
+def as_amount(digits: Sequence[Column]) -> Column:
+    """The number as a double again."""
+    return sum((digit / 100).cast("double") * float(BASE**k) for k, digit in enumerate(digits))

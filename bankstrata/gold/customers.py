@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.functions.money import exact_amount
+from bankstrata.functions import money
 from bankstrata.functions.times import date_of, epoch_micros, month_of, week_of
 from bankstrata.operators.ranking import exact_percentiles
 from bankstrata.sources.scratch import materialize
@@ -78,34 +78,29 @@ def value_scores(transactions: DataFrame) -> DataFrame:
     A score is one more than the number of quintile bounds that the value exceeds, so the customers
     need no ranking, only twelve exact bounds.
     """
-    exact = exact_amount("amount")
-    exact_total = F.when(F.count(exact) == F.count("*"), F.sum(exact))
+    spent = materialize(transactions.select("customer_id", "event_time", "amount"))
+    sums = [F.sum(digit) for digit in money.in_hundredths("amount", money.largest_amount(spent))]
     customers = materialize(
-        transactions.groupBy("customer_id").agg(
+        spent.groupBy("customer_id").agg(
             F.max("event_time").alias("last_time"),
             F.count("*").alias("transactions"),
-            F.coalesce(exact_total.cast("double"), F.sum("amount")).alias("total_amount"),
-            exact_total.alias("exact_total"),
+            money.as_amount(sums).alias("total_amount"),
+            money.sort_key(sums).alias("exact_total"),
         )
     )
     measured = {
-        "recency_score": _comparable(F.lit(0.0), epoch_micros("last_time")),
-        "frequency_score": _comparable(F.lit(0.0), F.col("transactions")),
-        "spend_score": _comparable(F.col("total_amount"), F.col("exact_total")),
+        "recency_score": F.array(epoch_micros("last_time")),
+        "frequency_score": F.array("transactions"),
+        "spend_score": F.col("exact_total"),
     }
     values = customers.withColumns(measured).unpivot([], list(measured), "score", "value")
     found = exact_percentiles(values, ["score"], "value", QUINTILES).collect()
     bounds = {row.score: [row[f"p{percent}"] for percent in QUINTILES] for row in found}
 
     def score(name: str) -> Column:
-        steps = (_comparable(*map(F.lit, bound)) for bound in bounds.get(name, []))
+        steps = (F.lit(bound).cast("array<long>") for bound in bounds.get(name, []))
         return sum(((measured[name] > step).cast("int") for step in steps), F.lit(1)).alias(name)
 
     return customers.select(
         "customer_id", "last_time", "transactions", "total_amount", *map(score, measured)
     )
-
-
-def _comparable(coarse: Column, exact: Column) -> Column:
-    """One type for times, counts and sums: a double of any size, then an exact tie-breaker."""
-    return F.struct(coarse.alias("coarse"), exact.cast("decimal(38,2)").alias("exact"))
