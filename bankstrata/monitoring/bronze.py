@@ -1,7 +1,7 @@
 """What arrives in bronze (quality, lateness, replays, hot values) and what silver made of it."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,15 +65,19 @@ def arrival_lateness(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 
 def volume_checks(
-    bronze: DataFrame, factor: float = VOLUME_FACTOR, weeks: int = VOLUME_WEEKS
+    bronze: DataFrame,
+    report_date: date | None,
+    factor: float = VOLUME_FACTOR,
+    weeks: int = VOLUME_WEEKS,
 ) -> DataFrame:
-    """The rows of every date that bronze spans, beside the median of the same weekday before.
+    """The rows of every date up to `report_date`, beside the median of the same weekday before.
 
     A sender that stops or repeats itself breaks no rule and fails no load; only volume shows it.
     Dates without rows count as 0, and the first of each weekday has nothing to be judged against.
     """
-    days = bronze.groupBy(date_of("ingestion_time").alias("ingestion_date")).count()
-    calendar = days.agg(F.sequence(F.min("ingestion_date"), F.max("ingestion_date")).alias("dates"))
+    ingested, last = date_of("ingestion_time"), F.lit(report_date).cast("date")
+    days = bronze.where(ingested <= last).groupBy(ingested.alias("ingestion_date")).count()
+    calendar = days.agg(F.sequence(F.coalesce(F.min("ingestion_date"), last), last).alias("dates"))
     weeks_before = (
         Window.partitionBy(F.weekday("ingestion_date"))
         .orderBy("ingestion_date")

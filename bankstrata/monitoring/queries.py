@@ -1,12 +1,14 @@
 """The monitoring reports run on a lake or a snapshot."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import FEEDS, TRANSACTIONS, Feed
+from bankstrata.functions.times import date_of
 from bankstrata.inputs import open_inputs
 from bankstrata.monitoring import bronze, jobs, topics
 
@@ -29,13 +31,19 @@ def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return _for_each_feed(lambda feed: bronze.arrival_lateness(inputs.bronze(feed), feed))
 
 
-def feed_volume_checks(spark: SparkSession, folder: str) -> DataFrame:
+def feed_volume_checks(
+    spark: SparkSession, folder: str, report_date: date | None = None
+) -> DataFrame:
     """Each feed's rows per day, judged against the same weekday of the weeks before.
 
-    It catches a sender that falls silent or floods the topic while every load succeeds.
+    It catches a sender that falls silent or floods the topic while every load succeeds. Every feed
+    is reported up to `report_date`, by default the newest date of either.
     """
     inputs = open_inputs(spark, folder)
-    return _for_each_feed(lambda feed: bronze.volume_checks(inputs.bronze(feed)))
+    if report_date is None:
+        dates = _for_each_feed(lambda feed: inputs.bronze(feed).select("ingestion_time"))
+        report_date = dates.agg(F.max(date_of("ingestion_time"))).first()[0]
+    return _for_each_feed(lambda feed: bronze.volume_checks(inputs.bronze(feed), report_date))
 
 
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,10 @@ WITH days AS (
 calendar AS (
     SELECT feed, unnest(generate_series(min(ingestion_date), max(ingestion_date), INTERVAL 1 DAY))
         ::DATE AS ingestion_date
-    FROM days GROUP BY feed),
+    FROM (
+        SELECT feed, ingestion_date FROM days
+        UNION ALL SELECT unnest(['transactions', 'customers']), max(ingestion_date) FROM days)
+    GROUP BY feed),
 compared AS (
     SELECT feed, ingestion_date, coalesce(days.row_count, 0) AS row_count,
         median(coalesce(days.row_count, 0)) OVER (
