@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from bankstrata.fraud.devices import PUBLIC_DEVICE_CUSTOMERS
 from bankstrata.fraud.habits import Habits
-from bankstrata.fraud.rules import IDENTITY, with_span_count
+from bankstrata.fraud.rules import IDENTITY, VELOCITY_SPAN, with_span_count
 from bankstrata.fraud.verdicts import verdicts
-from bankstrata.functions.times import instant
+from bankstrata.functions.times import from_text, instant, to_text
 from bankstrata.lake import Lake
 from bankstrata.sources.literals import literal_rows
 from bankstrata.sources.scratch import materialize, scratch_scope
@@ -94,25 +94,40 @@ def prepare(transactions: DataFrame) -> DataFrame:
 
 
 def train(lake: Lake, transactions: DataFrame, labels: DataFrame, cut: datetime) -> FraudModel:
-    """Fit and store a model on what was known before `cut`.
+    """Fit and store a model, with the customers' habits, on what was known before `cut`.
 
     Transactions without a verdict give context but are no examples: nobody knows them to be honest.
     """
-    known = transactions.where(F.col("ingestion_time") < instant(cut))
+    known = transactions.where(~_ingested_from(cut))
     judged = verdicts(labels.where(F.col("labeled_at") < instant(cut)))
-    examples = with_span_count(known).join(judged, "transaction_id")
-    model = FraudModel.fit(Habits.learn(known).with_surprises(examples))
+    with scratch_scope():
+        habits = Habits.learn(known)
+        examples = materialize(with_span_count(known).join(judged, "transaction_id"))
+        model = FraudModel.fit(habits.with_surprises(examples))
+        _habits_table(lake).replace(habits.counts, {"cut": to_text(cut)})
     model.save(lake)
     return model
 
 
 def score(lake: Lake, transactions: DataFrame, since: datetime) -> DataFrame:
-    """Store and return the stored model's scores of the transactions ingested from `since` on."""
-    recent = with_span_count(transactions).where(F.col("ingestion_time") >= instant(since))
+    """Store and return the stored model's scores of the transactions ingested from `since` on.
+
+    Earlier transactions count through the stored habits, and those of the last minutes for the
+    pace. The others are dropped in the scan, so the work follows the transactions to score.
+    """
+    stored = _habits_table(lake)
     fraud_score = FraudModel.load(lake).probability().alias("fraud_score")
-    described = Habits.learn(transactions).with_surprises(recent)
-    scores = described.select("transaction_id", "customer_id", fraud_score)
-    return lake.publish("fraud_scores", scores)
+    context = transactions.where(_ingested_from(since - VELOCITY_SPAN)).select(*INPUTS)
+    with scratch_scope():
+        recent = materialize(with_span_count(context).where(_ingested_from(since)))
+        unlearned = recent.where(_ingested_from(from_text(stored.notes()["cut"])))
+        described = Habits.learn(unlearned, Habits(stored.read())).with_surprises(recent)
+        scores = described.select("transaction_id", "customer_id", fraud_score)
+        return lake.publish("fraud_scores", scores)
+
+
+def _ingested_from(start: datetime) -> Column:
+    return F.col("ingestion_time") >= instant(start)
 
 
 def _feature(name: str) -> Column:
@@ -121,3 +136,7 @@ def _feature(name: str) -> Column:
 
 def _model_table(lake: Lake) -> Table:
     return lake.table("models/fraud")
+
+
+def _habits_table(lake: Lake) -> Table:
+    return lake.table("models/fraud_habits")

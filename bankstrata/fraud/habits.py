@@ -28,41 +28,35 @@ MIN_LOG_VARIANCE = 0.01
 class Habits:
     """On how many days each customer used an hour, a city and a device, and their log amounts.
 
-    Counting days keeps a burst of transactions from making itself look usual. The counts are put
-    together per setting, a customer in a city on a device, so transactions are joined only once.
+    Counting days keeps a burst of transactions from making itself look usual. `counts` has a row
+    for each customer, and one for each of their cities and devices. It is all there is to store.
     """
 
-    per_setting: DataFrame
-    log_mean: float
-    log_variance: float
+    counts: DataFrame
 
     @classmethod
-    def learn(cls, transactions: DataFrame) -> "Habits":
-        visits = materialize(
+    def learn(cls, transactions: DataFrame, earlier: "Habits | None" = None) -> "Habits":
+        """The habits that the transactions show, added to `earlier` ones if given.
+
+        A date on which a customer is seen both here and in `earlier` counts as two.
+        """
+        facets = [["customer_id", "_date", *trait] for trait in ([], ["_city"], ["_device"])]
+        days = (
             _with_setting(transactions)
-            .groupBy(*SETTING, date_of("event_time").alias("_date"))
+            .withColumn("_date", date_of("event_time"))
+            .groupingSets(facets, *SETTING, "_date")
             .agg(
+                F.lit(1).alias("_days"),
                 F.count("*").alias("_rows"),
                 F.sum(F.log("amount")).alias("_sum"),
                 F.sum(F.log("amount") ** 2).alias("_squares"),
                 *(F.max((_band() == at).cast("int")).alias(band) for at, band in enumerate(BANDS)),
             )
+            .drop("_date")
         )
-        customers = (
-            visits.groupBy("customer_id", "_date")
-            .agg(*(F.sum(name).alias(name) for name in SUMS), *(F.max(b).alias(b) for b in BANDS))
-            .groupBy("customer_id")
-            .agg(F.count("*").alias("_days"), *(F.sum(n).alias(n) for n in (*SUMS, *BANDS)))
-        )
-        per_setting = lookup(visits.select(*SETTING).distinct(), customers, ["customer_id"])
-        city_days, device_days = _days_with(visits, "_city"), _days_with(visits, "_device")
-        device_users = device_days.groupBy("_device").agg(F.count("*").alias("device_users"))
-        for counts in (city_days, device_days, device_users):
-            per_setting = lookup(per_setting, counts, counts.columns[:-1])
-        mean, mean_square = visits.selectExpr(
-            "coalesce(sum(_sum) / sum(_rows), 0)", "coalesce(sum(_squares) / sum(_rows), 0)"
-        ).first()
-        return cls(per_setting, mean, max(mean_square - mean**2, MIN_LOG_VARIANCE))
+        both = days.unionByName(earlier.counts) if earlier else days
+        totals = (F.sum(name).alias(name) for name in ("_days", *SUMS, *BANDS))
+        return cls(materialize(both.groupBy(*SETTING).agg(*totals)))
 
     def with_surprises(self, transactions: DataFrame) -> DataFrame:
         """Add `amount_surprise` and a `<trait>_surprise` per trait to transactions learned from.
@@ -71,7 +65,8 @@ class Habits:
         `amount_deviation` is the log amount's signed distance from the usual, in deviations, and
         `device_users` counts the device's customers.
         """
-        rows = lookup(_with_setting(transactions), self.per_setting, SETTING)
+        placed = _with_setting(transactions)
+        rows = lookup(placed, self._per_setting(placed.select(*SETTING).distinct()), SETTING)
         deviation = self._amount_deviation()
         return rows.withColumn("_hour_days", F.get(F.array(*BANDS), _band())).select(
             *transactions.columns,
@@ -84,11 +79,31 @@ class Habits:
             ),
         )
 
+    def _customers(self) -> DataFrame:
+        return self.counts.where("_city IS NULL AND _device IS NULL").drop("_city", "_device")
+
+    def _per_setting(self, settings: DataFrame) -> DataFrame:
+        """All counts for a customer in a city on a device, so that transactions are joined once."""
+        city_days, device_days = (
+            self.counts.where(f"{trait} != ''").selectExpr(
+                "customer_id", trait, f"_days AS {trait}_days"
+            )
+            for trait in ("_city", "_device")
+        )
+        device_users = device_days.groupBy("_device").agg(F.count("*").alias("device_users"))
+        described = lookup(settings, self._customers(), ["customer_id"])
+        for counts in (city_days, device_days, device_users):
+            described = lookup(described, counts, counts.columns[:-1])
+        return described
+
     def _amount_deviation(self) -> Column:
         """Measured against the other transactions, plus a few of an average customer."""
+        moments = (f"coalesce(sum({name}) / sum(_rows), 0)" for name in ("_sum", "_squares"))
+        log_mean, mean_square = self._customers().selectExpr(*moments).first()
+        log_variance = max(mean_square - log_mean**2, MIN_LOG_VARIANCE)
         own = F.log("amount")
-        prior_sum = PRIOR_TRANSACTIONS * self.log_mean
-        prior_squares = PRIOR_TRANSACTIONS * (self.log_variance + self.log_mean**2)
+        prior_sum = PRIOR_TRANSACTIONS * log_mean
+        prior_squares = PRIOR_TRANSACTIONS * (log_variance + log_mean**2)
         weight = F.col("_rows") - 1 + PRIOR_TRANSACTIONS
         mean = (F.col("_sum") - own + prior_sum) / weight
         variance = (F.col("_squares") - own * own + prior_squares) / weight - mean * mean
@@ -115,11 +130,6 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _days_with(visits: DataFrame, trait: str) -> DataFrame:
-    known = visits.where(f"{trait} != ''").groupBy("customer_id", trait)
-    return known.agg(F.count_distinct("_date").alias(f"{trait}_days"))
-
-
 def _with_setting(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(
         {"_city": or_empty(city_key("city")), "_device": or_empty("device_id")}

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import datetime
 from statistics import fmean
 
 import numpy as np
@@ -14,7 +15,7 @@ from bankstrata.functions.times import instant
 from bankstrata.inputs import Snapshot
 from bankstrata.plain_sql import expand
 from tests.build import LABELS, at, frame, payment, transactions
-from tests.compare import duck, fetch, rows_of
+from tests.compare import assert_same_rows, duck, fetch, rows_of
 
 
 def flagged(rule, spark, *events: dict) -> list[str]:
@@ -43,6 +44,16 @@ def test_amounts_too_large_for_decimals_are_still_judged(spark):
     assert rows_of(found, "transaction_id") == [("FAR",)]
 
 
+@pytest.mark.parametrize("usual", [1e20, 2.0**56, 2.0**900])
+def test_the_last_bit_of_a_huge_history_decides(spark, usual):
+    events = []
+    for name, last in {"EVEN": usual, "SHORT": math.nextafter(usual, 0)}.items():
+        for day, amount in enumerate([*[usual] * 4, last, 5 * usual]):
+            events.append(payment(f"{name}{day}", at(day), customer_id=name, amount=amount))
+    found = rules.high_value(transactions(spark, *events)).where("over_usual")
+    assert rows_of(found, "transaction_id") == [("SHORT5",)]
+
+
 def test_velocity_includes_both_ends_of_its_span_and_no_replays(spark):
     burst = [payment(f"T{n}", at(minutes=minutes)) for n, minutes in enumerate([0, 1, 2, 3, 10])]
     just_late = payment("LATE", at(minutes=11, microseconds=1))
@@ -55,10 +66,21 @@ def test_a_city_change_looks_past_unknown_cities_and_spelling(spark):
     assert flagged(rules.city_changes, spark, *events) == ["T31"]
 
 
-def test_split_payments_count_only_sizeable_parts_within_the_limit(spark):
-    amounts = {"A": 60_000.0, "B": 9_999.0, "C": 40_000.0, "D": 150_000.0, "E": 10_000.0}
+def test_split_payments_count_every_part_within_the_limit(spark):
+    amounts = {"A": 60_000.0, "B": 40_000.0, "C": 150_000.0, "D": 0.01}
     events = [payment(name, at(hours=n), amount=amounts[name]) for n, name in enumerate(amounts)]
-    assert flagged(accounts.split_payments, spark, *events) == ["E"]
+    found = accounts.split_payments(transactions(spark, *events))
+    assert rows_of(found) == [("D", "A1", at(hours=3), 0.01, 3, 100_000.01, 60_000.0)]
+
+
+def test_many_small_parts_are_flagged_from_the_one_that_passes_the_limit(spark):
+    events = [payment(f"T{n:02}", at(minutes=n), amount=9_999.0) for n in range(50)]
+    assert flagged(accounts.split_payments, spark, *events) == [f"T{n}" for n in range(10, 50)]
+
+
+def test_a_clock_that_was_never_set_neither_starts_nor_hides_a_silence(spark):
+    events = [payment("UNSET", datetime(1970, 1, 1)), payment("A", at(-20)), payment("B", at(20))]
+    assert accounts.reactivations(transactions(spark, *events)).collect() == []
 
 
 def test_an_account_is_dormant_after_thirty_silent_dates(spark):
@@ -77,7 +99,7 @@ def test_a_point_of_compromise_counts_only_visits_shortly_before_the_first_fraud
     ]
     labels = frame(spark, LABELS, [(name, True, at(50)) for name in struck_on])
     rows = transactions(spark, *thefts, *visits)
-    found = verdicts.points_of_compromise(rows, labels, min_victims=2)
+    found = verdicts.points_of_compromise(rows, labels)
     assert rows_of(found) == [(at(1).date(), "Leaky", 3, 2, 2.0)]
 
 
@@ -122,6 +144,15 @@ def test_later_verdicts_never_reach_the_stored_model(spark, awkward, lake):
     assert classifier.train(lake, rows, reversed_later, cut).weights == pytest.approx(model.weights)
 
 
+def test_scoring_needs_no_transactions_from_before_its_span(spark, awkward, lake):
+    snapshot, cut = Snapshot(spark, awkward), queries.TRAINING_CUT
+    rows = classifier.prepare(snapshot.transactions())
+    classifier.train(lake, rows, snapshot.read("fraud_labels"), cut)
+    with_history = classifier.score(lake, rows, cut).toArrow()
+    recent = rows.where(F.col("ingestion_time") >= instant(cut - rules.VELOCITY_SPAN))
+    assert_same_rows(classifier.score(lake, recent, cut), with_history)
+
+
 def test_without_verdicts_every_transaction_gets_even_odds(spark, lake):
     rows = transactions(spark, payment("T1"))
     labels = frame(spark, LABELS, [])
