@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankstrata.dimension.load import CUSTOMER
 from bankstrata.dimension.staging import latest_updates, with_update_time
 from bankstrata.operators.joins import lookup
-from bankstrata.operators.scd2 import chain
+from bankstrata.operators.scd2 import ending_at_next
 from bankstrata.operators.timeline import highest, row_count
 from bankstrata.schemas import PROFILE
 
@@ -19,8 +19,9 @@ def history_by_update_time(silver: DataFrame) -> DataFrame:
         .selectExpr(*PROFILE.names, "update_time AS effective_from")
     )
     timeline = CUSTOMER.timeline("effective_from")
-    versions = timeline.running(CUSTOMER.drop_repeats(updates, timeline), version_no=row_count())
-    return chain(versions, timeline).select(
+    changes = CUSTOMER.drop_repeats(timeline.sliced(updates), timeline)
+    versions = timeline.running(changes, next_of=["effective_from"], version_no=row_count())
+    return ending_at_next(versions).select(
         *PROFILE.names, "version_no", "effective_from", "effective_to", "is_current"
     )
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.fraud.verdicts import verdicts
-from bankstrata.functions.times import epoch_micros, floor_to, micros
+from bankstrata.functions.times import epoch_micros, floor_to, from_epoch_micros, micros
 from bankstrata.operators.components import connected_components
 from bankstrata.operators.joins import lookup
-from bankstrata.operators.timeline import SLICE
+from bankstrata.operators.timeline import Timeline
 from bankstrata.sources.scratch import materialize
 
 PEAK_SPAN = timedelta(hours=24)
@@ -66,14 +66,17 @@ def _peak_customers(stretches: DataFrame, length: int) -> DataFrame:
         .withColumn("leaves", epoch_micros("last_used") + length + 1)
         .withColumn("leaves", F.least("leaves", F.lead("enters").over(in_turn)))
         .selectExpr("device_id", "stack(2, enters, 1, leaves, -1) AS (moment, step)")
-        .withColumn("slice", floor_to(F.col("moment"), micros(SLICE)))
+        .groupBy("device_id", from_epoch_micros(F.col("moment")).alias("moment"))
+        .agg(F.sum("step").alias("step"))
     )
-    # The running sum is taken per slice of time first, so a public device is no single task.
-    in_slice = Window.partitionBy("device_id", "slice").orderBy("moment")
-    over_slices = Window.partitionBy("device_id").orderBy("slice")
+    # The running sum is taken per slice first, so not even a device's burst is a single task.
+    in_slice = Window.partitionBy("device_id", "_slice").orderBy("moment")
+    over_slices = Window.partitionBy("device_id").orderBy("_slice")
     return (
-        steps.withColumn("rise", F.sum("step").over(in_slice))
-        .groupBy("device_id", "slice")
+        Timeline.by_time(["device_id"], "moment")
+        .sliced(materialize(steps))
+        .withColumn("rise", F.sum("step").over(in_slice))
+        .groupBy("device_id", "_slice")
         .agg(F.sum("step").alias("net"), F.max("rise").alias("rise"))
         .withColumn("peak", F.sum("net").over(over_slices) - F.col("net") + F.col("rise"))
         .groupBy("device_id")

@@ -83,10 +83,11 @@ class Type2:
 
 def chain(versions: DataFrame, timeline: Timeline) -> DataFrame:
     """End each version where its key's next one starts, and make the last one current."""
-    return (
-        timeline.neighbours(versions, "effective_from")
-        .withColumns(
-            {"effective_to": F.col("next.effective_from"), "is_current": F.col("next").isNull()}
-        )
-        .drop("previous", "next")
-    )
+    return ending_at_next(timeline.neighbours(versions, "effective_from").drop("previous"))
+
+
+def ending_at_next(versions: DataFrame) -> DataFrame:
+    """Turn the struct `next`, with the start of the following version, into a version's end."""
+    return versions.withColumns(
+        {"effective_to": F.col("next.effective_from"), "is_current": F.col("next").isNull()}
+    ).drop("next")

@@ -84,15 +84,13 @@ class Timeline:
         """Apply `crowded` to the rows of crowded keys and `usual` to all others.
 
         Both must give the same result, so an estimate is enough to choose between them. Its sample
-        is drawn by the tie-breakers, which Spark does in the scan, even ahead of a deduplication.
-        Without tie-breakers a key has one row per instant at most, and time splits it well enough.
+        is drawn by the tie-breakers, or by the time where that leaves no ties. Spark draws it in
+        the scan, even ahead of a deduplication.
         """
-        if not self.tie_breakers:
-            return usual(rows)
         if self.slice_rows == 0:
             return crowded(rows)
         share = min(SAMPLED_SLICE_ROWS / self.slice_rows, 1)
-        sample = rows.where(F.xxhash64(*self.tie_breakers) / 2.0**64 + 0.5 <= share)
+        sample = rows.where(F.xxhash64(*(self.tie_breakers or self.order)) / 2.0**64 + 0.5 <= share)
         sizes = sample.groupBy(*self.keys, self.slice).count()
         overfull = sizes.where(F.col("count") > self.slice_rows * share)
         if overfull.isEmpty():
@@ -131,8 +129,18 @@ class Timeline:
             F.coalesce("next", F.lead(row).over(across)).alias("next"),
         )
 
-    def running(self, rows: DataFrame, *, inclusive: bool = True, **measures: Measure) -> DataFrame:
-        """Add each measure over the key's rows so far, with the row itself if `inclusive`."""
+    def running(
+        self,
+        rows: DataFrame,
+        *,
+        inclusive: bool = True,
+        next_of: Sequence[str] = (),
+        **measures: Measure,
+    ) -> DataFrame:
+        """Add each measure over the key's rows so far, with the row itself if `inclusive`.
+
+        With `next_of`, the same pass adds the struct `next` with those columns of the next row.
+        """
         within = self._within_slice()
         so_far = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         to_here = within.rowsBetween(Window.unboundedPreceding, 0)
@@ -149,6 +157,11 @@ class Timeline:
             name: F.when(closes, measure.aggregate(name).over(earlier))
             for name, measure in measures.items()
         }
+        if next_of:
+            row = F.struct(*next_of)
+            local |= {"next": F.lead(row).over(within), "_opener": F.first(row).over(to_here)}
+            next_opener = F.lead("_opener").over(self._across_slices(closes))
+            carried["next"] = F.when(closes, next_opener).otherwise(F.col("next"))
         whole_slice = Window.partitionBy(*self.keys, "_slice")
         combined = {
             name: measure.combine(measure.aggregate(name).over(whole_slice), F.col(f"_own_{name}"))
@@ -159,7 +172,7 @@ class Timeline:
             .withColumns(local)
             .withColumns(carried)
             .withColumns(combined)
-            .select(*rows.columns, *measures)
+            .select(*rows.columns, *carried)
         )
 
     def _within_slice(self) -> WindowSpec:

@@ -8,9 +8,12 @@ from tests.compare import assert_same_rows, duck
 
 ORDERED_QUERIES = {
     "account_running_totals": "gold",
+    "dimension_by_update_time": "dimension",
+    "dimension_repair": "dimension",
     "fraud_case_queue": "fraud",
     "fraud_high_value": "fraud",
     "fraud_new_device_after_contact_change": "fraud",
+    "fraud_shared_devices": "fraud",
     "fraud_velocity": "fraud",
     "repeated_charges": "fraud",
     "risk_rating_transitions": "dimension",
