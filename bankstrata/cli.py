@@ -5,10 +5,12 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from bankstrata.catalog import all_queries, overview
+from bankstrata.control import DIMENSION_JOB
 from bankstrata.dimension import facts, integrity, load, staging
 from bankstrata.feeds import CUSTOMERS, FEEDS, FINITE_AMOUNT, TRANSACTIONS, Feed
 from bankstrata.fraud import classifier
@@ -17,7 +19,7 @@ from bankstrata.gold import estimates, segments
 from bankstrata.gold.clean import CleanTransactions
 from bankstrata.gold.merchants import MerchantFigures
 from bankstrata.lake import Lake
-from bankstrata.plans import paths, quarantine, replays, silver, upkeep
+from bankstrata.plans import paths, quarantine, readmission, replays, silver, upkeep
 from bankstrata.plans.warehouse import TABLE_NAMES, Warehouse
 from bankstrata.schemas import FRAUD_LABEL
 from bankstrata.session import build_session
@@ -61,11 +63,9 @@ def ingest_topic(lake: Lake, args: Arguments) -> None:
 
 def load_silver(lake: Lake, args: Arguments) -> None:
     """Load a feed's new bronze rows into silver."""
-    feed = FEED_BY_NAME[args.feed]
-    if args.finite_amounts and feed is TRANSACTIONS:
-        feed = feed.with_rules(FINITE_AMOUNT)
+    feed = _checked_feed(args)
     if args.bronze:
-        lake = Lake(lake.spark, lake.base_path, {feed.name: args.bronze})
+        lake = Lake(lake.spark, lake.base_path, {f"bronze_{feed.name}": args.bronze})
     silver.load_silver(lake, feed, args.run_time, args.only_unseen)
 
 
@@ -90,6 +90,11 @@ def run_feed(lake: Lake, args: Arguments) -> None:
     paths.run_feed(lake, feed, _topic(feed, args), args.run_time)
 
 
+def catch_up_lake(lake: Lake, args: Arguments) -> None:
+    """Work off every backlog, from both topics to the dimension and the daily gold figures."""
+    paths.catch_up_lake(lake, *(_topic(feed, args) for feed in FEEDS), args.run_time)
+
+
 def backfill_feed(lake: Lake, args: Arguments) -> None:
     """Start a feed from a Parquet export of its messages, as if it had run at the given times."""
     messages = FolderTopic(args.path).read(lake.spark)
@@ -104,7 +109,13 @@ def stream(lake: Lake, args: Arguments) -> None:
 
 def quarantine_bronze(lake: Lake, args: Arguments) -> None:
     """Set a feed's invalid bronze rows aside with their reasons."""
-    quarantine.quarantine_bronze(lake, FEED_BY_NAME[args.feed])
+    quarantine.quarantine_bronze(lake, _checked_feed(args))
+
+
+def readmit_transactions(lake: Lake, args: Arguments) -> None:
+    """Load rejected transactions that lack only a customer under their account's sole holder."""
+    outcomes = readmission.readmit_transactions(lake, args.run_time, _checked_feed(args))
+    lake.table("quarantine/readmissions").replace(outcomes)
 
 
 def compact_silver(lake: Lake, args: Arguments) -> None:
@@ -114,7 +125,7 @@ def compact_silver(lake: Lake, args: Arguments) -> None:
 
 def rebuild_silver(lake: Lake, args: Arguments) -> None:
     """Rebuild the silver days that bronze still holds."""
-    upkeep.rebuild_silver(lake, FEED_BY_NAME[args.feed], args.run_time)
+    upkeep.rebuild_silver(lake, _checked_feed(args), args.run_time)
 
 
 def replay_bronze(lake: Lake, args: Arguments) -> None:
@@ -155,7 +166,7 @@ def train_fraud_model(lake: Lake, args: Arguments) -> None:
 
 def score_transactions(lake: Lake, args: Arguments) -> None:
     """Replace the fraud scores by those of the stored model."""
-    classifier.score(lake, classifier.prepare(CleanTransactions(lake).read()), args.since)
+    classifier.score(lake, CleanTransactions(lake).read(), args.since)
 
 
 def segment_customers(lake: Lake, args: Arguments) -> None:
@@ -169,6 +180,15 @@ def publish_staging(lake: Lake, args: Arguments) -> None:
     staging.publish_staging(lake, _warehouse(lake, args).staging() if args.jdbc_url else None)
 
 
+def merge_warehouse(lake: Lake, args: Arguments) -> None:
+    """Merge the new silver customer updates into a warehouse's dimension, in one transaction."""
+    warehouse = _warehouse(lake, args)
+    if args.first_fill:
+        warehouse.fill_dimension(lake.dimension.read())
+        lake.control.set_watermark(args.job, lake.control.progress(DIMENSION_JOB).watermark)
+    warehouse.merge_dimension(args.run_time, args.job)
+
+
 def export_table(lake: Lake, args: Arguments) -> None:
     """Replace a warehouse's copy of the dimension or of a control table."""
     _warehouse(lake, args).export_table(args.table)
@@ -180,8 +200,11 @@ def import_table(lake: Lake, args: Arguments) -> None:
 
 
 def adopt_silver(lake: Lake, args: Arguments) -> None:
-    """Make an existing Parquet folder, outside the lake, part of a feed's silver table."""
-    lake.silver(FEED_BY_NAME[args.feed]).adopt(args.path)
+    """Start a feed's silver table with a copy of an existing Parquet folder."""
+    table = lake.silver(FEED_BY_NAME[args.feed])
+    if not table.read().isEmpty():
+        raise FileExistsError(f"{table.path} already has rows")
+    table.append(lake.spark.read.schema(table.schema).parquet(args.path))
 
 
 def unused_folders(lake: Lake, args: Arguments) -> None:
@@ -194,7 +217,10 @@ def query(lake: Lake, args: Arguments) -> None:
     """Run a report on a lake, or any query on a snapshot."""
     chosen = all_queries()[args.name]
     parameters = inspect.signature(chosen).parameters
-    dates = {name: type(parameters[name].default).fromisoformat(text) for name, text in args.date}
+    dates = {
+        name: (parse_utc if parameters[name].annotation is datetime else date.fromisoformat)(text)
+        for name, text in args.date
+    }
     result = chosen(lake.spark, lake.base_path, **dates)
     if args.output:
         result.write.parquet(args.output)
@@ -221,10 +247,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--output", help="bronze folder, if not the lake's own")
     sub.add_argument("--checkpoint", help="checkpoint folder, if not the lake's own")
 
-    sub = command(load_silver, _feed_option, _run_time_option)
+    sub = command(load_silver, _feed_option, _rules_option, _run_time_option)
     sub.add_argument("--only-unseen", action="store_true", help="skip events already in silver")
-    sub.add_argument("--finite-amounts", action="store_true", help="reject NaN and infinity")
-    sub.add_argument("--bronze", help="bronze folder, if not the lake's own")
+    sub.add_argument("--bronze", help="a bronze folder to read besides the lake's own")
 
     sub = command(load_dimension, _run_time_option)
     sub.add_argument("--skip-stale", action="store_true", help="never roll a profile back")
@@ -232,15 +257,19 @@ def build_parser() -> argparse.ArgumentParser:
     command(catch_up_dimension)
     command(run_batch, _run_time_option)
     command(run_feed, _feed_option, _source_options, _run_time_option)
+    command(catch_up_lake, _source_options, _run_time_option)
 
     sub = command(backfill_feed, _feed_option)
     sub.add_argument("path")
     sub.add_argument("run_times", type=parse_utc, nargs="+", metavar="run-time")
 
     command(stream, _source_options, _every_option).add_argument("job", choices=LIVE_JOBS)
-    command(quarantine_bronze, _feed_option)
+    command(quarantine_bronze, _feed_option, _rules_option)
+    command(readmit_transactions, _rules_option, _run_time_option).set_defaults(
+        feed=TRANSACTIONS.name
+    )
     command(compact_silver, _feed_option)
-    command(rebuild_silver, _feed_option, _run_time_option)
+    command(rebuild_silver, _feed_option, _rules_option, _run_time_option)
 
     sub = command(replay_bronze, _feed_option)
     sub.add_argument("--kafka", required=True, metavar="SERVERS")
@@ -262,6 +291,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(publish_staging).add_argument("--jdbc-url", help="else a table in the lake is used")
     command(export_table, _warehouse_options)
 
+    sub = command(merge_warehouse, _run_time_option)
+    sub.add_argument("--jdbc-url", required=True)
+    sub.add_argument("--first-fill", action="store_true", help="start from the lake's dimension")
+    sub.add_argument("--job", default=DIMENSION_JOB, help="another name keeps both dimensions")
+
     sub = command(import_table, _warehouse_options)
     sub.add_argument("--overwrite", action="store_true", help="replace rows already in the lake")
 
@@ -283,6 +317,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args.run(Lake(spark or build_session(f"bankstrata {args.run.__name__}"), args.lake), args)
 
 
+def _checked_feed(args: Arguments) -> Feed:
+    feed = FEED_BY_NAME[args.feed]
+    return feed.with_rules(FINITE_AMOUNT) if args.finite_amounts and feed is TRANSACTIONS else feed
+
+
 def _topic(feed: Feed, args: Arguments) -> Topic:
     if args.kafka:
         return KafkaTopic(args.kafka, feed.topic, args.live, args.batch_size)
@@ -307,6 +346,10 @@ def _feed_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("feed", choices=FEED_BY_NAME)
 
 
+def _rules_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--finite-amounts", action="store_true", help="reject NaN and infinity")
+
+
 def _run_time_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-time", type=parse_utc, default=utc_now(), help="UTC; default: now")
 

@@ -6,14 +6,15 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata import schemas
 from bankstrata.feeds import FEEDS
 from bankstrata.functions.times import utc_now
 from bankstrata.sources.literals import literal_rows
-from bankstrata.sources.table import ConcurrentWrite, Table
+from bankstrata.sources.scratch import scratch_scope
+from bankstrata.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +23,6 @@ FAILED = "FAILED"
 DIMENSION_JOB = "cust_silver_to_wh"
 BATCH_JOBS = (*(feed.load_job for feed in FEEDS), DIMENSION_JOB)
 INITIAL_WATERMARK = datetime(1900, 1, 1)
-WRITE_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -77,42 +77,43 @@ class Run:
 
 
 class ControlStore:
-    """The watermark and run history tables under `path`, shared by all batch jobs of a lake."""
+    """The watermark and run history tables under `path`, shared by all batch jobs of a lake.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Each job's watermark is a partition of its own, so jobs can run side by side.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, starting_watermarks: str | None = None):
         self.spark = spark
         self.path = path
-        self.watermarks = Table(spark, f"{path}/watermarks", schemas.WATERMARK)
+        self.watermarks = Table(
+            spark,
+            f"{path}/watermarks",
+            schemas.WATERMARK,
+            ["job_key"],
+            derived={"job_key": "md5(job_name)"},
+            starting_rows=starting_watermarks,
+        )
         self.runs = Table(spark, f"{path}/runs", schemas.RUN)
 
     def initialize(self, run_time: datetime) -> None:
         """Create both tables if absent, and start every batch job that has no watermark row."""
-
-        def add_missing_jobs() -> None:
-            table = self.watermarks.pinned()
-            stored = table.read().select("job_name").where(F.col("job_name").isin(*BATCH_JOBS))
-            missing = sorted(set(BATCH_JOBS) - {row.job_name for row in stored.collect()})
-            if missing:
-                table.append(self._watermark_rows(missing, INITIAL_WATERMARK, run_time))
-
-        for step in (self.watermarks.create, self.runs.create, add_missing_jobs):
-            _in_turn(step)
+        stored = self.watermarks.read(_is_of(*BATCH_JOBS)).select("job_name")
+        missing = sorted(set(BATCH_JOBS) - {row.job_name for row in stored.collect()})
+        if missing:
+            self._store_watermarks(missing, INITIAL_WATERMARK, run_time)
+        self.watermarks.create()
+        self.runs.create()
 
     def progress(self, job: str) -> Progress:
         """A job's stored progress. An unreadable table is an error, never a reason to reload."""
-        stored = self.watermarks.read().where(F.col("job_name") == job).collect()
+        stored = self.watermarks.read(_is_of(job)).collect()
         if not stored:
             return Progress()
         return Progress(stored[0].last_processed_timestamp, stored[0].updated_at)
 
     def set_watermark(self, job: str, watermark: datetime | None) -> None:
         """Store a job's watermark, adding its row if missing."""
-        row = self._watermark_rows([job], watermark, utc_now())
-
-        def upsert(stored: DataFrame) -> DataFrame:
-            return stored.where(F.col("job_name") != job).union(row).coalesce(1)
-
-        _in_turn(lambda: self.watermarks.rewrite(upsert))
+        self._store_watermarks([job], watermark, utc_now())
 
     def run_job(self, job: str, load: Callable[[Progress], Load]) -> Run:
         """Run an incremental load, then move its watermark, and log the outcome either way.
@@ -122,7 +123,8 @@ class ControlStore:
         """
         started = utc_now()
         try:
-            done = load(self.progress(job))
+            with scratch_scope():
+                done = load(self.progress(job))
             if done.through is not None:
                 self.set_watermark(job, done.through)
         except Exception as error:
@@ -144,29 +146,21 @@ class ControlStore:
             error_message=error,
         )
         logger.log(logging.INFO if status == SUCCESS else logging.ERROR, "%s", run)
-        row = literal_rows(self.spark, [asdict(run)], schemas.RUN)
-        _in_turn(lambda: self.runs.append(row))
-        _in_turn(self.runs.gather)
+        self.runs.append(literal_rows(self.spark, [asdict(run)], schemas.RUN))
         return run
 
-    def _watermark_rows(
+    def _store_watermarks(
         self, jobs: list[str], watermark: datetime | None, updated_at: datetime
-    ) -> DataFrame:
+    ) -> None:
         state = {
             "last_processed_timestamp": watermark,
             "last_run_status": SUCCESS,
             "updated_at": updated_at,
         }
         records = ({"job_name": job, **state} for job in jobs)
-        return literal_rows(self.spark, records, schemas.WATERMARK).coalesce(1)
+        rows = literal_rows(self.spark, records, schemas.WATERMARK)
+        self.watermarks.replace_where(_is_of(*jobs), rows)
 
 
-def _in_turn(write: Callable[[], object]) -> None:
-    """Write to a control table, and try again if another job got there first."""
-    for attempts_left in reversed(range(WRITE_ATTEMPTS)):
-        try:
-            write()
-            return
-        except ConcurrentWrite:
-            if not attempts_left:
-                raise
+def _is_of(*jobs: str) -> Column:
+    return F.col("job_key").isin(*(F.md5(F.lit(job)) for job in jobs))

@@ -1,13 +1,13 @@
 """The transaction fact table, and the placeholder customers that give every fact a key."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.control import DIMENSION_JOB
-from bankstrata.dimension.load import as_open_versions, next_key
+from bankstrata.dimension.load import as_open_versions
 from bankstrata.dimension.views import with_version
 from bankstrata.functions.times import instant
 from bankstrata.gold.clean import CleanTransactions
@@ -15,7 +15,7 @@ from bankstrata.lake import Lake
 from bankstrata.operators.joins import without_keys
 from bankstrata.operators.ranking import number_rows
 from bankstrata.plans.increments import next_increment, rebuild_count
-from bankstrata.schemas import ATTRIBUTES
+from bankstrata.schemas import ATTRIBUTES, DIMENSION
 from bankstrata.sources.table import NO_NOTES, Table
 
 MEASURED = ("transaction_id", "customer_id", "event_time", "amount")
@@ -37,11 +37,15 @@ class TransactionFacts:
 
     @property
     def table(self) -> Table:
-        return self.lake.table("gold/transaction_facts", FACTS, ["settled"])
+        return self.lake.dated_table("gold/transaction_facts", FACTS, "event_time", "settled")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("settled")
 
+    def between(self, first: date, last: date) -> DataFrame:
+        """The facts of these event dates, from their partitions alone."""
+        return self.table.read(F.col("event_date").between(first, last)).drop("settled")
+
     def refresh(self, before: datetime | None = None) -> None:
         """Add what silver has loaded since the last refresh and, if given, before `before`.
 
@@ -49,13 +53,13 @@ class TransactionFacts:
         """
         # Taken before the dimension is, so that it is never ahead of it.
         watermark = self.lake.control.progress(DIMENSION_JOB).watermark
-        table, dimension = self.table.pinned(), self.lake.dimension.pinned()
+        table, dimension = self.table, self.lake.dimension
         repairs = rebuild_count(dimension)
         position = table.notes() if table.notes().get("repairs") == repairs else NO_NOTES
         pending = next_increment(self.lake, position, before)
 
         outdated = ~F.col("settled")
-        unsettled = table.read().where(outdated).select(*MEASURED)
+        unsettled = table.read(outdated).select(*MEASURED)
         if pending is None:
             transactions = unsettled
         elif pending.after is None:
@@ -91,12 +95,11 @@ def add_missing_customers(lake: Lake, run_time: datetime) -> DataFrame:
 
     The version starts at their first transaction, and their first real profile closes it.
     """
-    table = lake.dimension.pinned()
-    dimension = table.read()
     transactions = CleanTransactions(lake).read()
     customers = transactions.groupBy("customer_id").agg(F.min("event_time").alias("first_seen"))
-    missing = without_keys(customers, dimension, ["customer_id"])
-    keyed = number_rows(missing, ["customer_id"], "customer_sk", next_key(dimension))
+    missing = without_keys(customers, lake.dimension.read(), ["customer_id"])
+    keyed = number_rows(missing, ["customer_id"], "customer_sk", lake.dimension.next_key())
     blank = keyed.withColumns(dict.fromkeys(ATTRIBUTES, F.lit(None).cast("string")))
-    table.append(as_open_versions(blank, F.col("first_seen"), run_time))
-    return lake.dimension.added_since(table.version())
+    placeholders = as_open_versions(blank, F.col("first_seen"), run_time).select(*DIMENSION.names)
+    lake.dimension.append(placeholders)
+    return placeholders

@@ -58,9 +58,10 @@ def repaired(dimension: DataFrame) -> DataFrame:
         dimension, ["customer_id", "effective_from"], [F.desc("customer_sk")]
     )
     timeline = CUSTOMER.timeline("effective_from")
-    return chain(CUSTOMER.drop_repeats(one_per_start, timeline), timeline)
+    changes = CUSTOMER.drop_repeats(timeline.sliced(one_per_start), timeline)
+    return chain(changes, timeline).select(*dimension.columns)
 
 
 def repair_dimension(lake: Lake) -> None:
     """Replace the stored dimension by its repaired form, whole or not at all."""
-    lake.dimension.rewrite(repaired, rebuild_note(lake.dimension))
+    lake.dimension.replace(repaired(lake.dimension.read()), rebuild_note(lake.dimension))

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.control import DIMENSION_JOB, Load, Progress, Run
-from bankstrata.dimension.staging import latest_updates, stage, stage_pending, with_update_time
+from bankstrata.dimension.staging import latest_updates, newest_update_times, stage, stage_pending
 from bankstrata.feeds import CUSTOMERS
 from bankstrata.functions.times import instant
 from bankstrata.lake import Lake
+from bankstrata.operators.joins import lookup
 from bankstrata.operators.ranking import number_rows
 from bankstrata.operators.scd2 import CHANGED, NEW, UNCHANGED, Type2, chain
 from bankstrata.schemas import ATTRIBUTES, PROFILE
+from bankstrata.sources.layers import DimensionTable
 from bankstrata.sources.scratch import materialize
-from bankstrata.sources.table import Table
 
 CUSTOMER = Type2(key="customer_id", tracked=ATTRIBUTES)
 
@@ -24,26 +25,26 @@ def load_dimension(lake: Lake, run_time: datetime, skip_stale: bool = False) ->
 
     Every update is judged against the dimension as it was before the merge, and the closed and new
     versions are committed in one step. Loading the same updates again changes nothing, so a failed
-    run is simply repeated. With `skip_stale`, an update older than one that an earlier load has
-    seen is rejected, where it would otherwise roll the profile back.
+    run is simply repeated. With `skip_stale`, an update is rejected if an earlier load has seen a
+    newer one, where it would otherwise roll the profile back. An unreadable time is the oldest.
     """
-    silver = lake.silver(CUSTOMERS)
 
     def load(progress: Progress) -> Load:
-        for table in (lake.staging, lake.changes, lake.dimension):
-            table.create()
-        increment = silver.read(after=progress.watermark)
-        read, through = _size_and_end(increment)
+        increment = lake.silver(CUSTOMERS).loaded_after(progress.watermark)
+        read, through = size_and_end(increment)
         if not read:
+            for table in (lake.staging, lake.changes, lake.dimension):
+                table.create()
             return Load()
         customers = staged = lake.staging.replace(stage(increment)).rows
         if skip_stale and progress.watermark is not None:
-            seen = silver.read().where(F.col("processed_timestamp") <= instant(progress.watermark))
-            staged = lake.staging.rewrite(lambda updates: _drop_stale(updates, seen)).rows
-        dimension = lake.dimension.pinned()
-        opened = keyed_changes(lake.staging.read(), dimension.read())
-        lake.changes.replace(opened.where(F.col("change_type") == CHANGED))
-        _merge(dimension, as_open_versions(opened, instant(run_time), run_time))
+            newest = newest_update_times(lake, progress.watermark)
+            staged = lake.staging.replace(_drop_stale(lake.staging.read(), newest)).rows
+        next_key = lake.dimension.next_key()
+        opened = keyed_changes(lake.staging.read(), lake.dimension.read(), next_key)
+        changed = lake.changes.replace(opened.where(F.col("change_type") == CHANGED)).rows
+        if changed or not opened.isEmpty():
+            _merge(lake.dimension, as_open_versions(opened, instant(run_time), run_time), next_key)
         return Load(read, customers - staged, staged, through)
 
     return lake.control.run_job(DIMENSION_JOB, load)
@@ -57,16 +58,18 @@ def catch_up_dimension(lake: Lake) -> Run:
     """
 
     def load(progress: Progress) -> Load:
-        increment = lake.silver(CUSTOMERS).read(after=progress.watermark)
-        read, through = _size_and_end(increment)
+        increment = lake.silver(CUSTOMERS).loaded_after(progress.watermark)
+        read, through = size_and_end(increment)
         if not read:
             return Load()
         per_load = latest_updates(increment, per=["customer_id", "processed_timestamp"])
         updates = materialize(
             per_load.selectExpr(*PROFILE.names, "processed_timestamp AS effective_from")
         )
-        dimension = lake.dimension.pinned()
-        _merge(dimension, _versions_of_backlog(updates, dimension.read()))
+        next_key = lake.dimension.next_key()
+        opened = _versions_of_backlog(updates, lake.dimension.read(), next_key)
+        if not opened.isEmpty():
+            _merge(lake.dimension, opened, next_key)
         return Load(read, 0, updates.count(), through)
 
     return lake.control.run_job(DIMENSION_JOB, load)
@@ -80,19 +83,15 @@ def preview_changes(lake: Lake) -> DataFrame:
     return classified
 
 
-def keyed_changes(staged: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The staged customers who need a version, each with the next free `customer_sk`.
+def keyed_changes(staged: DataFrame, dimension: DataFrame, next_key: int) -> DataFrame:
+    """The staged customers who need a version, with a `customer_sk` from `next_key` on.
 
     New customers come first, then changed ones, each by id, so a retry hands out the same keys.
     """
     classified = CUSTOMER.classify(staged, CUSTOMER.current_of(dimension, staged))
     changes = classified.where(F.col("change_type") != UNCHANGED)
     order = [F.col("change_type") != NEW, "customer_id"]
-    return number_rows(changes, order, "customer_sk", next_key(dimension))
-
-
-def next_key(dimension: DataFrame) -> int:
-    return (dimension.agg(F.max("customer_sk")).first()[0] or 0) + 1
+    return number_rows(changes, order, "customer_sk", next_key)
 
 
 def as_open_versions(profiles: DataFrame, start: Column, run_time: datetime) -> DataFrame:
@@ -106,17 +105,18 @@ def as_open_versions(profiles: DataFrame, start: Column, run_time: datetime) ->
     )
 
 
-def _size_and_end(increment: DataFrame) -> tuple[int, datetime | None]:
+def size_and_end(increment: DataFrame) -> tuple[int, datetime | None]:
+    """The number of silver rows and the time of their last load."""
     return increment.agg(F.count("*"), F.max("processed_timestamp")).first()
 
 
-def _drop_stale(staged: DataFrame, seen: DataFrame) -> DataFrame:
-    newest = with_update_time(seen).groupBy("customer_id").agg(F.max("update_time").alias("newest"))
-    compared = staged.join(newest, "customer_id", "left")
-    return compared.where("(update_timestamp < newest) IS NOT TRUE")
+def _drop_stale(staged: DataFrame, newest: DataFrame) -> DataFrame:
+    concerned = lookup(newest, staged.select("customer_id"), ["customer_id"], "semi")
+    compared = staged.join(concerned, "customer_id", "left")
+    return compared.where("newest IS NULL OR update_timestamp >= newest")
 
 
-def _versions_of_backlog(updates: DataFrame, dimension: DataFrame) -> DataFrame:
+def _versions_of_backlog(updates: DataFrame, dimension: DataFrame, next_key: int) -> DataFrame:
     """A customer's first update is judged against the dimension, later ones against each other."""
     timeline = CUSTOMER.timeline("effective_from")
     candidates = (
@@ -128,11 +128,11 @@ def _versions_of_backlog(updates: DataFrame, dimension: DataFrame) -> DataFrame:
     opened = classified.where(F.coalesce("differs", F.col("change_type") != UNCHANGED))
     versions = chain(opened.selectExpr(*updates.columns, "effective_from AS created_at"), timeline)
     oldest_first = ["effective_from", "customer_id"]
-    return number_rows(versions, oldest_first, "customer_sk", next_key(dimension))
+    return number_rows(versions, oldest_first, "customer_sk", next_key)
 
 
-def _merge(dimension: Table, opened: DataFrame) -> None:
-    if not opened.isEmpty():
-        is_current = F.col("is_current")
-        merged = CUSTOMER.supersede(dimension.read().where(is_current), opened)
-        dimension.replace_where(is_current, merged)
+def _merge(dimension: DimensionTable, opened: DataFrame, first_key: int) -> None:
+    if dimension.exists() and dimension.next_key() != first_key:
+        raise RuntimeError(f"Another job has handed out keys of {dimension.path} meanwhile")
+    is_current = F.col("is_current")
+    dimension.replace_where(is_current, CUSTOMER.supersede(dimension.read(is_current), opened))

@@ -66,7 +66,8 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     The keys go on from the highest stored one without gaps, and a retry hands out the same ones.
     """
     lake = _lake_with_backlog(spark, folder)
-    keyed = load.keyed_changes(staging.stage_pending(lake), lake.dimension.read())
+    dimension = lake.dimension
+    keyed = load.keyed_changes(staging.stage_pending(lake), dimension.read(), dimension.next_key())
     return keyed.select("customer_id", "change_type", "customer_sk")
 
 

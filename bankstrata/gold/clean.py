@@ -5,13 +5,17 @@ kept, that is done once per transaction, and reports start with a plain scan.
 """
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bankstrata.feeds import TRANSACTIONS
+from bankstrata.functions.times import date_of
 from bankstrata.lake import Lake
 from bankstrata.plans.increments import next_increment
+from bankstrata.schemas import TIME
 from bankstrata.sources.table import Table
 from bankstrata.transactions import clean_transactions
 
@@ -24,11 +28,12 @@ class CleanTransactions:
 
     @property
     def table(self) -> Table:
-        return self.lake.table("gold/clean_transactions")
+        columns = StructType(list(TRANSACTIONS.silver)).add("event_time", TIME)
+        return self.lake.dated_table("gold/clean_transactions", columns, "event_time")
 
     def refresh(self, before: datetime | None = None) -> None:
         """Add what silver has loaded since the last refresh and, if given, before `before`."""
-        table = self.table.pinned()
+        table = self.table
         pending = next_increment(self.lake, table.notes(), before)
         if pending is not None:
             store = table.replace if pending.after is None else table.append
@@ -36,12 +41,20 @@ class CleanTransactions:
 
     def read(self) -> DataFrame:
         """All clean transactions; those that no refresh has stored yet come from silver."""
-        table = self.table.pinned()
+        return self._with_pending(None)
+
+    def between(self, first: date, last: date) -> DataFrame:
+        """Those of these event dates, for which only their partitions of the table are read."""
+        rows = self._with_pending(F.col("event_date").between(first, last))
+        return rows.where(date_of("event_time").between(first, last))
+
+    def _with_pending(self, stored: Column | None) -> DataFrame:
+        table = self.table
         if not table.exists():
             return clean_transactions(self.lake.silver(TRANSACTIONS).read())
         pending = next_increment(self.lake, table.notes())
         if pending is None:
-            return table.read()
+            return table.read(stored)
         if pending.after is None:
             return pending.transactions
-        return table.read().unionByName(pending.transactions)
+        return table.read(stored).unionByName(pending.transactions)

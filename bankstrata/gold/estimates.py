@@ -30,14 +30,13 @@ def daily_customer_sketches(silver: DataFrame) -> DataFrame:
 def refresh_customer_sketches(lake: Lake) -> DataFrame:
     """Merge the new silver rows into the stored daily sketches, and return all of them."""
     table = lake.table("gold/daily_customer_sketches")
-    stored = table.pinned()
-    pending = next_loads(lake.silver(TRANSACTIONS), stored.notes())
+    pending = next_loads(lake.silver(TRANSACTIONS), table.notes())
     if pending is not None:
         sketches = daily_customer_sketches(pending.transactions)
         if pending.after is not None:
-            both = sketches.union(stored.read()).groupBy("event_date")
+            both = sketches.union(table.read()).groupBy("event_date")
             sketches = both.agg(F.hll_union_agg("customers").alias("customers"))
-        stored.replace(sketches, pending.position)
+        table.replace(sketches, pending.position)
     return table.read()
 
 

@@ -45,7 +45,7 @@ class MerchantFigures:
 
         The watermark is committed with the figures, so a repeated or crashed refresh is harmless.
         """
-        figures = self._figures.pinned()
+        figures = self._figures
         notes = figures.notes()
         pending = next_increment(self.lake, notes, before)
         if pending is None:

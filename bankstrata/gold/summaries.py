@@ -30,6 +30,24 @@ def daily_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
+def daily_activity(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per event date: transactions, customers, amount, and the customers without any version."""
+    visits = transactions.groupBy(date_of("event_time").alias("event_date"), "customer_id").agg(
+        F.count("*").alias("transactions"), F.sum("amount").alias("total_amount")
+    )
+    known = dimension.select("customer_id").distinct().withColumn("known", F.lit(True))
+    return (
+        visits.join(known, "customer_id", "left")
+        .groupBy("event_date")
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.count("*").alias("customers"),
+            F.sum("total_amount").alias("total_amount"),
+            F.count_if(F.col("known").isNull()).alias("unknown_customers"),
+        )
+    )
+
+
 def monthly_subtotals(transactions: DataFrame) -> DataFrame:
     """Figures per month, city and channel (`depth` 3) with subtotals up to a grand total (0)."""
     levels = ("month_start", "city", "channel")

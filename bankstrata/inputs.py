@@ -92,13 +92,8 @@ class Snapshot(Inputs):
 
     def lake(self, *tables: str) -> Lake:
         """A new scratch lake that starts with the named tables, uncopied, and nothing else."""
-        bronze = [name for name in tables if name.startswith("bronze_")]
-        external = {name.removeprefix("bronze_"): self._path(name) for name in bronze}
-        lake = Lake(self.spark, scratch_folder(self.spark, "lake").path, external)
-        for name in tables:
-            if name not in bronze:
-                _tables_of(lake)[name].adopt(self._path(name))
-        return lake
+        starting_rows = {name: self._path(name) for name in tables}
+        return Lake(self.spark, scratch_folder(self.spark, "lake").path, starting_rows)
 
     def _path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"

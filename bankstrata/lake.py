@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,31 +10,61 @@ from pyspark.sql.types import StructType
 
 from bankstrata import schemas
 from bankstrata.control import ControlStore
-from bankstrata.feeds import Feed
+from bankstrata.feeds import FEEDS, Feed
 from bankstrata.functions.times import instant
 from bankstrata.sources.files import Folder
+from bankstrata.sources.layers import DimensionTable, SilverTable
 from bankstrata.sources.literals import no_rows
 from bankstrata.sources.table import Table
 
+# The tables that can start from data kept elsewhere.
+STARTABLE = {
+    *(f"{layer}_{feed.name}" for layer in ("bronze", "silver") for feed in FEEDS),
+    "customer_dim",
+    "job_watermarks",
+}
+
 
 class Lake:
     """A lake under `base_path`, on any file system that the session can reach.
 
-    `external_bronze` maps a feed's name to Parquet data kept elsewhere, which is then read in
-    place of the lake's own bronze folder.
+    `starting_rows` maps names such as `bronze_customers` or `customer_dim` to Parquet data kept
+    elsewhere, which is never changed. Bronze is read from there and from the lake's own folder;
+    another table is read from there until its first write copies it in.
     """
 
     def __init__(
-        self, spark: SparkSession, base_path: str, external_bronze: Mapping[str, str] | None = None
+        self, spark: SparkSession, base_path: str, starting_rows: Mapping[str, str] | None = None
     ):
         self.spark = spark
         self.base_path = base_path.rstrip("/")
-        self.external_bronze = dict(external_bronze or {})
-        self.control = ControlStore(spark, self.path("control"))
+        self.starting_rows = start = dict(starting_rows or {})
+        if unknown := start.keys() - STARTABLE:
+            raise ValueError(f"{sorted(unknown)} are not among {sorted(STARTABLE)}")
+        self.control = ControlStore(spark, self.path("control"), start.get("job_watermarks"))
+        self.silver_tables = {
+            feed.name: SilverTable(
+                spark,
+                self.path(f"silver/{feed.name}"),
+                feed.silver,
+                schemas.DATE_PARTS,
+                rebalance=True,
+                measures=SilverTable.MEASURES,
+                starting_rows=start.get(f"silver_{feed.name}"),
+            )
+            for feed in FEEDS
+        }
         self.staging = self.table("warehouse/customer_updates", schemas.STAGED_CUSTOMER)
         self.changes = self.table("warehouse/customer_changes", schemas.STAGED_CUSTOMER)
         # A merge rewrites the current versions and only ever adds to the closed ones.
-        self.dimension = self.table("warehouse/customer_dim", schemas.DIMENSION, ["is_current"])
+        self.dimension = DimensionTable(
+            spark,
+            self.path("warehouse/customer_dim"),
+            schemas.DIMENSION,
+            ["is_current"],
+            measures=DimensionTable.MEASURES,
+            starting_rows=start.get("customer_dim"),
+        )
         self.labels = self.table("reviews/fraud_labels", schemas.FRAUD_LABEL)
 
     def path(self, name: str) -> str:
@@ -47,15 +78,22 @@ class Lake:
         name: str,
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
-        time_column: str | None = None,
-        rebalance: bool = False,
+        **layout,
     ) -> Table:
+        """The table of that name; `layout` holds further fields of `Table`."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return Table(self.spark, self.path(name), declared, partition_by, time_column, rebalance)
+        return Table(self.spark, self.path(name), declared, partition_by, **layout)
+
+    def dated_table(
+        self, name: str, schema: StructType | str, time: str, *partition_by: str
+    ) -> Table:
+        """A table partitioned by `event_date`, the date of its column `time`, then as given."""
+        dated = {"event_date": f"date({time})"}
+        return self.table(name, schema, [*dated, *partition_by], derived=dated, rebalance=True)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the gold table `name` by `rows` and return it as stored."""
-        table = self.table(f"gold/{name}")
+        table = self.table(f"gold/{name}", rows.schema.toNullable())
         table.replace(rows)
         return table.read()
 
@@ -68,9 +106,17 @@ class Lake:
 
     def bronze(self, feed: Feed, after: datetime | None = None) -> DataFrame:
         """The bronze rows ingested strictly after `after`, from committed micro-batches only."""
-        folder = Folder(self.spark, self.external_bronze.get(feed.name, self.bronze_path(feed)))
-        if feed.name not in self.external_bronze and not folder.exists():
-            return no_rows(self.spark, feed.bronze)
+        own = Folder(self.spark, self.bronze_path(feed))
+        folders = [own] if own.exists() else []
+        if elsewhere := self.starting_rows.get(f"bronze_{feed.name}"):
+            folders.append(Folder(self.spark, elsewhere))
+        parts = [self._ingested_after(folder, feed, after) for folder in folders]
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, feed.bronze)
+
+    def silver(self, feed: Feed) -> SilverTable:
+        return self.silver_tables[feed.name]
+
+    def _ingested_after(self, folder: Folder, feed: Feed, after: datetime | None) -> DataFrame:
         rows = self.spark.read.schema(feed.bronze).parquet(folder.path)
         if after is None:
             return rows
@@ -81,15 +127,6 @@ class Lake:
         in_recent_days = F.make_date(*schemas.DATE_PARTS) >= F.date_sub(instant(after), 1)
         return _without_older_files(new.where(in_recent_days))
 
-    def silver(self, feed: Feed) -> Table:
-        return self.table(
-            f"silver/{feed.name}",
-            feed.silver,
-            schemas.DATE_PARTS,
-            time_column="processed_timestamp",
-            rebalance=True,
-        )
-
 
 def _without_older_files(rows: DataFrame) -> DataFrame:
     """The same rows, from a scan that leaves out the files written before any of theirs.

@@ -112,7 +112,7 @@ def load_latency(silver: DataFrame) -> DataFrame:
 def backlog(lake: Lake) -> DataFrame:
     """How many rows wait for each batch job, and since when. Only the waiting rows are read."""
     inputs = [(feed.load_job, partial(lake.bronze, feed), "ingestion_time") for feed in FEEDS]
-    inputs.append((DIMENSION_JOB, lake.silver(CUSTOMERS).read, "processed_timestamp"))
+    inputs.append((DIMENSION_JOB, lake.silver(CUSTOMERS).loaded_after, "processed_timestamp"))
     reports = []
     for job, read, time in inputs:
         watermark = lake.control.progress(job).watermark

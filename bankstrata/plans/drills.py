@@ -6,7 +6,8 @@ nor doubles rows. Every attempt opens the lake anew and so starts from stored st
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
-from datetime import datetime
+from dataclasses import fields
+from datetime import datetime, timedelta
 from typing import NoReturn
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 
 from bankstrata.control import DIMENSION_JOB, ControlStore, Load, Progress, Run
 from bankstrata.dimension.load import load_dimension
-from bankstrata.feeds import Feed
+from bankstrata.feeds import TRANSACTIONS, Feed
 from bankstrata.lake import Lake
 from bankstrata.plans.silver import load_silver
+from bankstrata.plans.upkeep import compact_silver, rebuild_silver
+from bankstrata.sources.files import Folder
 from bankstrata.sources.literals import literal_rows
 from bankstrata.sources.table import Table
 
@@ -24,6 +27,7 @@ SILVER_REPORT = """attempt int, status string, records_read bigint, records_writ
     error_message string, watermark_after timestamp_ntz, silver_rows bigint"""
 DIMENSION_REPORT = """attempt int, status string, dimension_rows bigint, current_rows bigint,
     watermark_after timestamp_ntz"""
+FOLDER_REPORT = "stage string, row_count bigint, transaction_ids bigint"
 
 
 class PlannedCrash(RuntimeError):
@@ -39,20 +43,25 @@ class _ControlThatCrashes(ControlStore):
         return super().run_job(job, load_and_crash)
 
 
-class _TableThatCrashes(Table):
-    def _commit(self, *_) -> NoReturn:
-        raise PlannedCrash("Stopped after writing files, before they were committed")
+def crash_before_watermark(lake: Lake) -> None:
+    """Let a load publish its rows and stop it there."""
+    control = lake.control
+    lake.control = _ControlThatCrashes(lake.spark, control.path, control.watermarks.starting_rows)
 
 
-def crash_before_watermark(lake: Lake) -> None:
-    """Let a load commit its rows and stop it there."""
-    lake.control = _ControlThatCrashes(lake.spark, lake.control.path)
+def crash_before_publishing(lake: Lake) -> None:
+    """Stop a load between writing its files and publishing them; one without rows, at its end."""
 
+    def that_crashes(table: Table) -> Table:
+        class Crashing(type(table)):
+            def _publish(self, *_) -> NoReturn:
+                raise PlannedCrash("Stopped after writing files, before they were published")
+
+        return Crashing(*(getattr(table, field.name) for field in fields(table)))
 
-def crash_in_merge(lake: Lake) -> None:
-    """Stop a merge between its files and its commit; a load with nothing to merge, at its end."""
     crash_before_watermark(lake)
-    lake.dimension = _TableThatCrashes(**vars(lake.dimension))
+    lake.dimension = that_crashes(lake.dimension)
+    lake.silver_tables = {name: that_crashes(table) for name, table in lake.silver_tables.items()}
 
 
 def undisturbed(lake: Lake) -> None:
@@ -76,7 +85,7 @@ def dimension_restart_drill(lake: Lake, run_time: datetime) -> DataFrame:
     attempts = _attempts(
         lake,
         DIMENSION_JOB,
-        [crash_in_merge, crash_before_watermark, undisturbed],
+        [crash_before_publishing, crash_before_watermark, undisturbed],
         run=lambda opened: load_dimension(opened, run_time),
         count=lambda: lake.dimension.read().agg(
             F.count("*").alias("dimension_rows"), F.count_if("is_current").alias("current_rows")
@@ -85,6 +94,47 @@ def dimension_restart_drill(lake: Lake, run_time: datetime) -> DataFrame:
     return literal_rows(lake.spark, attempts, DIMENSION_REPORT)
 
 
+def plain_folder_drill(lake: Lake, run_time: datetime) -> DataFrame:
+    """What an outside reader counts in silver after a crash, a retry, a compaction and a rebuild.
+
+    The jobs run from `run_time` on, or from silver's last load if that is later.
+    """
+    silver, second = lake.silver(TRANSACTIONS), timedelta(seconds=1)
+    last_load = silver.read().agg(F.max("processed_timestamp")).first()[0] or datetime.min
+    start = max(run_time, last_load + second)
+
+    def load(opened: Lake) -> Run:
+        return load_silver(opened, TRANSACTIONS, start)
+
+    def rebuild(opened: Lake) -> list[str]:
+        return rebuild_silver(opened, TRANSACTIONS, start + second)
+
+    report = []
+    for stage, fault, run in (
+        ("crashed", crash_before_publishing, load),
+        ("loaded", undisturbed, load),
+        ("compacted", undisturbed, lambda opened: compact_silver(opened, TRANSACTIONS)),
+        ("rebuilt", undisturbed, rebuild),
+    ):
+        _attempt(lake, fault, run)
+        report.append({"stage": stage, **_plain_counts(lake, silver.path)})
+    return literal_rows(lake.spark, report, FOLDER_REPORT)
+
+
+def _plain_counts(lake: Lake, path: str) -> dict:
+    if not Folder(lake.spark, path).glob("*=*/*=*/*=*"):
+        return {"row_count": 0, "transaction_ids": 0}
+    counts = ("count(*) AS row_count", "count(DISTINCT transaction_id) AS transaction_ids")
+    return lake.spark.read.parquet(path).selectExpr(*counts).first().asDict()
+
+
+def _attempt(lake: Lake, fault: Callable[[Lake], None], run: Callable[[Lake], object]) -> None:
+    opened = Lake(lake.spark, lake.base_path, lake.starting_rows)
+    fault(opened)
+    with suppress(PlannedCrash):
+        run(opened)
+
+
 def _attempts(
     lake: Lake,
     job: str,
@@ -97,10 +147,7 @@ def _attempts(
     The counts are left out while a committed write still waits for its watermark.
     """
     for attempt, fault in enumerate(faults, start=1):
-        opened = Lake(lake.spark, lake.base_path, lake.external_bronze)
-        fault(opened)
-        with suppress(PlannedCrash):
-            run(opened)
+        _attempt(lake, fault, run)
         history = lake.control.runs.read().where(F.col("job_name") == job)
         report = history.orderBy(F.desc("end_time")).first().asDict()
         report.update(attempt=attempt, watermark_after=lake.control.progress(job).watermark)

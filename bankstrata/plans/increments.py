@@ -11,6 +11,7 @@ from bankstrata.functions.times import from_text, instant, to_text
 from bankstrata.lake import Lake
 from bankstrata.operators.bloom import narrow_to_keys
 from bankstrata.operators.joins import without_keys
+from bankstrata.sources.layers import SilverTable
 from bankstrata.sources.table import Notes, Table
 from bankstrata.transactions import clean_transactions
 
@@ -29,16 +30,17 @@ class Increment:
     position: Notes
 
 
-def next_loads(silver: Table, position: Notes, before: datetime | None = None) -> Increment | None:
+def next_loads(
+    silver: SilverTable, position: Notes, before: datetime | None = None
+) -> Increment | None:
     """What silver has loaded since `position` and, if given, before `before`; None for nothing.
 
     A rebuild of silver changes rows that were already seen, so it voids every position.
     """
-    silver = silver.pinned()
     rebuilds = rebuild_count(silver)
     in_step = position.get("rebuilds") == rebuilds
     after = from_text(position["watermark"]) if in_step else None
-    loaded = silver.read(after)
+    loaded = silver.loaded_after(after)
     if before is not None:
         loaded = loaded.where(F.col("processed_timestamp") < instant(before))
     rows, through = loaded.agg(F.count("*"), F.max("processed_timestamp")).first()
@@ -49,7 +51,7 @@ def next_loads(silver: Table, position: Notes, before: datetime | None = None) -
 
 def next_increment(lake: Lake, position: Notes, before: datetime | None = None) -> Increment | None:
     """Like `next_loads`, but only the clean transactions that no earlier load had brought."""
-    silver = lake.silver(TRANSACTIONS).pinned()
+    silver = lake.silver(TRANSACTIONS)
     loads = next_loads(silver, position, before)
     if loads is None:
         return None

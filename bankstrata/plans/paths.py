@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from bankstrata.control import Run
 from bankstrata.dimension.load import load_dimension
-from bankstrata.feeds import CUSTOMERS, FEEDS, Feed
+from bankstrata.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from bankstrata.functions.times import instant
+from bankstrata.gold.clean import CleanTransactions
+from bankstrata.gold.summaries import daily_activity
 from bankstrata.lake import Lake
 from bankstrata.plans.silver import load_silver
 from bankstrata.sources.files import Folder
@@ -35,6 +37,20 @@ def run_feed(
     return runs
 
 
+def catch_up_lake(
+    lake: Lake, transactions: Topic, customers: Topic, run_time: datetime, broker_time: bool = False
+) -> DataFrame:
+    """Work off every backlog from both topics to gold, and return the stored daily figures.
+
+    Each stage keeps its own position, so after a failure the same call goes on where it stopped.
+    """
+    for feed, topic in ((TRANSACTIONS, transactions), (CUSTOMERS, customers)):
+        ingest_into_lake(lake, feed, topic, broker_time=broker_time).wait()
+    run_batch_jobs(lake, run_time)
+    figures = daily_activity(CleanTransactions(lake).read(), lake.dimension.read())
+    return lake.publish("daily_activity", figures)
+
+
 def backfill_feed(
     lake: Lake, feed: Feed, messages: DataFrame, run_times: Sequence[datetime]
 ) -> list[Run]:

@@ -16,11 +16,11 @@ def quarantine_bronze(lake: Lake, feed: Feed) -> DataFrame:
     The table remembers its newest row by itself, so the job is independent of the silver load and
     can be run any number of times.
     """
-    table = lake.table(f"quarantine/{feed.name}", time_column="ingestion_time")
+    table = lake.table(f"quarantine/{feed.name}", measures=["max(ingestion_time) AS newest"])
     unchecked = lake.bronze(feed, after=from_text(table.notes().get("through")))
     table.append(
         rejected(unchecked, feed.rules),
-        lambda write: {"through": to_text(write.newest)} if write.rows else {},
+        lambda write: {"through": to_text(write.figures["newest"])} if write.rows else {},
     )
     return table.read()
 

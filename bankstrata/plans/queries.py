@@ -7,11 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstrata.feeds import CUSTOMERS, TRANSACTIONS, Feed
+from bankstrata.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, Feed
+from bankstrata.functions.times import instant
 from bankstrata.inputs import RUN_TIME, Snapshot
 from bankstrata.lake import Lake
-from bankstrata.plans import drills, paths, quarantine, replays, upkeep
+from bankstrata.plans import drills, paths, quarantine, readmission, replays, upkeep
 from bankstrata.plans.silver import load_silver
+from bankstrata.plans.warehouse import Warehouse
+from bankstrata.sources.jdbc import in_memory_database
 from bankstrata.sources.literals import literal_rows
 
 TRANSACTION_RUN_TIMES = (datetime(2026, 2, 16), RUN_TIME)
@@ -67,10 +70,10 @@ def load_transactions_unseen_in_silver(spark: SparkSession, folder: str) -> Data
     """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake("bronze_transactions", "silver_transactions", "job_watermarks")
-    silver = lake.silver(TRANSACTIONS)
-    before = silver.version()
     load_silver(lake, TRANSACTIONS, RUN_TIME, only_unseen=True)
-    return silver.added_since(before)
+    of_this_run = F.col("processed_timestamp") == instant(RUN_TIME)
+    there_before = snapshot.silver(TRANSACTIONS).where(of_this_run)
+    return lake.silver(TRANSACTIONS).read(of_this_run).join(there_before, "transaction_id", "anti")
 
 
 def run_batch_jobs_in_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +109,45 @@ def customers_topic_to_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return _backfilled(Snapshot(spark, folder), CUSTOMERS, CUSTOMER_RUN_TIMES).dimension.read()
 
 
+def topics_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily figures after one run has worked off every backlog of a paused lake.
+
+    Both topics go to bronze, bronze to silver and silver to the dimension, so the unknown customers
+    that it still counts have really sent no profile.
+    """
+    snapshot = Snapshot(spark, folder)
+    layers = (f"{layer}_{feed.name}" for layer in ("bronze", "silver") for feed in FEEDS)
+    lake = snapshot.lake(*layers, "customer_dim", "job_watermarks")
+    return paths.catch_up_lake(lake, *map(snapshot.topic, FEEDS), RUN_TIME, broker_time=True)
+
+
+def warehouse_dimension_merge(
+    spark: SparkSession, folder: str, url: str | None = None
+) -> DataFrame:
+    """A warehouse's dimension after its first fill and one merge of the pending updates.
+
+    Only changed versions travel, and one transaction closes and opens them. Without the JDBC `url`
+    of an empty database it uses one inside this process, which only a local master can reach.
+    """
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.lake("silver_customers", "job_watermarks")
+    warehouse = Warehouse(lake, url or in_memory_database(spark))
+    warehouse.fill_dimension(snapshot.read("customer_dim"))
+    warehouse.merge_dimension(RUN_TIME)
+    return warehouse.dimension().read()
+
+
+def silver_plain_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """What any Parquet reader counts in silver after a crash, a load, a compaction and a rebuild.
+
+    It shows on real storage that the folder never holds a failed or a replaced write.
+    """
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.lake("bronze_transactions", "silver_transactions", "job_watermarks")
+    lake.silver(TRANSACTIONS).create()
+    return drills.plain_folder_drill(lake, RUN_TIME)
+
+
 def silver_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """What each attempt of a crashed and restarted transaction load logged and left in silver.
 
@@ -122,6 +164,7 @@ def dimension_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     It shows on real storage that nobody sees a version closed without its successor.
     """
     lake = Snapshot(spark, folder).lake("silver_customers", "customer_dim", "job_watermarks")
+    lake.dimension.create()
     return drills.dimension_restart_drill(lake, RUN_TIME)
 
 
@@ -144,12 +187,22 @@ def quarantine_customers(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.mark_superseded(quarantined, lake.bronze(CUSTOMERS))
 
 
+def readmit_quarantined_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each rejected transaction that lacks only its customer.
+
+    Where silver knows one holder of the account, the transaction is loaded under that customer.
+    """
+    lake = Snapshot(spark, folder).lake("bronze_transactions", "silver_transactions")
+    return readmission.readmit_transactions(lake, RUN_TIME)
+
+
 def rebuild_silver_days(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and amounts per silver day after rebuilding the days that bronze still holds.
 
     A rebuild heals lost and doubled rows. Days that bronze no longer has cannot be redone and stay.
     """
     lake = Snapshot(spark, folder).lake("bronze_transactions", "silver_transactions")
+    lake.silver(TRANSACTIONS).create()
     days = upkeep.rebuild_silver(lake, TRANSACTIONS, RUN_TIME)
     return upkeep.day_totals(lake.silver(TRANSACTIONS).read(), days)
 
@@ -160,6 +213,7 @@ def compact_silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     Appending leaves small files and replays behind; each id keeps only its first load.
     """
     lake = Snapshot(spark, folder).lake("silver_transactions")
+    lake.silver(TRANSACTIONS).create()
     upkeep.compact_silver(lake, TRANSACTIONS)
     return lake.silver(TRANSACTIONS).read()
 

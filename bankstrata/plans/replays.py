@@ -33,9 +33,9 @@ class ReplayScreen:
 
     def refresh(self) -> None:
         """Add the ids loaded since the last refresh. A full filter is rebuilt at a larger size."""
-        silver, table = self.lake.silver(TRANSACTIONS).pinned(), self.table.pinned()
+        silver, table = self.lake.silver(TRANSACTIONS), self.table
         notes = table.notes()
-        loaded = silver.read(after=from_text(notes.get("through")))
+        loaded = silver.loaded_after(from_text(notes.get("through")))
         added, newest = loaded.agg(F.count("*"), F.max("processed_timestamp")).first()
         if notes and not added:
             return
@@ -50,7 +50,7 @@ class ReplayScreen:
 
     def check(self, arrivals: DataFrame) -> DataFrame:
         """Each distinct id with `maybe_loaded`; only those marked need an exact look in silver."""
-        table = self.table.pinned()
+        table = self.table
         ids = arrivals.select(*TRANSACTIONS.key).dropna().distinct()
         layout = BloomLayout(table.notes()["capacity"])
         return layout.probe(ids, TRANSACTIONS.key, table.read(), "maybe_loaded")

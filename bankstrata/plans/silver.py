@@ -27,9 +27,9 @@ def first_valid_arrivals(bronze: DataFrame, feed: Feed) -> DataFrame:
     return earliest_per_key(bronze.where(passes(feed.rules)), feed.key, "ingestion_time")
 
 
-def with_lineage(rows: DataFrame, run_time: datetime) -> DataFrame:
+def with_lineage(rows: DataFrame, run_time: datetime, source: str = SOURCE_LAYER) -> DataFrame:
     return rows.withColumns(
-        {"processed_timestamp": instant(run_time), "source_layer": F.lit(SOURCE_LAYER)}
+        {"processed_timestamp": instant(run_time), "source_layer": F.lit(source)}
     )
 
 
@@ -40,11 +40,12 @@ def load_silver(lake: Lake, feed: Feed, run_time: datetime, only_unseen: bool =
     that an earlier run loaded is loaded again unless `only_unseen`, which counts it as a duplicate.
 
     The rows are committed together with a receipt. If a run dies before its watermark moves, the
-    next one finds the receipt, takes over its counts and loads only what has arrived since.
+    next one finds the receipt, takes over its counts and loads only what has arrived since. A run
+    that has rows to add fails unless `run_time` is later than that of every load before.
     """
 
     def load(progress: Progress) -> Load:
-        silver = lake.silver(feed).pinned()
+        silver = lake.silver(feed)
         interrupted = _interrupted_load(silver.notes(), progress)
         increment = lake.bronze(feed, after=interrupted.through or progress.watermark)
         read, valid, oldest, through = increment.agg(
@@ -59,6 +60,7 @@ def load_silver(lake: Lake, feed: Feed, run_time: datetime, only_unseen: bool =
 
         if not valid:
             return outcome(0)
+        silver.require_new(run_time)
         rows = first_valid_arrivals(increment, feed)
         if only_unseen:
             loaded = narrow_to_keys(silver.read(), increment, feed.key, read)

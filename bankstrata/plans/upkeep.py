@@ -16,22 +16,25 @@ from bankstrata.schemas import DATE_PARTS
 
 def compact_silver(lake: Lake, feed: Feed) -> None:
     """Rewrite silver into few files, keeping each event only as it was first loaded."""
-    lake.silver(feed).rewrite(lambda rows: first_per_key(rows, feed.key, ["processed_timestamp"]))
+    silver = lake.silver(feed)
+    silver.replace(first_per_key(silver.read(), feed.key, ["processed_timestamp"]))
 
 
 def rebuild_silver(lake: Lake, feed: Feed, run_time: datetime) -> list[str]:
     """Replace every silver day that bronze still holds, and return these days as `y-m-d` text.
 
     Other days stay as they are, and events found in them are not loaded again. The feed's
-    watermark moves up to the newest bronze row, or the next load would repeat the backlog.
+    watermark moves up to the newest bronze row, or the next load would repeat the backlog. Like a
+    load, a rebuild fails unless `run_time` is later than that of every load before.
     """
-    bronze, silver = lake.bronze(feed), lake.silver(feed).pinned()
+    bronze, silver = lake.bronze(feed), lake.silver(feed)
     newest_per_day = dict(bronze.groupBy(_day()).agg(F.max("ingestion_time")).collect())
     if not newest_per_day:
         return []
+    silver.require_new(run_time)
     days = sorted(newest_per_day)
     in_bronze = _day().isin(days)
-    kept = silver.read().where(~in_bronze)
+    kept = silver.read(~in_bronze)
     rebuilt = without_keys(first_valid_arrivals(bronze, feed), kept, feed.key)
     silver.replace_where(in_bronze, with_lineage(rebuilt, run_time), rebuild_note(silver))
     watermark = lake.control.progress(feed.load_job).watermark or datetime.min

@@ -1,5 +1,8 @@
 """The few file operations that Spark has no API for, on any file system that Spark can read."""
 
+import time
+from collections.abc import Iterable, Iterator
+from datetime import timedelta
 from threading import Lock
 from uuid import uuid4
 
@@ -8,23 +11,36 @@ from pyspark.sql import SparkSession
 # Some file systems rename over an existing file. This at least keeps one process's threads apart.
 _RENAMING = Lock()
 
+# Parquet readers pass over names that start like this.
+HIDDEN = ("_", ".")
+
 
 class Folder:
     """A folder named by a path or URI. Credentials come from the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def subfolder(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
-    def make(self) -> None:
-        self._fs.mkdirs(self._child(""))
+    def age(self, name: str) -> timedelta | None:
+        """The time since a file was written, or None if there is none."""
+        found = self._fs.globStatus(self._child(name))
+        return timedelta(0, time.time() - found[0].getModificationTime() / 1000) if found else None
+
+    def make(self, name: str = "") -> None:
+        self._fs.mkdirs(self._child(name))
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to the folder and sorted."""
@@ -32,6 +48,30 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern)) or []
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
+    def entries(self) -> list[str]:
+        """The files and subfolders that a Parquet reader would look at."""
+        return [name for name in self.glob("*") if not name.startswith(HIDDEN)]
+
+    def data_files(self, name: str) -> Iterator[str]:
+        """The names of the files at any depth of a subfolder, but for hidden ones."""
+        for found in self._fs.globStatus(self._child(f"{name}/*")) or []:
+            entry = found.getPath().getName()
+            if found.isDirectory():
+                yield from self.data_files(f"{name}/{entry}")
+            elif not entry.startswith(HIDDEN):
+                yield entry
+
+    def move(self, names: Iterable[str], target: "Folder") -> None:
+        """Rename those of the paths that exist into `target`, merging subfolders that it has."""
+        target.make()
+        for name in filter(self.exists, names):
+            if target.exists(name):
+                self.move(self.glob(f"{name}/*"), target)
+                continue
+            target.make(name.rpartition("/")[0])
+            if not self._fs.rename(self._child(name), target._child(name)):
+                raise OSError(f"Could not move {self.path}/{name} to {target.path}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -39,29 +79,39 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole or not at all; return False if the name is already taken."""
-        draft = self._child(f".draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._fs.create(self._child(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole or not at all; return False if the name is already taken."""
+        draft = f".draft-{uuid4().hex}"
+        self.write_text(draft, text)
         with _RENAMING:
-            if not self.exists(name) and self._fs.rename(draft, self._child(name)):
+            if not self.exists(name) and self._fs.rename(self._child(draft), self._child(name)):
                 return True
-        self._fs.delete(draft, False)
+        self._fs.delete(self._child(draft), False)
         return False
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder that goes when it is discarded or the application ends."""
+class OwnFolder(Folder):
+    """A folder under a new, unique name. Only such a folder can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
-        self.make()
-        self._fs.deleteOnExit(self._child(""))
 
     def discard(self) -> None:
         self._fs.cancelDeleteOnExit(self._child(""))
         self._fs.delete(self._child(""), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that goes when it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
+        self.make()
+        self._fs.deleteOnExit(self._child(""))

@@ -1,32 +1,33 @@
-"""Parquet folders that are written whole or not at all.
+"""Plain Parquet folders that are written whole or not at all.
 
-Plain Parquet cannot replace rows in one step, nor store rows together with a job's progress. So
-every write goes to a new folder, and one small manifest then names the folders that readers open:
+Rows are staged beside the table and then published by renaming, so the table's folder only ever
+holds committed rows, and any Parquet reader can use it:
 
-    <table>/write_id=<id>/[year=.../month=.../day=.../]*.parquet
-    <table>/_manifests/<version>.json      those folders, and the writer's notes
+    <area>/<table>/[year=.../month=.../day=.../]*.parquet
+    <area>/<table>/_receipt.json              what writers have noted together with their rows
+    <area>/_work/<table>/<write>/staged       rows on their way in
+    <area>/_work/<table>/<write>/replaced     the rows that they displaced
+    <area>/_work/<table>/publishing.json      the renames in progress
 
-A job that dies before its manifest exists has changed nothing that a reader can see. Nothing is
-overwritten or deleted; `unused_folders` tells what a retention policy may expire.
+A job that dies before `publishing.json` exists has changed nothing. If it dies later, the next job
+to open the table finishes the renames. What earlier runs wrote is set aside and never deleted;
+`unused_folders` tells a retention policy where it lies.
 """
 
-import bisect
-import dataclasses
 import json
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
-from functools import reduce
+from datetime import timedelta
+from functools import cached_property
 from types import MappingProxyType
-from typing import Any
-from uuid import uuid4
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bankstrata.functions.times import from_text, instant, to_text
-from bankstrata.sources.files import Folder
+from bankstrata.sources.files import Folder, OwnFolder
 from bankstrata.sources.literals import literal_rows, no_rows
 
 Notes = Mapping[str, Any]
@@ -34,243 +35,179 @@ NotesOfWrite = Notes | Callable[["Write"], Notes]
 
 NO_NOTES: Notes = MappingProxyType({})
 
-# Folder names tell appends, which may be small, from the results of rewriting.
-APPENDED, REWRITTEN = "write_id=a", "write_id=r"
-APPENDS_PER_GATHER = 100
+RECEIPT, PUBLISHING = "_receipt.json", "publishing.json"
 
+# Renames that began this long ago are taken to have lost their writer.
+ABANDONED_AFTER = timedelta(minutes=5)
 
-class ConcurrentWrite(RuntimeError):
-    """Another writer changed the table first; nothing of this write is visible."""
 
+class Write(NamedTuple):
+    """How many rows were written, and the table's `measures` of them."""
 
-@dataclass(frozen=True)
-class Manifest:
-    """A table's content. `folders` maps each folder to the newest time in it, where known."""
-
-    version: int = 0
-    schema: dict | None = None
-    folders: dict[str, str | None] = field(default_factory=dict)
-    adopted: list[str] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def write_folders(self) -> set[str]:
-        return {folder.split("/")[0] for folder in self.folders}
-
-
-@dataclass(frozen=True)
-class Write:
-    """Rows that have been written to their folder."""
-
-    folder: str
-    schema: StructType
     rows: int
-    oldest: datetime | None = None
-    newest: datetime | None = None
+    figures: Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path`, for one writer at a time; a second one gets `ConcurrentWrite`.
+    """A table at `path`. Only one job at a time may replace a partition or leave notes.
 
-    Without a declared `schema` it has the columns of the rows last written. `time_column` lets
-    readers skip whole folders that hold nothing new. `rebalance` gathers each partition's rows
-    into a few large files; Spark splits a partition that is too large for one task. The `notes`
-    of a write may be given as a function of the finished write.
+    Without a declared `schema` it has the columns of its files. `derived` gives the SQL of
+    partition columns that only the folder names hold. `rebalance` gathers each partition's rows
+    into a few large files; Spark splits a partition that is too large for one task. `measures` are
+    aggregates taken of every write, whose `notes` may be a function of them. Until its first write
+    the table consists of the Parquet data at `starting_rows`, which is never changed.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
-    time_column: str | None = None
+    derived: Mapping[str, str] = field(default_factory=dict)
     rebalance: bool = False
-    pin: Manifest | None = None
-
-    def pinned(self) -> "Table":
-        """The table as it is now, for a job whose one write depends on what it has read.
-
-        Reads keep showing this content, and the write fails if anybody else has written since.
-        """
-        return dataclasses.replace(self, pin=self._manifest())
+    measures: Sequence[str] = ()
+    starting_rows: str | None = None
+    _own_jobs: set[str] = field(default_factory=set, repr=False, compare=False)
 
     def exists(self) -> bool:
-        return self.version() > 0
-
-    def version(self) -> int:
-        """The newest manifest's number. Numbers have no gaps, so a few probes replace a listing."""
-        if self.pin:
-            return self.pin.version
-        manifests = self._manifests()
-
-        def missing(version: int) -> bool:
-            return not manifests.exists(_file_name(version))
-
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
+        return self._settled().exists()
 
     def notes(self) -> Notes:
         """What writers have stored together with their rows, such as the last micro-batch."""
-        return self._manifest().notes
+        folder = self._settled()
+        return json.loads(folder.read_text(RECEIPT)) if folder.exists(RECEIPT) else NO_NOTES
 
-    def read(self, after: datetime | None = None) -> DataFrame:
-        """The table's rows, or only those whose `time_column` is strictly after `after`."""
-        return self._read(self._manifest(), after)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows, or those that meet a condition, which may name derived partition columns.
 
-    def added_since(self, version: int) -> DataFrame:
-        """The table's rows that were written after it had the given version."""
-        earlier, latest = self._at(version).write_folders, self._manifest()
-        added = {name: None for name in latest.folders if name.split("/")[0] not in earlier}
-        return self._read(Manifest(schema=latest.schema, folders=added))
+        They can be read until their partitions are replaced; after that Spark fails on them.
+        """
+        reader = self.spark.read
+        if self.exists():
+            typed = reader.schema(self._stored_schema) if self.schema else reader
+            rows = typed.parquet(self.path)
+        elif self.starting_rows:
+            rows = self._with_derived(reader.schema(self.schema).parquet(self.starting_rows))
+        elif self.schema:
+            rows = no_rows(self.spark, self._stored_schema)
+        else:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        rows = rows if where is None else rows.where(where)
+        return rows.selectExpr(*self.schema.names) if self.schema else rows
 
     def create(self) -> None:
-        """Create the table, empty and with its declared columns, unless it exists."""
+        """Create the table's folder, with its starting rows if it has any, unless it exists."""
         if not self.exists():
-            self._store(Manifest(schema=self.schema.jsonValue()))
-
-    def adopt(self, path: str) -> None:
-        """Make existing Parquet data part of the table without copying or ever changing it."""
-        base = self._manifest()
-        adopted = sorted({*base.adopted, path})
-        self._store(dataclasses.replace(base, schema=self.schema.jsonValue(), adopted=adopted))
+            work, _ = self._stage(self.read())
+            self._publish(work, [], NO_NOTES)
 
     def append(self, rows: DataFrame, notes: NotesOfWrite = NO_NOTES) -> Write:
         """Add rows."""
-        base = self._manifest()
-        return self._commit(base, self._write(rows, APPENDED), notes)
+        if self.starting_rows:
+            self.create()
+        return self._write(rows, [], notes)
 
     def replace(self, rows: DataFrame, notes: NotesOfWrite = NO_NOTES) -> Write:
         """Replace all rows. `rows` may be computed from the table itself."""
-        emptied = dataclasses.replace(self._manifest(), folders={}, adopted=[])
-        return self._commit(emptied, self._write(rows), notes)
-
-    def rewrite(
-        self, transform: Callable[[DataFrame], DataFrame], notes: NotesOfWrite = NO_NOTES
-    ) -> Write:
-        """Replace all rows by a function of them."""
-        table = self.pinned()
-        return table.replace(transform(table.read()), notes)
+        return self._write(rows, self._settled().entries(), notes)
 
     def replace_where(
         self, outdated: Column, rows: DataFrame, notes: NotesOfWrite = NO_NOTES
     ) -> Write:
-        """In one step, drop the partitions whose columns make them `outdated` and add `rows`.
-
-        The other partitions keep their files. Only adopted rows are copied along, this once.
-        """
-        base = self._manifest()
-        if base.adopted:
-            staying = self._read(Manifest(adopted=base.adopted)).where(~outdated.eqNullSafe(True))
+        """In one step, drop the partitions whose columns make them `outdated` and add `rows`."""
+        if self.starting_rows and not self.exists():
+            staying = self.read(~outdated.eqNullSafe(True))
             rows = staying.union(rows.select(*staying.columns))
-        kept = dataclasses.replace(base, folders=self._folders_without(base, outdated), adopted=[])
-        return self._commit(kept, self._write(rows), notes)
-
-    def gather(self, appends: int = APPENDS_PER_GATHER) -> None:
-        """Rewrite the latest appends as one folder of large files, once there are that many."""
-        base = self._manifest()
-        small = {name: None for name in base.folders if name.startswith(APPENDED)}
-        if len(small) >= appends:
-            kept = {name: newest for name, newest in base.folders.items() if name not in small}
-            rows = self._read(Manifest(schema=base.schema, folders=small))
-            write = dataclasses.replace(self, rebalance=True)._write(rows)
-            self._commit(dataclasses.replace(base, folders=kept), write, NO_NOTES)
+        return self._write(rows, self._partitions(outdated), notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced, failed or still running writes, which no new reader will open."""
-        manifest, root = self._manifest(), Folder(self.spark, self.path)
-        partly_used = (name.split("/") for name in manifest.folders if "/" in name)
-        patterns = {"write_id=*", *(top + "/*=*" * len(below) for top, *below in partly_used)}
-        written = {folder for pattern in patterns for folder in root.glob(pattern)}
-        unused = written - manifest.write_folders - manifest.folders.keys()
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
-
-    def _read(self, manifest: Manifest, after: datetime | None = None) -> DataFrame:
-        if self.schema is None and manifest.schema is None:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = self.schema or StructType.fromJson(manifest.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for folder, newest in manifest.folders.items()
-            if after is None or newest is None or from_text(newest) > after
-        ]
-        parts = [self.spark.read.schema(schema).parquet(path) for path in manifest.adopted]
-        if paths:
-            parts.append(self.spark.read.load(paths, "parquet", schema, basePath=self.path))
-        if not parts:
-            return no_rows(self.spark, schema)
-        rows = reduce(DataFrame.union, (part.selectExpr(*schema.names) for part in parts))
-        return rows if after is None else rows.where(F.col(self.time_column) > instant(after))
-
-    def _write(self, rows: DataFrame, prefix: str = REWRITTEN) -> Write:
-        folder = prefix + uuid4().hex
+        """Folders of replaced rows and of failed or still running writes."""
+        self._settled()
+        return [f"{self._work.path}/{name}" for name in self._work.entries()]
+
+    def _standing_notes(self, write: Write) -> Notes:
+        """What a kind of table notes about every write, whichever job makes it."""
+        return NO_NOTES
+
+    def _write(self, rows: DataFrame, outdated: list[str], notes: NotesOfWrite) -> Write:
+        work, write = self._stage(rows)
+        if not write.rows and not outdated and self.exists():
+            work.discard()
+        given = notes(write) if callable(notes) else notes
+        self._publish(work, outdated, {**self._standing_notes(write), **given})
+        return write
+
+    def _stage(self, rows: DataFrame) -> tuple[OwnFolder, Write]:
         if self.schema:
-            rows = rows.selectExpr(*self.schema.names).to(self.schema)
+            rows = self._with_derived(rows.selectExpr(*self.schema.names).to(self.schema))
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        measures = ["count(*) AS rows"]
-        if self.time_column:
-            measures += [f"min({self.time_column}) AS oldest", f"max({self.time_column}) AS newest"]
-        measured = Observation()
-        writer = rows.observe(measured, *map(F.expr, measures)).write
-        writer.parquet(f"{self.path}/{folder}", partitionBy=list(self.partition_by))
-        return Write(folder, rows.schema, **measured.get)
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        levels_below = len(self.partition_by) - folder.count("/")
-        if not levels_below:
-            return [folder]
-        return Folder(self.spark, self.path).glob(folder + "/*=*" * levels_below)
-
-    def _folders_without(self, manifest: Manifest, outdated: Column) -> dict[str, str | None]:
-        """Each folder itself if all its partitions stay, else those of them that do."""
-        if not manifest.folders:
-            return {}
-        partitions = {folder: self._partitions_in(folder) for folder in manifest.folders}
-        records = ({"_path": path} for paths in partitions.values() for path in paths)
-        levels = F.str_to_map("_path", F.lit("/"), F.lit("="))
-        described = literal_rows(self.spark, records, "_path string").withColumns(
-            {name: levels[name].try_cast(self.schema[name].dataType) for name in self.partition_by}
-        )
-        dropped = {row["_path"] for row in described.where(outdated).collect()}
-        return {
-            part: newest
-            for folder, newest in manifest.folders.items()
-            for part in ([folder] if dropped.isdisjoint(partitions[folder]) else partitions[folder])
-            if part not in dropped
-        }
-
-    def _commit(self, kept: Manifest, write: Write, notes: NotesOfWrite) -> Write:
-        """Make the table consist of what is `kept` of its last version, and of `write`."""
-        added = {write.folder: to_text(write.newest)} if write.rows else {}
-        self._store(
-            dataclasses.replace(
-                kept,
-                schema=write.schema.jsonValue(),
-                folders=kept.folders | added,
-                notes={**kept.notes, **(notes(write) if callable(notes) else notes)},
-            )
-        )
-        return write
-
-    def _store(self, changed: Manifest) -> None:
-        manifest = dataclasses.replace(changed, version=changed.version + 1)
-        content = json.dumps(dataclasses.asdict(manifest))
-        if not self._manifests().create_text(_file_name(manifest.version), content):
-            raise ConcurrentWrite(f"{self.path} changed while it was being written")
-
-    def _manifest(self) -> Manifest:
-        return self.pin or self._at(self.version())
-
-    def _at(self, version: int) -> Manifest:
-        if version == 0:
-            return Manifest()
-        return Manifest(**json.loads(self._manifests().read_text(_file_name(version))))
-
-    def _manifests(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_manifests")
-
-
-def _file_name(version: int) -> str:
-    return f"{version:012}.json"
+        work, measured = OwnFolder(self.spark, self._work.path, "write"), Observation()
+        observed = rows.observe(measured, *map(F.expr, ("count(*) AS rows", *self.measures)))
+        observed.write.parquet(f"{work.path}/staged", partitionBy=list(self.partition_by))
+        figures = measured.get
+        return work, Write(figures["rows"], figures)
+
+    def _publish(self, work: OwnFolder, outdated: list[str], notes: Notes) -> None:
+        self._own_jobs.update(self._jobs_behind(work, "staged"))
+        receipt = {**self.notes(), **notes} if notes else None
+        plan = {"write": work.name, "outdated": outdated, "receipt": receipt}
+        while not self._work.create_text(PUBLISHING, json.dumps(plan)):
+            self._settled()
+        self._rename(**plan)
+        # A stream replaces its own files in every micro-batch, and those need not pile up.
+        if self._jobs_behind(work, "replaced") <= self._own_jobs:
+            work.discard()
+
+    def _rename(self, write: str, outdated: list[str], receipt: Notes | None) -> None:
+        """Carry out a publication. Starting it again after a stop at any point is safe."""
+        work = self._work.subfolder(write)
+        if outdated and not work.exists("cleared"):
+            self._folder.move(outdated, work.subfolder("replaced"))
+            work.subfolder("cleared").make()
+        staged = work.subfolder("staged")
+        staged.move(staged.entries(), self._folder)
+        if receipt:
+            self._folder.write_text(RECEIPT, json.dumps(receipt))
+        self._work.move([PUBLISHING], work)
+
+    def _settled(self) -> Folder:
+        """The table's folder, once no publication is under way."""
+        while (age := self._work.age(PUBLISHING)) is not None:
+            if age < ABANDONED_AFTER:
+                time.sleep(0.05)
+            else:
+                self._rename(**json.loads(self._work.read_text(PUBLISHING)))
+        return self._folder
+
+    def _partitions(self, condition: Column) -> list[str]:
+        paths = self._settled().glob("/".join("*=*" for _ in self.partition_by))
+        if not paths:
+            return []
+        levels, types = F.str_to_map("_path", F.lit("/"), F.lit("=")), self._stored_schema
+        values = {name: levels[name].try_cast(types[name].dataType) for name in self.partition_by}
+        listed = literal_rows(self.spark, ({"_path": path} for path in paths), "_path string")
+        return [row["_path"] for row in listed.withColumns(values).where(condition).collect()]
+
+    def _jobs_behind(self, work: Folder, subfolder: str) -> set[str]:
+        """The ids that Spark's writes gave to these files, `part-<task>-<id>...`."""
+        return {name.split("-", 2)[-1][:36] for name in work.data_files(subfolder)}
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        added = [f"{sql} AS {name}" for name, sql in self.derived.items()]
+        return rows.selectExpr("*", *added) if added else rows
+
+    @cached_property
+    def _stored_schema(self) -> StructType:
+        if not self.derived:
+            return self.schema
+        return self._with_derived(no_rows(self.spark, self.schema)).schema
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
+    def _work(self) -> Folder:
+        area, _, name = self.path.rpartition("/")
+        return Folder(self.spark, f"{area}/_work/{name}")

@@ -4,12 +4,13 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstrata.functions.times import from_epoch_micros
+from bankstrata.functions.times import from_epoch_micros, instant
 from bankstrata.schemas import MESSAGE
 from bankstrata.sources.files import Folder
 
@@ -96,12 +97,22 @@ class FolderTopic:
         """Add messages, with their positions and times, to the folder."""
         messages.select(*MESSAGE.names).write.mode("append").parquet(self.path)
 
-    def _is_past_start(self, spark: SparkSession, checkpoint: str) -> Column:
-        """Whether a message came after the consumer first attached; that position is kept."""
+    def attach(self, spark: SparkSession, checkpoint: str, at: datetime | None = None) -> None:
+        """Store where a live consumer starts: after the newest offsets, now or before `at`.
+
+        A consumer that has a start position keeps it.
+        """
         consumer = Folder(spark, checkpoint)
         if not consumer.exists(START_POSITION_FILE):
-            newest = self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset")).collect()
+            sent = self.read(spark)
+            earlier = sent if at is None else sent.where(F.col("msg_timestamp") < instant(at))
+            newest = earlier.groupBy("msg_partition").agg(F.max("msg_offset")).collect()
             consumer.create_text(START_POSITION_FILE, json.dumps(dict(map(tuple, newest))))
+
+    def _is_past_start(self, spark: SparkSession, checkpoint: str) -> Column:
+        """Whether a message came after the consumer first attached."""
+        self.attach(spark, checkpoint)
+        consumer = Folder(spark, checkpoint)
         start = F.from_json(F.lit(consumer.read_text(START_POSITION_FILE)), "map<string,bigint>")
         last_skipped = F.try_element_at(start, F.col("msg_partition").cast("string"))
         return last_skipped.isNull() | (F.col("msg_offset") > last_skipped)

@@ -13,18 +13,21 @@ from bankstrata.lake import Lake
 from bankstrata.operators.joins import lookup
 from bankstrata.operators.timeline import highest, total
 from bankstrata.operators.trailing import trailing
+from bankstrata.schemas import ARRIVAL_ORDER
 from bankstrata.sources.scratch import materialize
 from bankstrata.sources.table import Notes
 from bankstrata.sources.topics import Topic
 from bankstrata.streaming.events import (
+    TIMED_KEY,
     customer_updates,
     first_arrivals,
     is_timely,
+    mark_new_keys,
     timely_transactions,
     transaction_events,
 )
 from bankstrata.streaming.revisions import LiveRule, keep_alerts
-from bankstrata.streaming.sinks import LiveTable, appending_to, to_table
+from bankstrata.streaming.sinks import LiveTable, to_table
 
 HIGH_RISK_AMOUNT_LIMIT = 10_000
 WINDOW_STEP = timedelta(minutes=5)
@@ -38,15 +41,15 @@ def high_value_alerts(lake: Lake, topic: Topic, every: str | None = None) -> Liv
     """Alert on amounts above the customer's limit, by the profile current at their arrival."""
     checkpoint = lake.checkpoint("high_value")
     events = transaction_events(topic.stream(lake.spark, checkpoint))
-    firsts = first_arrivals(events, TRANSACTIONS.key, ["customer_id", "event_time", "amount"])
-    table = lake.table("alerts/high_value", HIGH_VALUE_ALERTS, time_column="event_time")
+    spent = events.select(*TRANSACTIONS.key, "customer_id", "event_time", "amount", *ARRIVAL_ORDER)
+    table = lake.table("alerts/high_value", HIGH_VALUE_ALERTS, rebalance=True)
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
-        large = materialize(batch, lake.spark)
-        appending_to(table)(_over_limit(large, lake.dimension.read()), receipt)
+        firsts = first_arrivals(batch, TRANSACTIONS.key)
+        large = materialize(firsts.where(F.col("amount") > HIGH_RISK_AMOUNT_LIMIT), lake.spark)
+        table.append(_over_limit(large, lake.dimension.read()), receipt)
 
-    candidates = firsts.where(F.col("amount") > HIGH_RISK_AMOUNT_LIMIT)
-    return to_table(candidates, table, merge, checkpoint, every)
+    return to_table(mark_new_keys(spent, TRANSACTIONS.key), table, merge, checkpoint, every)
 
 
 def velocity_alerts(lake: Lake, topic: Topic, every: str | None = None) -> LiveTable:
@@ -70,7 +73,8 @@ def after_update_alerts(
     updated = (
         customer_updates(customers.stream(lake.spark, f"{checkpoint}/updated"))
         .where(is_timely("update_time"))
-        .selectExpr("customer_id", "update_time AS event_time")
+        .withColumns({"updater": F.col("customer_id"), "event_time": F.col("update_time")})
+        .select("customer_id", "updater", "event_time", *ARRIVAL_ORDER)
     )
     events = spent.unionByName(updated, allowMissingColumns=True)
     return keep_alerts(lake, AFTER_UPDATE, events, every)
@@ -105,7 +109,7 @@ def _transactions_after_update(events: DataFrame) -> DataFrame:
     """Updates are the events without a transaction id. No transaction is paired with each."""
     is_update = F.col("transaction_id").isNull()
     counted = trailing(
-        events.distinct(),
+        events.drop("updater"),
         rules.by_customer(),
         AFTER_UPDATE_SPAN,
         last_update_time=highest(F.when(is_update, F.col("event_time"))),
@@ -137,4 +141,5 @@ AFTER_UPDATE = LiveRule(
     time="event_time",
     reach=AFTER_UPDATE_SPAN,
     evaluate=_transactions_after_update,
+    key=(*TIMED_KEY, "updater"),
 )

@@ -12,11 +12,11 @@ from bankstrata.operators.scd2 import chain
 from bankstrata.operators.timeline import highest, total
 from bankstrata.schemas import ARRIVAL_ORDER, PROFILE
 from bankstrata.sources.scratch import materialize
-from bankstrata.sources.table import Notes
+from bankstrata.sources.table import NO_NOTES, Notes
 from bankstrata.sources.topics import Topic
+from bankstrata.streaming.buckets import CustomerBuckets
 from bankstrata.streaming.events import customer_updates
 from bankstrata.streaming.sinks import LiveTable, to_table
-from bankstrata.streaming.upserts import Upserts
 
 _PROFILE = ", ".join(f"{name} string" for name in PROFILE.names)
 LIVE_DIMENSION = f"""{_PROFILE}, version_no bigint, effective_from timestamp_ntz,
@@ -33,21 +33,21 @@ def live_dimension(lake: Lake, topic: Topic, every: str | None = None) -> LiveTa
     """
     checkpoint = lake.checkpoint("live_customer_dim")
     updates = customer_updates(topic.stream(lake.spark, checkpoint)).dropna(subset="update_time")
-    table = lake.table("warehouse/live_customer_dim", LIVE_DIMENSION, ["is_current"])
-    closed_or_newer = [F.asc("is_current"), F.desc("update_time")]
-    versions = Upserts(table, ["customer_id", "version_no"], closed_or_newer)
+    versions = CustomerBuckets(lake, "warehouse/live_customer_dim", LIVE_DIMENSION, "is_current")
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
         without_repeats = first_per_key(batch, ["customer_id", "update_time"], ARRIVAL_ORDER)
         new = materialize(without_repeats, lake.spark)
-        # Of all rows that were stored as current, a customer's last one still is.
-        last_first = [F.desc("version_no"), F.desc("update_time")]
-        stored = CUSTOMER.current_of(table.read(), new)
-        current = first_per_key(stored, ["customer_id"], last_first)
-        versions.merge(_updated_versions(new, current), receipt)
+        outdated = F.col("is_current") & versions.touched_by(new)
+        current, others = (
+            lookup(versions.table.read(outdated), new.select("customer_id"), ["customer_id"], how)
+            for how in ("semi", "anti")
+        )
+        updated = _updated_versions(new, current).select(*others.columns)
+        versions.replace_where(outdated, others.union(updated), receipt)
 
-    live = to_table(updates, table, merge, checkpoint, every)
-    return LiveTable(live.queries, lambda: versions.read().drop("update_time"))
+    live = to_table(updates, versions.table, merge, checkpoint, every)
+    return LiveTable(live.queries, lambda: versions.table.read().drop("update_time"))
 
 
 def latest_profiles(lake: Lake, topic: Topic, every: str | None = None) -> LiveTable:
@@ -58,16 +58,22 @@ def latest_profiles(lake: Lake, topic: Topic, every: str | None = None) -> LiveT
     """
     checkpoint = lake.checkpoint("latest_profiles")
     updates = customer_updates(topic.stream(lake.spark, checkpoint))
-    table = lake.table("warehouse/latest_profiles", LATEST_PROFILES)
+    profiles = CustomerBuckets(lake, "warehouse/latest_profiles", LATEST_PROFILES)
     newest_first = [F.desc_nulls_last(name) for name in ("update_time", *ARRIVAL_ORDER)]
-    profiles = Upserts(table, ["customer_id"], newest_first)
-    if not table.exists():
+
+    def upsert(rows: DataFrame, receipt: Notes) -> None:
+        new = materialize(rows, lake.spark)
+        touched = profiles.touched_by(new)
+        both = profiles.table.read(touched).unionByName(new, allowMissingColumns=True)
+        profiles.replace_where(touched, first_per_key(both, ["customer_id"], newest_first), receipt)
+
+    if not profiles.table.exists():
         start = current_versions(lake.dimension.read())
-        profiles.merge(start.withColumn("origin", F.lit("dimension")))
+        upsert(start.withColumn("origin", F.lit("dimension")), NO_NOTES)
 
     streamed = updates.withColumn("origin", F.lit("stream"))
-    live = to_table(streamed, table, profiles.merge, checkpoint, every)
-    return LiveTable(live.queries, lambda: profiles.read().drop(*ARRIVAL_ORDER))
+    live = to_table(streamed, profiles.table, upsert, checkpoint, every)
+    return LiveTable(live.queries, lambda: profiles.table.read().drop(*ARRIVAL_ORDER))
 
 
 def _updated_versions(updates: DataFrame, current: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bankstrata.feeds import CUSTOMERS, TRANSACTIONS
 from bankstrata.functions.evaluation import computed_once
 from bankstrata.functions.payloads import with_event
-from bankstrata.functions.times import epoch_micros, parse_time
+from bankstrata.functions.times import parse_time
 from bankstrata.operators.quality import passes
 from bankstrata.schemas import ARRIVAL_ORDER, PROFILE
 from bankstrata.transactions import USABLE
@@ -17,8 +17,11 @@ from bankstrata.transactions import USABLE
 # Live rules ignore an event whose own time is further than this from its message's time.
 MAX_CLOCK_DIFFERENCE = timedelta(hours=24)
 
-# One event may be that much ahead and the next that much behind; the rest is for partition lag.
-DEDUP_HORIZON = 4 * MAX_CLOCK_DIFFERENCE
+# What makes two timely transactions the same event.
+TIMED_KEY = ("transaction_id", "event_time")
+
+# True in the rows that `mark_new_keys` adds, and null in the events.
+IS_MARK = "_is_new"
 
 
 def transaction_events(messages: DataFrame) -> DataFrame:
@@ -39,36 +42,43 @@ def is_timely(time: str) -> Column:
     return F.abs(F.col(time) - F.col("msg_timestamp")) <= F.lit(MAX_CLOCK_DIFFERENCE)
 
 
-def first_arrivals(events: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Emit `columns` of each key's first event in arrival order, once. Needs update mode.
+def timely_transactions(messages: DataFrame, *columns: str) -> DataFrame:
+    """The transactions whose own time is near their message's, with `columns` and their arrival."""
+    timely = transaction_events(messages).where(is_timely("event_time"))
+    return timely.select(*TIMED_KEY, "customer_id", *columns, *ARRIVAL_ORDER)
 
-    `dropDuplicates` would keep any one of the copies in a micro-batch, and send them all to one
-    task. An aggregate keeps the first and combines copies before the shuffle. It emits a key again
-    when a repeat arrives later, which shows in the key having been seen by two micro-batches.
+
+def mark_new_keys(
+    events: DataFrame, keys: Sequence[str], where: Column | str = "true"
+) -> DataFrame:
+    """A stream's events, and a mark for each key that a micro-batch is the first to bring.
+
+    Only events that meet `where` bring a key. The state holds nothing of them but their keys and
+    has no watermark, so a repeat is known however late it comes and no lagging partition is cut
+    off. A key is new if just one micro-batch has seen it. Needs update mode.
     """
-    row = F.struct(F.struct(*ARRIVAL_ORDER).alias("_arrival"), *columns)
-    return (
-        events.withColumn("_batch_time", F.current_timestamp())
+    # Events and marks both come out of this one shuffle, so the topic is read and parsed once.
+    shared = (
+        events.select(F.struct("*").alias("row"))
+        .repartition("row.msg_partition", "row.msg_offset")
+        .select(F.inline(F.array("row")))
+    )
+    marks = (
+        shared.where(where)
+        .withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(
-            F.min(row).alias("_first"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
-        )
-        .where("_is_new")
-        .select(*keys, *(f"_first.{name}" for name in columns))
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias(IS_MARK))
     )
+    return shared.unionByName(marks.where(IS_MARK), allowMissingColumns=True)
 
 
-def timely_transactions(messages: DataFrame, *columns: str) -> DataFrame:
-    """The first arrival of each timely transaction and event time, with `columns`.
+def first_arrivals(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of a micro-batch with marks, the first event in arrival order of each new key.
 
-    A repeat of a timely event cannot come much later, so a watermark bounds the stream's state.
+    `dropDuplicates` would keep any one of the copies in a micro-batch, and send them all to one
+    task. An aggregate keeps the first and combines copies before the shuffle.
     """
-    events = (
-        transaction_events(messages)
-        .where(is_timely("event_time"))
-        .withColumn("_instant", F.timestamp_micros(epoch_micros("event_time")))
-        .withWatermark("_instant", f"{DEDUP_HORIZON.total_seconds():.0f} seconds")
-    )
-    kept = ["event_time", "customer_id", *columns]
-    return first_arrivals(events, ["transaction_id", "_instant"], kept).drop("_instant")
+    others = [name for name in batch.columns if name not in (*keys, *ARRIVAL_ORDER, IS_MARK)]
+    event = F.when(F.col(IS_MARK).isNull(), F.struct(*ARRIVAL_ORDER, *others))
+    per_key = batch.groupBy(*keys).agg(F.min(event).alias("_first"), F.max(IS_MARK).alias(IS_MARK))
+    return per_key.where(IS_MARK).select(*keys, "_first.*")

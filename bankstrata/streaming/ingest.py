@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import CUSTOMERS, TRANSACTIONS, Feed
@@ -21,11 +21,13 @@ def to_bronze(messages: DataFrame, feed: Feed, broker_time: bool = False) -> Dat
     repeatable. Messages must then come in time order, or a silver load may pass over some.
     """
     stamp = F.col("msg_timestamp") if broker_time else utc_clock()
-    return (
-        with_event(messages, feed.event)
-        .select(*feed.event.names, stamp.alias("ingestion_time"))
-        .selectExpr("*", *(f"{part}(ingestion_time) AS {part}" for part in DATE_PARTS))
-    )
+    return ingested_at(with_event(messages, feed.event), stamp).select(*feed.bronze.names)
+
+
+def ingested_at(events: DataFrame, time: Column) -> DataFrame:
+    """Add the `ingestion_time` and the parts of its date."""
+    parts = (f"{part}(ingestion_time) AS {part}" for part in DATE_PARTS)
+    return events.withColumn("ingestion_time", time).selectExpr("*", *parts)
 
 
 def ingest(

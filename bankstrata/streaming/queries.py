@@ -1,11 +1,19 @@
 """The streaming jobs run over a snapshot's messages; each returns its table once they are done."""
 
+from contextlib import ExitStack
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankstrata.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
 from bankstrata.inputs import Snapshot
 from bankstrata.streaming import alerts, customers, ingest, transactions
 
+# When the consumers of a snapshot's topics were attached.
+ATTACH_TIME = datetime(2026, 2, 9)
+
 
 def ingest_transactions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze transactions: one row per message.
@@ -26,6 +34,28 @@ def ingest_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_into_lake(snapshot.lake(), CUSTOMERS, snapshot.topic(CUSTOMERS)).wait()
 
 
+def ingest_from_live_position(
+    spark: SparkSession, folder: str, attached: datetime = ATTACH_TIME
+) -> DataFrame:
+    """Both bronze tables, by `feed`, of consumers that began at the then newest offsets.
+
+    They run until they are stopped, here once they have caught up, and carry on past messages that
+    expire unread. That suits a feed whose past is not wanted or was loaded another way.
+    """
+    snapshot = Snapshot(spark, folder)
+    lake, jobs = snapshot.lake(), []
+    with ExitStack() as running:
+        for feed in FEEDS:
+            topic = replace(snapshot.topic(feed), live=True)
+            topic.attach(spark, lake.checkpoint(feed.topic), attached)
+            jobs.append(ingest.ingest_into_lake(lake, feed, topic, every="0 seconds"))
+            running.callback(jobs[-1].stop)
+        for job in jobs:
+            job.catch_up()
+    first, second = (lake.bronze(f).select(F.lit(f.name).alias("feed"), "*") for f in FEEDS)
+    return first.unionByName(second, allowMissingColumns=True)
+
+
 def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of both topics that are not one JSON object, byte for byte.
 

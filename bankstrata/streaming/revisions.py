@@ -5,17 +5,19 @@ a watermark would delay every alert by days. So events are logged, and each micr
 the rule again for just the customers and times that it touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.functions.times import date_of, from_text, to_text
 from bankstrata.lake import Lake
 from bankstrata.operators.joins import lookup
+from bankstrata.schemas import ARRIVAL_ORDER
+from bankstrata.sources.scratch import materialize
 from bankstrata.sources.table import Notes, Table
+from bankstrata.streaming.events import TIMED_KEY, first_arrivals, mark_new_keys
 from bankstrata.streaming.sinks import LiveTable, apply_once, to_table
 
 
@@ -23,7 +25,8 @@ from bankstrata.streaming.sinks import LiveTable, apply_once, to_table
 class LiveRule:
     """A batch rule, from events with `customer_id` and `event_time` to alerts with `columns`.
 
-    An alert must depend only on its customer's events within `reach` of its column `time`.
+    An alert must depend only on its customer's events within `reach` of its column `time`. Of
+    events with the same `key`, the rule sees the first to arrive.
     """
 
     name: str
@@ -31,29 +34,24 @@ class LiveRule:
     time: str
     reach: timedelta
     evaluate: Callable[[DataFrame], DataFrame]
+    key: Sequence[str] = TIMED_KEY
 
 
 def keep_alerts(lake: Lake, rule: LiveRule, events: DataFrame, every: str | None) -> LiveTable:
     """Keep the rule's alerts equal to what it gives over all the events streamed so far."""
-    log = lake.table(f"alerts/{rule.name}_events", events.schema, time_column="event_time")
-    alerts = lake.table(
-        f"alerts/{rule.name}", f"{rule.columns}, alert_date date", ["alert_date"], rebalance=True
-    )
-
-    def log_events(batch: DataFrame, receipt: Notes) -> None:
-        log.gather()
-        notes = {**receipt, "before": log.version()}
-        log.append(batch, lambda write: {**notes, "oldest": to_text(write.oldest)})
+    logged = events.drop(*ARRIVAL_ORDER).schema.toNullable()
+    log = lake.dated_table(f"alerts/{rule.name}_events", logged, "event_time")
+    alerts = lake.dated_table(f"alerts/{rule.name}", rule.columns, rule.time)
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
-        apply_once(batch, log, log_events, receipt)
-        logged = log.notes()
-        if logged["oldest"]:
-            new = log.added_since(logged["before"])
-            _revise(rule, alerts, log, new, from_text(logged["oldest"]), receipt)
+        new = materialize(first_arrivals(batch, rule.key), lake.spark)
+        oldest = new.agg(F.min("event_time")).first()[0]
+        if oldest is not None:
+            apply_once(new, log, log.append, receipt)
+            _revise(rule, alerts, log, new, oldest, receipt)
 
-    live = to_table(events, alerts, merge, lake.checkpoint(rule.name), every)
-    return LiveTable(live.queries, lambda: alerts.read().drop("alert_date"))
+    marked = mark_new_keys(events, rule.key)
+    return to_table(marked, alerts, merge, lake.checkpoint(rule.name), every)
 
 
 def _revise(
@@ -63,15 +61,14 @@ def _revise(
     touched = new.groupBy("customer_id").agg((F.min("event_time") - reach).alias("_revise_from"))
     is_revised = F.col(rule.time) >= F.col("_revise_from")
 
-    recent_events = log.read(after=oldest - 2 * rule.reach - timedelta.resolution)
+    recent_events = log.read(F.col("event_date") >= (oldest - 2 * rule.reach).date())
     context = lookup(recent_events, touched, ["customer_id"], "inner").where(
         F.col("event_time") >= F.col("_revise_from") - reach
     )
     evaluated = rule.evaluate(context.drop("_revise_from"))
     revised = lookup(evaluated, touched, ["customer_id"], "inner").where(is_revised)
 
-    is_recent = F.col("alert_date") >= (oldest - rule.reach).date()
-    recent_alerts = lookup(alerts.read().where(is_recent), touched, ["customer_id"])
+    is_recent = F.col("event_date") >= (oldest - rule.reach).date()
+    recent_alerts = lookup(alerts.read(is_recent), touched, ["customer_id"])
     unaffected = recent_alerts.where(~is_revised.eqNullSafe(True))
-    dated = revised.withColumn("alert_date", date_of(rule.time))
-    alerts.replace_where(is_recent, unaffected.unionByName(dated), receipt)
+    alerts.replace_where(is_recent, unaffected.unionByName(revised), receipt)

@@ -85,16 +85,6 @@ def to_table(
     return LiveTable([_start(rows.sparkSession, writer, checkpoint, every)], table.read)
 
 
-def appending_to(table: Table) -> Merge:
-    """A merge that adds each micro-batch to `table` and keeps its small files from piling up."""
-
-    def merge(batch: DataFrame, receipt: Notes) -> None:
-        table.gather()
-        table.append(batch, receipt)
-
-    return merge
-
-
 def apply_once(batch: DataFrame, table: Table, merge: Merge, receipt: Notes) -> None:
     """Merge a micro-batch into a table unless the table's notes say that it is already there."""
     last = table.notes()

@@ -7,55 +7,76 @@ from pyspark.sql import functions as F
 
 from bankstrata.feeds import TRANSACTIONS
 from bankstrata.functions.payloads import with_event
-from bankstrata.functions.times import date_of, truncate
+from bankstrata.functions.times import truncate, utc_now
 from bankstrata.lake import Lake
 from bankstrata.operators.joins import lookup
 from bankstrata.operators.quality import passes, rejected
 from bankstrata.operators.sessions import merge_sessions
+from bankstrata.plans.silver import with_lineage
+from bankstrata.schemas import ARRIVAL_ORDER
 from bankstrata.sources.scratch import materialize
 from bankstrata.sources.table import Notes
 from bankstrata.sources.topics import Topic
-from bankstrata.streaming.events import first_arrivals, timely_transactions, transaction_events
-from bankstrata.streaming.sinks import LiveTable, appending_to, to_folder, to_table
-from bankstrata.streaming.upserts import Upserts
+from bankstrata.streaming.events import (
+    IS_MARK,
+    TIMED_KEY,
+    first_arrivals,
+    mark_new_keys,
+    timely_transactions,
+    transaction_events,
+)
+from bankstrata.streaming.ingest import ingested_at
+from bankstrata.streaming.sinks import LiveTable, apply_once, to_table
 
 SESSION_GAP = timedelta(minutes=30)
 
 HOURLY_TOTALS = """hour_start timestamp_ntz, channel string, transactions bigint,
     total_amount double, max_amount double"""
 SESSIONS = """customer_id string, session_start timestamp_ntz, session_end timestamp_ntz,
-    transactions bigint, total_amount double, end_date date, batch_id bigint, absorbed boolean"""
+    transactions bigint, total_amount double"""
 
 
 def live_silver(lake: Lake, topic: Topic, every: str | None = None) -> LiveTable:
     """Append each transaction's first valid message to silver, and invalid ones to quarantine.
 
-    A repeat is recognised however late it comes, so the state has one entry per transaction.
+    It takes the place of ingestion and the batch load, and fills the silver table that reports
+    read. Rows are dated by their message, and each micro-batch counts as a load.
     """
-    checkpoint = lake.checkpoint("live_transactions")
+    checkpoint, key = lake.checkpoint("live_transactions"), TRANSACTIONS.key
     events = with_event(topic.stream(lake.spark, checkpoint), TRANSACTIONS.event)
-    valid = events.where(passes(TRANSACTIONS.rules))
-    fields = [name for name in TRANSACTIONS.event.names if name not in TRANSACTIONS.key]
-    firsts = first_arrivals(valid, TRANSACTIONS.key, [*fields, "msg_timestamp"])
-    table = lake.table("silver/live_transactions", firsts.schema, time_column="msg_timestamp")
-    silver = to_table(firsts, table, appending_to(table), checkpoint, every)
+    is_valid = passes(TRANSACTIONS.rules).eqNullSafe(True)
+    silver, quarantine = lake.silver(TRANSACTIONS), lake.table("quarantine/live_transactions")
 
-    invalid = rejected(events, TRANSACTIONS.rules)
-    path = lake.path("quarantine/live_transactions")
-    quarantine = to_folder(invalid, path, [], lake.checkpoint("invalid_transactions"), every)
-    return LiveTable([*silver.queries, *quarantine.queries], table.read)
+    def merge(batch: DataFrame, receipt: Notes) -> None:
+        rows, is_mark = materialize(batch, lake.spark), F.col(IS_MARK).isNotNull()
+        invalid = rejected(rows.where(~is_mark).drop(IS_MARK), TRANSACTIONS.rules)
+        apply_once(invalid.hint("rebalance"), quarantine, quarantine.append, receipt)
+        firsts, run_time = first_arrivals(rows.where(is_mark | is_valid), key), utc_now()
+        silver.require_new(run_time)
+        dated = ingested_at(firsts, F.col("msg_timestamp"))
+        silver.append(with_lineage(dated, run_time, source="topic"), receipt)
+
+    def read() -> DataFrame:
+        fields = TRANSACTIONS.event.names
+        return silver.read().selectExpr(*fields, "ingestion_time AS msg_timestamp")
+
+    # Only quarantine needs the raw payload.
+    light = events.withColumn("value", F.when(~is_valid, F.col("value")))
+    live = to_table(mark_new_keys(light, key, is_valid), silver, merge, checkpoint, every)
+    return LiveTable(live.queries, read)
 
 
 def hourly_totals(lake: Lake, topic: Topic, every: str | None = None) -> LiveTable:
     """Keep totals per hour of event time and channel; a late event corrects its own hour."""
     checkpoint = lake.checkpoint("hourly_totals")
     events = transaction_events(topic.stream(lake.spark, checkpoint))
-    firsts = first_arrivals(events, TRANSACTIONS.key, ["event_time", "channel", "amount"])
+    counted = events.select(*TRANSACTIONS.key, "event_time", "channel", "amount", *ARRIVAL_ORDER)
     table = lake.table("gold/hourly_totals", HOURLY_TOTALS)
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
         hour = truncate("event_time", timedelta(hours=1))
-        additions = batch.select(hour, "channel", F.lit(1), "amount", "amount")
+        firsts = first_arrivals(batch, TRANSACTIONS.key)
+        additions = firsts.select(hour, "channel", F.lit(1), "amount", "amount")
         totals = (
             table.read()
             .union(additions)
@@ -68,7 +89,7 @@ def hourly_totals(lake: Lake, topic: Topic, every: str | None = None) -> LiveTab
         )
         table.replace(totals, receipt)
 
-    return to_table(firsts, table, merge, checkpoint, every)
+    return to_table(mark_new_keys(counted, TRANSACTIONS.key), table, merge, checkpoint, every)
 
 
 def customer_sessions(
@@ -78,38 +99,30 @@ def customer_sessions(
 
     Spark's session windows show a session only after its watermark, here days later. Instead each
     micro-batch is merged with those sessions of its customers that end late enough to be affected.
-    They are marked as absorbed, and stay so unless a merged session has the same start.
+    The table is partitioned by the date on which sessions end, and earlier dates stay untouched.
     """
     checkpoint = lake.checkpoint("customer_sessions")
-    events = timely_transactions(topic.stream(lake.spark, checkpoint), "amount").selectExpr(
-        "customer_id",
-        "event_time AS session_start",
-        "event_time AS session_end",
-        "1L AS transactions",
-        "amount AS total_amount",
-    )
-    table = lake.table("gold/customer_sessions", SESSIONS, ["end_date"], rebalance=True)
-    latest_first = [F.desc("batch_id"), F.asc("absorbed")]
-    sessions = Upserts(table, ["customer_id", "session_start"], latest_first)
-
-    def standing(rows: DataFrame) -> DataFrame:
-        return rows.where("NOT absorbed").select(*events.columns)
+    events = timely_transactions(topic.stream(lake.spark, checkpoint), "amount")
+    table = lake.dated_table("gold/customer_sessions", SESSIONS, "session_end")
 
     def merge(batch: DataFrame, receipt: Notes) -> None:
-        new = materialize(batch, lake.spark)
+        new = materialize(first_arrivals(batch, TIMED_KEY), lake.spark).selectExpr(
+            "customer_id",
+            "event_time AS session_start",
+            "event_time AS session_end",
+            "1L AS transactions",
+            "amount AS total_amount",
+        )
         oldest = new.agg(F.min("session_start")).first()[0]
         if oldest is None:
             return
-        recent = table.read().where(F.col("end_date") >= (oldest - gap).date())
-        touched = lookup(recent, new.select("customer_id"), ["customer_id"], "semi")
-        stored = standing(sessions.newest(touched))
-        totals = ["transactions", "total_amount"]
-        merged = merge_sessions(stored.union(new), "customer_id", gap, totals)
-        changes = stored.selectExpr("*", "true AS absorbed").unionByName(
-            merged.selectExpr("*", "false AS absorbed")
+        is_recent = F.col("event_date") >= (oldest - gap).date()
+        touched, others = (
+            lookup(table.read(is_recent), new.select("customer_id"), ["customer_id"], how)
+            for how in ("semi", "anti")
         )
-        stamps = {"end_date": date_of("session_end"), "batch_id": F.lit(receipt["batch_id"])}
-        sessions.merge(changes.withColumns(stamps), receipt)
+        totals = ["transactions", "total_amount"]
+        merged = merge_sessions(touched.union(new), "customer_id", gap, totals)
+        table.replace_where(is_recent, others.unionByName(merged), receipt)
 
-    live = to_table(events, table, merge, checkpoint, every)
-    return LiveTable(live.queries, lambda: standing(sessions.read()))
+    return to_table(mark_new_keys(events, TIMED_KEY), table, merge, checkpoint, every)

@@ -7,17 +7,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bankstrata.inputs import SCHEMAS
 from bankstrata.plain_sql import expand
 
 
 def duck(folder: Path | str, statement: str) -> pa.Table:
     """Run a statement over a snapshot's tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 

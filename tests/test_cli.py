@@ -1,5 +1,8 @@
 """The command line, from topics to reports."""
 
+import math
+from pathlib import Path
+
 import pytest
 
 from bankstrata import cli
@@ -7,7 +10,17 @@ from bankstrata.catalog import all_queries
 from bankstrata.feeds import CUSTOMERS, TRANSACTIONS
 from bankstrata.sources.literals import literal_rows
 from bankstrata.sources.topics import FolderTopic
-from tests.build import LABELS, add_silver, add_updates, at, frame, messages, payment, update
+from tests.build import (
+    LABELS,
+    add_bronze,
+    add_silver,
+    add_updates,
+    at,
+    frame,
+    messages,
+    payment,
+    update,
+)
 from tests.compare import rows_of
 from tests.snapshots import loaded
 
@@ -28,6 +41,8 @@ def test_a_day_in_the_life_of_a_lake(spark, lake, run, tmp_path):
     run("run-feed", "customers", *topics, "--run-time", "2026-02-01")
     run("run-batch")
     run("quarantine-bronze", "transactions")
+    run("readmit-transactions")
+    run("catch-up-lake", *topics)
     run("add-missing-customers")
     run("refresh-gold")
     run("stream", "hourly-totals", *topics)
@@ -39,6 +54,7 @@ def test_a_day_in_the_life_of_a_lake(spark, lake, run, tmp_path):
     assert rows_of(facts, "transaction_id", "customer_sk") == [("T1", 1), ("T2", 2)]
     assert rows_of(lake.table("gold/customer_kpis").read(), "recency_days") == [(10,), (10,)]
     assert rows_of(lake.table("gold/hourly_totals").read(), "transactions") == [(2,)]
+    assert rows_of(lake.table("gold/daily_activity").read()) == [(at().date(), 2, 2, 20.0, 1)]
     assert lake.table("quarantine/transactions").read().count() == 1
     assert rows_of(spark.read.parquet(str(tmp_path / "backlog")), "waiting_rows") == [(0,)] * 3
 
@@ -59,7 +75,17 @@ def test_replaced_folders_are_listed_for_retention(lake, run, capsys):
     run("repair-dimension")
     run("unused-folders", "warehouse/customer_dim")
     (folder,) = capsys.readouterr().out.split()
-    assert all(folder in file for file in replaced)
+    set_aside = {file.name for file in Path(folder).rglob("*.parquet")}
+    assert set_aside == {Path(file).name for file in replaced}
+
+
+def test_the_strict_amount_rule_holds_in_quarantine_and_in_a_rebuild(lake, run):
+    add_bronze(lake, TRANSACTIONS, at(1), payment("T1"), payment("NAN", amount=math.nan))
+    for command in ("load-silver", "quarantine-bronze", "rebuild-silver"):
+        run(command, "transactions", "--finite-amounts")
+    assert rows_of(lake.silver(TRANSACTIONS).read(), "transaction_id") == [("T1",)]
+    quarantined = lake.table("quarantine/transactions").read()
+    assert rows_of(quarantined, "transaction_id", "reasons") == [("NAN", "amount_not_finite")]
 
 
 def test_a_backfill_keeps_a_version_per_run_and_refuses_to_run_twice(spark, lake, run, tmp_path):

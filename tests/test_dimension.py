@@ -1,5 +1,7 @@
 """Loading the type 2 dimension."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from bankstrata.feeds import CUSTOMERS, TRANSACTIONS
 from bankstrata.functions.times import instant
 from bankstrata.inputs import Snapshot
 from bankstrata.sources.scratch import materialize
-from bankstrata.sources.table import ConcurrentWrite
 from tests.build import add_silver, add_updates, at, payment, update
 from tests.compare import assert_same_rows, rows_of
 
@@ -69,10 +70,10 @@ def test_new_changed_unchanged_and_absent_customers_in_one_load(lake):
 
 def test_loading_the_same_updates_again_changes_nothing(lake):
     load(lake, 1, update("C1"))
-    before = lake.dimension.version()
+    before = lake.dimension.read().inputFiles()
     lake.control.set_watermark(DIMENSION_JOB, None)
     assert load_dimension(lake, at(2)).records_read == 1
-    assert lake.dimension.version() == before
+    assert lake.dimension.read().inputFiles() == before
 
 
 def test_a_load_with_nothing_to_read_still_creates_its_tables(lake):
@@ -88,6 +89,29 @@ def test_an_older_update_rolls_the_profile_back_unless_refused(lake, skip_stale,
     assert run.records_rejected == skip_stale
 
 
+def test_an_unreadable_time_never_replaces_a_dated_profile(lake):
+    undated = {"update_timestamp": "01/01/2020 00:00"}
+    load(lake, 1, update("DATED"), update("UNDATED", **undated))
+    moved = (update(name, city="Agra", **undated) for name in ("DATED", "UNDATED", "NEW"))
+    assert load(lake, 2, *moved, skip_stale=True).records_rejected == 1
+    current = rows_of(lake.dimension.read(F.col("is_current")), "customer_id", "city")
+    assert current == [("DATED", "Pune"), ("NEW", "Agra"), ("UNDATED", "Agra")]
+
+
+def test_a_load_opens_neither_closed_versions_nor_silver_that_it_has_summed_up(lake):
+    for day, city in enumerate(["Agra", "Pune", "Kochi"], start=1):
+        updates = update("C1", at(day), city=city), update("C2", at(1 / day))
+        load(lake, day, *updates, skip_stale=True)
+    closed = Path(lake.dimension.path).glob("is_current=false/*.parquet")
+    old_days = Path(lake.silver(CUSTOMERS).path).glob("*/*/day=[23]/*.parquet")
+    history = [*closed, *old_days]
+    for file in history:
+        file.write_bytes(b"not Parquet, made up for the test")
+    load(lake, 4, update("C1", at(4)), update("C2", at(0.9), city="Stale"), skip_stale=True)
+    current = rows_of(lake.dimension.read(F.col("is_current")), "customer_sk", "city")
+    assert len(history) == 4 and current == [(2, "Pune"), (5, "Pune")]
+
+
 def test_a_merge_fails_rather_than_drop_a_customer_added_meanwhile(lake, monkeypatch):
     def key_then_interfere(*arguments):
         keyed = keyed_changes(*arguments)
@@ -95,7 +119,7 @@ def test_a_merge_fails_rather_than_drop_a_customer_added_meanwhile(lake, monkeyp
         return keyed
 
     add_silver(lake, TRANSACTIONS, at(1), payment("T1", customer_id="PLACEHOLDER"))
-    with monkeypatch.context() as patch, pytest.raises(ConcurrentWrite):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="meanwhile"):
         patch.setattr("bankstrata.dimension.load.keyed_changes", key_then_interfere)
         load(lake, 2, update("C1"))
     load_dimension(lake, at(3))
@@ -105,10 +129,10 @@ def test_a_merge_fails_rather_than_drop_a_customer_added_meanwhile(lake, monkeyp
 def test_a_preview_moves_neither_dimension_nor_watermark(lake):
     load(lake, 1, update("C1"))
     add_updates(lake, at(2), update("C1", at(1), email="b@example.com", city="Agra"))
-    before = lake.dimension.version(), lake.control.progress(DIMENSION_JOB)
+    before = lake.dimension.read().inputFiles(), lake.control.progress(DIMENSION_JOB)
     assert rows_of(preview_changes(lake), "changed_columns") == [("email,city",)]
     assert rows_of(lake.changes.read(), "city") == [("Agra",)]
-    assert (lake.dimension.version(), lake.control.progress(DIMENSION_JOB)) == before
+    assert (lake.dimension.read().inputFiles(), lake.control.progress(DIMENSION_JOB)) == before
 
 
 def test_catching_up_equals_a_load_after_every_silver_load(spark, awkward):

@@ -9,6 +9,7 @@ import pytest
 from bankstrata.feeds import TRANSACTIONS
 from bankstrata.gold import estimates, queries
 from bankstrata.gold.clean import CleanTransactions
+from bankstrata.gold.customers import value_scores
 from bankstrata.gold.merchants import MerchantFigures
 from bankstrata.gold.segments import FEATURES, Segmentation, behaviour, segment_customers
 from bankstrata.gold.trends import Calendar, volume_forecast
@@ -77,6 +78,23 @@ def test_clean_transactions_are_whole_however_long_ago_they_were_stored(lake):
     assert rows_of(clean.read(), "transaction_id") == [("T1",), ("T2",)]
 
 
+def test_spend_is_ranked_exactly_at_any_size(spark):
+    spent = {
+        "A": [1e20],
+        "B": [1e20, 500.0],
+        "C": [5e19, 5e19, 500.0],
+        "D": [1e300],
+        "E": [1e300, 0.01],
+    }
+    events = [
+        payment(f"{name}{n}", customer_id=name, amount=amount)
+        for name, amounts in spent.items()
+        for n, amount in enumerate(amounts)
+    ]
+    found = rows_of(value_scores(transactions(spark, *events)), "spend_score", "total_amount")
+    assert found == [(1, 1e20), (2, 1e20), (2, 1e20), (4, 1e300), (5, 1e300)]
+
+
 def test_stored_sketches_take_in_new_loads_and_forget_what_a_rebuild_removed(lake):
     def active() -> list[tuple]:
         return rows_of(estimates.active_customers(estimates.refresh_customer_sketches(lake), [1]))

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from bankstrata.control import BATCH_JOBS, INITIAL_WATERMARK, Load
 from bankstrata.feeds import CUSTOMERS, FINITE_AMOUNT, TRANSACTIONS
 from bankstrata.lake import Lake
-from bankstrata.plans.drills import PlannedCrash, crash_before_watermark
+from bankstrata.plans.drills import PlannedCrash, crash_before_publishing, crash_before_watermark
 from bankstrata.plans.paths import run_batch_jobs
 from bankstrata.plans.quarantine import quarantine_bronze
+from bankstrata.plans.readmission import readmit_transactions
 from bankstrata.plans.replays import ReplayScreen
 from bankstrata.plans.silver import load_silver
 from bankstrata.plans.upkeep import compact_silver, rebuild_silver
 from bankstrata.sources.literals import literal_rows
 from tests.build import add_bronze, add_silver, at, frame, payment, update
 from tests.compare import rows_of
-from tests.snapshots import ingested
+from tests.snapshots import ingested, loaded
 
 JOB = TRANSACTIONS.load_job
 
@@ -58,10 +59,10 @@ def test_a_load_validates_deduplicates_stamps_and_logs(lake):
 def test_with_nothing_new_only_the_log_changes(lake):
     add_bronze(lake, TRANSACTIONS, at(1), payment("T1"))
     load_silver(lake, TRANSACTIONS, at(2))
-    before = lake.silver(TRANSACTIONS).version(), lake.control.progress(JOB)
+    before = lake.silver(TRANSACTIONS).notes(), lake.control.progress(JOB)
     run = load_silver(lake, TRANSACTIONS, at(3))
     assert (run.status, counts(run)) == ("SUCCESS", (0, 0, 0, 0))
-    assert (lake.silver(TRANSACTIONS).version(), lake.control.progress(JOB)) == before
+    assert (lake.silver(TRANSACTIONS).notes(), lake.control.progress(JOB)) == before
 
 
 def test_the_watermark_passes_an_increment_that_is_wholly_rejected(lake):
@@ -90,6 +91,55 @@ def test_a_restart_also_takes_what_arrived_after_the_crash(lake):
     assert silver_ids(lake) == ["T1", "T2"] and lake.control.progress(JOB).watermark == at(3)
 
 
+@pytest.mark.parametrize("run_time", [at(2), at(1.9)])
+def test_a_run_time_that_readers_have_passed_fails_the_run(lake, run_time):
+    add_bronze(lake, TRANSACTIONS, at(1), payment("T1"))
+    load_silver(lake, TRANSACTIONS, at(2))
+    assert load_silver(lake, TRANSACTIONS, run_time).status == "SUCCESS"
+    add_bronze(lake, TRANSACTIONS, at(1.5), payment("T2"))
+    for job in (load_silver, rebuild_silver):
+        with pytest.raises(ValueError, match="not after the last load"):
+            job(lake, TRANSACTIONS, run_time)
+    assert rows_of(lake.control.runs.read(), "status") == [("FAILED",), ("SUCCESS",), ("SUCCESS",)]
+    assert silver_ids(lake) == ["T1"] and lake.control.progress(JOB).watermark == at(1)
+
+
+def test_any_parquet_reader_sees_what_the_jobs_see(spark, lake):
+    def plain_ids() -> list[str]:
+        silver = lake.silver(TRANSACTIONS)
+        plain = spark.read.parquet(silver.path)
+        assert sorted(plain.dtypes) == sorted(silver.read().dtypes)
+        assert rows_of(plain, *silver.schema.names) == rows_of(silver.read())
+        return silver_ids(lake)
+
+    add_silver(lake, TRANSACTIONS, at(1), payment("OLD"))
+    add_silver(lake, TRANSACTIONS, at(2), payment("GONE"))
+    add_bronze(lake, TRANSACTIONS, at(2), payment("OLD"), payment("NEW"))
+    crashing = Lake(spark, lake.base_path)
+    crash_before_publishing(crashing)
+    with pytest.raises(PlannedCrash, match="before they were published"):
+        load_silver(crashing, TRANSACTIONS, at(3))
+    assert plain_ids() == ["GONE", "OLD"]
+    load_silver(lake, TRANSACTIONS, at(3))
+    assert plain_ids() == ["GONE", "NEW", "OLD", "OLD"]
+    compact_silver(lake, TRANSACTIONS)
+    assert plain_ids() == ["GONE", "NEW", "OLD"]
+    rebuild_silver(lake, TRANSACTIONS, at(4))
+    assert plain_ids() == ["NEW", "OLD"]
+
+
+def test_a_reader_of_new_loads_opens_only_the_days_that_they_wrote_to(lake):
+    silver = lake.silver(TRANSACTIONS)
+    for day in (1, 2, 3):
+        add_silver(lake, TRANSACTIONS, at(day), payment(f"T{day}"))
+    backdated = {**loaded(payment("LATE"), at(2)), "processed_timestamp": at(4)}
+    silver.append(literal_rows(lake.spark, [backdated], TRANSACTIONS.silver))
+    (first_day,) = Path(silver.path).glob("*/*/day=2/*.parquet")
+    first_day.write_bytes(b"not Parquet, made up for the test")
+    assert rows_of(silver.loaded_after(at(2)), "transaction_id") == [("LATE",), ("T3",)]
+    assert silver.loaded_after(at(4)).isEmpty()
+
+
 def test_moving_the_watermark_back_reloads(lake):
     lake.control.initialize(at())
     add_bronze(lake, TRANSACTIONS, at(1), payment("T1"))
@@ -131,7 +181,7 @@ def test_bronze_written_elsewhere_with_zoned_timestamps_can_be_loaded(spark, tmp
     rows = literal_rows(spark, [ingested(payment("T1"), at(1))], TRANSACTIONS.bronze)
     zoned = rows.withColumn("ingestion_time", F.expr("TIMESTAMP '2026-03-02 00:00:00Z'"))
     zoned.write.parquet(str(tmp_path / "old"), partitionBy=["year", "month", "day"])
-    lake = Lake(spark, str(tmp_path / "lake"), {TRANSACTIONS.name: str(tmp_path / "old")})
+    lake = Lake(spark, str(tmp_path / "lake"), {"bronze_transactions": str(tmp_path / "old")})
     lake.control.initialize(at())
     load_silver(lake, TRANSACTIONS, at(2))
     assert lake.control.progress(JOB).watermark == at(1)
@@ -162,6 +212,28 @@ def test_quarantining_again_adds_only_new_rows(lake):
     ]
 
 
+def test_a_transaction_without_customer_is_readmitted_once_under_a_sole_holder(lake):
+    holders = [("SOLE", "C1"), ("SOLE", ""), ("JOINT", "C1"), ("JOINT", "C2"), ("", "C3")]
+    known = (payment(f"T{n}", account_id=a, customer_id=c) for n, (a, c) in enumerate(holders))
+    add_silver(lake, TRANSACTIONS, at(1), *known)
+    accounts = {"A": "SOLE", "B": "JOINT", "C": "", "RESENT": "SOLE", "T0": "SOLE"}
+    orphans = (payment(name, account_id=a, customer_id=None) for name, a in accounts.items())
+    beyond_repair = payment("D", account_id="SOLE", customer_id=None, amount=0.0)
+    add_bronze(lake, TRANSACTIONS, at(2), *orphans, beyond_repair, payment("RESENT"))
+
+    outcomes = readmit_transactions(lake, at(3))
+    assert rows_of(outcomes, "transaction_id", "outcome", "customer_id") == [
+        ("A", "readmitted", "C1"),
+        ("B", "several_holders", None),
+        ("C", "no_holder", None),
+        ("RESENT", "superseded", None),
+        ("T0", "superseded", None),
+    ]
+    readmit_transactions(lake, at(3))
+    added = lake.silver(TRANSACTIONS).loaded_after(at(1))
+    assert rows_of(added, "transaction_id", "customer_id", "ingestion_time") == [("A", "C1", at(2))]
+
+
 def test_compaction_leaves_one_file_per_day(lake):
     for hour in (1, 2, 3):
         add_silver(lake, TRANSACTIONS, at(hours=hour), payment("T0"), payment(f"T{hour}"))

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bankstrata.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
-from bankstrata.functions.times import utc_now
+from bankstrata.functions.times import instant, utc_now
 from bankstrata.inputs import Snapshot
 from bankstrata.lake import Lake
 from bankstrata.plain_sql import expand, plain_sql
 from bankstrata.schemas import ARRIVAL_ORDER, MESSAGE
 from bankstrata.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from bankstrata.streaming import alerts, customers, ingest, transactions
-from bankstrata.streaming.upserts import Upserts
-from tests.build import at, frame, messages, payment
+from bankstrata.streaming.sinks import to_table
+from tests.build import at, messages, payment, update
 from tests.compare import assert_same_rows, duck, rows_of
 
 # Each job by the name of the statement that it must equal, with the feeds that it takes.
@@ -123,6 +123,62 @@ def test_a_live_consumer_skips_the_past_once_and_runs_until_stopped(spark, lake,
     assert rows_of(bronze, "transaction_id") == [("AFTER_A_GAP",), ("WHILE_RUNNING",)]
 
 
+@pytest.mark.parametrize("live", [True, False])
+def test_only_a_live_consumer_carries_on_past_a_listed_file_that_expires(spark, lake, topic, live):
+    topic.send(messages(spark, 0, payment("EXPIRES")))
+    (expiring,) = Path(topic.path).glob("*.parquet")
+    topic.send(messages(spark, 1, payment("STAYS")))
+    consumer, checkpoint = FolderTopic(topic.path, live), lake.checkpoint("copy")
+    consumer.attach(spark, checkpoint, at(-1))
+    table = lake.table("copy")
+
+    def expire_then_append(batch, receipt):
+        expiring.unlink()
+        table.append(batch, receipt)
+
+    bronze = ingest.to_bronze(consumer.stream(spark, checkpoint), TRANSACTIONS)
+    job = to_table(bronze, table, expire_then_append, checkpoint, None)
+    if live:
+        assert rows_of(job.wait(), "transaction_id") == [("STAYS",)]
+    else:
+        with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+            job.wait()
+
+
+@pytest.fixture(scope="module")
+def lagging(spark, side_by_side, tmp_path_factory):
+    """A job's table after the same burst has come from two partitions, one five days behind."""
+
+    def run(name: str, rows_per_burst: int):
+        job, feeds = JOBS[name]
+        lake = Lake(spark, f"{folder}/{name}")
+        topics = [FolderTopic(lake.topic_archive(feed)) for feed in feeds]
+        for partition, day in ((0, 5), (0, 5), (1, 0)):
+            route = enumerate(["Pune"] * 4 + ["Agra"])
+            burst = [payment(f"T{day}-{n}", at(day, minutes=n), city=city) for n, city in route]
+            position = {"msg_partition": F.expr(f"{partition}L"), "msg_timestamp": instant(at(day))}
+            for topic, events in zip(topics, (burst, [update("C1", at(day))])):
+                topic.send(messages(spark, 0, *events).withColumns(position))
+            table = job(lake, *topics).wait()
+        return table.count()
+
+    folder = tmp_path_factory.mktemp("lagging")
+    return side_by_side("lagging", run)
+
+
+@pytest.mark.parametrize(
+    "name, rows_per_burst",
+    [
+        ("stream_velocity_alerts", 2),
+        ("stream_city_change_alerts", 1),
+        ("stream_customer_sessions", 1),
+        ("stream_transactions_after_update", 5),
+    ],
+)
+def test_a_partition_that_lags_by_days_loses_nothing(lagging, name, rows_per_burst):
+    assert lagging(name=name, rows_per_burst=rows_per_burst) == 2 * rows_per_burst
+
+
 def test_a_late_event_explains_one_alert_away_and_raises_another(spark, lake, topic):
     def alerts_after(offset: int, *route: tuple[int, str]):
         events = (payment(f"T{minute}", at(minutes=minute), city=city) for minute, city in route)
@@ -144,12 +200,17 @@ def test_late_events_join_two_sessions_and_then_move_their_start(spark, lake, to
     assert sessions_after(3, -50, 71) == [(at(minutes=-50), 4), (at(minutes=71), 1)]
 
 
-def test_live_silver_quarantines_invalid_messages_and_keeps_state_on_disk(spark, lake, topic):
+def test_live_silver_reads_the_topic_once_and_keeps_only_ids_in_its_state(spark, lake, topic):
     topic.send(messages(spark, 0, payment("T1", amount=-1.0), payment("T1"), None))
     live = transactions.live_silver(lake, topic)
     assert rows_of(live.wait(), "transaction_id", "amount") == [("T1", 10.0)]
     quarantine = spark.read.parquet(lake.path("quarantine/live_transactions"))
     assert rows_of(quarantine, "msg_offset") == [(0,), (2,)]
+    assert rows_of(lake.silver(TRANSACTIONS).read(), "day", "source_layer") == [(1, "topic")]
+    assert sum(progress.numInputRows for progress in live.queries[0].recentProgress) == 3
+    state = spark.read.format("statestore").load(lake.checkpoint("live_transactions"))
+    assert state.select("key.*").columns == ["transaction_id"]
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
     assert "rocksdbGetCount" in live.queries[0].lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
@@ -170,18 +231,18 @@ def test_starting_a_stream_changes_nothing_for_a_running_batch_job(spark, lake,
     assert changed and all(name.startswith("spark.sql.streaming.") for name in changed)
 
 
-def test_upserts_leave_the_stored_files_alone_until_the_table_has_doubled(spark, lake):
-    columns = "id int, step int"
-    upserts = Upserts(lake.table("things", columns), ["id"], [F.desc("step")])
-
-    def files_after(step: int, *ids: int) -> set[str]:
-        upserts.merge(frame(spark, columns, [(n, step) for n in ids]))
-        return set(upserts.table.read().inputFiles())
+def test_an_upsert_replaces_only_its_customers_buckets(spark, lake):
+    topic = FolderTopic(lake.topic_archive(CUSTOMERS))
+    topic.send(messages(spark, 0, *(update(f"C{n}") for n in range(50))))
+    before = set(customers.latest_profiles(lake, topic).wait().inputFiles())
 
-    assert files_after(0, 1, 2, 3) < files_after(1, 1, 4) < files_after(2, 1)
-    assert rows_of(upserts.read()) == [(1, 2), (2, 0), (3, 0), (4, 1)]
-    files_after(3, 2)
-    assert rows_of(upserts.table.read()) == [(1, 2), (2, 3), (3, 0), (4, 1)]
+    resized = spark.newSession()
+    resized.conf.set("spark.sql.shuffle.partitions", 3)
+    topic.send(messages(spark, 50, update("C7", at(1), city="Agra")))
+    customers.latest_profiles(Lake(resized, lake.base_path), topic).wait()
+    plain = spark.read.parquet(lake.path("warehouse/latest_profiles"))
+    assert len(before) > 3 and len(before - set(plain.inputFiles())) == 1
+    assert rows_of(plain.groupBy("city").count()) == [("Agra", 1), ("Pune", 49)]
 
 
 def test_a_lost_checkpoint_stops_the_job_before_it_counts_twice(spark, lake, topic):

@@ -1,9 +1,12 @@
 """Stored tables and scratch space."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import partial
+from itertools import count
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -11,7 +14,6 @@ from pyspark.sql import functions as F
 
 from bankstrata.sources.files import Folder
 from bankstrata.sources.scratch import materialize, scratch_scope
-from bankstrata.sources.table import ConcurrentWrite
 from tests.build import at, frame
 from tests.compare import rows_of
 
@@ -20,7 +22,7 @@ COLUMNS = "id int, time timestamp_ntz, part string"
 
 @pytest.fixture
 def table(lake):
-    return lake.table("things", COLUMNS, ["part"], time_column="time")
+    return lake.table("things", COLUMNS, ["part"])
 
 
 @pytest.fixture
@@ -39,12 +41,19 @@ def test_a_missing_table_is_empty_only_if_its_columns_are_declared(lake, table):
         lake.table("undeclared").read()
 
 
-def test_creating_stores_the_columns_and_creating_again_keeps_the_rows(lake, table, things):
+def ids_in_files(table) -> list[int]:
+    """What a reader finds that takes every Parquet file under the table's folder."""
+    found = duckdb.sql(f"SELECT id FROM '{table.path}/**/*.parquet' ORDER BY id")
+    return [n for (n,) in found.fetchall()]
+
+
+def test_creating_stores_the_columns_and_creating_again_keeps_the_rows(lake, things):
+    table = lake.table("things", COLUMNS)
     table.create()
     assert lake.table("things").read().dtypes == table.read().dtypes
     table.append(things("a", 1))
     table.create()
-    assert table.version() == 2 and ids_of(table.read()) == [1]
+    assert ids_of(table.read()) == [1]
 
 
 def test_a_failed_write_shows_neither_rows_nor_notes(table, things):
@@ -52,7 +61,7 @@ def test_a_failed_write_shows_neither_rows_nor_notes(table, things):
     failing = things("a", 2, 3).withColumn("id", F.when(F.col("id") == 3, F.raise_error("x")))
     with pytest.raises(PySparkException):
         table.replace(failing.withColumn("id", F.col("id").cast("int")), {"step": 2})
-    assert ids_of(table.read()) == [1] and table.notes() == {"step": 1}
+    assert ids_of(table.read()) == ids_in_files(table) == [1] and table.notes() == {"step": 1}
 
 
 def test_tasks_that_are_lost_halfway_add_neither_rows_nor_counts(spark, lake):
@@ -66,23 +75,35 @@ def test_tasks_that_are_lost_halfway_add_neither_rows_nor_counts(spark, lake):
     assert write.rows == 30_000 and ids_of(table.read()) == list(range(30_000))
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, things):
+def test_a_reader_of_replaced_rows_fails_rather_than_see_a_part(table, things):
     table.append(things("a", 1))
     opened = table.read()
     table.replace(opened.withColumn("id", F.col("id") + 1))
-    assert (ids_of(opened), ids_of(table.read())) == ([1], [2])
-    assert [path in opened.inputFiles()[0] for path in table.unused_folders()] == [True]
+    assert ids_of(table.read()) == ids_in_files(table) == [2]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        opened.collect()
 
 
-def test_a_rewrite_fails_rather_than_lose_a_concurrent_append(table, things):
-    def slow_transform(rows):
-        table.append(things("a", 2))
-        return rows
+@pytest.mark.parametrize("renames", range(6))
+def test_a_publication_that_stops_at_any_rename_is_finished_later(
+    lake, table, things, monkeypatch, renames
+):
+    move, moved = Folder.move, count()
 
-    table.append(things("a", 1))
-    with pytest.raises(ConcurrentWrite):
-        table.rewrite(slow_transform)
-    assert ids_of(table.read()) == [1, 2]
+    def move_until_stopped(folder, names, target):
+        for name in names:
+            if next(moved) == renames:
+                raise OSError("A stop, made up for the test")
+            move(folder, [name], target)
+
+    table.append(things("a", 1).union(things("b", 2)).union(things("c", 3)), {"step": 1})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move", move_until_stopped)
+        table.replace_where(F.col("part") < "c", things("b", 4).union(things("c", 5)), {"step": 2})
+    monkeypatch.setattr("bankstrata.sources.table.ABANDONED_AFTER", timedelta(0))
+    reopened = lake.table("things", COLUMNS, ["part"])
+    assert ids_of(reopened.read()) == ids_in_files(table) == [3, 4, 5]
+    assert reopened.notes() == {"step": 2}
 
 
 def test_of_the_threads_that_race_for_a_file_exactly_one_wins(spark, tmp_path):
@@ -93,16 +114,6 @@ def test_of_the_threads_that_race_for_a_file_exactly_one_wins(spark, tmp_path):
             assert [text for text, did in zip(texts, won) if did] == [folder.read_text(name)]
 
 
-def test_a_pinned_table_keeps_its_content_and_refuses_to_write_over_newer_rows(table, things):
-    table.append(things("a", 1), {"step": 1})
-    pinned = table.pinned()
-    table.append(things("a", 2), {"step": 2})
-    assert (ids_of(pinned.read()), pinned.notes()) == ([1], {"step": 1})
-    with pytest.raises(ConcurrentWrite):
-        pinned.replace_where(F.col("part") == "a", pinned.read())
-    assert ids_of(table.read()) == [1, 2]
-
-
 def test_replacing_partitions_leaves_the_files_of_the_others(table, things):
     table.append(things("a", 1).union(things("b", 2)))
     untouched = {file for file in table.read().inputFiles() if "part=a" in file}
@@ -111,35 +122,39 @@ def test_replacing_partitions_leaves_the_files_of_the_others(table, things):
     assert ids_of(table.read()) == [1, 4] and untouched < set(table.read().inputFiles())
 
 
-def test_a_replaced_partition_is_unused_while_its_neighbours_are_still_read(lake, table, things):
-    first = table.append(things("a", 1).union(things("b", 2)))
+def test_replaced_files_are_set_aside_unless_the_same_job_wrote_them(spark, lake, table, things):
+    table.append(things("a", 1).union(things("b", 2)))
     table.replace_where(F.col("part") == "b", things("b", 3))
-    assert lake.table("things").unused_folders() == [f"{table.path}/{first.folder}/part=b"]
+    assert table.unused_folders() == []
+    later_job = lake.table("things", COLUMNS, ["part"])
+    later_job.replace_where(F.col("part") == "b", things("b", 4))
+    (unused,) = lake.table("things").unused_folders()
+    assert ids_of(spark.read.parquet(f"{unused}/replaced")) == [3] and ids_in_files(table) == [1, 4]
 
 
-def test_reading_after_a_time_opens_only_newer_folders(table, things):
-    table.append(things("a", 1, 2))
-    before = table.version()
-    table.append(things("a", 2, 3))
-    assert ids_of(table.read(after=at(2))) == [3]
-    assert len(table.read(after=at(2)).inputFiles()) == 1
-    assert ids_of(table.added_since(before)) == [2, 3]
+def test_an_append_without_rows_leaves_only_its_notes(lake, things):
+    table = lake.table("things", COLUMNS)
+    table.append(things("a", 1), {"first": 1})
+    table.append(things("a"), {"second": 2})
+    assert len(table.read().inputFiles()) == 1 and table.notes() == {"first": 1, "second": 2}
 
 
-def test_gathering_waits_for_enough_appends_and_keeps_rows_and_notes(table, things):
-    for n in range(5):
-        table.append(things("a", n), {"last": n})
-        table.gather(appends=2)
-    assert len(table.read().inputFiles()) == 3
-    assert ids_of(table.read()) == [0, 1, 2, 3, 4] and table.notes() == {"last": 4}
+def test_derived_partitions_can_be_chosen_but_are_no_columns(lake, things):
+    table = lake.dated_table("things", COLUMNS, "time")
+    table.append(things("a", 1, 2))
+    is_second = F.col("event_date") == at(2).date()
+    assert rows_of(table.read(is_second)) == [(2, at(2), "a")]
+    table.replace_where(is_second, things("a", 3))
+    assert ids_of(table.read()) == [1, 3]
 
 
-def test_adopted_files_are_never_changed(table, things, tmp_path):
+def test_starting_rows_are_copied_in_and_never_changed(lake, things, tmp_path):
     things("a", 1).union(things("b", 2)).write.parquet(str(tmp_path / "old"))
     files = set((tmp_path / "old").iterdir())
-    table.adopt(str(tmp_path / "old"))
+    table = lake.table("things", COLUMNS, ["part"], starting_rows=str(tmp_path / "old"))
+    assert ids_of(table.read()) == [1, 2]
     table.replace_where(F.col("part") == "b", things("b", 3))
-    assert ids_of(table.read()) == [1, 3] and set((tmp_path / "old").iterdir()) == files
+    assert ids_in_files(table) == [1, 3] and set((tmp_path / "old").iterdir()) == files
 
 
 def test_scratch_rows_live_in_the_shared_folder_until_their_block_ends(spark, things):
