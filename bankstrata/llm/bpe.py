@@ -33,7 +33,7 @@ from bankstrata.llm.pair_index import BORDER, MERGED_AWAY, MergeRules, PairIndex
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # Text that shares one index. A larger block repeats fewer words and takes more memory.
-INDEX_BYTES = 12 << 20
+INDEX_BYTES = 6 << 20
 DECODE_TOKENS = 1 << 18
 
 # The normalisation that a vocabulary file must declare.
@@ -145,6 +145,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(run, StructType(list(rows.schema)).add("decoded", "string"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What `decode(encode(docs))` returns, with one Python worker per task in place of two."""
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = vocabulary.encode(texts)
+        blocks = cut_blocks(ids, ids.value_lengths(), DECODE_TOKENS)
+        return [ids, pa.concat_arrays([vocabulary.decode(block) for block in blocks])]
+
+    return map_texts(docs, there_and_back, "ids array<int>, decoded string", INDEX_BYTES)
+
+
 def _byte_symbols() -> list[str]:
     """How vocabularies spell each byte: as itself if it is visible, else from U+0100 upwards."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}

@@ -49,9 +49,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    vocabulary = bpe.Vocabulary()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), bpe.Vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
