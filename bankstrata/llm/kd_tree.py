@@ -1,71 +1,114 @@
-"""A KD-tree that finds the largest inner products exactly."""
+"""A KD-tree of integer vectors that finds the largest inner products exactly."""
 
 from heapq import heappop, heappush
+from io import BytesIO
 from math import inf
+from typing import NamedTuple
 
 import numpy as np
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
+# A result as `(-score, id)`, so that better ones sort first.
+Hit = tuple[int, int]
 
-class KdTree:
-    """Points split at the median of their widest coordinate, each node with its tight box.
 
-    `points` holds integers: as doubles while all products are exact there, else as Python objects.
+class KdTree(NamedTuple):
+    """Points in leaf order, and for each node its tight box and its row of `nodes`.
+
+    That row is `(start, stop, least id, left child)`. The right child follows the left, and a leaf
+    has 0 for it.
     """
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_rows: int):
-        order = np.argsort(ids, kind="stable")
-        self._ranges, self._children, self._least_ids = [(0, len(ids))], [], []
-        lows, highs = [], []
-        for start, stop in self._ranges:
+    ids: np.ndarray
+    points: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    nodes: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> "KdTree":
+        """Split at the median of the widest coordinate until `leaf_rows` points are left."""
+        order, ranges = np.argsort(ids, kind="stable"), [(0, len(ids))]
+        lows, highs, nodes = [], [], []
+        for start, stop in ranges:
             rows = order[start:stop]
-            members = points[rows]
+            members, is_leaf = points[rows], stop - start <= leaf_rows
             lows.append(members.min(axis=0))
             highs.append(members.max(axis=0))
-            self._least_ids.append(int(ids[rows].min()))
-            if stop - start <= leaf_rows:
-                self._children.append(())
-                continue
-            widest, middle = np.argmax(highs[-1] - lows[-1]), (start + stop) // 2
-            order[start:stop] = rows[np.argsort(members[:, widest], kind="stable")]
-            self._children.append((len(self._ranges), len(self._ranges) + 1))
-            self._ranges += [(start, middle), (middle, stop)]
-        self._ids, self._points = ids[order], points[order]
-        self._lows, self._highs = np.array(lows), np.array(highs)
+            nodes.append((start, stop, ids[rows].min(), 0 if is_leaf else len(ranges)))
+            if not is_leaf:
+                widest, middle = np.argmax(highs[-1] / 2 - lows[-1] / 2), (start + stop) // 2
+                order[start:stop] = rows[np.argsort(members[:, widest], kind="stable")]
+                ranges += [(start, middle), (middle, stop)]
+        return cls(ids[order], points[order], *map(np.array, (lows, highs, nodes)))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "KdTree":
+        return cls(**np.load(BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        stored = BytesIO()
+        np.savez(stored, **{name: _narrowest(array) for name, array in self._asdict().items()})
+        return stored.getvalue()
+
+
+class Searcher:
+    """Best-first searches in a tree, for queries with no component above `largest` in size.
+
+    It works in doubles where every inner product is exact in them, else in Python's integers.
+    """
+
+    def __init__(self, tree: KdTree, largest: float):
+        self._width = tree.points.shape[1]
+        root = np.array([tree.lows[0], tree.highs[0]], np.float64)
+        reach = np.abs(root).max(axis=0).sum() * largest
+        self._kind = np.float64 if reach < 2**53 else object
+        self._points = tree.points.astype(self._kind)
+        self._boxes = np.hstack([tree.lows, tree.highs]).astype(self._kind)
+        self._ids, self._nodes = tree.ids, tree.nodes.tolist()
         self.leaves_scanned = 0
 
-    def search(
-        self, query: np.ndarray, k: int, skip_id: int | None, bar: tuple[int, int] | None = None
-    ) -> list[tuple[int, int]]:
-        """The best `k` of `(score, id)`: highest score first, then least id.
+    def improve(
+        self,
+        best: list[Hit],
+        query: np.ndarray,
+        k: int,
+        skip_id: int | None,
+        bar: Hit | None = None,
+    ) -> list[Hit]:
+        """The best `k` of the hits so far and the tree's points, leaving out any behind `bar`.
 
-        Nodes are opened in the order of the best score that their box allows, until none can beat
-        the kth result so far. `bar` is the kth result found elsewhere; nothing worse is returned.
+        Nodes are opened in the order of the best hit that their box allows, until none can match
+        the kth hit. Components that only the query or only the points have add nothing.
         """
-        corners = self._highs @ np.maximum(query, 0) + self._lows @ np.minimum(query, 0)
-        bounds = _saturated(corners).tolist()
-        best: list[tuple[int, int]] = []
-        worst = (-bar[0], bar[1]) if bar else (inf, inf)
-        frontier = [(-bounds[0], self._least_ids[0], 0)]
-        while frontier and frontier[0][:2] < worst:
-            node = heappop(frontier)[2]
-            for child in self._children[node]:
-                heappush(frontier, (-bounds[child], self._least_ids[child], child))
-            if not self._children[node]:
-                found = self._scan(node, query, -worst[0])
-                best = sorted(best + [r for r in found if r < worst and r[1] != skip_id])[:k]
-                worst = best[-1] if len(best) == k else worst
-        return [(int(-negated), point_id) for negated, point_id in best]
-
-    def _scan(self, leaf: int, query: np.ndarray, least: float) -> list[tuple[int, int]]:
-        """`(-score, id)` of the leaf's points that score at least `least`."""
+        query = np.pad(query, (0, max(0, self._width - len(query))))[: self._width]
+        query = query.astype(self._kind)
+        best_corner = np.concatenate([np.minimum(query, 0), np.maximum(query, 0)])
+        bounds = _saturated(self._boxes @ best_corner).tolist()
+        kth = best[-1] if len(best) == k else bar or (inf, inf)
+        frontier = [(-bounds[0], self._nodes[0][2], 0)]
+        while frontier and frontier[0][:2] <= kth:
+            start, stop, _, left = self._nodes[heappop(frontier)[2]]
+            if left:
+                for child in (left, left + 1):
+                    heappush(frontier, (-bounds[child], self._nodes[child][2], child))
+            elif found := self._scan(start, stop, query, -kth[0]):
+                best = sorted(best + [hit for hit in found if hit <= kth and hit[1] != skip_id])[:k]
+                kth = best[-1] if len(best) == k else kth
+        return best
+
+    def _scan(self, start: int, stop: int, query: np.ndarray, least: float) -> list[Hit]:
+        """The points of a leaf that score at least `least`."""
         self.leaves_scanned += 1
-        start, stop = self._ranges[leaf]
         scores = _saturated(self._points[start:stop] @ query)
-        rows = (scores >= least).nonzero()[0]
-        return list(zip((-scores[rows]).tolist(), self._ids[start + rows].tolist()))
+        rows = (scores >= least).nonzero()[0].tolist()
+        return [(-int(scores[row]), int(self._ids[start + row])) for row in rows]
 
 
 def _saturated(scores: np.ndarray) -> np.ndarray:
     return scores.clip(LONG_MIN, LONG_MAX) if scores.dtype == object else scores
+
+
+def _narrowest(integers: np.ndarray) -> np.ndarray:
+    return integers.astype(np.min_scalar_type(min(integers.min(), -1 - integers.max(initial=0))))

@@ -12,7 +12,7 @@ from bankstrata.llm.language import identify_languages, train_languages
 from bankstrata.llm.near_duplicates import near_duplicate_groups
 from bankstrata.llm.quality import QualityModel, score_quality, train_quality
 from bankstrata.llm.reply_trees import thread_turns
-from bankstrata.llm.search import quantize, top_inner_products
+from bankstrata.llm.search import build_index, quantize, top_inner_products
 from bankstrata.llm.secret_scan import FORMATS, RANDOM, find_secrets
 from bankstrata.operators.joins import lookup
 from bankstrata.sources.scratch import scratch_folder
@@ -30,7 +30,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select(
         "vec_id", quantize("embedding", EMBEDDING_SCALE).alias("vector")
     )
-    return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_inner_products(build_index(vectors), asking)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,22 +1,25 @@
 """Exact top-k inner-product search with a KD-tree per shard.
 
-Vectors are hashed into shards and queries into blocks, both of bounded size, and a task takes one
-shard with one block. Each block first searches a single shard. The kth result found there goes with
-the query to all other shards, which skip whatever cannot beat it.
+The index is a table of one tree per shard, and is never shuffled: queries go to it in blocks of
+bounded size. Each first searches one shard and takes its kth result there to all tasks, which
+tighten it from tree to tree and skip whatever cannot match it.
 """
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.llm.kd_tree import KdTree
+from bankstrata.llm.kd_tree import Hit, KdTree, Searcher
 from bankstrata.operators.dedup import first_per_key, top_per_key
-from bankstrata.sources.scratch import materialize
+from bankstrata.sources.scratch import materialize, scratch_folder
 
-HIT_COLUMNS = ("query_id", "vec_id", "score")
+HITS = "query_id long, vec_id long, score long"
+RANKED = "query_id long, rank int, vec_id long, score long"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -28,53 +31,100 @@ def quantize(vector: Column | str, scale: int) -> Column:
     return F.transform(vector, component)
 
 
+def build_index(vectors: DataFrame, shard_rows: int = 8192, leaf_rows: int = 256) -> DataFrame:
+    """A `tree` for each `shard` of about `shard_rows` rows of `vec_id` and integer `vector`.
+
+    Rows with a null id, vector or component take no part, and of rows that share an id the least
+    vector counts. Shards go by a hash of the id, so copies of one vector spread evenly. The index
+    can be stored as Parquet.
+    """
+    points = materialize(_usable(vectors))
+    shards = max(1, ceil(points.count() / shard_rows))
+
+    def build(shard: pa.Table) -> pa.Table:
+        tree = KdTree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"]), leaf_rows)
+        return pa.table({"shard": shard["shard"][:1], "tree": [tree.to_bytes()]})
+
+    sharded = points.withColumn("shard", _part("vec_id", shards)).groupBy("shard")
+    return materialize(sharded.applyInArrow(build, "shard long, tree binary"))
+
+
 def top_inner_products(
-    vectors: DataFrame,
+    index: DataFrame,
     queries: DataFrame,
     k: int = 10,
     skip_own: bool = True,
-    shard_rows: int = 8192,
-    block_rows: int = 4096,
-    leaf_rows: int = 128,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` (from 1), `vec_id`, `score`.
 
-    Both tables have a `vec_id` and a `vector` of integers. Ties go to the least `vec_id`, and with
-    `skip_own` a query does not find its own id. With fewer than `k` candidates all are returned.
-
-    Rows with a null id, vector or component take no part. Of rows that share an id the least
-    vector counts. Shorter vectors are filled up with zeros. Scores beyond 64 bits saturate.
+    `queries` is read as `build_index` reads vectors, and about `block_rows` of them are broadcast
+    at a time. Ties go to the least `vec_id`, and with `skip_own` a query does not find its own id.
+    With fewer than `k` candidates all are returned. Shorter vectors are filled up with zeros, and
+    scores beyond 64 bits saturate.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    points = materialize(_usable(vectors))
-    probes = materialize(_usable(queries).withColumnRenamed("vec_id", "query_id"))
-    shards = max(1, ceil(points.count() / shard_rows))
-    blocks = max(1, ceil(probes.count() / block_rows))
-    is_first_shard = F.col("block") % shards == F.col("shard")
-
-    def search(asking: DataFrame, tiles: Column) -> DataFrame:
-        left = _tiled(points, "vec_id", ("shard", shards), ("block", blocks)).where(tiles)
-        right = _tiled(asking, "query_id", ("block", blocks), ("shard", shards)).where(tiles)
-        return (
-            left.groupBy("shard", "block")
-            .cogroup(right.groupBy("shard", "block"))
-            .applyInArrow(
-                lambda shard, block: _search_tile(shard, block, k, skip_own, leaf_rows),
-                ", ".join(f"{name} long" for name in HIT_COLUMNS),
-            )
-        )
-
-    def best(hits: DataFrame) -> DataFrame:
-        return top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-
-    hits = search(probes.withColumn("bar", F.lit(None).cast("array<long>")), is_first_shard)
-    if shards > 1:
-        hits = materialize(hits)
-        kth = best(hits).where(F.col("rank") == k)
-        bars = kth.select("query_id", F.array("score", "vec_id").alias("bar"))
-        hits = hits.union(search(probes.join(bars, "query_id", "left"), ~is_first_shard))
-    return best(hits).select("query_id", "rank", "vec_id", "score")
+    spark = index.sparkSession
+    results, seed = scratch_folder(spark, "neighbours").path, index.select("tree").first()
+    if seed is not None:
+        probes = materialize(_with_bars(_usable(queries), seed.tree, k, skip_own))
+        blocks = ceil(probes.count() / block_rows)
+        for block in range(blocks):
+            asking = probes.where(_part("vec_id", blocks) == block).toArrow()
+            shared = spark.sparkContext.broadcast(asking)
+            hits = _search_trees(index, shared, k, skip_own)
+            ranked = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+            ranked.write.parquet(results, mode="append")
+            shared.destroy()
+    return spark.read.schema(RANKED).parquet(results)
+
+
+class _QueryBlock:
+    """Queries with their best hits in the trees that they have been through."""
+
+    def __init__(self, queries: pa.Table, k: int, skip_own: bool):
+        self.ids, self._vectors = queries["vec_id"].to_pylist(), _matrix(queries["vector"])
+        self.best: list[list[Hit]] = [[] for _ in self.ids]
+        self._bars = [bar and (-bar[0], bar[1]) for bar in queries["bar"].to_pylist()]
+        self._largest = np.abs(self._vectors, dtype=np.float64).max(initial=0)
+        self._k, self._skip_own = k, skip_own
+
+    def search(self, tree: bytes) -> None:
+        searcher = Searcher(KdTree.from_bytes(tree), self._largest)
+        self.best = [
+            searcher.improve(best, vector, self._k, own if self._skip_own else None, bar)
+            for best, vector, own, bar in zip(self.best, self._vectors, self.ids, self._bars)
+        ]
+
+
+def _with_bars(queries: DataFrame, tree: bytes, k: int, skip_own: bool) -> DataFrame:
+    """Add `bar`, the score and id of each query's kth hit in one tree; null if it has fewer."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = _QueryBlock(pa.table(batch), k, skip_own)
+            block.search(tree)
+            bars = [(-best[-1][0], best[-1][1]) if len(best) == k else None for best in block.best]
+            yield batch.set_column(2, "bar", pa.array(bars, batch["bar"].type))
+
+    unbarred = queries.withColumn("bar", F.lit(None).cast("array<long>"))
+    return unbarred.mapInArrow(run, unbarred.schema)
+
+
+def _search_trees(index: DataFrame, queries: Broadcast, k: int, skip_own: bool) -> DataFrame:
+    """At most `k` hits per query from each task, however many trees it reads."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = _QueryBlock(queries.value, k, skip_own)
+        for batch in batches:
+            for tree in batch["tree"]:
+                block.search(tree.as_py())
+        hits = [(own, hit[1], -hit[0]) for own, best in zip(block.ids, block.best) for hit in best]
+        query_ids, vec_ids, scores = np.array(hits, np.int64).reshape(-1, 3).T
+        yield pa.record_batch({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
+
+    return index.select("tree").mapInArrow(run, HITS)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -83,32 +133,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return first_per_key(whole, ["vec_id"], ["vector"])
 
 
-def _tiled(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Hash each row into one of its `own` parts, and repeat it for each part of the `other` side."""
-    (own_name, own_count), (other_name, other_count) = own, other
-    hashed = rows.withColumn(own_name, F.pmod(F.xxhash64(key), F.lit(own_count)).cast("int"))
-    return hashed.withColumn(other_name, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-
-def _search_tile(
-    shard: pa.Table, block: pa.Table, k: int, skip_own: bool, leaf_rows: int
-) -> pa.Table:
-    hits = []
-    if len(shard) and len(block):
-        points, probes = _matrices(shard["vector"], block["vector"])
-        tree = KdTree(shard["vec_id"].to_numpy(), points, leaf_rows)
-        for query, probe, bar in zip(block["query_id"].to_pylist(), probes, block["bar"]):
-            found = tree.search(probe, k, query if skip_own else None, bar.as_py())
-            hits += [(query, vec_id, score) for score, vec_id in found]
-    return pa.table(dict(zip(HIT_COLUMNS, np.array(hits, np.int64).reshape(-1, 3).T)))
-
-
-def _matrices(points: pa.ChunkedArray, probes: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides as matrices of one width, in a type that holds their inner products exactly."""
-    both = pa.concat_arrays([v.cast(pa.list_(pa.int64())) for v in points.chunks + probes.chunks])
-    lengths = both.value_lengths().to_numpy()
-    matrix = np.zeros((len(both), lengths.max(initial=1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = both.flatten().to_numpy()
-    doubles = matrix.astype(np.float64)
-    exact = np.einsum("ij,ij->i", doubles, doubles).max() * matrix.shape[1] < 2**53
-    return np.split(doubles if exact else matrix.astype(object), [len(points)])
+def _part(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts))
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows, filled up with zeros to one width."""
+    vectors = vectors.combine_chunks()
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix

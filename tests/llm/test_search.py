@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from bankstrata.llm.kd_tree import KdTree
+from bankstrata.llm.kd_tree import KdTree, Searcher
 from bankstrata.llm.queries import nearest_embeddings
-from bankstrata.llm.search import quantize, top_inner_products
+from bankstrata.llm.search import build_index, quantize, top_inner_products
 from tests.build import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import by_plain_sql, with_clashing_columns
@@ -24,20 +24,24 @@ def by_scoring_all(vectors: dict[int, list[int]], queries, k: int) -> list[tuple
     return found
 
 
+def searcher_of(ids: np.ndarray, points: np.ndarray) -> Searcher:
+    return Searcher(KdTree.from_bytes(KdTree.build(ids, points, leaf_rows=16).to_bytes()), 10)
+
+
 def test_boxes_spare_most_leaves_and_a_bar_from_elsewhere_spares_more():
-    points = np.random.default_rng(1).integers(-1000, 1000, (8192, 3)).astype(float)
-    tree, query = KdTree(np.arange(8192), points, leaf_rows=16), np.array([3.0, -2.0, 1.0])
-    best = tree.search(query, 10, None)
-    alone = tree.leaves_scanned
-    assert [score for score, _ in best] == sorted(points @ query, reverse=True)[:10]
-    assert tree.search(query, 10, None, bar=best[1]) == best[:1]
-    assert tree.leaves_scanned - alone < alone < 20
+    points = np.random.default_rng(1).integers(-1000, 1000, (8192, 3))
+    searcher, query = searcher_of(np.arange(8192), points), np.array([3, -2, 1])
+    best = searcher.improve([], query, 10, None)
+    alone = searcher.leaves_scanned
+    assert best == sorted(zip(-points @ query, range(8192)))[:10]
+    assert searcher.improve([], query, 10, None, bar=best[1]) == best[:2]
+    assert searcher.leaves_scanned - alone < alone < 20
 
 
 def test_copies_of_one_vector_are_cut_short_by_their_ids():
-    tree = KdTree(np.arange(4096)[::-1], np.ones((4096, 4)), leaf_rows=16)
-    assert tree.search(np.ones(4), 3, skip_id=1) == [(4, 0), (4, 2), (4, 3)]
-    assert tree.leaves_scanned == 1
+    searcher = searcher_of(np.arange(4096)[::-1], np.full((4096, 4), 128))
+    assert searcher.improve([], np.ones(4, int), 3, skip_id=1) == [(-512, 0), (-512, 2), (-512, 3)]
+    assert searcher.leaves_scanned == 1
 
 
 @pytest.mark.parametrize("shard_rows", [4, 60, 1_000])
@@ -45,8 +49,8 @@ def test_shards_and_blocks_do_not_change_the_result(spark, shard_rows):
     tied = np.random.default_rng(2).integers(-2, 3, (300, 4)).tolist()
     vectors = dict(zip(range(-100, 200), tied))
     rows = with_clashing_columns(frame(spark, VECTORS, vectors.items()))
-    sizes = {"shard_rows": shard_rows, "block_rows": 16, "leaf_rows": 4}
-    found = top_inner_products(rows, rows.where("vec_id % 7 = 0"), k=6, **sizes)
+    index = build_index(rows, shard_rows, leaf_rows=4).repartition(3)
+    found = top_inner_products(index, rows.where("vec_id % 7 = 0"), k=6, block_rows=16)
     assert rows_of(found) == by_scoring_all(vectors, [n for n in vectors if n % 7 == 0], 6)
 
 
@@ -54,14 +58,15 @@ def test_odd_vectors(spark):
     usable = {1: [2**30 + 1, 1], 2: [2**30 + 1, 2], 3: [2**30 + 1, 3], 4: [-1], 5: [], 6: [0, 1, 1]}
     left_out = [(None, [9, 9]), (7, None), (8, [1, None]), (4, [5]), (4, [-1])]
     rows = frame(spark, VECTORS, [*usable.items(), *left_out])
-    assert rows_of(top_inner_products(rows, rows)) == by_scoring_all(usable, usable, 10)
-    assert top_inner_products(rows.limit(0), rows).collect() == []
-    assert top_inner_products(rows, rows.limit(0)).collect() == []
+    found = top_inner_products(build_index(rows), rows)
+    assert rows_of(found) == by_scoring_all(usable, usable, 10)
+    assert top_inner_products(build_index(rows.limit(0)), rows).collect() == []
+    assert top_inner_products(build_index(rows), rows.limit(0)).collect() == []
 
 
 def test_a_query_may_find_itself_and_scores_saturate(spark):
     rows = frame(spark, VECTORS, [(1, [2**62]), (2, [-(2**62)])])
-    found = top_inner_products(rows, rows.where("vec_id = 1"), skip_own=False)
+    found = top_inner_products(build_index(rows), rows.where("vec_id = 1"), skip_own=False)
     assert rows_of(found) == [(1, 1, 1, 2**63 - 1), (1, 2, 2, -(2**63))]
 
 
