@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.operators.dedup import first_per_key, top_per_key
+from bankstrata.operators.joins import without_keys
 from bankstrata.operators.ranking import number_rows
 from bankstrata.sources.scratch import materialize
 
@@ -50,8 +51,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     preferred = [F.desc("score"), "parent_id"]
     links = first_per_key(rows.drop("role", "text"), KEY, preferred)
     levels = _climb(links.selectExpr(*KEY, "parent_id AS above", "score", "1L AS length"))
-    parents = levels[0].selectExpr("tree", "above AS message_id").distinct()
-    paths = _at_root(levels).join(parents, KEY, "left_anti")
+    parents = levels[0].selectExpr("tree", "above AS message_id")
+    paths = without_keys(_at_root(levels), parents, KEY)
     ranking = [F.desc("score"), F.desc("length"), "message_id"]
     leaves = top_per_key(paths, ["tree"], ranking, branches, "branch").selectExpr(
         *KEY, "branch", "score AS branch_score", "length - 1 AS position"
