@@ -80,7 +80,12 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> Da
     `path` must not exist yet. A table without rows gives no shards.
     """
     assigned = assign_shards(docs, max_bytes)
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    # Shards are dealt out in turn. Hashing their names would give some tasks several and many none.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits, page = (F.regexp_extract("shard", r"s(\d*)-?(\d*)", group) for group in (1, 2))
+    turn = F.zeroifnull(F.conv(bits, 2, 10).cast("long")) + F.zeroifnull(page.try_cast("long"))
+    dealt = assigned.repartitionById(tasks, (turn % tasks).cast("int"))
+    ordered = dealt.sortWithinPartitions("shard", "doc_id")
     ordered.write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
 
