@@ -1,7 +1,7 @@
 """Conversations as training texts, with the spans that the loss is taken on.
 
 Each turn is a line `<turn role="...">...</turn>`. The characters of that markup are escaped inside
-roles and texts, so nothing a speaker says can end a turn or open one, and all of it can be read back.
+roles and texts, so nothing a speaker says can end or open a turn, and all of it can be read back.
 """
 
 from collections.abc import Sequence

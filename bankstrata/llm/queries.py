@@ -114,7 +114,10 @@ def conversation_round_trip(turns: DataFrame) -> DataFrame:
     """Format transcripts, and digest the turns and the trained text that can be read back."""
     formatted = F.col("formatted")
     read_back = chat.format_conversations(thread_turns(turns)).withColumns(
-        {"turns": chat.parse_turns(formatted), "loss": chat.loss_text(formatted, F.col("loss_spans"))}
+        {
+            "turns": chat.parse_turns(formatted),
+            "loss": chat.loss_text(formatted, F.col("loss_spans")),
+        }
     )
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     return read_back.select(

@@ -37,7 +37,7 @@ CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[^0-9A-Za-z]")
 # Plain words and numbers have none of these neighbours and are in no encoding.
 MIXED = "[a-z][A-Z]|[A-Za-z][0-9]|[0-9][A-Za-z]"
 
-# Identifiers and paths score at least this times the root of their length on the combined statistic.
+# The combined statistic of identifiers and paths is at least this times the root of their length.
 ORDINARY_EFFECT = 0.75
 
 # A token whose statistics lie this far from zero, in any direction, is not random at any length.
@@ -126,7 +126,7 @@ def _serial(token: Column, alphabet: Column) -> Column:
         products = F.zip_with(F.slice(values, 1, n - 1), F.slice(values, 2, n), lambda a, b: a * b)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (k + 1) / 2)
+    centred = F.transform(F.split(token, ""), lambda char: F.instr(alphabet, char) - (k + 1) / 2)
     return let(centred, lagged_products) / ((k * k - 1) / 12) / F.sqrt(n - 1)
 
 

@@ -31,7 +31,8 @@ def paths_of(branches) -> dict[tuple, list[int]]:
 def test_branches_are_ranked_as_by_walking_every_path(spark):
     rng, rows, expected = random.Random(1), [], {}
     for conv_id in range(12):
-        parents = {n: rng.randrange(max(-1, n - 1 - conv_id % 4), n) for n in range(3 * conv_id + 1)}
+        size, reach = 3 * conv_id + 1, conv_id % 4 + 1
+        parents = {n: rng.randrange(max(-1, n - reach), n) for n in range(size)}
         scores = {n: float(rng.randint(-2, 2)) for n in parents}
         paths = {-1: []}
         for n, parent in parents.items():
@@ -62,7 +63,9 @@ def test_the_better_reply_is_formatted_with_the_loss_on_its_text(spark):
         (1, 3, 1, 2.0, "assistant", "a < b"),
     ]
     (found,) = format_conversations(frame(spark, MESSAGES, rows)).collect()
-    assert found.formatted == '<turn role="user">😀?</turn>\n<turn role="assistant">a &lt; b</turn>\n'
+    assert found.formatted == (
+        '<turn role="user">😀?</turn>\n<turn role="assistant">a &lt; b</turn>\n'
+    )
     assert [found.formatted[start:end] for start, end in found.loss_spans] == ["a &lt; b"]
     assert found.branch_score == 2.0
 

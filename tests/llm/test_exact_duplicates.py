@@ -39,7 +39,8 @@ def test_a_later_session_knows_earlier_batches_and_a_retry_changes_nothing(spark
 
 def test_a_batch_is_merged_against_the_index_without_shuffling_it(spark, index):
     index.add(documents(spark, [(n, str(n)) for n in range(50)]))
-    plan = plan_of(index.unseen(spark.range(9).selectExpr("unhex(sha2(string(id), 256)) AS digest")))
+    batch = spark.range(9).selectExpr("unhex(sha2(string(id), 256)) AS digest")
+    plan = plan_of(index.unseen(batch))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1 and len(index.read().inputFiles()) == 4
 

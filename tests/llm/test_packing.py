@@ -85,7 +85,8 @@ def test_only_texts_over_the_capacity_are_cut(spark, vocabulary, tokenizer):
 
 def test_repeated_rows_get_a_slot_each_and_unfit_ones_none(spark):
     rows = [(1, 0, 3, "old")] * 3 + [(None, 0, 1, "old"), (2, 0, None, "old"), (3, 0, 8, "old")]
-    pieces = with_clashing_columns(frame(spark, "doc_id long, piece int, length int, offset string", rows))
+    columns = "doc_id long, piece int, length int, offset string"
+    pieces = with_clashing_columns(frame(spark, columns, rows))
     packed = pack(pieces, capacity=7)
     assert rows_of(packed, "sequence_id", "offset", "length") == [
         (0, 0, 3),
@@ -111,8 +112,8 @@ def test_assembled_sequences_hold_their_pieces_in_order(spark):
 def test_one_common_length_is_ranked_by_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 32)
-    length = F.expr("if(id % 3 = 0, 2048, 1 + id % 2047)").alias("length")
-    pieces = session.range(60_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), length)
+    length = F.expr("if(doc_id % 3 = 0, 2048, 1 + doc_id % 2047)")
+    pieces = session.range(60_000).toDF("doc_id").withColumns({"piece": F.lit(0), "length": length})
     assert 0 < largest_shuffle_partition(pack(pieces)) < 0.1
 
 

@@ -24,7 +24,8 @@ def labelled(spark):
     texts = [prose(n, 80) if n < 60 else junk(n) for n in range(100)]
     odd_labels = [(None, 1), (100, 1), (101, None), (5, 1), (6, 7), (999, 0)]
     labels = frame(spark, LABELS, [(n, int(n < 60)) for n in range(100)] + odd_labels)
-    docs = documents(spark, [*enumerate(texts), (5, texts[5]), (100, None), (101, "x"), (None, "y")])
+    odd_rows = [(5, texts[5]), (100, None), (101, "x"), (None, "y")]
+    docs = documents(spark, [*enumerate(texts), *odd_rows])
     return with_clashing_columns(docs), with_clashing_columns(labels)
 
 
@@ -65,7 +66,8 @@ def test_odd_texts_get_a_score_and_wordless_ones_the_lowest(spark, model):
 
 def test_the_filter_judges_whole_texts_and_keeps_rows_as_they_are(spark, model):
     good, spoiled = prose(500, 80), f"{prose(501, 2_000)} {junk(502, 60_000)}"
-    docs = with_clashing_columns(documents(spark, [(1, good), (1, good), (2, spoiled), (None, good)]))
+    rows = [(1, good), (1, good), (2, spoiled), (None, good)]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_low_quality(docs, model)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(1,), (1,), (None,)]
 

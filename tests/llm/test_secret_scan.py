@@ -18,14 +18,19 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.test_plans import plan_of
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-KNOWN = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+KNOWN = [
+    ("assign", ASSIGNMENT, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 FRAGMENTS = [
     *"token SECRET Api_Key apikey paſſword = : ' \" AKIA Q7 short 😀 é . ,".split(),
     *(" ", "\n", "0123456789abcdef", "ABCDEF123456", "token=", 'passwd": "'),
 ]
 ORDINARY = """
     Donaudampfschifffahrtsgesellschaft internationalizations 40128888888818814012888888
-    AbstractSingletonProxyFactoryBean getElementsByTagNameAndAttribute MAX_RETRY_COUNT_BEFORE_FAILURE
+    AbstractSingletonProxyFactoryBean getElementsByTagNameAndAttribute
+    MAX_RETRY_COUNT_BEFORE_FAILURE
     test_reads_utf8_files_without_bom com/questions/11227809/why-is-this-faster
     123e4567-e89b-12d3-a456-426614174000 abcdefghijklmnopqrstuvwxyz0123456789
     Ab1Ab1Ab1Ab1Ab1Ab1Ab1Ab1Ab1Ab1 python3-setuptools-x86_64-linux-gnu NullPointerExceptionHandler2
@@ -56,7 +61,8 @@ def random_tokens(encoding: str, length: int, count: int) -> list[str]:
 def test_known_formats_are_found_where_a_plain_search_finds_them(spark):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *("".join(rng.choices(FRAGMENTS, k=60)) for _ in range(400))]
-    texts += ["token: secret: swallowed1", f"{prose(1, 50_000)} token=at.the.end", "token=12345678 " * 5_000]
+    texts += ["token: secret: swallowed1", "token=12345678 " * 5_000]
+    texts.append(f"{prose(1, 50_000)} token=at.the.end")
     expected = list(map(known_spans, texts))
     assert [[s for s in spans if s[0] != "random"] for spans in spans_of(spark, texts)] == expected
     assert min(Counter(kind for spans in expected for kind, _, _ in spans).values()) > 10

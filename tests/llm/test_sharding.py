@@ -41,7 +41,8 @@ def test_repeated_rows_go_on_in_overflow_shards(spark):
     found = rows_of(assign_shards(docs, 100), "doc_id", "shard")
     assert len(found) == 73 and max(Counter(shard for _, shard in found).values()) == 10
     home = found[0][1]
-    assert Counter(shard for n, shard in found if n == 1) == {home: 10, f"{home}-1": 10, f"{home}-2": 5}
+    pages = Counter(shard for doc_id, shard in found if doc_id == 1)
+    assert pages == {home: 10, f"{home}-1": 10, f"{home}-2": 5}
 
 
 def test_each_shard_is_one_file_and_all_rows_come_back(spark, tmp_path):
@@ -57,4 +58,5 @@ def test_each_shard_is_one_file_and_all_rows_come_back(spark, tmp_path):
 def test_every_document_of_the_corpus_gets_a_shard(spark, corpus, corpus_texts):
     sizes = {doc_id: len((text or "").encode()) for doc_id, text in corpus_texts.items()}
     whole = ("s", 0, len(sizes), sum(sizes.values()))
-    assert rows_of(document_shards(spark, corpus)) == [(*row, *whole) for row in sorted(sizes.items())]
+    expected = [(*row, *whole) for row in sorted(sizes.items())]
+    assert rows_of(document_shards(spark, corpus)) == expected
