@@ -154,6 +154,7 @@ def _rank_within_length(stored: DataFrame, counts: DataFrame) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     before = counts.select("length", "salt", (so_far - F.col("count")).alias("before"))
     in_salt = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
-    return stored.join(before, ["length", "salt"]).withColumn(
+    # A merge join uses the shuffle that the ranking needs anyway.
+    return stored.join(before.hint("merge"), ["length", "salt"]).withColumn(
         "rank", F.col("before") + F.row_number().over(in_salt) - 1
     )
