@@ -1,5 +1,6 @@
 """Column expressions over arrays whose cost stays near linear in the longest array."""
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -34,11 +35,17 @@ def running_sum(values: Column) -> Column:
 
 
 def substrings(text: Column, spans: Column) -> Column:
-    """The text under each `(start, end)` span of code points, from 0 and with the end excluded."""
+    """The text under each `(start, end)` span of code points, from 0 and with the end excluded.
 
-    def cut(chars: Column) -> Column:
-        return F.transform(
-            spans, lambda s: F.array_join(F.slice(chars, s.start + 1, s.end - s.start), "")
-        )
+    `substring` would walk the text from its start for every span; in UTF-32 it can jump there.
+    """
+
+    def cut(wide: Column) -> Column:
+        def under(span: Column) -> Column:
+            piece = F.substring(wide, 4 * span.start + 1, 4 * (span.end - span.start))
+            # The decoder swallows a leading byte order mark, and it must not be the text's own.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
+
+        return F.transform(spans, under)
 
-    return let(F.split(text, ""), cut)
+    return let(F.encode(text, "UTF-32"), cut)

@@ -122,12 +122,14 @@ def _runs(token: Column, same_two: Column, same_three: Column) -> Column:
 def _serial(token: Column, alphabet: Column) -> Column:
     n, k = F.length(token), F.octet_length(alphabet)
 
-    def lagged_products(values: Column) -> Column:
-        products = F.zip_with(F.slice(values, 1, n - 1), F.slice(values, 2, n), lambda a, b: a * b)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    def lagged_products(symbols: Column) -> Column:
+        def centred(place: Column) -> Column:
+            return F.instr(alphabet, F.substring(symbols, place, 1).cast("string")) - (k + 1) / 2
 
-    centred = F.transform(F.split(token, ""), lambda char: F.instr(alphabet, char) - (k + 1) / 2)
-    return let(centred, lagged_products) / ((k * k - 1) / 12) / F.sqrt(n - 1)
+        places = F.sequence(F.lit(1), n - 1)
+        return F.aggregate(places, F.lit(0.0), lambda total, i: total + centred(i) * centred(i + 1))
+
+    return let(token.cast("binary"), lagged_products) / ((k * k - 1) / 12) / F.sqrt(n - 1)
 
 
 def _normal_cdf(z: Column) -> Column:

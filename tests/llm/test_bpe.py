@@ -52,6 +52,7 @@ def test_odd_rows_come_back_one_for_one(spark, vocabulary, tokenizer):
     ids = expected_ids(tokenizer, [text for _, text in rows])
     assert [(row.doc_id, row.ids) for row in found] == [(n, i) for (n, _), i in zip(rows, ids)]
     assert [row.decoded for row in found] == tokenizer.decode_batch(ids)
+    assert bpe.round_trip(docs, vocabulary).collect() == found
     assert bpe.decode(bpe.encode(docs.limit(0), vocabulary), vocabulary).collect() == []
 
 

@@ -44,7 +44,8 @@ def test_running_sums_and_maxima_of_every_length(spark):
 
 def test_substrings_count_code_points(spark):
     spans = F.expr("array(struct(1 AS start, 3 AS end), struct(4 AS start, 4 AS end))")
-    assert spark.range(1).select(substrings(F.lit("😀é😀b"), spans)).first()[0] == ["é😀", ""]
+    found = spark.range(1).select(substrings(F.lit("😀\ufeff😀b"), spans))
+    assert found.first()[0] == ["\ufeff😀", ""]
 
 
 @pytest.mark.parametrize("broadcast_ids", [0, 100])

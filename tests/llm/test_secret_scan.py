@@ -118,6 +118,13 @@ def test_redaction_masks_each_stretch_once_and_touches_nothing_else(spark):
     assert spans_of(spark, [digest]) == [[("hex", 0, 40)]]
 
 
+def test_a_blob_of_megabytes_is_tested_whole(spark):
+    (blob,) = random_tokens("base64", 2_000_000, 1)
+    texts = [f"a {blob} z", f"a {blob}{'xy1' * 10_000} z"]
+    redacted = redact_secrets(documents(spark, enumerate(texts)))
+    assert rows_of(redacted) == [(0, "a [REDACTED] z"), (1, texts[1])]
+
+
 def test_the_corpus_is_scanned_in_one_pass_without_python(spark, corpus, corpus_texts):
     expected = []
     for doc_id, text in sorted(corpus_texts.items()):
