@@ -52,14 +52,11 @@ class Folder:
         """The files and subfolders that a Parquet reader would look at."""
         return [name for name in self.glob("*") if not name.startswith(HIDDEN)]
 
-    def data_files(self, name: str) -> Iterator[str]:
-        """The names of the files at any depth of a subfolder, but for hidden ones."""
+    def files_in(self, name: str) -> Iterator[str]:
+        """The names of the files at any depth of a subfolder."""
         for found in self._fs.globStatus(self._child(f"{name}/*")) or []:
             entry = found.getPath().getName()
-            if found.isDirectory():
-                yield from self.data_files(f"{name}/{entry}")
-            elif not entry.startswith(HIDDEN):
-                yield entry
+            yield from self.files_in(f"{name}/{entry}") if found.isDirectory() else [entry]
 
     def move(self, names: Iterable[str], target: "Folder") -> None:
         """Rename those of the paths that exist into `target`, merging subfolders that it has."""

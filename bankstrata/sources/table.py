@@ -15,11 +15,13 @@ to open the table finishes the renames. What earlier runs wrote is set aside and
 """
 
 import json
+import re
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import cached_property
+from itertools import islice
 from types import MappingProxyType
 from typing import Any, NamedTuple
 
@@ -149,14 +151,14 @@ class Table:
         return work, Write(figures["rows"], figures)
 
     def _publish(self, work: OwnFolder, outdated: list[str], notes: Notes) -> None:
-        self._own_jobs.update(self._jobs_behind(work, "staged"))
+        self._own_jobs.update(islice(filter(None, map(_job_of, work.files_in("staged"))), 1))
         receipt = {**self.notes(), **notes} if notes else None
         plan = {"write": work.name, "outdated": outdated, "receipt": receipt}
         while not self._work.create_text(PUBLISHING, json.dumps(plan)):
             self._settled()
         self._rename(**plan)
         # A stream replaces its own files in every micro-batch, and those need not pile up.
-        if self._jobs_behind(work, "replaced") <= self._own_jobs:
+        if all(_job_of(name) in self._own_jobs for name in work.files_in("replaced")):
             work.discard()
 
     def _rename(self, write: str, outdated: list[str], receipt: Notes | None) -> None:
@@ -189,10 +191,6 @@ class Table:
         listed = literal_rows(self.spark, ({"_path": path} for path in paths), "_path string")
         return [row["_path"] for row in listed.withColumns(values).where(condition).collect()]
 
-    def _jobs_behind(self, work: Folder, subfolder: str) -> set[str]:
-        """The ids that Spark's writes gave to these files, `part-<task>-<id>...`."""
-        return {name.split("-", 2)[-1][:36] for name in work.data_files(subfolder)}
-
     def _with_derived(self, rows: DataFrame) -> DataFrame:
         added = [f"{sql} AS {name}" for name, sql in self.derived.items()]
         return rows.selectExpr("*", *added) if added else rows
@@ -211,3 +209,9 @@ class Table:
     def _work(self) -> Folder:
         area, _, name = self.path.rpartition("/")
         return Folder(self.spark, f"{area}/_work/{name}")
+
+
+def _job_of(file_name: str) -> str | None:
+    """The id that Spark puts into the names of all files of one write."""
+    named = re.match(r"part-\d+-([0-9a-f-]{36})", file_name)
+    return named and named[1]
