@@ -56,7 +56,7 @@ def cut_blocks(rows: pa.RecordBatch | pa.Array, sizes: pa.Array, limit: int) ->
         yield rows.slice(start, stop - start)
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
+def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

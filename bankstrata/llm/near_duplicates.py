@@ -9,8 +9,10 @@
    its other cells, and then every node outside that group does.
 
 The last visit covers every pair not yet connected, so nothing is capped. Pairs are never written
-out, and a group of any size costs about one comparison per member. Only many documents that all
-narrowly miss each other take quadratic time, spread over their cells.
+out, and a group of any size costs about one comparison per member. A node stays at home if the
+shingles that nobody else has already rule a link out, as with pages that fill in one template. Only
+many documents that narrowly miss each other despite that bound take quadratic time, spread over
+their cells.
 """
 
 from fractions import Fraction
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.llm.blocks import lists_of, map_texts
+from bankstrata.llm.blocks import lists_of, map_texts, offsets_of
 from bankstrata.llm.posting_cells import link_cells
 from bankstrata.llm.selection import kept_documents, with_ids
 from bankstrata.llm.shingles import match_threshold, set_digests, shingle_sets, signatures
@@ -56,7 +58,8 @@ def near_duplicate_groups(
     A row with a null id is linked like any other, and is kept only if its group has no other id.
     """
     matches = match_threshold(coordinates, similarity, miss_rate)
-    link = partial(link_cells, matches=matches, similarity=Fraction(similarity).limit_denominator())
+    threshold = Fraction(similarity).limit_denominator()
+    link = partial(link_cells, matches=matches, similarity=threshold)
     sketches = materialize(_sketch(docs, shingle_words, coordinates))
     distinct = first_per_key(
         sketches.where("n_shingles > 0"), ["digest"], [F.asc_nulls_last("doc_id")]
@@ -64,12 +67,13 @@ def near_duplicate_groups(
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     placed = materialize(_place_in_cells(nodes, _prefix_postings(nodes, matches), cell_shingles))
     residents = materialize(_with_shingles(placed, docs, shingle_words))
+    bounded = materialize(_with_reach(residents, threshold))
 
     groups = placed.selectExpr("node", "node AS component")
     everyone = residents.withColumns({"component": F.col("node"), "visitor": F.lit(False)})
     groups = _regroup(groups, _in_cells(everyone, partial(link, among_residents=True)))
     for travellers in TRAVELLERS:
-        unsettled = materialize(_unsettled_postings(placed, groups))
+        unsettled = materialize(_unsettled_postings(bounded, groups))
         if unsettled.isEmpty():
             break
         meetings = _meetings(residents, groups, _visits(unsettled, travellers))
@@ -129,13 +133,35 @@ def _with_shingles(placed: DataFrame, docs: DataFrame, shingle_words: int) -> Da
 
     def full_sets(texts: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(texts, shingle_words)
-        return [set_digests(sets), pa.array((members.tobytes() for members in sets), pa.binary())]
+        offsets = offsets_of([len(members) for members in sets])
+        return [set_digests(sets), lists_of(np.concatenate(sets).view(np.int64), offsets)]
 
     texts = with_ids(docs.select("doc_id", "text"), placed)
-    sets = map_texts(texts, full_sets, "digest binary, shingles binary")
+    sets = map_texts(texts, full_sets, "digest binary, shingles array<long>")
     return placed.join(first_per_key(sets, ["digest"], ["doc_id"]).drop("doc_id"), "digest")
 
 
+def _with_reach(residents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each node's place and `reach`, the size of the largest set that it could be linked with.
+
+    Two sets are linked if `common * (1 + threshold) >= threshold * (size + other size)`, and they
+    have no shingle in common that occurs in only one node.
+    """
+    private = (
+        residents.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+        .where("owners = 1")
+        .groupBy("node")
+        .count()
+    )
+    factor = 1 + 1 / threshold
+    both_sizes = f"(n_shingles - zeroifnull(count)) * {factor.numerator} div {factor.denominator}"
+    return residents.join(private, "node", "left").selectExpr(
+        "node", "cell", "prefix", "n_shingles", f"{both_sizes} - n_shingles AS reach"
+    )
+
+
 def _in_cells(entries: DataFrame, link: partial) -> DataFrame:
     return (
         entries.select("cell", "visitor", "component", "prefix", "signature", "shingles")
@@ -152,38 +178,44 @@ def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(renamed.selectExpr("node", "coalesce(united, component) AS component"))
 
 
-def _unsettled_postings(placed: DataFrame, groups: DataFrame) -> DataFrame:
-    """The postings of lists that span several cells and groups, with each list's largest group."""
-    postings = (
-        placed.select("node", "cell", "prefix")
-        .join(groups, "node")
-        .select("node", "cell", "component", F.explode("prefix").alias("key"))
-    )
+def _unsettled_postings(bounded: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of lists that span several cells and groups, with each list's largest group.
+
+    Nodes that cannot reach even the smallest set of a list are left out of it.
+    """
+    postings = bounded.join(groups, "node").withColumn("key", F.explode("prefix")).drop("prefix")
     lists = (
         postings.groupBy("key", "component")
         .agg(
             F.count("*").alias("size"),
             F.min("node").alias("delegate"),
+            F.min("n_shingles").alias("smallest"),
             F.min("cell").alias("low"),
             F.max("cell").alias("high"),
         )
         .groupBy("key")
         .agg(
             F.max(F.struct("size", "component", "delegate")).alias("largest"),
+            F.min("smallest").alias("smallest"),
             F.expr("count(*) > 1 AND min(low) < max(high)").alias("unsettled"),
         )
     )
-    return lookup(postings, lists.where("unsettled").drop("unsettled"), ["key"], "inner")
+    listed = lookup(postings, lists.where("unsettled"), ["key"], "inner")
+    return listed.where("reach >= smallest").drop("smallest", "unsettled")
 
 
 def _visits(unsettled: DataFrame, travellers: str) -> DataFrame:
-    """`(node, host)` for each other cell in which a traveller's list holds another group."""
+    """`(node, host)` for each other cell in which a traveller's list may hold a new partner."""
     hosts = unsettled.groupBy("key", F.col("cell").alias("host")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.min("n_shingles").alias("host_size"),
+        F.max("reach").alias("host_reach"),
     )
     return materialize(
         lookup(unsettled.where(travellers), hosts, ["key"], "inner")
         .where("host != cell AND (low != component OR high != component)")
+        .where("host_size <= reach AND n_shingles <= host_reach")
         .select("node", "host")
         .distinct()
     )

@@ -119,5 +119,5 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Entry]:
             *(batch[name].to_pylist() for name in ("cell", "visitor", "component")),
             (keys.values.to_numpy() for keys in batch["prefix"]),
             (keys.values.to_numpy() for keys in batch["signature"]),
-            (np.frombuffer(members.as_py(), np.uint64) for members in batch["shingles"]),
+            (members.values.to_numpy().view(np.uint64) for members in batch["shingles"]),
         )

@@ -70,15 +70,28 @@ def test_no_link_is_lost_between_tiny_cells(spark):
     assert rows_of(found) == expected and 60 < sum(kept for *_, kept in expected) < 120
 
 
-def test_a_large_group_needs_few_visits_between_its_cells(spark, monkeypatch):
-    visits, plan_visits = [], near_duplicates._visits
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """Collects how many visits between cells each step plans."""
+    counts, plan_visits = [], near_duplicates._visits
 
     def counted(*arguments):
         planned = plan_visits(*arguments)
-        visits.append(planned.count())
+        counts.append(planned.count())
         return planned
 
     monkeypatch.setattr(near_duplicates, "_visits", counted)
+    return counts
+
+
+def test_pages_of_one_template_that_miss_the_threshold_stay_at_home(spark, visits):
+    template = prose(1, 200)
+    pages = [(n, f"{template} {numbered_words(f'page{n}w', 0, 40)}") for n in range(1_000)]
+    found = near_duplicate_groups(documents(spark, pages), cell_shingles=20_000)
+    assert found.where("kept").count() == 1_000 and sum(visits) == 0
+
+
+def test_a_large_group_needs_few_visits_between_its_cells(spark, visits):
     original = prose(1, 200)
     docs = documents(spark, [(n, edited(original, n, 2)) for n in range(3_000)])
     found = near_duplicate_groups(docs, cell_shingles=50_000)
