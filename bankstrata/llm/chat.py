@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.llm.arrays import running_sum, substrings
 from bankstrata.llm.blocks import text_or_empty
-from bankstrata.llm.reply_trees import best_branches
+from bankstrata.llm.reply_trees import best_branches, thread_turns
 
 OPEN_ROLE, OPEN_TEXT, CLOSE = '<turn role="', '">', "</turn>\n"
 TURN = f"{OPEN_ROLE}([^<>]*){OPEN_TEXT}([^<>]*){CLOSE}"
@@ -19,9 +19,11 @@ TURN = f"{OPEN_ROLE}([^<>]*){OPEN_TEXT}([^<>]*){CLOSE}"
 # The ampersand is escaped first and restored last.
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 
+TRAINED_ROLES = ("assistant",)
+
 
 def format_conversations(
-    messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = TRAINED_ROLES
 ) -> DataFrame:
     """One text for each of the best `branches` paths through each conversation's reply tree.
 
@@ -30,35 +32,19 @@ def format_conversations(
     excluded, around what each turn of `trained_roles` says. A null role or text is empty.
     No messages give no rows, and no turn is shortened.
     """
-    turn = F.struct(
-        "position",
-        escape(F.coalesce("role", F.lit(""))).alias("role"),
-        escape(text_or_empty()).alias("text"),
-        F.col("role").isin(list(trained_roles)).alias("trained"),
-    )
-    paths = (
-        best_branches(messages, branches)
-        .groupBy("conv_id", "branch", "branch_score")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    )
-    lines = F.transform(
-        "turns",
-        lambda t: F.concat(F.lit(OPEN_ROLE), t.role, F.lit(OPEN_TEXT), t.text, F.lit(CLOSE)),
-    )
+    return _format_paths(best_branches(messages, branches), trained_roles)
 
-    def loss_span(turn: Column, line_end: Column) -> Column:
-        end = line_end - len(CLOSE)
-        span = F.struct((end - F.length(turn.text)).alias("start"), end.alias("end"))
-        return F.when(turn.trained, span)
 
-    line_ends = running_sum(F.transform(lines, lambda line: F.length(line)))
-    return paths.select(
-        "conv_id",
-        "branch",
-        "branch_score",
-        F.array_join(lines, "").alias("formatted"),
-        F.array_compact(F.zip_with("turns", line_ends, loss_span)).alias("loss_spans"),
-    )
+def format_transcripts(turns: DataFrame, trained_roles: Sequence[str] = TRAINED_ROLES) -> DataFrame:
+    """`format_conversations` for rows of `conv_id`, `turn`, `role` and `text`.
+
+    Each turn replies to the one before, and a null turn comes last. No row is dropped: rows of the
+    same turn, repeated ones too, follow each other by role and text.
+    """
+    turn = F.struct("conv_id", "turn").alias("conversation_turn")
+    path = best_branches(thread_turns(turns), content=["turn"]).select("*", turn)
+    spoken = turns.select(turn, "role", "text")
+    return _format_paths(path.join(spoken, "conversation_turn"), trained_roles)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -86,3 +72,33 @@ def unescape(text: Column) -> Column:
     for plain, escaped in reversed(ESCAPES):
         text = F.replace(text, F.lit(escaped), F.lit(plain))
     return text
+
+
+def _format_paths(members: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    turn = F.struct(
+        "position",
+        escape(F.coalesce("role", F.lit(""))).alias("role"),
+        escape(text_or_empty()).alias("text"),
+        F.col("role").isin(list(trained_roles)).alias("trained"),
+    )
+    paths = members.groupBy("conv_id", "branch", "branch_score").agg(
+        F.sort_array(F.collect_list(turn)).alias("turns")
+    )
+    lines = F.transform(
+        "turns",
+        lambda t: F.concat(F.lit(OPEN_ROLE), t.role, F.lit(OPEN_TEXT), t.text, F.lit(CLOSE)),
+    )
+
+    def loss_span(turn: Column, line_end: Column) -> Column:
+        end = line_end - len(CLOSE)
+        span = F.struct((end - F.length(turn.text)).alias("start"), end.alias("end"))
+        return F.when(turn.trained, span)
+
+    line_ends = running_sum(F.transform(lines, lambda line: F.length(line)))
+    return paths.select(
+        "conv_id",
+        "branch",
+        "branch_score",
+        F.array_join(lines, "").alias("formatted"),
+        F.array_compact(F.zip_with("turns", line_ends, loss_span)).alias("loss_spans"),
+    )

@@ -11,7 +11,6 @@ from bankstrata.llm.exact_duplicates import DigestIndex
 from bankstrata.llm.language import identify_languages, train_languages
 from bankstrata.llm.near_duplicates import near_duplicate_groups
 from bankstrata.llm.quality import QualityModel, score_quality, train_quality
-from bankstrata.llm.reply_trees import thread_turns
 from bankstrata.llm.search import build_index, quantize, top_inner_products
 from bankstrata.llm.secret_scan import FORMATS, RANDOM, find_secrets
 from bankstrata.operators.joins import lookup
@@ -113,7 +112,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_round_trip(turns: DataFrame) -> DataFrame:
     """Format transcripts, and digest the turns and the trained text that can be read back."""
     formatted = F.col("formatted")
-    read_back = chat.format_conversations(thread_turns(turns)).withColumns(
+    read_back = chat.format_transcripts(turns).withColumns(
         {
             "turns": chat.parse_turns(formatted),
             "loss": chat.loss_text(formatted, F.col("loss_spans")),

@@ -4,6 +4,7 @@ Each join doubles how far every message has climbed towards its root, so a depth
 joins. Only ids and sums climb; no thread is gathered in one task, however many replies it has.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,22 +19,24 @@ KEY = ["tree", "message_id"]
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
-    """Rows of `conv_id`, `turn`, `role` and `text` as messages that each reply to the one before.
+    """Each distinct `conv_id` and `turn` as a message that replies to the turn before it.
 
-    No row is dropped: equal turns follow each other by role and text, with nulls last throughout.
+    A null turn comes last.
     """
-    columns = ("conv_id", "turn", "role", "text")
-    numbered = number_rows(turns.select(*columns), [*map(F.asc_nulls_last, columns)], "message_id")
+    order = [F.asc_nulls_last("conv_id"), F.asc_nulls_last("turn")]
+    numbered = number_rows(turns.select("conv_id", "turn").distinct(), order, "message_id")
     # A first turn points into another conversation, which makes it a root.
     return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
 
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_branches(
+    messages: DataFrame, branches: int = 1, content: Sequence[str] = ("role", "text")
+) -> DataFrame:
     """The messages on each conversation's best `branches` paths from a root to a leaf.
 
-    `messages` has `conv_id`, `message_id`, `parent_id`, `score`, `role` and `text`. Paths rank by
-    the sum of their scores, then by length, then by least leaf id. Returns `conv_id`, `branch`
-    (from 1), `branch_score`, `position` (from 0), `message_id`, `role` and `text`.
+    `messages` has `conv_id`, `message_id`, `parent_id`, `score` and the `content` columns. Paths
+    rank by the sum of their scores, then by length, then by least leaf id. Returns `conv_id`,
+    `branch` (from 1), `branch_score`, `position` (from 0), `message_id` and the `content`.
 
     A message whose parent is null or not in its conversation is a root. A null or NaN score is 0,
     and a null `conv_id` is a conversation like any other. Of rows that repeat a message's id one
@@ -45,11 +48,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         "message_id",
         "parent_id",
         F.expr("coalesce(nanvl(double(score), 0), 0)").alias("score"),
-        "role",
-        "text",
+        *content,
     )
     preferred = [F.desc("score"), "parent_id"]
-    links = first_per_key(rows.drop("role", "text"), KEY, preferred)
+    links = first_per_key(rows.drop(*content), KEY, preferred)
     levels = _climb(links.selectExpr(*KEY, "parent_id AS above", "score", "1L AS length"))
     parents = levels[0].selectExpr("tree", "above AS message_id")
     paths = without_keys(_at_root(levels), parents, KEY)
@@ -57,11 +59,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     leaves = top_per_key(paths, ["tree"], ranking, branches, "branch").selectExpr(
         *KEY, "branch", "score AS branch_score", "length - 1 AS position"
     )
-    texts = first_per_key(rows, KEY, [*preferred, "role", "text"])
+    texts = first_per_key(rows, KEY, [*preferred, *content])
     return (
         _with_ancestors(leaves, levels)
         .join(texts, KEY)
-        .select("tree.conv_id", "branch", "branch_score", "position", "message_id", "role", "text")
+        .select("tree.conv_id", "branch", "branch_score", "position", "message_id", *content)
     )
 
 

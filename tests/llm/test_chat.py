@@ -6,12 +6,13 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from bankstrata.llm.chat import format_conversations, loss_text, parse_turns
+from bankstrata.llm.chat import format_conversations, format_transcripts, loss_text, parse_turns
 from bankstrata.llm.queries import conversation_round_trip, read_table
-from bankstrata.llm.reply_trees import best_branches, thread_turns
+from bankstrata.llm.reply_trees import best_branches
 from tests.build import frame
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
+from tests.test_plans import SMALL_SKEW_LIMITS, largest_shuffle_partition
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -56,6 +57,19 @@ def test_orphans_are_roots_and_cycles_are_left_out(spark):
     assert found == {(1, 1): [5, 6], (2, 1): [8], (None, 1): [1, 2]}
 
 
+def test_a_thread_with_most_of_the_messages_is_no_single_task(spark):
+    session = spark.newSession()
+    shuffling = {"spark.sql.shuffle.partitions": 32, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in (SMALL_SKEW_LIMITS | shuffling).items():
+        session.conf.set(name, value)
+    replies = session.range(60_000, numPartitions=8).selectExpr(
+        "1 AS conv_id", "id AS message_id", "if(id > 0, 0L, NULL) AS parent_id", "id AS score"
+    )
+    best = best_branches(replies, branches=2, content=[])
+    assert 0 < largest_shuffle_partition(best) < 0.1
+    assert paths_of(best) == {(1, 1): [0, 59_999], (1, 2): [0, 59_998]}
+
+
 def test_the_better_reply_is_formatted_with_the_loss_on_its_text(spark):
     rows = [
         (1, 1, None, 0.0, "user", "😀?"),
@@ -74,7 +88,7 @@ def test_whatever_is_said_can_be_read_back(spark):
     said = [(role, text) for text in HOSTILE + ODD_TEXTS for role in ("assistant", text)]
     turns = frame(spark, TURNS, [(1, turn, *spoken) for turn, spoken in enumerate(said)])
     formatted = F.col("formatted")
-    read_back = format_conversations(thread_turns(with_clashing_columns(turns))).select(
+    read_back = format_transcripts(with_clashing_columns(turns)).select(
         parse_turns(formatted), loss_text(formatted, F.col("loss_spans"))
     )
     ((parsed, trained),) = read_back.collect()
@@ -85,8 +99,9 @@ def test_whatever_is_said_can_be_read_back(spark):
 def test_tied_repeated_and_unnumbered_turns_all_stay(spark):
     rows = [(1, None, "user", "e"), (1, 9, "user", "d"), (1, 2, "user", "c"), (1, 2, "user", "b")]
     turns = frame(spark, TURNS, [*rows, rows[3], (1, 2, "assistant", "z"), (None, 0, None, "x")])
-    found = rows_of(best_branches(thread_turns(turns)), "conv_id", "position", "text")
-    assert found == [*((1, *turn) for turn in enumerate("zbbcde")), (None, 0, "x")]
+    said = F.array_join(parse_turns(F.col("formatted")).text, "")
+    found = format_transcripts(turns).select("conv_id", said.alias("said"))
+    assert rows_of(found) == [(1, "zbbcde"), (None, "x")]
 
 
 def test_no_turns_give_no_conversations(spark):
