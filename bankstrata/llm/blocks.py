@@ -8,20 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bankstrata.functions.text import or_empty
+
 BLOCK_BYTES = 4 << 20
 
 # What a row counts for on top of its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 256
 
 
-def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit(""))
-
-
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
@@ -32,7 +30,7 @@ def map_texts(
 
     `compute` sees null as empty text and bytes that are not UTF-8 as U+FFFD. Nothing is shuffled.
     """
-    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
     schema = StructType([texts.schema[0], *StructType.fromDDL(columns)])
     names = schema.names
 

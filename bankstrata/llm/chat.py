@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.functions.text import or_empty
 from bankstrata.llm.arrays import running_sum, substrings
-from bankstrata.llm.blocks import text_or_empty
 from bankstrata.llm.reply_trees import best_branches, thread_turns
 
 OPEN_ROLE, OPEN_TEXT, CLOSE = '<turn role="', '">', "</turn>\n"
@@ -78,7 +78,7 @@ def _format_paths(members: DataFrame, trained_roles: Sequence[str]) -> DataFrame
     turn = F.struct(
         "position",
         escape(F.coalesce("role", F.lit(""))).alias("role"),
-        escape(text_or_empty()).alias("text"),
+        escape(or_empty("text")).alias("text"),
         F.col("role").isin(list(trained_roles)).alias("trained"),
     )
     paths = members.groupBy("conv_id", "branch", "branch_score").agg(

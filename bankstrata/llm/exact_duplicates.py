@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstrata.llm.blocks import text_or_empty
+from bankstrata.functions.text import or_empty
 from bankstrata.llm.selection import kept_documents
 from bankstrata.operators.joins import lookup
 from bankstrata.sources.files import Folder
@@ -77,5 +77,5 @@ def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 
 def _digest() -> Column:
-    folded = F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase)
+    folded = F.translate(or_empty("text"), ascii_uppercase, ascii_lowercase)
     return F.unhex(F.sha2(folded, 256))

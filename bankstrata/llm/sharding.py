@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.llm.blocks import text_or_empty
+from bankstrata.functions.text import or_empty
 from bankstrata.operators.joins import lookup
 from bankstrata.operators.ranking import number_rows_per_key
 from bankstrata.sources.scratch import materialize
@@ -101,7 +101,7 @@ def shard_manifest(sharded: DataFrame) -> DataFrame:
 
 
 def text_bytes() -> Column:
-    return F.octet_length(text_or_empty()).cast("long")
+    return F.octet_length(or_empty("text")).cast("long")
 
 
 def _directory(sizes: DataFrame, max_bytes: int) -> Iterator[Level]:

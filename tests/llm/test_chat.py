@@ -12,7 +12,7 @@ from bankstrata.llm.reply_trees import best_branches
 from tests.build import frame
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.test_plans import SMALL_SKEW_LIMITS, largest_shuffle_partition
+from tests.shuffles import SMALL_SKEW_LIMITS, largest_shuffle_partition
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"

@@ -8,7 +8,7 @@ from bankstrata.llm.exact_duplicates import DigestIndex, drop_exact_duplicates
 from bankstrata.llm.queries import exact_copies
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import by_plain_sql, documents, with_clashing_columns
-from tests.test_plans import plan_of
+from tests.shuffles import plan_of
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 

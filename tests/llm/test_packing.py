@@ -13,7 +13,7 @@ from bankstrata.llm.queries import packed_pieces
 from tests.build import frame
 from tests.compare import rows_of
 from tests.llm.corpus import documents, with_clashing_columns
-from tests.test_plans import largest_shuffle_partition
+from tests.shuffles import largest_shuffle_partition
 
 
 def best_fit_one_by_one(lengths: list[int], capacity: int) -> list[int]:

@@ -15,7 +15,7 @@ from bankstrata.llm.secret_scan import find_secrets, redact_secrets
 from tests.build import frame
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.test_plans import plan_of
+from tests.shuffles import plan_of
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 KNOWN = [

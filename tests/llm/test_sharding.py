@@ -9,7 +9,7 @@ from bankstrata.llm.queries import document_shards
 from bankstrata.llm.sharding import assign_shards, shard_manifest, text_bytes, write_shards
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.test_plans import plan_of
+from tests.shuffles import plan_of
 
 
 def split_bit_by_bit(rows: list[tuple], limit: int, bits: str = "") -> dict[int, str]:
