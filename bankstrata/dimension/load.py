@@ -119,6 +119,7 @@ def _drop_stale(staged: DataFrame, newest: DataFrame) -> DataFrame:
 def _versions_of_backlog(updates: DataFrame, dimension: DataFrame, next_key: int) -> DataFrame:
     """A customer's first update is judged against the dimension, later ones against each other."""
     timeline = CUSTOMER.timeline("effective_from")
+    updates = timeline.sliced(updates)
     candidates = (
         timeline.neighbours(updates, *ATTRIBUTES)
         .select(*updates.columns, CUSTOMER.differs_from_previous().alias("differs"))

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Iterable, Iterator
+from copy import copy
 from datetime import timedelta
 from threading import Lock
 from uuid import uuid4
@@ -20,16 +21,20 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self.name = self.path.rpartition("/")[2]
-        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def subfolder(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        inner = copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
@@ -65,7 +70,8 @@ class Folder:
             if target.exists(name):
                 self.move(self.glob(f"{name}/*"), target)
                 continue
-            target.make(name.rpartition("/")[0])
+            if "/" in name:
+                target.make(name.rpartition("/")[0])
             if not self._fs.rename(self._child(name), target._child(name)):
                 raise OSError(f"Could not move {self.path}/{name} to {target.path}")
 
