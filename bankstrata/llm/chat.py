@@ -6,7 +6,7 @@ roles and texts, so nothing a speaker says can end or open a turn, and all of it
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.functions.text import or_empty
@@ -41,10 +41,19 @@ def format_transcripts(turns: DataFrame, trained_roles: Sequence[str] = TRAINED_
     Each turn replies to the one before, and a null turn comes last. No row is dropped: rows of the
     same turn, repeated ones too, follow each other by role and text.
     """
-    turn = F.struct("conv_id", "turn").alias("conversation_turn")
-    path = best_branches(thread_turns(turns), content=["turn"]).select("*", turn)
-    spoken = turns.select(turn, "role", "text")
-    return _format_paths(path.join(spoken, "conversation_turn"), trained_roles)
+    path = best_branches(thread_turns(turns), content=["turn"]).select(
+        "conv_id", "turn", F.struct("branch", "branch_score", "position").alias("step")
+    )
+    spoken = turns.select("conv_id", "turn", "role", "text")
+    # Texts meet their step of the path in the shuffle that gathers the conversation. A join by turn
+    # would move them all a second time.
+    members = (
+        spoken.unionByName(path, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("place", F.max("step").over(Window.partitionBy("conv_id", "turn")))
+        .where("step IS NULL")
+    )
+    return _format_paths(members.select("conv_id", "place.*", "role", "text"), trained_roles)
 
 
 def parse_turns(formatted: Column) -> Column:

@@ -1,6 +1,7 @@
 """Reply trees and chat formatting. Every conversation here is made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -104,6 +105,15 @@ def test_tied_repeated_and_unnumbered_turns_all_stay(spark):
     assert rows_of(found) == [(1, "zbbcde"), (None, "x")]
 
 
+def test_the_texts_of_transcripts_are_shuffled_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    turns = frame(session, TURNS, [(1, 0, "user", "a"), (1, 1, "assistant", "b")])
+    format_transcripts(turns).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("text#" in columns or "buf#" in columns for columns in shuffled) == 1
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_round_trip(frame(spark, TURNS, [])).collect() == []
 
