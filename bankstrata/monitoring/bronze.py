@@ -11,7 +11,7 @@ from bankstrata.functions.text import names_where
 from bankstrata.functions.times import date_of, instant, parse_time
 from bankstrata.operators.joins import lookup
 from bankstrata.operators.quality import passes
-from bankstrata.schemas import TEXT
+from bankstrata.schemas import DATE_PARTS, TEXT
 from bankstrata.sources.literals import literal_rows
 
 # Each class of lateness with the delay that it stays below.
@@ -26,6 +26,8 @@ LATENESS = {
 VOLUME_FACTOR = 2
 VOLUME_WEEKS = 4
 
+RETENTION = timedelta(days=30)
+
 TRAFFIC_FIELDS = ("customer_id", "account_id", "merchant", "device_id")
 
 # Partial sketches are merged in this many groups first, so that no task receives all of them.
@@ -64,6 +66,26 @@ def arrival_lateness(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def retention(bronze: DataFrame, watermark: datetime | None, first_kept: date) -> DataFrame:
+    """Each stored day's rows, those past the silver load's `watermark`, and a `verdict`.
+
+    Days from `first_kept` on are to `keep`. An older day may `expire`, but is on `hold` while it
+    has an unread row, which silver would otherwise never get. Without a watermark all are unread.
+    """
+    is_read = (F.col("ingestion_time") <= instant(watermark)).eqNullSafe(True)
+    first = F.struct(*(F.lit(getattr(first_kept, part)).alias(part) for part in DATE_PARTS))
+    verdict = (
+        F.when(F.struct(*DATE_PARTS) >= first, "keep")
+        .when(F.col("unread_rows") > 0, "hold")
+        .otherwise("expire")
+    )
+    return (
+        bronze.groupBy(*DATE_PARTS)
+        .agg(F.count("*").alias("row_count"), F.count_if(~is_read).alias("unread_rows"))
+        .withColumn("verdict", verdict)
+    )
+
+
 def volume_checks(
     bronze: DataFrame,
     report_date: date | None,

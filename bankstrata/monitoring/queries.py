@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.feeds import FEEDS, TRANSACTIONS, Feed
 from bankstrata.functions.times import date_of
-from bankstrata.inputs import open_inputs
+from bankstrata.inputs import RUN_TIME, open_inputs
 from bankstrata.monitoring import bronze, jobs, topics
 
 
@@ -46,6 +46,22 @@ def feed_volume_checks(
     return _for_each_feed(lambda feed: bronze.volume_checks(inputs.bronze(feed), report_date))
 
 
+def bronze_retention(
+    spark: SparkSession, folder: str, report_date: date = RUN_TIME.date()
+) -> DataFrame:
+    """Which bronze days are past their 30 days on `report_date`, and which of them may go.
+
+    Expiring by age alone would lose the rows that a stalled load has yet to read. The report
+    deletes nothing.
+    """
+    inputs, first_kept = open_inputs(spark, folder), report_date - bronze.RETENTION
+
+    def report(feed: Feed) -> DataFrame:
+        return bronze.retention(inputs.bronze(feed), inputs.watermark(feed.load_job), first_kept)
+
+    return _for_each_feed(report)
+
+
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, blanks and lengths of every event field of both feeds.
 

@@ -208,6 +208,22 @@ def job_backlog() -> Case:
     return Case({"bronze_customers": rows} | watermark(CUSTOMER_JOB, at(1)), expected)
 
 
+@case
+def bronze_retention() -> Case:
+    times = [datetime(2026, 1, *moment) for moment in [(22, 9), (23, 9), (23, 10), (24, 0)]]
+    tables = {
+        "bronze_customers": [ingested(update("C1"), time) for time in times],
+        "bronze_transactions": [ingested(payment("T1"), times[0])],
+    }
+    expected = [
+        ("customers", 2026, 1, 22, 1, 0, "expire"),
+        ("customers", 2026, 1, 23, 2, 1, "hold"),
+        ("customers", 2026, 1, 24, 1, 1, "keep"),
+        ("transactions", 2026, 1, 22, 1, 1, "hold"),
+    ]
+    return Case(tables | watermark(CUSTOMER_JOB, times[1]), expected)
+
+
 @case
 def stale_customer_updates() -> Case:
     sent_and_loaded = [(3, 4), (1, 5), (2, 5), (3, 6)]
