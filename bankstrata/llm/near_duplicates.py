@@ -10,9 +10,9 @@
 
 The last visit covers every pair not yet connected, so nothing is capped. Pairs are never written
 out, and a group of any size costs about one comparison per member. A node stays at home if the
-shingles that nobody else has already rule a link out, as with pages that fill in one template. Only
-many documents that narrowly miss each other despite that bound take quadratic time, spread over
-their cells.
+shingles that no other node of such lists has already rule a link out, as with pages that fill in
+one template. Only many documents that narrowly miss each other despite that bound take quadratic
+time, spread over their cells.
 """
 
 from fractions import Fraction
@@ -67,17 +67,22 @@ def near_duplicate_groups(
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     placed = materialize(_place_in_cells(nodes, _prefix_postings(nodes, matches), cell_shingles))
     residents = materialize(_with_shingles(placed, docs, shingle_words))
-    bounded = materialize(_with_reach(residents, threshold))
 
     groups = placed.selectExpr("node", "node AS component")
     everyone = residents.withColumns({"component": F.col("node"), "visitor": F.lit(False)})
     groups = _regroup(groups, _in_cells(everyone, partial(link, among_residents=True)))
+    postings = placed.select("node", "cell", "n_shingles", F.explode("prefix").alias("key"))
+    unsettled = materialize(_unsettled_postings(postings, groups))
+    # Every missing link joins two unsettled nodes, so no other node's shingles move again.
+    contested = materialize(residents.join(unsettled.select("node"), "node", "left_semi"))
+    pending = _within_reach(unsettled, contested, threshold)
     for travellers in TRAVELLERS:
-        unsettled = materialize(_unsettled_postings(bounded, groups))
-        if unsettled.isEmpty():
+        pending = materialize(pending)
+        if pending.isEmpty():
             break
-        meetings = _meetings(residents, groups, _visits(unsettled, travellers))
+        meetings = _meetings(contested, groups, _visits(pending, travellers))
         groups = _regroup(groups, _in_cells(meetings, partial(link, among_residents=False)))
+        pending = _unsettled_postings(pending.select(*postings.columns, "reach"), groups)
     return _name_groups(sketches, nodes, groups)
 
 
@@ -141,27 +146,6 @@ def _with_shingles(placed: DataFrame, docs: DataFrame, shingle_words: int) -> Da
     return placed.join(first_per_key(sets, ["digest"], ["doc_id"]).drop("doc_id"), "digest")
 
 
-def _with_reach(residents: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each node's place and `reach`, the size of the largest set that it could be linked with.
-
-    Two sets are linked if `common * (1 + threshold) >= threshold * (size + other size)`, and they
-    have no shingle in common that occurs in only one node.
-    """
-    private = (
-        residents.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
-        .where("owners = 1")
-        .groupBy("node")
-        .count()
-    )
-    factor = 1 + 1 / threshold
-    both_sizes = f"(n_shingles - zeroifnull(count)) * {factor.numerator} div {factor.denominator}"
-    return residents.join(private, "node", "left").selectExpr(
-        "node", "cell", "prefix", "n_shingles", f"{both_sizes} - n_shingles AS reach"
-    )
-
-
 def _in_cells(entries: DataFrame, link: partial) -> DataFrame:
     return (
         entries.select("cell", "visitor", "component", "prefix", "signature", "shingles")
@@ -178,14 +162,14 @@ def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(renamed.selectExpr("node", "coalesce(united, component) AS component"))
 
 
-def _unsettled_postings(bounded: DataFrame, groups: DataFrame) -> DataFrame:
-    """The postings of lists that span several cells and groups, with each list's largest group.
+def _unsettled_postings(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of lists that span several cells and groups.
 
-    Nodes that cannot reach even the smallest set of a list are left out of it.
+    Each comes with its `component`, and with the `largest` group and `smallest` set of its list.
     """
-    postings = bounded.join(groups, "node").withColumn("key", F.explode("prefix")).drop("prefix")
+    grouped = postings.join(groups, "node")
     lists = (
-        postings.groupBy("key", "component")
+        grouped.groupBy("key", "component")
         .agg(
             F.count("*").alias("size"),
             F.min("node").alias("delegate"),
@@ -200,8 +184,31 @@ def _unsettled_postings(bounded: DataFrame, groups: DataFrame) -> DataFrame:
             F.expr("count(*) > 1 AND min(low) < max(high)").alias("unsettled"),
         )
     )
-    listed = lookup(postings, lists.where("unsettled"), ["key"], "inner")
-    return listed.where("reach >= smallest").drop("smallest", "unsettled")
+    return lookup(grouped, lists.where("unsettled").drop("unsettled"), ["key"], "inner")
+
+
+def _within_reach(unsettled: DataFrame, contested: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add `reach`, the largest size of a node's partner, and drop postings that can have none.
+
+    Two sets are linked if `common * (1 + threshold) >= threshold * (size + other size)`, and they
+    have no shingle in common that occurs in only one of the `contested` nodes.
+    """
+    private = (
+        contested.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+        .where("owners = 1")
+        .groupBy("node")
+        .count()
+    )
+    factor = 1 + 1 / threshold
+    both_sizes = f"(n_shingles - zeroifnull(count)) * {factor.numerator} div {factor.denominator}"
+    return (
+        unsettled.join(private, "node", "left")
+        .withColumn("reach", F.expr(f"{both_sizes} - n_shingles"))
+        .where("reach >= smallest")
+        .drop("count", "smallest")
+    )
 
 
 def _visits(unsettled: DataFrame, travellers: str) -> DataFrame:

@@ -99,6 +99,19 @@ def test_a_large_group_needs_few_visits_between_its_cells(spark, visits):
     assert len(visits) == 1 and visits[0] < 3_000
 
 
+def test_the_shingles_of_groups_that_fit_a_cell_are_never_counted(spark, monkeypatch):
+    counted, within_reach = [], near_duplicates._within_reach
+
+    def watched(unsettled, contested, threshold):
+        counted.append(contested.count())
+        return within_reach(unsettled, contested, threshold)
+
+    monkeypatch.setattr(near_duplicates, "_within_reach", watched)
+    pairs = {n: edited(prose(n // 2, 200), n, 1) for n in range(40)}
+    found = near_duplicate_groups(documents(spark, pairs.items()))
+    assert rows_of(found) == groups_by_all_pairs(pairs) and counted == [0]
+
+
 def test_repeated_rows_and_null_ids_stay_once(spark):
     first, second = prose(1, 100), prose(2, 100)
     rows = [(4, first), (4, first), (9, edited(first, 1, 1)), (None, second), (7, None), (8, None)]
