@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -26,12 +26,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Unlike `checkpoint`, a written table tells the optimizer its true size and prunes by column.
     Reading it in another session, `spark`, gives a micro-batch adaptive execution.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    if scope := _SCOPE.get():
-        scope.callback(folder.discard)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, spark or rows.sparkSession, _SCOPE.get())
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that `compute` returns, and remove what it materialized on the way."""
+    outer = _SCOPE.get()
+    with scratch_scope():
+        rows = compute()
+        return _store(rows, rows.sparkSession, outer)
 
 
 @contextmanager
@@ -42,6 +45,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store(rows: DataFrame, spark: SparkSession, scope: ExitStack | None) -> DataFrame:
+    folder = scratch_folder(spark, "rows")
+    if scope:
+        scope.callback(folder.discard)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,6 +1,8 @@
-"""Looking into executed plans and the sizes of their shuffles."""
+"""Looking into executed plans, the sizes of their shuffles and their scratch tables."""
 
-from pyspark.sql import DataFrame
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Shuffles of fewer bytes than this are too small to be judged.
 LARGE_SHUFFLE = 60_000
@@ -37,3 +39,8 @@ def largest_shuffle_partition(rows: DataFrame) -> float:
         children = node.children()
         pending += (children.apply(index) for index in range(children.size()))
     return max(shares)
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The folders of materialized rows that are in the session's checkpoint folder now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("bankstrata-rows-*"))

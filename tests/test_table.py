@@ -13,9 +13,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bankstrata.sources.files import Folder
-from bankstrata.sources.scratch import materialize, scratch_scope
+from bankstrata.sources.scratch import materialize, materialize_result, scratch_scope
 from tests.build import at, frame
 from tests.compare import rows_of
+from tests.shuffles import scratch_tables
 
 COLUMNS = "id int, time timestamp_ntz, part string"
 
@@ -166,3 +167,14 @@ def test_scratch_rows_live_in_the_shared_folder_until_their_block_ends(spark, th
         inside = scratch_file()
         assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and inside.exists()
     assert before.exists() and scratch_file().exists() and not inside.parent.exists()
+
+
+def test_a_result_outlasts_the_scratch_rows_that_it_was_made_from(spark, things):
+    def doubled():
+        return materialize(materialize(things("a", 1, 2)).withColumn("id", F.col("id") * 2))
+
+    before = scratch_tables(spark)
+    with scratch_scope():
+        result = materialize_result(doubled)
+        assert len(scratch_tables(spark) - before) == 1 and ids_of(result) == [2, 4]
+    assert scratch_tables(spark) == before
