@@ -166,7 +166,8 @@ def train_fraud_model(lake: Lake, args: Arguments) -> None:
 
 def score_transactions(lake: Lake, args: Arguments) -> None:
     """Replace the fraud scores by those of the stored model."""
-    classifier.score(lake, CleanTransactions(lake).read(), args.since)
+    recent = CleanTransactions(lake).ingested_from(classifier.context_start(args.since))
+    classifier.score(lake, recent, args.since)
 
 
 def segment_customers(lake: Lake, args: Arguments) -> None:

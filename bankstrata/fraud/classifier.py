@@ -117,7 +117,7 @@ def score(lake: Lake, transactions: DataFrame, since: datetime) -> DataFrame:
     """
     stored = _habits_table(lake)
     fraud_score = FraudModel.load(lake).probability().alias("fraud_score")
-    context = transactions.where(_ingested_from(since - VELOCITY_SPAN)).select(*INPUTS)
+    context = transactions.where(_ingested_from(context_start(since))).select(*INPUTS)
     with scratch_scope():
         recent = materialize(with_span_count(context).where(_ingested_from(since)))
         unlearned = recent.where(_ingested_from(from_text(stored.notes()["cut"])))
@@ -126,6 +126,11 @@ def score(lake: Lake, transactions: DataFrame, since: datetime) -> DataFrame:
         return lake.publish("fraud_scores", scores)
 
 
+def context_start(since: datetime) -> datetime:
+    """The earliest ingestion time of the transactions that `score` needs."""
+    return since - VELOCITY_SPAN
+
+
 def _ingested_from(start: datetime) -> Column:
     return F.col("ingestion_time") >= instant(start)
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankstrata.feeds import TRANSACTIONS
-from bankstrata.functions.times import date_of
+from bankstrata.functions.times import date_of, instant
 from bankstrata.lake import Lake
 from bankstrata.plans.increments import next_increment
 from bankstrata.schemas import TIME
 from bankstrata.sources.table import Table
-from bankstrata.transactions import clean_transactions
+from bankstrata.transactions import clean_transactions, with_event_time
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,16 @@ class CleanTransactions:
         rows = self._with_pending(F.col("event_date").between(first, last))
         return rows.where(date_of("event_time").between(first, last))
 
+    def ingested_from(self, start: datetime) -> DataFrame:
+        """Those ingested at or after a time, however late they came.
+
+        Silver's recent days tell their event dates, and only those partitions are read.
+        """
+        arrivals = with_event_time(self.lake.silver(TRANSACTIONS).ingested_from(start))
+        days = arrivals.select(F.unix_date(date_of("event_time"))).distinct().collect()
+        rows = self._with_pending(F.unix_date("event_date").isin([day for (day,) in days]))
+        return rows.where(F.col("ingestion_time") >= instant(start))
+
     def _with_pending(self, stored: Column | None) -> DataFrame:
         table = self.table
         if not table.exists():

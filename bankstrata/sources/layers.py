@@ -1,6 +1,6 @@
 """Silver and the dimension, whose receipts spare their jobs a scan of all history."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,13 @@ class SilverTable(Table):
         first_day = min((day for day, time in loads.items() if time > after), default=None)
         return self.read(is_new & (F.expr(DAY_NUMBER) >= F.lit(first_day)))
 
+    def ingested_from(self, start: datetime) -> DataFrame:
+        """The rows ingested at or after a time, from only the days that can hold them."""
+        # One day of slack allows for folders dated in local time.
+        first_day = as_utc(start) - timedelta(days=1)
+        may_hold = F.expr(f"({DAY_NUMBER} < {first_day:%Y%m%d}) IS NOT TRUE")
+        return self.read(may_hold & (F.col("ingestion_time") >= instant(start)))
+
     def require_new(self, run_time: datetime) -> None:
         """Refuse a run time that readers' watermarks may have passed; they would miss its rows."""
         newest = max(self._loads().values(), default=datetime.min)

@@ -76,6 +76,7 @@ def test_clean_transactions_are_whole_however_long_ago_they_were_stored(lake):
     assert all("/gold/" in file for file in clean.read().inputFiles())
     add_silver(lake, TRANSACTIONS, at(2), payment("T1"), payment("BAD"), payment("T2"))
     assert rows_of(clean.read(), "transaction_id") == [("T1",), ("T2",)]
+    assert rows_of(clean.ingested_from(at(2)), "transaction_id") == [("T2",)]
 
 
 def test_spend_is_ranked_exactly_at_any_size(spark):
