@@ -30,7 +30,7 @@ from bankstrata.llm.shingles import match_threshold, set_digests, shingle_sets,
 from bankstrata.operators.components import connected_components
 from bankstrata.operators.dedup import first_per_key
 from bankstrata.operators.joins import lookup
-from bankstrata.sources.scratch import materialize
+from bankstrata.sources.scratch import materialize, materialize_result
 
 # A node takes up at least this many shingles of its cell, which bounds a cell's nodes too.
 NODE_WEIGHT = 256
@@ -59,12 +59,42 @@ def near_duplicate_groups(
     """
     matches = match_threshold(coordinates, similarity, miss_rate)
     threshold = Fraction(similarity).limit_denominator()
-    link = partial(link_cells, matches=matches, similarity=threshold)
     sketches = materialize(_sketch(docs, shingle_words, coordinates))
     distinct = first_per_key(
         sketches.where("n_shingles > 0"), ["digest"], [F.asc_nulls_last("doc_id")]
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    groups = materialize_result(
+        partial(_group_nodes, nodes, docs, matches, threshold, shingle_words, cell_shingles)
+    )
+    return _name_groups(sketches, nodes, groups)
+
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """The document with the least id of each group, unchanged; a repeated row once."""
+    return kept_documents(docs, near_duplicate_groups(docs, **options))
+
+
+def _sketch(docs: DataFrame, shingle_words: int, coordinates: int) -> DataFrame:
+    def sketch(texts: pa.Array) -> list:
+        sets = shingle_sets(texts, shingle_words)
+        keys = signatures(sets, coordinates).ravel()
+        sizes = np.array([len(members) for members in sets], np.int64)
+        return [sizes, set_digests(sets), lists_of(keys, np.arange(len(sets) + 1) * coordinates)]
+
+    return map_texts(docs, sketch, "n_shingles long, digest binary, signature array<long>")
+
+
+def _group_nodes(
+    nodes: DataFrame,
+    docs: DataFrame,
+    matches: int,
+    threshold: Fraction,
+    shingle_words: int,
+    cell_shingles: int,
+) -> DataFrame:
+    """`(node, component)` for every node that shares a prefix list."""
+    link = partial(link_cells, matches=matches, similarity=threshold)
     placed = materialize(_place_in_cells(nodes, _prefix_postings(nodes, matches), cell_shingles))
     residents = materialize(_with_shingles(placed, docs, shingle_words))
 
@@ -83,22 +113,7 @@ def near_duplicate_groups(
         meetings = _meetings(contested, groups, _visits(pending, travellers))
         groups = _regroup(groups, _in_cells(meetings, partial(link, among_residents=False)))
         pending = _unsettled_postings(pending.select(*postings.columns, "reach"), groups)
-    return _name_groups(sketches, nodes, groups)
-
-
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The document with the least id of each group, unchanged; a repeated row once."""
-    return kept_documents(docs, near_duplicate_groups(docs, **options))
-
-
-def _sketch(docs: DataFrame, shingle_words: int, coordinates: int) -> DataFrame:
-    def sketch(texts: pa.Array) -> list:
-        sets = shingle_sets(texts, shingle_words)
-        keys = signatures(sets, coordinates).ravel()
-        sizes = np.array([len(members) for members in sets], np.int64)
-        return [sizes, set_digests(sets), lists_of(keys, np.arange(len(sets) + 1) * coordinates)]
-
-    return map_texts(docs, sketch, "n_shingles long, digest binary, signature array<long>")
+    return groups
 
 
 def _prefix_postings(nodes: DataFrame, matches: int) -> DataFrame:

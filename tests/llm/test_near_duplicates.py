@@ -20,6 +20,7 @@ from tests.llm.corpus import (
     shingles_of,
     with_clashing_columns,
 )
+from tests.shuffles import scratch_tables
 
 
 def numbered_words(prefix: str, start: int, stop: int) -> str:
@@ -127,3 +128,12 @@ def test_no_documents_give_no_groups(spark):
 
 def test_the_corpus_is_grouped_as_by_all_pairs(spark, corpus, corpus_texts):
     assert rows_of(near_copies(spark, corpus)) == groups_by_all_pairs(corpus_texts)
+
+
+def test_postings_and_shingle_sets_leave_the_disk_once_the_groups_are_known(spark):
+    texts = [numbered_words("w", 0, 60), numbered_words("w", 0, 61)]
+    before = scratch_tables(spark)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    left = [spark.read.parquet(str(table)).columns for table in scratch_tables(spark) - before]
+    assert left and not any({"key", "shingles"} & set(columns) for columns in left)
+    assert rows_of(groups, "doc_id", "component_id") == [(0, 0), (1, 0)]
