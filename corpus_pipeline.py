@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before kept, and the
 but the last return rows with the columns of `documents`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from bankstrata.llm.packing import cut_pieces, pack
 from bankstrata.llm.quality import drop_low_quality
 from bankstrata.llm.queries import quality_model, read_table
 from bankstrata.llm.secret_scan import redact_secrets
-from bankstrata.sources.scratch import materialize, scratch_folder
+from bankstrata.sources.scratch import materialize_result, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(partial(stage, spark, docs, sf_dir))
     return docs
