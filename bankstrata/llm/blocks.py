@@ -19,6 +19,9 @@ BLOCK_BYTES = 4 << 20
 # What a row counts for on top of its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 256
 
+# Spark buffers each Arrow batch several times outside the heap, and the worker holds it once more.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+
 
 def map_texts(
     docs: DataFrame,
@@ -29,7 +32,12 @@ def map_texts(
     """Each row's `doc_id` with the `columns` that `compute` makes from a block of whole texts.
 
     `compute` sees null as empty text and bytes that are not UTF-8 as U+FFFD. Nothing is shuffled.
+    A session that has no `BATCH_SETTING` of its own gets `BATCH_BYTES`, and keeps it because Spark
+    reads the setting only when the rows are computed. A longer text still arrives whole.
     """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
     schema = StructType([texts.schema[0], *StructType.fromDDL(columns)])
     names = schema.names
@@ -39,6 +47,8 @@ def map_texts(
             for block in cut_blocks(batch, pc.binary_length(batch["text"]), block_bytes):
                 result = pa.record_batch([block[0], *compute(block["text"])], names=names)
                 yield from cut_blocks(result, pc.binary_length(block["text"]), BLOCK_BYTES // 4)
+        # The worker lives on for later tasks and would keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(run, schema)
 

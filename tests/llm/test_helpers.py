@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankstrata.llm.arrays import running, running_sum, substrings
-from bankstrata.llm.blocks import ROW_BYTES, cut_blocks, map_texts, split_words
+from bankstrata.llm.blocks import (
+    BATCH_BYTES,
+    BATCH_SETTING,
+    ROW_BYTES,
+    cut_blocks,
+    map_texts,
+    split_words,
+)
 from bankstrata.llm.selection import kept_documents
 from tests.build import frame
 from tests.compare import rows_of
@@ -59,3 +66,20 @@ def test_shared_ids_stay_once_per_text_with_or_without_a_broadcast(
     kept = kept_documents(docs, decisions)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(1, "a"), (3, "c"), (None, "d"), (None, "e")]
+
+
+@pytest.mark.parametrize("own_limit", [None, 1 << 20])
+def test_texts_reach_the_worker_whole_in_batches_of_bounded_bytes(spark, own_limit):
+    def sizes(texts: pa.Array) -> list[pa.Array]:
+        lengths = [len(text) for text in texts.to_pylist()]
+        return [pa.array(lengths), pa.array([sum(lengths[:-1])] * len(texts))]
+
+    session, longest = spark.newSession(), BATCH_BYTES + 1
+    if own_limit:
+        session.conf.set(BATCH_SETTING, own_limit)
+    docs = session.range(200, numPartitions=1).selectExpr(
+        "id AS doc_id", f"repeat('a', if(id = 199, {longest}, 100000)) AS text"
+    )
+    found = rows_of(map_texts(docs, sizes, "size long, before_last long", block_bytes=1 << 30))
+    assert [size for _, size, _ in found] == [100_000] * 199 + [longest]
+    assert max(before_last for _, _, before_last in found) <= (own_limit or BATCH_BYTES)
