@@ -40,7 +40,7 @@ ORDINARY = """
 
 def known_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, regex, group, least) in enumerate(KNOWN)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -68,6 +68,13 @@ def test_known_formats_are_found_where_a_plain_search_finds_them(spark):
     assert min(Counter(kind for spans in expected for kind, _, _ in spans).values()) > 10
 
 
+def test_an_assignment_spans_its_name_too_but_counts_by_the_length_of_its_value(spark):
+    # These credentials are made up for the test.
+    texts = ['😀 Password" = "12345678"', "password = 1234567", f"token={'a' * 32}"]
+    expected = [[("assign", 2, 23)], [], [("assign", 0, 38), ("hex", 6, 38)]]
+    assert spans_of(spark, texts) == expected
+
+
 def test_the_statistics_of_random_tokens_are_standard_normal(spark):
     tokens = [(name, token) for name in ENCODINGS for token in random_tokens(name, 200, 300)]
     tested = frame(spark, "drawn string, token string", tokens).select(
