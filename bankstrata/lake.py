@@ -51,6 +51,8 @@ class Lake:
                 rebalance=True,
                 measures=SilverTable.MEASURES,
                 starting_rows=start.get(f"silver_{feed.name}"),
+                # Random ids make up much of silver, and Snappy cannot shorten them.
+                compression="zstd",
             )
             for feed in FEEDS
         }

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.operators.joins import lookup
+from bankstrata.sources.scratch import materialize
 
 WORDS = tuple(f"word_{index}" for index in range(8))
 
@@ -71,6 +72,29 @@ def narrow_to_keys(
     return layout.probe(history, keys, blocks, "_maybe").where("_maybe").drop("_maybe")
 
 
+def split_off_repeats(
+    rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key certainly occurs only once and not in `known`, and all other rows.
+
+    This goes before an exact deduplication, which then needs only the second part. Only hashes of
+    the keys are shuffled, and those that repeat travel as a filter; if that is too large to
+    broadcast, all rows are in the second part. Null keys are equal. `rows` is read for each part.
+    """
+    key_hash = F.expr(_hash(keys))
+    every_key = rows if known is None else rows.select(*keys).union(known.select(*keys))
+    copies = every_key.groupBy(key_hash.alias("_hash")).count()
+    repeated = materialize(copies.where("count > 1").select("_hash"))
+    layout = BloomLayout(repeated.count())
+    if layout.capacity == 0:
+        return rows, rows.limit(0)
+    if layout.capacity > BROADCAST_CAPACITY:
+        return rows.limit(0), rows
+    blocks = F.broadcast(layout.build(repeated, ["_hash"]))
+    marked = layout.probe(rows.withColumn("_hash", key_hash), ["_hash"], blocks, "_maybe")
+    return tuple(marked.where(side).select(*rows.columns) for side in ("NOT _maybe", "_maybe"))
+
+
 def _bit(keys: Sequence[str], word: int) -> str:
     return f"shiftleft(1L, int(shiftright({_hash(keys)}, {6 * word}) & 63))"
 

@@ -1,6 +1,5 @@
 """The incremental load from bronze to silver."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,11 +13,13 @@ from bankstrata.operators.bloom import narrow_to_keys
 from bankstrata.operators.dedup import earliest_per_key
 from bankstrata.operators.joins import without_keys
 from bankstrata.operators.quality import passes
+from bankstrata.plans.days import deduplicated_by_day
+from bankstrata.sources.scratch import scratch_scope
 from bankstrata.sources.table import Notes
 
 SOURCE_LAYER = "bronze"
 
-# Each task writes one file per day. Only a longer backlog is worth a second shuffle by day.
+# Each task writes one file per day. Only a longer backlog is worth gathering by day.
 LONG_BACKLOG = timedelta(days=2)
 
 
@@ -61,13 +62,21 @@ def load_silver(lake: Lake, feed: Feed, run_time: datetime, only_unseen: bool =
         if not valid:
             return outcome(0)
         silver.require_new(run_time)
-        rows = first_valid_arrivals(increment, feed)
-        if only_unseen:
-            loaded = narrow_to_keys(silver.read(), increment, feed.key, read)
-            rows = without_keys(rows, loaded, feed.key)
-        write = replace(silver, rebalance=through - oldest > LONG_BACKLOG).append(
-            with_lineage(rows, run_time), lambda done: _receipt(progress, outcome(done.rows))
-        )
+        loaded = narrow_to_keys(silver.read(), increment, feed.key, read) if only_unseen else None
+
+        def to_load(arrivals: DataFrame) -> DataFrame:
+            first = first_valid_arrivals(arrivals, feed)
+            return without_keys(first, loaded, feed.key) if only_unseen else first
+
+        with scratch_scope():
+            if through - oldest > LONG_BACKLOG:
+                backlog = increment.where(passes(feed.rules))
+                rows = deduplicated_by_day(backlog, feed.key, to_load, loaded)
+            else:
+                rows = to_load(increment)
+            write = silver.without_rebalance().append(
+                with_lineage(rows, run_time), lambda done: _receipt(progress, outcome(done.rows))
+            )
         return outcome(write.rows)
 
     return lake.control.run_job(feed.load_job, load)

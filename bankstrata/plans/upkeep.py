@@ -2,22 +2,31 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import Feed
 from bankstrata.lake import Lake
 from bankstrata.operators.dedup import first_per_key
 from bankstrata.operators.joins import without_keys
+from bankstrata.operators.quality import passes
+from bankstrata.plans.days import day_name, deduplicated_by_day
 from bankstrata.plans.increments import rebuild_note
 from bankstrata.plans.silver import first_valid_arrivals, with_lineage
 from bankstrata.schemas import DATE_PARTS
+from bankstrata.sources.scratch import scratch_scope
 
 
 def compact_silver(lake: Lake, feed: Feed) -> None:
     """Rewrite silver into few files, keeping each event only as it was first loaded."""
     silver = lake.silver(feed)
-    silver.replace(first_per_key(silver.read(), feed.key, ["processed_timestamp"]))
+
+    def first_loads(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, feed.key, ["processed_timestamp"])
+
+    with scratch_scope():
+        compacted = deduplicated_by_day(silver.read(), feed.key, first_loads)
+        silver.without_rebalance().replace(compacted)
 
 
 def rebuild_silver(lake: Lake, feed: Feed, run_time: datetime) -> list[str]:
@@ -28,15 +37,21 @@ def rebuild_silver(lake: Lake, feed: Feed, run_time: datetime) -> list[str]:
     load, a rebuild fails unless `run_time` is later than that of every load before.
     """
     bronze, silver = lake.bronze(feed), lake.silver(feed)
-    newest_per_day = dict(bronze.groupBy(_day()).agg(F.max("ingestion_time")).collect())
+    newest_per_day = dict(bronze.groupBy(day_name()).agg(F.max("ingestion_time")).collect())
     if not newest_per_day:
         return []
     silver.require_new(run_time)
     days = sorted(newest_per_day)
-    in_bronze = _day().isin(days)
+    in_bronze = day_name().isin(days)
     kept = silver.read(~in_bronze)
-    rebuilt = without_keys(first_valid_arrivals(bronze, feed), kept, feed.key)
-    silver.replace_where(in_bronze, with_lineage(rebuilt, run_time), rebuild_note(silver))
+
+    def first_unseen(rows: DataFrame) -> DataFrame:
+        return without_keys(first_valid_arrivals(rows, feed), kept, feed.key)
+
+    with scratch_scope():
+        valid = bronze.where(passes(feed.rules))
+        rebuilt = with_lineage(deduplicated_by_day(valid, feed.key, first_unseen, kept), run_time)
+        silver.without_rebalance().replace_where(in_bronze, rebuilt, rebuild_note(silver))
     watermark = lake.control.progress(feed.load_job).watermark or datetime.min
     lake.control.set_watermark(feed.load_job, max(watermark, *newest_per_day.values()))
     return days
@@ -46,11 +61,7 @@ def day_totals(silver_transactions: DataFrame, rebuilt_days: list[str]) -> DataF
     """Rows and finite amounts per silver day, to check a rebuild against."""
     finite_amount = F.expr("if(abs(amount) < double('Infinity'), amount, 0)")
     return silver_transactions.groupBy(*DATE_PARTS).agg(
-        _day().isin(rebuilt_days).alias("rebuilt"),
+        day_name().isin(rebuilt_days).alias("rebuilt"),
         F.count("*").alias("row_count"),
         F.sum(finite_amount).alias("total_amount"),
     )
-
-
-def _day() -> Column:
-    return F.concat_ws("-", *(F.col(part).cast("string") for part in DATE_PARTS))

@@ -18,7 +18,7 @@ import json
 import re
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import cached_property
 from itertools import islice
@@ -59,6 +59,7 @@ class Table:
     into a few large files; Spark splits a partition that is too large for one task. `measures` are
     aggregates taken of every write, whose `notes` may be a function of them. Until its first write
     the table consists of the Parquet data at `starting_rows`, which is never changed.
+    `compression` is the Parquet codec, by default the session's.
     """
 
     spark: SparkSession
@@ -69,6 +70,7 @@ class Table:
     rebalance: bool = False
     measures: Sequence[str] = ()
     starting_rows: str | None = None
+    compression: str | None = None
     _own_jobs: set[str] = field(default_factory=set, repr=False, compare=False)
 
     def exists(self) -> bool:
@@ -122,6 +124,12 @@ class Table:
             rows = staying.union(rows.select(*staying.columns))
         return self._write(rows, self._partitions(outdated), notes)
 
+    def without_rebalance(self) -> "Table":
+        """The table for a writer that lays out its own rows. Starting rows are copied in first."""
+        if self.starting_rows:
+            self.create()
+        return replace(self, rebalance=False)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of failed or still running writes."""
         self._settled()
@@ -146,7 +154,9 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         work, measured = OwnFolder(self.spark, self._work.path, "write"), Observation()
         observed = rows.observe(measured, *map(F.expr, ("count(*) AS rows", *self.measures)))
-        observed.write.parquet(f"{work.path}/staged", partitionBy=list(self.partition_by))
+        observed.write.parquet(
+            f"{work.path}/staged", partitionBy=list(self.partition_by), compression=self.compression
+        )
         figures = measured.get
         return work, Write(figures["rows"], figures)
 

@@ -41,6 +41,24 @@ def largest_shuffle_partition(rows: DataFrame) -> float:
     return max(shares)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the rows and return how many rows all their shuffles wrote."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    total, pending = 0, [plan]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        children = node.children()
+        pending += (children.apply(index) for index in range(children.size()))
+    return total
+
+
 def scratch_tables(spark: SparkSession) -> set[Path]:
     """The folders of materialized rows that are in the session's checkpoint folder now."""
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("bankstrata-rows-*"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bankstrata.control import BATCH_JOBS, INITIAL_WATERMARK, Load
 from bankstrata.feeds import CUSTOMERS, FINITE_AMOUNT, TRANSACTIONS
 from bankstrata.lake import Lake
+from bankstrata.operators.bloom import split_off_repeats
 from bankstrata.plans.drills import PlannedCrash, crash_before_publishing, crash_before_watermark
 from bankstrata.plans.paths import run_batch_jobs
 from bankstrata.plans.quarantine import quarantine_bronze
@@ -18,8 +19,10 @@ from bankstrata.plans.replays import ReplayScreen
 from bankstrata.plans.silver import load_silver
 from bankstrata.plans.upkeep import compact_silver, rebuild_silver
 from bankstrata.sources.literals import literal_rows
+from bankstrata.sources.table import Table
 from tests.build import add_bronze, add_silver, at, frame, payment, update
 from tests.compare import rows_of
+from tests.shuffles import shuffled_rows
 from tests.snapshots import ingested, loaded
 
 JOB = TRANSACTIONS.load_job
@@ -242,6 +245,53 @@ def test_compaction_leaves_one_file_per_day(lake):
     assert len(lake.silver(TRANSACTIONS).read().inputFiles()) == 1
 
 
+@pytest.mark.parametrize("small_day, moves", [(5_000, 1.1), (1_000, 0.1)])
+def test_silver_jobs_move_a_small_day_once_and_of_a_large_one_only_the_repeats(
+    spark, lake, monkeypatch, small_day, moves
+):
+    # The limits are scaled down to the size of this test.
+    monkeypatch.setattr("bankstrata.plans.days.FEW_ROWS", 0)
+    monkeypatch.setattr("bankstrata.plans.days.SMALL_DAY", small_day)
+    per_day = 2_000
+    for day, first_id in ((1, 0), (5, per_day - 20)):
+        event = literal_rows(spark, [ingested(payment(None), at(day))], TRANSACTIONS.bronze)
+        ids = spark.range(first_id, first_id + per_day)
+        events = ids.crossJoin(event).withColumn("transaction_id", F.expr("string(id)")).drop("id")
+        folder = lake.bronze_path(TRANSACTIONS)
+        events.coalesce(1).write.parquet(folder, "append", ["year", "month", "day"])
+    add_silver(lake, TRANSACTIONS, at(), payment("0"))
+    stage, moved = Table._stage, []
+
+    def measured(table, rows):
+        moved.append(shuffled_rows(rows) + (rows.count() if table.rebalance else 0))
+        return stage(table, rows)
+
+    def day_sizes() -> list[int]:
+        return [n for _, n in rows_of(lake.silver(TRANSACTIONS).read().groupBy("day").count())]
+
+    monkeypatch.setattr(type(lake.silver(TRANSACTIONS)), "_stage", measured)
+    load_silver(lake, TRANSACTIONS, at(6))
+    assert day_sizes() == [1, per_day, per_day - 20]
+    compact_silver(lake, TRANSACTIONS)
+    assert day_sizes() == [1, per_day - 1, per_day - 20]
+    rebuild_silver(lake, TRANSACTIONS, at(7))
+    assert day_sizes() == [1, per_day - 1, per_day - 20]
+    assert len(moved) == 3 and max(moved) < moves * 2 * per_day
+    assert len(lake.silver(TRANSACTIONS).read().inputFiles()) <= 5
+
+
+@pytest.mark.parametrize("capacity, certain", [(3, ["ONCE"]), (2, [])])
+def test_splitting_off_repeats_loses_no_row_whether_or_not_their_filter_fits(
+    spark, monkeypatch, capacity, certain
+):
+    monkeypatch.setattr("bankstrata.operators.bloom.BROADCAST_CAPACITY", capacity)
+    ids = ["ONCE", "TWICE", "TWICE", "KNOWN", None, None]
+    rows, known = (frame(spark, "id string", zip(some)) for some in (ids, ["KNOWN", "OTHER"]))
+    single, repeated = split_off_repeats(rows, ["id"], known)
+    assert rows_of(single) == list(zip(certain))
+    assert rows_of(single.union(repeated)) == rows_of(rows)
+
+
 def test_a_rebuild_can_be_repeated_and_leaves_no_backlog(lake):
     add_silver(lake, TRANSACTIONS, at(1), payment("OLD"))
     add_silver(lake, TRANSACTIONS, at(2), payment("GONE"))
