@@ -28,6 +28,9 @@ SLICE_ROWS = 50_000
 # Slices are measured on a sample in which a full one has this many rows: to within about 5 %.
 SAMPLED_SLICE_ROWS = 500
 
+# Windows deal slices to tasks by their hash, which only evens out if each task gets several.
+RANGES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -107,8 +110,8 @@ class Timeline:
 
         def by_range(crowd: DataFrame) -> DataFrame:
             count = int(crowd.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            ranges = crowd.repartitionByRange(count, *self.keys, *self.order)
-            return ranges.withColumn("_slice", F.spark_partition_id())
+            ranges = crowd.repartitionByRange(count * RANGES_PER_TASK, *self.keys, *self.order)
+            return ranges.withColumn("_slice", F.spark_partition_id()).coalesce(count)
 
         return self.by_crowding(rows, lambda calm: calm.withColumn("_slice", self.slice), by_range)
 
